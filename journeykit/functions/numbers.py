@@ -1,0 +1,46 @@
+"""Divisions that are safe on a zero denominator and exact where a tie matters."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """Accept a column or its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def floor_div(value: ColumnOrName, divisor: int) -> Column:
+    """Integer division towards minus infinity, without a detour through doubles."""
+    value, by = as_column(value), F.lit(divisor)
+    return F.call_function("div", value - F.pmod(value, by), by)
+
+
+def total(value: ColumnOrName) -> Column:
+    """A sum that is 0, not null, over no rows."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part / whole``, and 0 when the whole is 0."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` as a percentage of ``whole``, and 0 when the whole is 0."""
+    return ratio(as_column(part) * 100.0, whole)
+
+
+def shortfall(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``1 - part / whole``, and 0 when the whole is 0."""
+    return F.coalesce(1.0 - F.try_divide(part, whole), F.lit(0.0))
+
+
+def ratio_in_hundredths(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """A ratio of two counts to two decimals, halves going up; null when the whole is 0.
+
+    Integers decide the halves, because a double cannot tell that 201 / 200 is exactly 1.005.
+    """
+    part, whole = as_column(part), as_column(whole)
+    return F.when(whole > 0, F.call_function("div", part * 200 + whole, whole * 2) / 100)
