@@ -6,7 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from journeykit.definitions import HIGH_VALUE_BUYS, MIX_TOLERANCE_POINTS
-from journeykit.functions.numbers import ColumnOrName, as_column
+from journeykit.functions.columns import ColumnOrName, as_column, expressions
+
+_LOSS_PATTERN = """
+    CASE WHEN has_buy THEN NULL
+         WHEN has_cart THEN 'cart_abandoned'
+         WHEN has_fav THEN 'fav_only'
+         WHEN only_pv THEN 'pure_pv' END"""
 
 
 def is_event() -> Column:
@@ -20,36 +26,43 @@ def is_behavior(name: str) -> Column:
 
 
 def behavior_counts(*names: str) -> list[Column]:
-    """Aggregates ``n_<name>``: the rows with each behaviour."""
-    return [F.count_if(is_behavior(name)).alias(f"n_{name}") for name in names]
+    """Aggregates ``n_<name>``: the rows with each of the known behaviours."""
+    return expressions(*(f"count_if(behavior_type = '{name}') AS n_{name}" for name in names))
 
 
 def session_flags() -> list[Column]:
     """Aggregates over events that tell what happened in them, enough to name their loss pattern."""
-    flags = [F.max(is_behavior(name)).alias(f"has_{name}") for name in ("buy", "cart", "fav")]
-    return [*flags, F.min(is_behavior("pv")).alias("only_pv")]
+    return expressions(
+        "bool_or(behavior_type = 'buy') AS has_buy",
+        "bool_or(behavior_type = 'cart') AS has_cart",
+        "bool_or(behavior_type = 'fav') AS has_fav",
+        "bool_and(behavior_type = 'pv') AS only_pv",
+    )
 
 
 def merged_flags() -> list[Column]:
     """Aggregates that combine the ``session_flags`` of several stretches of one session."""
-    flags = [F.max(name).alias(name) for name in ("has_buy", "has_cart", "has_fav")]
-    return [*flags, F.min("only_pv").alias("only_pv")]
+    return expressions(
+        "bool_or(has_buy) AS has_buy",
+        "bool_or(has_cart) AS has_cart",
+        "bool_or(has_fav) AS has_fav",
+        "bool_and(only_pv) AS only_pv",
+    )
+
+
+def flag_counts(*names: str) -> list[Column]:
+    """Aggregates ``n_<name>_sessions``: the sessions in which each behaviour occurs."""
+    return expressions(*(f"count_if(has_{name}) AS n_{name}_sessions" for name in names))
 
 
 def loss_pattern() -> Column:
     """How a session failed to convert; null if it bought or fits no pattern."""
-    return (
-        F.when(F.col("has_buy"), None)
-        .when(F.col("has_cart"), "cart_abandoned")
-        .when(F.col("has_fav"), "fav_only")
-        .when(F.col("only_pv"), "pure_pv")
-    )
+    return F.expr(_LOSS_PATTERN)
 
 
 def loss_counts(*patterns: str) -> list[Column]:
     """Aggregates ``n_<pattern>``: the sessions with each loss pattern."""
-    pattern = loss_pattern()
-    return [F.count_if(pattern == name).alias(f"n_{name}") for name in patterns]
+    return expressions(*(f"count_if({_LOSS_PATTERN} = '{name}') AS n_{name}" for name in patterns))
 
 
 def without_repeats(steps: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from journeykit.functions.numbers import ColumnOrName, as_column, floor_div
+from journeykit.functions.columns import ColumnOrName, as_column, floor_div
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400

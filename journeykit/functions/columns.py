@@ -1,4 +1,4 @@
-"""Divisions that are safe on a zero denominator and exact where a tie matters."""
+"""General column helpers, chiefly divisions that are safe on zero and exact where a tie matters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def expressions(*statements: str) -> list[Column]:
+    """Columns from SQL text. A long list is easier to read this way, and far quicker to send to the JVM."""
+    return [F.expr(statement) for statement in statements]
+
+
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """Integer division towards minus infinity, without a detour through doubles."""
     value, by = as_column(value), F.lit(divisor)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeykit.functions.numbers import ratio, total
+from journeykit.functions.columns import ratio, total
 from journeykit.models.classifiers import MODELS
 from journeykit.operators.shapes import as_rows
 from journeykit.operators.skew import running_totals, top_share

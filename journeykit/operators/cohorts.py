@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS
 from journeykit.functions.behaviors import behavior_counts
-from journeykit.functions.numbers import total
+from journeykit.functions.columns import total
 from journeykit.operators.shapes import as_rows
 from journeykit.operators.skew import running_totals, spread_join
 from journeykit.operators.timeline import SUPPLIED

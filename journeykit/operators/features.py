@@ -6,14 +6,14 @@ held per user, and a busy user's values are spread over all tasks.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, EVENING_HOUR
 from journeykit.errors import DataError
 from journeykit.functions.behaviors import behavior_counts, is_behavior
 from journeykit.functions.clock import DAY_SECONDS, Moment, day_number, to_epoch_s, utc_hour, utc_time
-from journeykit.functions.numbers import floor_div
+from journeykit.functions.columns import expressions
 from journeykit.operators.events import time_window
 from journeykit.operators.sessions import build_sessions
 from journeykit.operators.timeline import BY_GAP, Timeline
@@ -48,6 +48,24 @@ FEATURES = (
 # Names under which the label could slip into the features.
 LABEL_NAMES = ("n_buy", "buy", "bought")
 
+_SESSION_FEATURES = {
+    "n_sessions": "count(*)",
+    "avg_session_len": "avg(raw_length)",
+    "median_session_len": "median(raw_length)",
+    "avg_session_duration_min": "avg(duration_minutes)",
+    "max_session_duration_min": "max(duration_minutes)",
+}
+
+_DERIVED_FEATURES = {
+    "cart_rate": "n_cart / greatest(n_pv, 1)",
+    "fav_rate": "n_fav / greatest(n_pv, 1)",
+    "interaction_rate": "try_divide(n_cart + n_fav, total_events)",
+    "sessions_per_active_day": "n_sessions / n_active_days",
+    "avg_events_per_active_day": "total_events / n_active_days",
+    "items_per_session": "n_items / greatest(n_sessions, 1)",
+    "has_cart_and_fav": "int(n_cart > 0 AND n_fav > 0)",
+}
+
 
 def refuse_label_features(features: Iterable[str]) -> None:
     """Fail if a feature is named like the label."""
@@ -56,79 +74,53 @@ def refuse_label_features(features: Iterable[str]) -> None:
 
 
 def _activity(events: DataFrame) -> DataFrame:
-    counts = ["n_events", "n_evening", *(f"n_{name}" for name in BEHAVIORS)]
     days = events.groupBy("user_id", day_number("epoch_s").alias("day")).agg(
         F.count("*").alias("n_events"),
         F.count_if(utc_hour("epoch_s") >= EVENING_HOUR).alias("n_evening"),
         *behavior_counts(*BEHAVIORS),
         *BY_GAP.span(),
     )
-    users = days.groupBy("user_id").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.count("*").alias("n_active_days"),
-        (F.max("last_at") - F.min("first_at")).alias("span_s"),
-    )
-    n_events, n_buy = F.col("n_events"), F.col("n_buy")
-    return users.select(
-        "user_id",
-        (n_events - n_buy).alias("total_events"),
-        "n_pv",
-        "n_cart",
-        "n_fav",
-        "n_active_days",
-        (F.col("n_evening") / n_events).alias("evening_ratio"),
+    span = "(max(last_at) - min(first_at))"
+    measures = expressions(
+        "sum(n_events) - sum(n_buy) AS total_events",
+        "sum(n_pv) AS n_pv",
+        "sum(n_cart) AS n_cart",
+        "sum(n_fav) AS n_fav",
+        "count(*) AS n_active_days",
+        "sum(n_evening) / sum(n_events) AS evening_ratio",
         # The gaps add up to the span, so their mean needs no ordering.
-        F.try_divide(F.col("span_s") / 60, n_events - 1).alias("mean_inter_event_gap_min"),
-        (floor_div("span_s", DAY_SECONDS) + 1).alias("activity_span_days"),
-        (n_buy > 0).cast("int").alias("bought"),
+        f"try_divide({span} / 60, sum(n_events) - 1) AS mean_inter_event_gap_min",
+        f"{span} div {DAY_SECONDS} + 1 AS activity_span_days",
+        "int(sum(n_buy) > 0) AS bought",
     )
+    return days.groupBy("user_id").agg(*measures)
 
 
 def top_category_share(events: DataFrame) -> DataFrame:
     """Per user: distinct categories, and the busiest one's share of the events that have a category."""
-    categorized = F.when(F.col("category_id").isNotNull(), F.col("count"))
-    return (
-        events.groupBy("user_id", "category_id")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.count("category_id").alias("n_categories"),
-            (F.max(categorized) / F.sum(categorized)).alias("top1_category_share"),
-        )
+    categories = events.groupBy("user_id", "category_id").agg(F.count("category_id").alias("n"))
+    measures = expressions(
+        "count(category_id) AS n_categories", "try_divide(max(n), sum(n)) AS top1_category_share"
     )
+    return categories.groupBy("user_id").agg(*measures)
 
 
 def event_features(events: DataFrame) -> DataFrame:
-    """Per user: the features that need no sessions, and ``bought`` from the same pass."""
+    """Per user: the features that need no sessions, and ``bought`` from the same pass.
+
+    The joins are outer joins on a unique key, which Spark leaves out when their columns go unused.
+    """
     items = events.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_items"))
-    return _activity(events).join(top_category_share(events), "user_id", "left").join(items, "user_id", "left")
+    with_categories = _activity(events).join(top_category_share(events), "user_id", "left")
+    return with_categories.join(items, "user_id", "left")
 
 
 def session_features(users: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the number, lengths and durations of each user's sessions; all are 0 without a session."""
-    measures = {
-        "n_sessions": F.count("*"),
-        "avg_session_len": F.avg("raw_length"),
-        "median_session_len": F.median("raw_length"),
-        "avg_session_duration_min": F.avg("duration_minutes"),
-        "max_session_duration_min": F.max("duration_minutes"),
-    }
-    per_user = sessions.groupBy("user_id").agg(*(value.alias(name) for name, value in measures.items()))
-    return users.join(per_user, "user_id", "left").fillna(0, list(measures))
-
-
-def _ratios() -> dict[str, Column]:
-    n_cart, n_fav, n_days = F.col("n_cart"), F.col("n_fav"), F.col("n_active_days")
-    n_views = F.greatest("n_pv", F.lit(1))
-    return {
-        "cart_rate": n_cart / n_views,
-        "fav_rate": n_fav / n_views,
-        "interaction_rate": F.try_divide(n_cart + n_fav, "total_events"),
-        "sessions_per_active_day": F.col("n_sessions") / n_days,
-        "avg_events_per_active_day": F.col("total_events") / n_days,
-        "items_per_session": F.col("n_items") / F.greatest("n_sessions", F.lit(1)),
-        "has_cart_and_fav": ((n_cart > 0) & (n_fav > 0)).cast("int"),
-    }
+    per_user = sessions.groupBy("user_id").agg(
+        *expressions(*(f"{formula} AS {name}" for name, formula in _SESSION_FEATURES.items()))
+    )
+    return users.join(per_user, "user_id", "left").fillna(0, list(_SESSION_FEATURES))
 
 
 def labelled_features(events: DataFrame, sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -139,7 +131,8 @@ def labelled_features(events: DataFrame, sessions: DataFrame, features: Sequence
     """
     refuse_label_features(features)
     users = session_features(event_features(events), sessions)
-    return users.withColumns(_ratios()).select("user_id", *features, "bought")
+    derived = (f"{formula} AS {name}" for name, formula in _DERIVED_FEATURES.items())
+    return users.selectExpr("*", *derived).select("user_id", *features, "bought")
 
 
 def user_features(events: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.functions.behaviors import behavior_counts, is_behavior
-from journeykit.functions.numbers import ratio, shortfall, total
+from journeykit.functions.columns import ratio, shortfall, total
 from journeykit.operators.segments import is_lost, user_counts
 from journeykit.operators.shapes import as_rows, stacked
 from journeykit.operators.timeline import BY_GAP, Timeline, number_sessions, running, with_pieces

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.errors import DataError
-from journeykit.functions.numbers import ratio, total
+from journeykit.functions.columns import ratio, total
 from journeykit.operators.skew import rows_per_task, spread_join
 from journeykit.sources.scratch import materialize
 

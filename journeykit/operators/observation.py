@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import FEATURE_DAYS, WINDOW_DAYS
 from journeykit.functions.clock import DAY_SECONDS, date_of_day, day_number, utc_time
-from journeykit.functions.numbers import floor_div, total
+from journeykit.functions.columns import floor_div, total
 from journeykit.operators.timeline import running
 
 ANCHOR_PERCENTILE = 1

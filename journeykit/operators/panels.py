@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS
-from journeykit.functions.numbers import total
+from journeykit.functions.columns import total
 from journeykit.operators.quality import compare_mix, mix_counts, sample_integrity
 from journeykit.operators.skew import spread_join
 

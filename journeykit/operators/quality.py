@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, EXPECTED_MIX_PCT
 from journeykit.functions.behaviors import behavior_counts, strays_from
-from journeykit.functions.numbers import percent, total
+from journeykit.functions.columns import percent, total
 from journeykit.operators.losses import loss_patterns
 from journeykit.operators.shapes import as_rows, side_by_side
 from journeykit.sources.raw_csv import BAD_FIELDS, BAD_NUMBER, BLANK, GOOD, is_bad_line, parse_lines

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, LOSS_PATTERNS
-from journeykit.functions.behaviors import behavior_counts, loss_counts
+from journeykit.functions.behaviors import behavior_counts, flag_counts, loss_counts
 from journeykit.functions.clock import utc_time
-from journeykit.functions.numbers import ratio, ratio_in_hundredths, shortfall, total
+from journeykit.functions.columns import ratio, ratio_in_hundredths, shortfall, total
 from journeykit.operators.segments import segment_summary
-from journeykit.operators.sessions import flag_counts
 from journeykit.operators.shapes import as_rows, side_by_side
 
 

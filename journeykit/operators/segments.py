@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, HIGH_VALUE_BUYS
 from journeykit.functions.behaviors import behavior_counts
-from journeykit.functions.numbers import percent
+from journeykit.functions.columns import percent
 from journeykit.operators.events import filter_behavior
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.functions.behaviors import loss_counts, merged_flags, session_flags
+from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flags, session_flags
 from journeykit.functions.clock import utc_hour, utc_time
+from journeykit.functions.columns import expressions
 from journeykit.operators.shapes import as_rows, constant_rows
 from journeykit.operators.skew import spread_join
 from journeykit.operators.timeline import (
@@ -30,15 +31,14 @@ def event_totals(timeline: Timeline) -> list[Column]:
 
 def merged_totals() -> list[Column]:
     """Aggregates that combine the ``event_totals`` of a session's slices or pieces."""
-    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    return [*span, F.sum("raw_length").alias("raw_length"), *merged_flags()]
+    totals = expressions("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(raw_length) AS raw_length")
+    return [*totals, *merged_flags()]
 
 
 def _session_id(timeline: Timeline) -> Column:
     """``<user>_<number>``, the number padded to three digits and never cut: 7_001, 7_1000."""
-    number = F.col("session_no").cast("string")
-    padded = F.lpad(number, F.greatest(F.length(number), F.lit(3)), "0")
-    return F.concat(F.col(timeline.owner).cast("string"), F.lit("_"), padded)
+    number = "if(session_no < 100, lpad(string(session_no), 3, '0'), string(session_no))"
+    return F.expr(f"concat(string(`{timeline.owner}`), '_', {number})")
 
 
 def describe_sessions(totals: DataFrame, timeline: Timeline) -> DataFrame:
@@ -116,11 +116,6 @@ def join_sessions(
     return joined.select(*events.columns, *columns)
 
 
-def flag_counts(*behaviors: str) -> list[Column]:
-    """Aggregates ``n_<behavior>_sessions``: the sessions in which each behaviour occurs."""
-    return [F.count_if(f"has_{name}").alias(f"n_{name}_sessions") for name in behaviors]
-
-
 def session_stats(sessions: DataFrame) -> DataFrame:
     """One row: how many sessions there are, how long they are and how many cart, favourite or buy.
 

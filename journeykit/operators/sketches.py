@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from journeykit.functions.behaviors import is_behavior
 from journeykit.functions.clock import date_of_day, day_number
-from journeykit.functions.numbers import total
+from journeykit.functions.columns import total
 from journeykit.operators.sessions import build_sessions, event_gaps
 from journeykit.operators.shapes import as_rows
 from journeykit.operators.timeline import BY_GAP, Timeline

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeykit.functions.numbers import ColumnOrName, floor_div
+from journeykit.functions.columns import ColumnOrName, floor_div
 from journeykit.sources.scratch import checkpoint, materialize
 
 ROWS_PER_TASK_SETTING = "spark.journeykit.rowsPerTask"

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, SESSION_GAP_MINUTES
-from journeykit.functions.numbers import floor_div
+from journeykit.functions.columns import expressions, floor_div
 from journeykit.operators.skew import crowded_keys, ordered_blocks
 
 
@@ -72,7 +72,7 @@ class Timeline:
 
     def span(self) -> list[Column]:
         """Aggregates ``first_at`` and ``last_at``: the earliest and the latest clock reading."""
-        return [F.min(self.clock).alias("first_at"), F.max(self.clock).alias("last_at")]
+        return expressions(f"min(`{self.clock}`) AS first_at", f"max(`{self.clock}`) AS last_at")
 
     def order(self, events: DataFrame) -> list[Column]:
         """Time, then ``event_id``, then behaviour. Without ids, ties go by pv, cart, fav, buy."""

@@ -14,6 +14,11 @@ PREDICTIONS = "predictions"
 SCORING_MODEL = "scoring_model"
 SCORES = "scores"
 
+# Tables that feeds are applied to.
+LIVE_LOG = "live_log"
+LIVE_SESSIONS = "live_sessions"
+LIVE_USERS = "live_users"
+
 # Folders of several small tables or documents.
 METRICS = "metrics"
 MODEL_REPORTS = "model_reports"

@@ -6,7 +6,7 @@ corrected event. Every step can be repeated without harm.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from journeykit.operators.features import labelled_features
 from journeykit.operators.sampling import distinct_users, sample_events
 from journeykit.operators.sessions import build_sessions
 from journeykit.operators.skew import estimated_bytes
+from journeykit.plans.layout import LIVE_LOG, LIVE_SESSIONS, LIVE_USERS
 from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.scratch import materialize
+from journeykit.sources.tables import Workspace
 
 # Builds a table from log rows, such that a user's rows depend on that user's events alone.
 PerUserTable = Callable[[DataFrame], DataFrame]
@@ -84,8 +86,19 @@ def refresh_per_user(table: KeyedTable, build: PerUserTable, log: DataFrame, fee
     table.upsert(materialize(build(materialize(standing.unionByName(delivered)))), keys=changed)
 
 
-def apply_feed(log: KeyedTable, derived: Mapping[KeyedTable, PerUserTable], feed: DataFrame) -> None:
-    """Bring derived tables and then the log up to date. After a stop, run it again with the same feed."""
-    for table, build in derived.items():
-        refresh_per_user(table, build, log.read(), feed)
+DERIVED_TABLES: dict[str, PerUserTable] = {LIVE_SESSIONS: sessions_of, LIVE_USERS: user_features_of}
+
+
+def create_live_tables(workspace: Workspace, log: DataFrame) -> None:
+    """Store a log with its sessions and user features, in place of earlier ones, ready for ``apply_feed``."""
+    for name, build in DERIVED_TABLES.items():
+        store_per_user(build, log, workspace.path(name))
+    store_log(log, workspace.path(LIVE_LOG))
+
+
+def apply_feed(workspace: Workspace, feed: DataFrame) -> None:
+    """Bring the derived tables and then the log up to date. After a stop, run it again with the same feed."""
+    log = KeyedTable(workspace.spark, workspace.path(LIVE_LOG))
+    for name, build in DERIVED_TABLES.items():
+        refresh_per_user(KeyedTable(workspace.spark, workspace.path(name)), build, log.read(), feed)
     merge_feed(log, feed)

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Recording the Python call site of every column operation triples the time it takes to build a plan.
+_SESSION_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; whatever is not given here comes from ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName("journeykit").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("journeykit").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

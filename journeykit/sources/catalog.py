@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from journeykit.errors import MissingInputError
+from journeykit.sources.files import exists
+
 _INTERACTION = "user_id BIGINT, item_id BIGINT, category_id BIGINT, behavior_type STRING"
 
 SCHEMAS = {
@@ -30,6 +33,13 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the named table's schema, which spares a pass over their footers."""
+    if not exists(spark, path):
+        raise MissingInputError(f"there is no {name} at {path}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """Read an input table from the folder of all of them."""
+    return read_as(spark, input_path(data_dir, name), name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from journeykit.errors import MissingInputError
-from journeykit.functions.numbers import floor_div
+from journeykit.functions.columns import floor_div
 from journeykit.sources.files import locate, read_note, write_note
 
 _BUCKET = "key_bucket"

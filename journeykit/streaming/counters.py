@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from journeykit.definitions import BEHAVIORS, EXPECTED_MIX_PCT
 from journeykit.functions.behaviors import behavior_counts, segment, strays_from
 from journeykit.functions.clock import date_of_day, day_number
-from journeykit.functions.numbers import percent
+from journeykit.functions.columns import percent
 from journeykit.streaming.feed import distinct_rows, on_time_events, window_start, without_copies
 from journeykit.streaming.sinks import StreamOutput
 

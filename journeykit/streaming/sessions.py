@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from journeykit.definitions import LOSS_PATTERNS, PATH_SEPARATOR, SESSION_GAP_MINUTES
-from journeykit.functions.behaviors import loss_counts, merged_flags, session_flags, without_repeats
+from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flags, session_flags, without_repeats
 from journeykit.functions.clock import HOUR_SECONDS, utc_time
-from journeykit.functions.numbers import floor_div
-from journeykit.operators.sessions import flag_counts
+from journeykit.functions.columns import floor_div
 from journeykit.sources.keyed_table import KeyedTable
 from journeykit.streaming.feed import off_time_events, on_time_events
 from journeykit.streaming.sinks import StreamOutput
