@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import PATH_SEPARATOR
 from journeykit.functions.behaviors import loss_pattern
+from journeykit.functions.columns import expressions
 from journeykit.operators.sessions import describe_sessions, event_totals, merged_totals, slice_totals
 from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, with_pieces
 from journeykit.sources.scratch import checkpoint
@@ -47,16 +48,20 @@ def _spell_pieces(events: DataFrame, timeline: Timeline, kinds: Sequence[str], *
     return pieces.withColumns(texts | ends).drop(*kinds)
 
 
+def _continues_run(timeline: Timeline) -> Column:
+    """Whether a piece begins with the behaviour on which the session's previous piece ended."""
+    return F.lag("last_step").over(timeline.across_pieces("session_no")).eqNullSafe(F.col("first_step"))
+
+
 def _join_pieces(pieces: DataFrame, timeline: Timeline, kinds: Sequence[str], *extra: Column) -> DataFrame:
     """Merge numbered pieces into sessions with ``<kind>_sequence`` and its length ``<kind>_chars``.
 
     A run of one behaviour that goes on into the next piece is counted and written once.
     """
-    before = F.lag("last_step").over(timeline.across_pieces("session_no"))
     if COMPRESSED in kinds:
         repeated = F.col("continues_run").cast("int")
         repeated_chars = repeated * (F.length("first_step") + len(PATH_SEPARATOR))
-        pieces = pieces.withColumn("continues_run", before.eqNullSafe(F.col("first_step"))).withColumns(
+        pieces = pieces.withColumn("continues_run", _continues_run(timeline)).withColumns(
             {
                 "compressed_text": F.substr("compressed_text", repeated_chars + 1),
                 "compressed_chars": F.col("compressed_chars") - repeated_chars,
@@ -131,9 +136,22 @@ def _short_paths(events: DataFrame, timeline: Timeline, kind: str, max_chars: in
 
 
 def path_lengths(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
-    """The rows of ``build_sessions`` with ``compressed_length``. No path is built for this."""
-    sessions = _short_paths(events, timeline, COMPRESSED, max_chars=0)
-    return sessions.drop("path", "path_chars", "compressed_sequence", "compressed_chars")
+    """The rows of ``build_sessions`` with ``compressed_length``. Runs are counted; no path is built."""
+    behavior, in_piece = F.col("behavior_type"), timeline.within_piece(events)
+    linked = with_pieces(events, timeline).withColumns(
+        {"before": F.lag(behavior).over(in_piece), "after": F.lead(behavior).over(in_piece)}
+    )
+    runs = expressions(
+        "count_if(before IS DISTINCT FROM behavior_type) AS n_runs",
+        "max(behavior_type) FILTER (WHERE before IS NULL) AS first_step",
+        "max(behavior_type) FILTER (WHERE after IS NULL) AS last_step",
+    )
+    pieces = number_sessions(linked.groupBy(*timeline.piece_key).agg(*event_totals(timeline), *runs), timeline)
+    joined = pieces.withColumn("n_runs", F.col("n_runs") - _continues_run(timeline).cast("int"))
+    sessions = joined.groupBy(timeline.owner, "session_no").agg(
+        *merged_totals(), F.sum("n_runs").alias("compressed_length")
+    )
+    return describe_sessions(sessions, timeline)
 
 
 def top_paths(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from journeykit.plans.layout import LOG
 from journeykit.sources.catalog import read_input
+from journeykit.sources.raw_csv import RAW_SCHEMA
 from journeykit.sources.scratch import scratch_folder
 from journeykit.streaming import carts, counters, sessions
 from journeykit.streaming.raw_files import start_raw_ingest
@@ -27,7 +28,7 @@ def stream_raw_files(
     """Load raw CSV files as they land, each line exactly once."""
     tables = _open_output(spark, output)
     replay_files(read_input(spark, data_dir, "raw_log_lines"), start_raw_ingest, tables, deliveries)
-    return tables.read(LOG)
+    return tables.read(LOG, RAW_SCHEMA)
 
 
 def stream_sessions(

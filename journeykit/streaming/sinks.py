@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from journeykit.sources.keyed_table import KeyedTable
 
@@ -28,11 +29,11 @@ class StreamOutput:
         """Where the named table lies."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """What the named table holds so far."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """What the named table holds so far. Before its first batch, that takes a ``schema``."""
         if KeyedTable.exists(self.spark, self.path(name)):
             return KeyedTable(self.spark, self.path(name)).read()
-        return self.spark.read.parquet(self.path(name))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append final rows to a Parquet table, exactly once."""
