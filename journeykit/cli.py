@@ -64,7 +64,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    logger.info("%s", ingest_log(Workspace(get_session(args.master), args.output), args.raw, args.strict))
+    ingest_log(Workspace(get_session(args.master), args.output), args.raw, args.strict)
 
 
 def _refresh(args: argparse.Namespace) -> None:

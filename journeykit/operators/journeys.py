@@ -9,31 +9,60 @@ from journeykit.definitions import BEHAVIORS, END_NODE, PATH_SEPARATOR, START_NO
 from journeykit.functions.behaviors import is_behavior
 from journeykit.operators.markov import goal_probability
 from journeykit.operators.shapes import as_rows
-from journeykit.operators.timeline import BY_GAP, Timeline, with_neighbours
+from journeykit.operators.timeline import BY_GAP, Timeline, running, with_pieces
 
 # The nodes of the flow diagram, in the order of their numbers.
 FLOW_NODES = (START_NODE, *BEHAVIORS, END_NODE)
 
 
-def transitions(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
-    """Count the moves between different behaviours within sessions, from ``start`` and to ``end`` too.
+def _count_moves(events: DataFrame, state: Column, timeline: Timeline) -> DataFrame:
+    """Partial counts ``n`` of moves from an event's state, ``source``, to the next event's, ``target``.
+
+    Where a session ``closes`` the target means nothing. Where one ``opens``, it does so in ``first_state``.
 
-    Every event is only compared with its neighbours; no path is built.
+    Moves within a piece are counted on the spot. Only the last event of each piece keeps its
+    identity, and looks for its successor in the next piece; no path is built.
     """
-    clock, behavior = F.col(timeline.clock), F.col("behavior_type")
-    opens = timeline.is_border(F.col("previous_at"), clock)
-    closes = timeline.is_border(clock, F.col("next_at"))
-    leaves = closes | (F.col("next_behavior_type") != behavior)
-    target = F.when(closes, END_NODE).otherwise(F.col("next_behavior_type"))
-    moves = as_rows(
+    in_piece, is_last = timeline.within_piece(events), F.col("is_last")
+    linked = with_pieces(events, timeline).select(
+        *timeline.piece_key,
+        state.alias("source"),
+        F.lead(state).over(in_piece).alias("target"),
+        F.lead(timeline.clock).over(in_piece).isNull().alias("is_last"),
+        F.first(state).over(running(in_piece)).alias("first_state"),
+        F.first(timeline.clock).over(running(in_piece)).alias("first_at"),
+        F.col(timeline.clock).alias("last_at"),
+    )
+    identity = [*timeline.piece_key, "first_state", "first_at", "last_at"]
+    counted = linked.groupBy(
+        "source", "target", "is_last", *(F.when(is_last, F.col(name)).alias(name) for name in identity)
+    ).agg(F.count("*").alias("n"))
+
+    # Counted moves have no owner. They pass through the window untouched, spread by their states.
+    spread = counted.withColumn("spread", F.when(~is_last, F.hash("source", "target")))
+    across = timeline.across_pieces("spread")
+    return spread.select(
+        "source",
+        F.when(is_last, F.lead("first_state").over(across)).otherwise(F.col("target")).alias("target"),
+        (is_last & timeline.is_border(F.col("last_at"), F.lead("first_at").over(across))).alias("closes"),
+        (is_last & timeline.is_border(F.lag("last_at").over(across), F.col("first_at"))).alias("opens"),
+        "first_state",
+        "n",
+    )
+
+
+def transitions(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
+    """Count the moves between different behaviours within sessions, from ``start`` and to ``end`` too."""
+    source, target, closes = F.col("source"), F.col("target"), F.col("closes")
+    edges = as_rows(
         [
-            {"source": START_NODE, "target": behavior, "is_made": opens},
-            {"source": behavior, "target": target, "is_made": leaves},
+            {"source": START_NODE, "target": F.col("first_state"), "is_made": F.col("opens")},
+            {"source": source, "target": target, "is_made": ~closes & (source != target)},
+            {"source": source, "target": END_NODE, "is_made": closes},
         ]
     )
-    turning_points = with_neighbours(events, timeline, ["behavior_type"]).where(opens | leaves)
-    made = turning_points.select(moves).where("is_made")
-    return made.groupBy("source", "target").agg(F.count("*").alias("n_transitions"))
+    made = _count_moves(events, F.col("behavior_type"), timeline).select(edges, "n").where("is_made")
+    return made.groupBy("source", "target").agg(F.sum("n").alias("n_transitions"))
 
 
 def path_steps() -> Column:
@@ -94,14 +123,14 @@ def category_buy_probability(events: DataFrame, timeline: Timeline = BY_GAP) ->
     left out before sessions are found.
     """
     categorized = events.where(F.col("category_id").isNotNull())
-    linked = with_neighbours(categorized, timeline, ["behavior_type", "category_id"])
-    goes_on = ~timeline.is_border(F.col(timeline.clock), F.col("next_at"))
-    buys_next = F.col("next_behavior_type") == "buy"
-    moves = linked.where(~is_behavior("buy")).groupBy(
-        F.col("category_id").alias("state"),
-        F.when(goes_on & ~buys_next, F.col("next_category_id")).alias("next_state"),
-        (goes_on & buys_next).alias("wins"),
+    # A purchase is the state null.
+    counted = _count_moves(categorized, F.when(~is_behavior("buy"), F.col("category_id")), timeline)
+    goes_on, target = ~F.col("closes"), F.col("target")
+    moves = counted.where(F.col("source").isNotNull()).groupBy(
+        F.col("source").alias("state"),
+        F.when(goes_on, target).alias("next_state"),
+        (goes_on & target.isNull()).alias("wins"),
     )
-    solved = goal_probability(moves.agg(F.count("*").alias("n")))
+    solved = goal_probability(moves.agg(F.sum("n").alias("n")))
     names = {"state": "category_id", "n_out": "n_events", "probability": "buy_probability"}
     return solved.withColumnsRenamed(names)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from journeykit.errors import DataError
 from journeykit.functions.columns import ratio, total
-from journeykit.operators.skew import rows_per_task, spread_join
+from journeykit.operators.skew import spread_join
+from journeykit.sizing import rows_per_task
 from journeykit.sources.scratch import materialize
 
 # Up to this many states, the equations are a matrix of at most 32 MB and are solved directly.

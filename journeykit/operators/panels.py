@@ -4,7 +4,6 @@ A panel's members are its distinct non-null user ids; a user may be on several p
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS
 from journeykit.functions.columns import total

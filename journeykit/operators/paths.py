@@ -5,16 +5,15 @@ brought together. No task collects the events of a whole session or user.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeykit.definitions import PATH_SEPARATOR
-from journeykit.functions.behaviors import loss_pattern
+from journeykit.functions.behaviors import loss_pattern, session_flags
 from journeykit.functions.columns import expressions
-from journeykit.operators.sessions import describe_sessions, event_totals, merged_totals, slice_totals
-from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, with_pieces
+from journeykit.operators.sessions import describe_sessions, merged_totals, slice_totals
+from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, running, with_pieces
 from journeykit.sources.scratch import checkpoint
 
 RAW, COMPRESSED = "raw", "compressed"
@@ -27,92 +26,95 @@ _SKETCH_COUNTERS = 10_000
 _SKETCH_MERGE_LANES = 64
 
 
-def _spell_pieces(events: DataFrame, timeline: Timeline, kinds: Sequence[str], *extra: Column) -> DataFrame:
-    """One row per piece with its totals and ``<kind>_text``, in which a separator precedes every step."""
-    behavior = F.col("behavior_type")
-    # A list does not shrink by being built before the shuffle, so the events are shuffled as they are.
-    ordered = with_pieces(events, timeline).repartition(*timeline.piece_key)
-    marked = ordered.withColumn(
-        "starts_run", ~behavior.eqNullSafe(F.lag(behavior).over(timeline.within_piece(events)))
-    )
-    step = F.struct(*timeline.order(events))
-    kept = {RAW: step, COMPRESSED: F.when(F.col("starts_run"), step)}
-    pieces = marked.groupBy(*timeline.piece_key).agg(
-        *event_totals(timeline),
-        *extra,
-        F.count_if("starts_run").alias("compressed_length"),
-        *(F.sort_array(F.collect_list(kept[kind]))["behavior_type"].alias(kind) for kind in kinds),
-    )
-    texts = {f"{kind}_text": F.concat_ws(PATH_SEPARATOR, F.lit(""), kind) for kind in kinds}
-    ends = {"first_step": F.element_at(kinds[0], 1), "last_step": F.element_at(kinds[0], -1)}
-    return pieces.withColumns(texts | ends).drop(*kinds)
+def _runs(events: DataFrame, timeline: Timeline) -> DataFrame:
+    """The last event of each run of one behaviour in a piece, which is about every third event.
 
-
-def _continues_run(timeline: Timeline) -> Column:
-    """Whether a piece begins with the behaviour on which the session's previous piece ended."""
-    return F.lag("last_step").over(timeline.across_pieces("session_no")).eqNullSafe(F.col("first_step"))
+    Its ``place`` in the piece tells how long the run was. It also carries the time and the user of
+    the piece's first event.
+    """
+    in_piece, behavior = timeline.within_piece(events), F.col("behavior_type")
+    placed = with_pieces(events, timeline).withColumns(
+        {
+            "place": F.row_number().over(in_piece),
+            "ends_run": ~behavior.eqNullSafe(F.lead(behavior).over(in_piece)),
+            "first_at": F.first(timeline.clock).over(running(in_piece)),
+            "first_user": F.first("user_id").over(running(in_piece)),
+        }
+    )
+    return placed.where("ends_run")
 
 
-def _join_pieces(pieces: DataFrame, timeline: Timeline, kinds: Sequence[str], *extra: Column) -> DataFrame:
-    """Merge numbered pieces into sessions with ``<kind>_sequence`` and its length ``<kind>_chars``.
+def _spell_pieces(events: DataFrame, timeline: Timeline, *carried: str) -> DataFrame:
+    """One row per piece with its totals and each ``<kind>_text``, in which a separator precedes every step.
 
-    A run of one behaviour that goes on into the next piece is counted and written once.
+    Everything is read from one list of the runs: beside a list, every further aggregate is slow.
+    Texts that go unused are never built.
     """
-    if COMPRESSED in kinds:
-        repeated = F.col("continues_run").cast("int")
-        repeated_chars = repeated * (F.length("first_step") + len(PATH_SEPARATOR))
-        pieces = pieces.withColumn("continues_run", _continues_run(timeline)).withColumns(
-            {
-                "compressed_text": F.substr("compressed_text", repeated_chars + 1),
-                "compressed_chars": F.col("compressed_chars") - repeated_chars,
-                "compressed_length": F.col("compressed_length") - repeated,
-            }
-        )
-        extra = (*extra, F.sum("compressed_length").alias("compressed_length"))
+    run = f"struct(place, `{timeline.clock}` AS at, behavior_type AS step)"
+    pieces = _runs(events, timeline).groupBy(*timeline.piece_key, "first_at", *carried)
+    run_text = f"repeat('{PATH_SEPARATOR}' || run.step, run.place - coalesce(get(runs, i - 1).place, 0))"
+    spelled = pieces.agg(F.expr(f"sort_array(collect_list({run})) AS runs")).selectExpr(
+        "* EXCEPT (runs)",
+        "element_at(runs, -1).at AS last_at",
+        "element_at(runs, 1).step AS first_step",
+        "element_at(runs, -1).step AS last_step",
+        "bigint(element_at(runs, -1).place) AS raw_length",
+        "bigint(size(runs)) AS compressed_length",
+        *(f"array_contains(runs.step, '{name}') AS has_{name}" for name in ("buy", "cart", "fav")),
+        "runs.step = array('pv') AS only_pv",
+        f"concat_ws('', transform(runs, (run, i) -> {run_text})) AS raw_text",
+        f"concat_ws('{PATH_SEPARATOR}', '', runs.step) AS compressed_text",
+    )
+    return spelled.selectExpr("*", *(f"length({kind}_text) AS {kind}_chars" for kind in (RAW, COMPRESSED)))
 
-    def sequence(kind: str) -> Column:
-        texts = F.sort_array(F.collect_list(F.struct("slice", "part", f"{kind}_text")))[f"{kind}_text"]
-        return F.substr(F.concat_ws("", texts), F.lit(len(PATH_SEPARATOR) + 1))
 
-    sessions = pieces.groupBy(timeline.owner, "session_no").agg(
-        *merged_totals(),
-        *extra,
-        *(sequence(kind).alias(f"{kind}_sequence") for kind in kinds),
-        *(F.sum(f"{kind}_chars").alias(f"{kind}_chars") for kind in kinds),
-    )
-    return describe_sessions(sessions, timeline)
+def _without_split_runs(pieces: DataFrame, timeline: Timeline) -> DataFrame:
+    """Count a run that goes on from the session's previous piece only there; ``repeated`` is then 1."""
+    goes_on = F.lag("last_step").over(timeline.across_pieces("session_no")).eqNullSafe(F.col("first_step"))
+    marked = pieces.withColumn("repeated", goes_on.cast("int"))
+    return marked.withColumn("compressed_length", F.expr("compressed_length - repeated"))
 
 
-def _measured(pieces: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    return pieces.withColumns({f"{kind}_chars": F.length(f"{kind}_text") for kind in kinds})
+def _join_pieces(pieces: DataFrame, timeline: Timeline, *extra: Column) -> DataFrame:
+    """Merge numbered pieces into sessions with each ``<kind>_sequence`` and its length ``<kind>_chars``."""
+    repeated_chars = f"repeated * length('{PATH_SEPARATOR}' || first_step)"
+    trimmed = _without_split_runs(pieces, timeline).withColumns(
+        {
+            "compressed_text": F.expr(f"substr(compressed_text, {repeated_chars} + 1)"),
+            "compressed_chars": F.expr(f"compressed_chars - {repeated_chars}"),
+        }
+    )
+    merged = ["sum(compressed_length) AS compressed_length"]
+    for kind in (RAW, COMPRESSED):
+        texts = f"sort_array(collect_list(struct(slice, part, {kind}_text AS text))).text"
+        merged.append(f"substr(concat_ws('', {texts}), {len(PATH_SEPARATOR) + 1}) AS {kind}_sequence")
+        merged.append(f"sum({kind}_chars) AS {kind}_chars")
+    sessions = trimmed.groupBy(timeline.owner, "session_no")
+    return describe_sessions(sessions.agg(*merged_totals(), *extra, *expressions(*merged)), timeline)
 
 
-def session_summary(
-    events: DataFrame, timeline: Timeline = BY_GAP, kinds: Sequence[str] = (COMPRESSED,)
-) -> DataFrame:
-    """The rows of ``build_sessions`` with each kind of path, whole, as ``<kind>_sequence``.
+def session_summary(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
+    """The rows of ``build_sessions`` with ``raw_sequence``, ``compressed_sequence`` and its length.
 
     Sessions are numbered on slim slices and the numbers joined to the texts, so the sessions of
-    one busy user are put together in different tasks.
+    one busy user are put together in different tasks. No path is cut short.
     """
     slice_key = [timeline.owner, "slice"]
     numbers = number_sessions(slice_totals(events, timeline), timeline).select(*slice_key, "session_no")
-    pieces = _measured(_spell_pieces(events, timeline, kinds), kinds).join(numbers, slice_key)
-    return _join_pieces(pieces, timeline, kinds).drop(*(f"{kind}_chars" for kind in kinds))
+    pieces = _spell_pieces(events, timeline).join(numbers, slice_key)
+    return _join_pieces(pieces, timeline).drop("raw_chars", "compressed_chars")
 
 
-def supplied_session_summary(events: DataFrame, kinds: Sequence[str] = (COMPRESSED, RAW)) -> DataFrame:
+def supplied_session_summary(events: DataFrame) -> DataFrame:
     """Like ``session_summary`` for events with a ``session_id``. A session belongs to its first user."""
-    first_in_piece = F.min_by("user_id", F.struct(*SUPPLIED.order(events))).alias("user_id")
-    first_in_session = F.min_by("user_id", F.struct("slice", "part")).alias("user_id")
-    pieces = _measured(_spell_pieces(events, SUPPLIED, kinds, first_in_piece), kinds)
-    sessions = _join_pieces(pieces.withColumn("session_no", F.lit(1)), SUPPLIED, kinds, first_in_session)
-    return sessions.drop("session_no", *(f"{kind}_chars" for kind in kinds))
+    pieces = _spell_pieces(events, SUPPLIED, "first_user").withColumn("session_no", F.lit(1))
+    sessions = _join_pieces(pieces, SUPPLIED, F.expr("min_by(first_user, struct(slice, part)) AS user_id"))
+    return sessions.drop("session_no", "raw_chars", "compressed_chars")
 
 
 def raw_paths(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
     """Each session's behaviours in order, joined by arrows."""
-    sessions = session_summary(events, timeline, [RAW])
+    sessions = session_summary(events, timeline)
     return sessions.select("session_id", "user_id", "raw_sequence", "raw_length")
 
 
@@ -128,30 +130,25 @@ def _short_paths(events: DataFrame, timeline: Timeline, kind: str, max_chars: in
     Texts of bounded length can ride through the window by user, which saves a join and a scan.
     """
     is_short = F.col(f"{kind}_chars") <= max_chars
-    pieces = _measured(_spell_pieces(events, timeline, [kind]), [kind])
-    light = pieces.withColumn(f"{kind}_text", F.when(is_short, F.col(f"{kind}_text")))
-    return _join_pieces(number_sessions(light, timeline), timeline, [kind]).withColumns(
+    light = _spell_pieces(events, timeline).withColumn(f"{kind}_text", F.when(is_short, F.col(f"{kind}_text")))
+    return _join_pieces(number_sessions(light, timeline), timeline).withColumns(
         {"path": F.when(is_short, F.col(f"{kind}_sequence")), "path_chars": F.col(f"{kind}_chars")}
     )
 
 
 def path_lengths(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
     """The rows of ``build_sessions`` with ``compressed_length``. Runs are counted; no path is built."""
-    behavior, in_piece = F.col("behavior_type"), timeline.within_piece(events)
-    linked = with_pieces(events, timeline).withColumns(
-        {"before": F.lag(behavior).over(in_piece), "after": F.lead(behavior).over(in_piece)}
-    )
-    runs = expressions(
-        "count_if(before IS DISTINCT FROM behavior_type) AS n_runs",
-        "max(behavior_type) FILTER (WHERE before IS NULL) AS first_step",
-        "max(behavior_type) FILTER (WHERE after IS NULL) AS last_step",
-    )
-    pieces = number_sessions(linked.groupBy(*timeline.piece_key).agg(*event_totals(timeline), *runs), timeline)
-    joined = pieces.withColumn("n_runs", F.col("n_runs") - _continues_run(timeline).cast("int"))
-    sessions = joined.groupBy(timeline.owner, "session_no").agg(
-        *merged_totals(), F.sum("n_runs").alias("compressed_length")
+    measures = expressions(
+        f"max(`{timeline.clock}`) AS last_at",
+        "max(place) AS raw_length",
+        "count(*) AS compressed_length",
+        "min_by(behavior_type, place) AS first_step",
+        "max_by(behavior_type, place) AS last_step",
     )
-    return describe_sessions(sessions, timeline)
+    pieces = _runs(events, timeline).groupBy(*timeline.piece_key, "first_at").agg(*measures, *session_flags())
+    sessions = _without_split_runs(number_sessions(pieces, timeline), timeline).groupBy(timeline.owner, "session_no")
+    length = F.sum("compressed_length").alias("compressed_length")
+    return describe_sessions(sessions.agg(*merged_totals(), length), timeline)
 
 
 def top_paths(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import SAMPLE_USERS, SEED
 from journeykit.errors import DataError
-from journeykit.operators.skew import fits_one_task, spread_join
+from journeykit.operators.skew import spread_join
 from journeykit.operators.timeline import running
+from journeykit.sizing import fits_one_task
 from journeykit.sources.scratch import checkpoint
 
 HEAD_ROWS = 100_000

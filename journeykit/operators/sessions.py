@@ -9,17 +9,8 @@ from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flag
 from journeykit.functions.clock import utc_hour, utc_time
 from journeykit.functions.columns import expressions
 from journeykit.operators.shapes import as_rows, constant_rows
-from journeykit.operators.skew import spread_join
-from journeykit.operators.timeline import (
-    BY_GAP,
-    SUPPLIED,
-    Timeline,
-    number_sessions,
-    running,
-    with_neighbours,
-    with_pieces,
-    with_slices,
-)
+from journeykit.operators.skew import salted_join
+from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, running, with_pieces, with_slices
 
 COMPARED_GAPS_MINUTES = (5, 15, 30, 60, 120)
 
@@ -75,31 +66,30 @@ def supplied_sessions(events: DataFrame) -> DataFrame:
     return describe_sessions(events.groupBy("session_id").agg(first_user, *event_totals(SUPPLIED)), SUPPLIED)
 
 
-def event_gaps(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
-    """Add ``gap_minutes`` since the user's previous event, null for the first."""
-    gap = (F.col(timeline.clock) - F.col("previous_at")) / timeline.ticks_per_minute
-    return with_neighbours(events, timeline).select(*events.columns, gap.alias("gap_minutes"))
-
-
 def sessionize(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
     """Add ``ts``, ``gap_minutes``, ``new_session`` and ``session_id`` to every event.
 
-    Events are shuffled once, by piece: the join and the window share that partitioning.
+    Events are shuffled and sorted once, by piece. That serves the window and then the join to the
+    numbered pieces, which supply the session id and the time before a piece's first event.
     """
-    pieces = with_pieces(events, timeline)
-    index = number_sessions(pieces.groupBy(*timeline.piece_key).agg(*timeline.span()), timeline)
-    clock = F.col(timeline.clock)
-    previous_at = F.coalesce(F.lag(clock).over(timeline.within_piece(events)), "previous_at")
-    linked = pieces.join(index.drop("first_at", "last_at"), timeline.piece_key)
-    tagged = linked.withColumn("previous_at", previous_at).withColumns(
+    pieces, clock = with_pieces(events, timeline), F.col(timeline.clock)
+    numbered = number_sessions(pieces.groupBy(*timeline.piece_key).agg(*timeline.span()), timeline)
+    index = numbered.select(*timeline.piece_key, "previous_at", _session_id(timeline).alias("session_id"))
+    linked = pieces.withColumn("previous_in_piece", F.lag(clock).over(timeline.within_piece(events)))
+    previous_at = F.coalesce("previous_in_piece", "previous_at")
+    tagged = linked.drop("session_id").join(index, timeline.piece_key).withColumns(
         {
             "ts": utc_time(clock, timeline.ticks_per_second),
-            "gap_minutes": (clock - F.col("previous_at")) / timeline.ticks_per_minute,
-            "new_session": timeline.is_border(F.col("previous_at"), clock),
-            "session_id": _session_id(timeline),
+            "gap_minutes": (clock - previous_at) / timeline.ticks_per_minute,
+            "new_session": timeline.is_border(previous_at, clock),
         }
     )
-    return tagged.drop("slice", "part", "previous_at", "session_no")
+    return tagged.drop("slice", "part", "previous_in_piece", "previous_at")
+
+
+def event_gaps(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
+    """Add ``gap_minutes`` since the user's previous event, null for the first."""
+    return sessionize(events, timeline).select(*events.columns, "gap_minutes")
 
 
 def join_sessions(
@@ -112,7 +102,7 @@ def join_sessions(
     """
     covered = F.sequence(timeline.slice_of(F.col("first_at")), timeline.slice_of(F.col("last_at")))
     index = sessions.select(timeline.owner, F.explode(covered).alias("slice"), *columns)
-    joined = spread_join(with_slices(events, timeline), index, [timeline.owner, "slice"])
+    joined = salted_join(with_slices(events, timeline), index, [timeline.owner, "slice"])
     return joined.select(*events.columns, *columns)
 
 

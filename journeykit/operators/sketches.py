@@ -1,16 +1,17 @@
-"""Estimates from fixed-size sketches, for logs on which the exact figures cost too much."""
+"""Figures from compact summaries of the log, which spare a shuffle or a sort of all its values."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeykit.functions.behaviors import is_behavior
 from journeykit.functions.clock import date_of_day, day_number
 from journeykit.functions.columns import total
-from journeykit.operators.sessions import build_sessions, event_gaps
 from journeykit.operators.shapes import as_rows
-from journeykit.operators.timeline import BY_GAP, Timeline
+from journeykit.operators.skew import running_totals
+from journeykit.operators.timeline import BY_GAP, Timeline, number_sessions, running, with_pieces
+from journeykit.sources.scratch import materialize
 
 REPORTED_PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -42,24 +43,39 @@ def daily_reach(events: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def session_quantiles(
-    events: DataFrame,
-    percentiles: Sequence[int] = REPORTED_PERCENTILES,
-    accuracy: int = 5000,
-    timeline: Timeline = BY_GAP,
+    events: DataFrame, percentiles: Sequence[int] = REPORTED_PERCENTILES, timeline: Timeline = BY_GAP
 ) -> DataFrame:
-    """Percentiles of session length, session duration and the gap between a user's events.
+    """Nearest-rank percentiles of session length, session duration and the gap between a user's events.
 
-    Each estimate is a value that occurs, at most ``1 / accuracy`` of the values away in rank.
+    These measures repeat so much that a count per distinct value is the cheapest sketch of them. It
+    is made before the shuffle, in generated code, and gives away no accuracy.
     """
-    per_session = build_sessions(events, timeline).select(
-        as_rows({"metric": name, "value": F.col(name)} for name in ("raw_length", "duration_minutes"))
+    pieces, clock = with_pieces(events, timeline), F.col(timeline.clock)
+    in_piece = Window.partitionBy(*timeline.piece_key).orderBy(clock)
+    inner_gap = (clock - F.lag(clock).over(in_piece)) / timeline.ticks_per_minute
+    within_pieces = pieces.select(F.lit("gap_minutes").alias("metric"), inner_gap.alias("value"))
+
+    totals = pieces.groupBy(*timeline.piece_key).agg(*timeline.span(), F.count("*").alias("n_events"))
+    in_session = timeline.across_pieces("session_no")
+    ends_session = F.lead("first_at").over(in_session).isNull()
+    duration = F.col("last_at") - F.first("first_at").over(running(in_session))
+    measures = {
+        "gap_minutes": (F.col("first_at") - F.col("previous_at")) / timeline.ticks_per_minute,
+        "raw_length": F.when(ends_session, F.sum("n_events").over(running(in_session))),
+        "duration_minutes": F.when(ends_session, duration / timeline.ticks_per_minute),
+    }
+    measured = number_sessions(totals, timeline).withColumns(measures)
+    across_pieces = measured.unpivot([], list(measures), "metric", "value")
+
+    counts = within_pieces.union(across_pieces).where(F.col("value").isNotNull()).groupBy("metric", "value").count()
+    ranked = running_totals(materialize(counts), ["metric"], ["value"], {"seen": F.col("count")})
+    reaches = {percentile: F.col("seen") * 100 >= F.col("total_seen") * percentile for percentile in percentiles}
+    metrics = ranked.groupBy("metric").agg(
+        F.sum("count").alias("n_values"),
+        *(F.min(F.when(reached, F.col("value"))).alias(f"p{percentile}") for percentile, reached in reaches.items()),
     )
-    per_event = event_gaps(events, timeline).where(F.col("gap_minutes").isNotNull())
-    values = per_session.union(per_event.select(F.lit("gap_minutes"), "gap_minutes"))
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
-    metrics = values.groupBy("metric").agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
     rows = as_rows(
-        {"percentile": percentile, "n_values": F.col("n_values"), "approx_value": F.col("estimates")[place]}
-        for place, percentile in enumerate(percentiles)
+        {"percentile": percentile, "n_values": F.col("n_values"), "approx_value": F.col(f"p{percentile}")}
+        for percentile in reaches
     )
     return metrics.select("metric", rows)

@@ -1,8 +1,4 @@
-"""Ways to keep tasks small when one key holds a large share of the rows.
-
-How many rows one task may order or hold comes from the session setting
-``spark.journeykit.rowsPerTask``. It changes plans, never results.
-"""
+"""Ways to keep tasks small when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,14 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeykit.functions.columns import ColumnOrName, floor_div
+from journeykit.sizing import fits_one_task, rows_per_task
 from journeykit.sources.scratch import checkpoint, materialize
 
-ROWS_PER_TASK_SETTING = "spark.journeykit.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
-
-# About what an event takes in a compressed columnar file.
-_STORED_BYTES_PER_ROW = 8
-
 # Rows that the search for crowded keys expects to see of a key that just fills a task.
 _PROBE_ROWS_PER_TASK = 100
 
@@ -26,21 +17,6 @@ _PROBE_ROWS_PER_TASK = 100
 _MAX_CROWDED_KEYS = 100_000
 
 
-def rows_per_task(frame: DataFrame) -> int:
-    """How many rows one task may order or hold."""
-    return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from file sizes and gives no credit for filters."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_one_task(frame: DataFrame) -> bool:
-    """Whether the whole frame is known to be small (8 MB stored, by default), without running it."""
-    return estimated_bytes(frame) <= rows_per_task(frame) * _STORED_BYTES_PER_ROW
-
-
 def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Keys with too many rows for one task, each with the ``lanes`` (tasks) it would fill.
 
@@ -56,15 +32,19 @@ def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if crowded.isEmpty() else F.broadcast(crowded)
 
 
-def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left or semi join of skewed facts to a lookup that has few rows per key.
-
-    A lookup that is known to be small is broadcast. Otherwise the facts of each crowded key are
-    dealt into lanes, and only that key's lookup rows are copied into every lane.
-    """
-    keys = list(keys)
+def spread_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join skewed facts to a lookup: by broadcast if that is known to be small, else by ``salted_join``."""
     if fits_one_task(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Inner, left or semi join of skewed facts to a lookup of any size that has few rows per key.
+
+    The facts of each crowded key are dealt into lanes, and only that key's lookup rows are copied
+    into every lane.
+    """
     crowded = crowded_keys(facts, keys)
     if crowded is None:
         return facts.join(lookup, keys, how)

@@ -9,11 +9,10 @@ a crawler then becomes one endless task. Here a history is cut first:
   Plain aggregates shrink before they are shuffled and need only slices; work that depends on
   the order of events needs pieces.
 
-Events are processed per slice or piece. Only a row or two for each of these then meet in a window
-by user, and their number depends on the time covered, not on how busy the user is.
+Events are processed per slice or piece. Only one row for each of these then enters a window by
+user, and their number depends on the time covered, not on how busy the user is.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -123,29 +122,3 @@ def number_sessions(pieces: DataFrame, timeline: Timeline) -> DataFrame:
     linked = pieces.withColumn("previous_at", F.lag("last_at").over(in_order))
     opens_session = timeline.is_border(F.col("previous_at"), F.col("first_at"))
     return linked.withColumn("session_no", F.count_if(opens_session).over(running(in_order)))
-
-
-def with_neighbours(events: DataFrame, timeline: Timeline, ahead: Sequence[str] = ()) -> DataFrame:
-    """Add the times ``previous_at`` and ``next_at`` of the owner's adjacent events, across sessions too.
-
-    Each column in ``ahead`` is also copied from the next event, as ``next_<column>``. Most events
-    find both neighbours in their own piece; only the first and last of each look further.
-    """
-
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "previous_at": F.lag(timeline.clock).over(window),
-            "next_at": F.lead(timeline.clock).over(window),
-            **{f"next_{name}": F.lead(name).over(window) for name in ahead},
-        }
-
-    linked = with_pieces(events, timeline).withColumns(neighbours(timeline.within_piece(events)))
-    is_first, is_last = F.col("previous_at").isNull(), F.col("next_at").isNull()
-    beyond = neighbours(Window.partitionBy(timeline.owner).orderBy("slice", "part", is_last))
-    edges = linked.where(is_first | is_last).withColumns(
-        {
-            name: F.when(is_first if name == "previous_at" else is_last, found).otherwise(F.col(name))
-            for name, found in beyond.items()
-        }
-    )
-    return linked.where(~is_first & ~is_last).unionByName(edges).drop("slice", "part")

@@ -16,6 +16,7 @@ from journeykit.operators.reports import overview_kpis
 from journeykit.operators.shapes import as_rows, side_by_side, stacked
 from journeykit.operators.timeline import SUPPLIED
 from journeykit.plans.layout import EVENTS, METRICS, SESSIONS, USERS
+from journeykit.plans.user_tables import read_built
 from journeykit.runtime import run_together
 from journeykit.sources.tables import Workspace
 
@@ -33,7 +34,7 @@ class AnalysisReport:
 
 def publish_metrics(workspace: Workspace) -> AnalysisReport:
     """Replace the documents under ``metrics`` with those of the stored tables."""
-    events, sessions, users = (workspace.read(name) for name in (EVENTS, SESSIONS, USERS))
+    events, sessions, users = read_built(workspace, EVENTS, SESSIONS, USERS)
     n_unexplained, n_ambiguous = (
         loss_patterns(sessions)
         .agg(

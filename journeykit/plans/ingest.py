@@ -1,5 +1,6 @@
 """Loading the raw CSV log into a typed table, and exporting a log compactly."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -14,6 +15,8 @@ from journeykit.sources.raw_csv import bad_lines, good_rows, parse_lines, read_l
 from journeykit.sources.scratch import checkpoint
 from journeykit.sources.tables import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -37,7 +40,9 @@ def ingest_log(workspace: Workspace, raw_path: str, strict: bool = False) -> Ing
     scanned = Observation()
     counted = lines.observe(scanned, F.count("*").alias("lines"))
     n_good = workspace.write(LOG, good_rows(parse_lines(counted)))
-    return IngestReport(n_good, n_bad, scanned.get["lines"] - n_good - n_bad)
+    report = IngestReport(n_good, n_bad, scanned.get["lines"] - n_good - n_bad)
+    logger.info("%s", report)
+    return report
 
 
 def export_compact_log(workspace: Workspace, log: DataFrame, name: str = "compact_log") -> DataFrame:

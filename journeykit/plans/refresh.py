@@ -15,7 +15,6 @@ from journeykit.operators.events import valid_events
 from journeykit.operators.features import labelled_features
 from journeykit.operators.sampling import distinct_users, sample_events
 from journeykit.operators.sessions import build_sessions
-from journeykit.operators.skew import estimated_bytes
 from journeykit.plans.layout import LIVE_LOG, LIVE_SESSIONS, LIVE_USERS
 from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.scratch import materialize
@@ -24,8 +23,8 @@ from journeykit.sources.tables import Workspace
 # Builds a table from log rows, such that a user's rows depend on that user's events alone.
 PerUserTable = Callable[[DataFrame], DataFrame]
 
-_PARTITION_BYTES = 512 * 1024**2
-_MIN_PARTITIONS, _MAX_PARTITIONS = 4, 65_536
+_LOG_ROWS_PER_PARTITION = 50_000_000
+_MIN_PARTITIONS, _MAX_PARTITIONS = 4, 16_384
 
 # New events take the next free ids, so runs of this many ids share a partition of the log.
 _EVENT_ID_STRIDE = 2**18
@@ -45,7 +44,7 @@ def user_features_of(log: DataFrame) -> DataFrame:
 
 
 def _partitions_for(log: DataFrame) -> int:
-    return min(max(math.ceil(estimated_bytes(log) / _PARTITION_BYTES), _MIN_PARTITIONS), _MAX_PARTITIONS)
+    return min(max(math.ceil(log.count() / _LOG_ROWS_PER_PARTITION), _MIN_PARTITIONS), _MAX_PARTITIONS)
 
 
 def _delivered(feed: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def merge_feed(log: KeyedTable, feed: DataFrame) -> None:
 
 def store_per_user(build: PerUserTable, log: DataFrame, path: str) -> KeyedTable:
     """Build a derived table from the whole log and store it by user."""
-    return KeyedTable.create(build(log), path, "user_id", _partitions_for(log.select("user_id")))
+    return KeyedTable.create(build(log), path, "user_id", _partitions_for(log))
 
 
 def refresh_per_user(table: KeyedTable, build: PerUserTable, log: DataFrame, feed: DataFrame) -> None:

@@ -52,4 +52,6 @@ def draw_sample(workspace: Workspace, log: DataFrame, size: int | None = None, s
     for row in checks["mix"]:
         logger.warning("%s is %.2f%% of the sample, not about %.1f%%", row.behavior_type, row.pct, row.expected_pct)
     deviating = tuple(row.behavior_type for row in checks["mix"])
-    return SampleReport(n_events, users.n_found, users.events_per_user, deviating)
+    report = SampleReport(n_events, users.n_found, users.events_per_user, deviating)
+    logger.info("%s", report)
+    return report

@@ -87,6 +87,6 @@ def run_steps(
     reports = {}
     for name, step in STEPS.items():
         if name in steps:
+            logger.info("starting the %s step", name)
             reports[name] = step(workspace, options)
-            logger.info("%s: %s", name, reports[name])
     return reports

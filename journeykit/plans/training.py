@@ -1,5 +1,6 @@
 """Training the purchase classifiers on the stored tables, and publishing how well they do."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,10 +21,13 @@ from journeykit.models.splits import split_summary, stratified_split, time_train
 from journeykit.operators.features import feature_matrix
 from journeykit.operators.observation import observation_window
 from journeykit.plans.layout import EVENTS, MODEL_REPORTS, PREDICTIONS, SESSIONS, USERS
+from journeykit.plans.user_tables import read_built
 from journeykit.runtime import run_together
 from journeykit.sources.scratch import checkpoint
 from journeykit.sources.tables import Workspace
 
+logger = logging.getLogger(__name__)
+
 GROUP_SPLIT, TIME_SPLIT = SPLITS = ("group", "time")
 
 _METRICS = (
@@ -51,11 +55,11 @@ class TrainingReport:
 
 
 def _labelled_users(workspace: Workspace, split_name: str) -> DataFrame:
+    events, sessions, users = read_built(workspace, EVENTS, SESSIONS, USERS)
     if split_name == GROUP_SPLIT:
-        return workspace.read(USERS)
+        return users
     if split_name == TIME_SPLIT:
-        events = workspace.read(EVENTS)
-        return time_training_set(events, workspace.read(SESSIONS), observation_window(events))
+        return time_training_set(events, sessions, observation_window(events))
     raise ValueError(f"unknown split {split_name!r}; choose from {SPLITS}")
 
 
@@ -108,4 +112,6 @@ def train_models(
     run_together(
         workspace.spark, {name: partial(write_report, workspace, name, rows) for name, rows in reports.items()}
     )
-    return TrainingReport(sizes.n_train, sizes.n_test, best_model)
+    report = TrainingReport(sizes.n_train, sizes.n_test, best_model)
+    logger.info("%s", report)
+    return report

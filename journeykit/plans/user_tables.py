@@ -1,12 +1,13 @@
 """Building the event, session and user tables that analysis and training read."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from journeykit.definitions import SESSION_GAP_MINUTES
-from journeykit.errors import DataError
+from journeykit.errors import DataError, MissingInputError
 from journeykit.functions.clock import utc_time
 from journeykit.operators.events import valid_events
 from journeykit.operators.features import labelled_features
@@ -16,8 +17,13 @@ from journeykit.operators.sessions import join_sessions
 from journeykit.operators.timeline import Timeline
 from journeykit.plans.layout import EVENTS, SESSIONS, USERS
 from journeykit.runtime import run_together
+from journeykit.sources.files import read_note, write_note
 from journeykit.sources.tables import Workspace
 
+logger = logging.getLogger(__name__)
+
+_BUILD_NOTE = "_build.json"
+
 
 @dataclass(frozen=True)
 class TablesReport:
@@ -36,9 +42,11 @@ def build_tables(workspace: Workspace, log: DataFrame, gap_minutes: float = SESS
     """
     events, timeline = valid_events(log), Timeline(gap_minutes)
     paths, labels = Observation(), Observation()
+    write_note(workspace.spark, workspace.path(_BUILD_NOTE), {})
 
-    summary = session_summary(events, timeline).observe(paths, F.count_if(is_lengthened()).alias("lengthened"))
-    n_sessions = workspace.write(SESSIONS, summary)
+    summary = session_summary(events, timeline).drop("raw_sequence")
+    audited = summary.observe(paths, F.count_if(is_lengthened()).alias("lengthened"))
+    n_sessions = workspace.write(SESSIONS, audited)
     if n_lengthened := paths.get["lengthened"]:
         raise DataError(f"compression lengthened the paths of {n_lengthened} sessions")
 
@@ -49,4 +57,14 @@ def build_tables(workspace: Workspace, log: DataFrame, gap_minutes: float = SESS
         workspace.spark,
         {EVENTS: lambda: workspace.write(EVENTS, tagged), USERS: lambda: workspace.write(USERS, users)},
     )
-    return TablesReport(n_rows[EVENTS], n_sessions, n_rows[USERS], labels.get["buyer_share"])
+    report = TablesReport(n_rows[EVENTS], n_sessions, n_rows[USERS], labels.get["buyer_share"])
+    write_note(workspace.spark, workspace.path(_BUILD_NOTE), {"gap_minutes": gap_minutes, **asdict(report)})
+    logger.info("%s", report)
+    return report
+
+
+def read_built(workspace: Workspace, *names: str) -> list[DataFrame]:
+    """Read tables of ``build_tables``. Fails after a build that stopped, whose tables would not match."""
+    if not read_note(workspace.spark, workspace.path(_BUILD_NOTE)):
+        raise MissingInputError(f"{workspace.root} holds no finished event, session and user tables")
+    return [workspace.read(name) for name in names]

@@ -9,6 +9,11 @@ from journeykit.operators.timeline import SUPPLIED
 from journeykit.queries.common import export_events, log_events
 
 
+def raw_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spell out every session's whole path, with no repeat collapsed."""
+    return paths.raw_paths(log_events(spark, data_dir))
+
+
 def top_raw_paths(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Rank the most frequent uncompressed behaviour paths."""
     return paths.top_raw_paths(log_events(spark, data_dir), k)

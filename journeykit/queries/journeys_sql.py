@@ -11,6 +11,8 @@ SELECT {column} AS path, count(*) AS n_sessions,
 FROM sessions GROUP BY {column} QUALIFY path_rank <= {k}"""
 
 
+RAW_PATHS = f"WITH {LOG_SESSIONS} SELECT session_id, user_id, raw_sequence, raw_length FROM sessions"
+
 TOP_RAW_PATHS = _top_paths("raw_sequence", 20)
 
 TOP_COMPRESSED_PATHS = _top_paths("compressed_sequence", 10)

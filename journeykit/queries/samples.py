@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from journeykit.definitions import SEED
-from journeykit.operators import panels, sampling
-from journeykit.operators.quality import sample_vs_full
+from journeykit.operators import panels, quality, sampling
 from journeykit.plans.layout import SAMPLE
 from journeykit.plans.sample import draw_sample
 from journeykit.queries.common import log_rows, open_workspace, raw_files
@@ -29,7 +28,18 @@ def head_sample(spark: SparkSession, data_dir: str, size: int = sampling.HEAD_RO
 def head_vs_full(spark: SparkSession, data_dir: str, size: int = sampling.HEAD_ROWS) -> DataFrame:
     """Show whether the log's first rows have the behaviour mix and conversion of the whole."""
     log = log_rows(spark, data_dir).select("event_id", "behavior_type")
-    return sample_vs_full(log, sampling.head_sample(log, size))
+    return quality.sample_vs_full(log, sampling.head_sample(log, size))
+
+
+def user_sample_vs_full(spark: SparkSession, data_dir: str, size: int | None = None, seed: int = SEED) -> DataFrame:
+    """Show whether a sample of whole user histories has the behaviour mix and conversion of the log."""
+    log = log_rows(spark, data_dir)
+    return quality.sample_vs_full(log, sampling.sample_events(log, sampling.sample_users(log, size, seed)))
+
+
+def distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the behaviours whose share of the whole log strays from the expected one."""
+    return quality.distribution_check(log_rows(spark, data_dir))
 
 
 def panel_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

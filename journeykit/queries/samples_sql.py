@@ -2,13 +2,16 @@
 
 from journeykit.queries.common_sql import RAW_LINES, count_of, ratio
 
-SAMPLE_COMPLETE_USERS = f"""
-WITH {RAW_LINES},
-drawn AS (
-    SELECT user_id FROM (SELECT DISTINCT user_id FROM good)
+
+def _user_sample(rows: str) -> str:
+    return f"""
+SELECT * FROM {rows} SEMI JOIN (
+    SELECT user_id FROM (SELECT DISTINCT user_id FROM {rows} WHERE user_id IS NOT NULL)
     QUALIFY row_number() OVER (ORDER BY md5('42:' || user_id)) <= least(5000, ceil(count(*) OVER () / 2))
-)
-SELECT * FROM good SEMI JOIN drawn USING (user_id)"""
+) USING (user_id)"""
+
+
+SAMPLE_COMPLETE_USERS = f"WITH {RAW_LINES} {_user_sample('good')}"
 
 HEAD_SAMPLE = "SELECT * FROM behavior_log ORDER BY event_id LIMIT 100000"
 
@@ -21,11 +24,17 @@ def _mix(rows: str) -> str:
     FROM {rows}"""
 
 
-HEAD_VS_FULL = f"""
-WITH head AS ({HEAD_SAMPLE}), whole AS ({_mix("behavior_log")}), part AS ({_mix("head")})
+def _against_full(sample: str) -> str:
+    return f"""
+WITH sampled AS ({sample}), whole AS ({_mix("behavior_log")}), part AS ({_mix("sampled")})
 SELECT metric, whole.pct AS full_pct, part.pct AS sample_pct, abs(whole.pct - part.pct) AS abs_diff
 FROM whole JOIN part USING (metric)"""
 
+
+HEAD_VS_FULL = _against_full(HEAD_SAMPLE)
+
+USER_SAMPLE_VS_FULL = _against_full(_user_sample("behavior_log"))
+
 _ENTRIES = "(SELECT DISTINCT panel, user_id AS member FROM user_panels)"
 
 PANEL_HISTORIES = f"SELECT panel, behavior_log.* FROM {_ENTRIES} JOIN behavior_log ON member = user_id"
@@ -36,13 +45,17 @@ SELECT panel, count(DISTINCT member) AS n_listed, count(DISTINCT user_id) AS n_f
        n_events / nullif(n_found, 0) AS events_per_user, n_missing = 0 AS is_complete
 FROM {_ENTRIES} LEFT JOIN behavior_log ON member = user_id GROUP BY panel"""
 
+_MIX_COUNTS = f"""
+count(behavior_type) AS n_total, unnest(['pv', 'cart', 'fav', 'buy']) AS behavior,
+unnest([{count_of("pv")}, {count_of("cart")}, {count_of("fav")}, {count_of("buy")}]) AS n_events,
+unnest([89.6, 5.5, 2.5, 2.4])::DOUBLE AS expected_pct"""
+
+_MIX_VERDICTS = f"""
+behavior AS behavior_type, n_events, {ratio("100 * n_events", "n_total")} AS pct, expected_pct,
+abs(pct - expected_pct) > 1.5 + 1e-12 AS deviates"""
+
+DISTRIBUTION_CHECK = f"SELECT {_MIX_VERDICTS} FROM (SELECT {_MIX_COUNTS} FROM behavior_log)"
+
 PANEL_DISTRIBUTION_CHECK = f"""
-WITH counts AS (
-    SELECT panel, count(behavior_type) AS n_total, unnest(['pv', 'cart', 'fav', 'buy']) AS behavior,
-           unnest([{count_of("pv")}, {count_of("cart")}, {count_of("fav")}, {count_of("buy")}]) AS n_events,
-           unnest([89.6, 5.5, 2.5, 2.4])::DOUBLE AS expected_pct
-    FROM {_ENTRIES} LEFT JOIN behavior_log ON member = user_id GROUP BY panel
-)
-SELECT panel, behavior AS behavior_type, n_events, {ratio("100 * n_events", "n_total")} AS pct, expected_pct,
-       abs(pct - expected_pct) > 1.5 + 1e-12 AS deviates
-FROM counts"""
+SELECT panel, {_MIX_VERDICTS}
+FROM (SELECT panel, {_MIX_COUNTS} FROM {_ENTRIES} LEFT JOIN behavior_log ON member = user_id GROUP BY panel)"""

@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Recording the Python call site of every column operation triples the time it takes to build a plan.
-_SESSION_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_SESSION_DEFAULTS = {
+    # Recording the Python call site of every column operation doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs here generate more classes than the default 100, and a class compiled again starts out slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from journeykit.errors import MissingInputError
 from journeykit.functions.columns import floor_div
+from journeykit.sizing import fits_one_task
 from journeykit.sources.files import locate, read_note, write_note
 
 _BUCKET = "key_bucket"
@@ -20,9 +21,13 @@ def _bucket_of(key: str, buckets: int, stride: int) -> Column:
     return F.pmod(F.xxhash64(floor_div(F.col(key), stride) if stride > 1 else F.col(key)), F.lit(buckets))
 
 
-def _write_buckets(rows: DataFrame, path: str) -> None:
-    writer = rows.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together in as many tasks as its size calls for, to avoid small files."""
+    return rows.hint("rebalance", _BUCKET)
+
+
+def _write_buckets(rows: DataFrame, path: str, overwrite: str = "static") -> None:
+    rows.write.partitionBy(_BUCKET).mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
 
 
 class KeyedTable:
@@ -55,7 +60,7 @@ class KeyedTable:
         The key is never null and may have several rows. With a ``stride``, that many consecutive
         integer keys share a partition, which keeps appends under a growing key to a few of them.
         """
-        _write_buckets(rows.withColumn(_BUCKET, _bucket_of(key, buckets, stride)), path)
+        _write_buckets(_gathered(rows.withColumn(_BUCKET, _bucket_of(key, buckets, stride))), path)
         layout = {"key": key, "buckets": buckets, "stride": stride, "schema": rows.schema.jsonValue()}
         write_note(rows.sparkSession, f"{path}/{_LAYOUT}", layout)
         return cls(rows.sparkSession, path)
@@ -77,9 +82,15 @@ class KeyedTable:
         touched = self._buckets_of(keys)
         if not touched:
             return
-        kept = self._scan(self.path).where(F.col(_BUCKET).isin(touched)).join(keys, self.key, "left_anti")
+        stored = self._scan(self.path).where(F.col(_BUCKET).isin(touched))
+        fresh = rows.withColumn(_BUCKET, self._bucket)
+        if fits_one_task(keys):
+            # The stored rows are read partition by partition and written back without a shuffle.
+            content = _gathered(fresh).unionByName(stored.join(F.broadcast(keys), self.key, "left_anti"))
+        else:
+            content = _gathered(fresh.unionByName(stored.join(keys, self.key, "left_anti")))
         staged = f"_staged/{uuid.uuid4().hex}"
-        _write_buckets(rows.withColumn(_BUCKET, self._bucket).unionByName(kept), f"{self.path}/{staged}")
+        _write_buckets(content, f"{self.path}/{staged}")
         write_note(self.spark, f"{self.path}/{_PENDING}", {"staged": staged, "buckets": touched})
         self._publish(staged, touched)
         file_system, own_copy = locate(self.spark, f"{self.path}/{staged}")
@@ -95,8 +106,7 @@ class KeyedTable:
     def _publish(self, staged: str, touched: list[int]) -> None:
         """Copy staged partitions over the stored ones. Doing so twice does no harm."""
         rows = self._scan(f"{self.path}/{staged}")
-        writer = rows.write.partitionBy(_BUCKET).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        _write_buckets(rows, self.path, overwrite="dynamic")
         filled = {file.split("/")[-2] for file in rows.inputFiles()}
         for emptied in {f"{_BUCKET}={bucket}" for bucket in touched} - filled:
             rows.drop(_BUCKET).limit(0).write.mode("overwrite").parquet(f"{self.path}/{emptied}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.functions.behaviors import is_event
-from journeykit.functions.clock import epoch_micros, to_epoch_s, utc_time
+from journeykit.functions.clock import epoch_micros, epoch_seconds, to_epoch_s, utc_time
 from journeykit.operators.shapes import constant_rows
 from journeykit.sources.catalog import SCHEMAS
 
@@ -42,9 +42,10 @@ def _watermarked(feed: DataFrame, keep: Column, time: Column, delay_seconds: int
     return watermarked.where(F.col("event_time") < end_of_time).drop(_MARKER)
 
 
-def _timing_fault() -> Column:
-    delay = epoch_micros("arrived_at").cast("decimal(19,0)") / 1_000_000 - F.col("epoch_s")
-    return F.when(delay < 0, "early").when(delay > MAX_LATENESS_SECONDS, "late")
+def _is_on_time() -> Column:
+    happened_at = utc_time("epoch_s")
+    deadline = happened_at + F.expr(f"INTERVAL {MAX_LATENESS_SECONDS} SECONDS")
+    return F.coalesce(F.col("arrived_at").between(happened_at, deadline), F.lit(False))
 
 
 def on_time_events(feed: DataFrame, only: Column | None = None) -> DataFrame:
@@ -56,14 +57,14 @@ def on_time_events(feed: DataFrame, only: Column | None = None) -> DataFrame:
     Narrow the events with ``only``, not with a later filter: Spark would move that below the
     watermark, where it removes the end marker.
     """
-    keep = is_event() & _timing_fault().isNull() & (True if only is None else only)
+    keep = is_event() & _is_on_time() & (True if only is None else only)
     return _watermarked(feed, keep, F.timestamp_seconds("epoch_s"), MAX_LATENESS_SECONDS)
 
 
 def off_time_events(feed: DataFrame) -> DataFrame:
     """The events that ``on_time_events`` leaves out, with the ``reason``: ``early`` or ``late``."""
-    judged = feed.where(is_event()).withColumn("reason", _timing_fault())
-    return judged.where(F.col("reason").isNotNull()).drop(_MARKER)
+    reason = F.when(epoch_seconds("arrived_at") > F.col("epoch_s"), "late").otherwise("early")
+    return feed.where(is_event() & ~_is_on_time()).withColumn("reason", reason).drop(_MARKER)
 
 
 def without_copies(rows: DataFrame) -> DataFrame:

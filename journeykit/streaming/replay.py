@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from journeykit.errors import JourneyError
 from journeykit.functions.clock import epoch_seconds, utc_time
-from journeykit.operators.skew import estimated_bytes
 from journeykit.runtime import session_settings
+from journeykit.sizing import estimated_bytes
 from journeykit.sources.files import exists
 from journeykit.sources.raw_csv import stream_lines, unpack_archive
 from journeykit.streaming.feed import close_feed, read_feed

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from journeykit.operators.skew import ROWS_PER_TASK_SETTING
 from journeykit.runtime import get_session, session_settings
+from journeykit.sizing import ROWS_PER_TASK_SETTING
 from journeykit.sources.tables import Workspace
 from tests import shop
 

@@ -106,7 +106,10 @@ def test_roc_area(spark, any_shop):
 
 def test_roc_area_of_tightly_packed_scores(spark):
     cases = spark.range(50_000).selectExpr(
-        "'run' AS split_name", "'m' AS model", "int(hash(id) % 30000 + 25000 < id) AS y_true", "0.5D + id * 1e-14 AS score"
+        "'run' AS split_name",
+        "'m' AS model",
+        "int(hash(id) % 30000 + 25000 < id) AS y_true",
+        "0.5D + id * 1e-14 AS score",
     )
     area = metrics.curve_metrics(metrics.score_points(cases)).first().roc_auc
     assert area > 0.7
@@ -138,7 +141,8 @@ def test_a_chain_too_large_to_collect_is_solved_in_spark(spark, tiny_tasks):
     for state in range(8):
         moves += [(state, (state + 1) % 8, 1, False), (state, 0, 1, False), (state, state, 500, False)]
         moves += [(state, None, 10 * state, True), (state, None, 90, False)]
-    edges = [(state, target if target is not None else ("won" if wins else "lost"), n) for state, target, n, wins in moves]
+    outcomes = {True: "won", False: "lost"}
+    edges = [(state, outcomes[wins] if target is None else target, n) for state, target, n, wins in moves]
     n_out, worth = settle(edges, {"won": 1.0, "lost": 0.0})
     solved = goal_probability(constant_rows(spark, MOVES, moves))
     assert_rows(solved, [(state, n, worth[state]) for state, n in n_out.items()])

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from journeykit.operators.skew import ROWS_PER_TASK_SETTING, crowded_keys, running_totals, spread_join
+from journeykit.operators.skew import crowded_keys, running_totals, spread_join
 from journeykit.operators.timeline import BY_GAP, with_pieces
 from journeykit.queries import audience, conversion, evaluation, features, ingestion, journeys, reports, sessions
 from journeykit.runtime import session_settings
+from journeykit.sizing import ROWS_PER_TASK_SETTING
 from tests.compare import assert_rows
 
 
@@ -43,7 +44,8 @@ def test_only_a_key_that_overfills_a_task_is_crowded(stuck_clock):
 
 def test_pieces_fit_a_task_and_follow_each_other_even_within_one_second(stuck_clock):
     pieces = with_pieces(stuck_clock, BY_GAP).groupBy(*BY_GAP.piece_key)
-    rows = pieces.agg(F.count("*").alias("n"), F.min("event_id").alias("low"), F.max("event_id").alias("high")).collect()
+    id_range = F.min("event_id").alias("low"), F.max("event_id").alias("high")
+    rows = pieces.agg(F.count("*").alias("n"), *id_range).collect()
     assert sum(row.n for row in rows) == 30_000 and max(row.n for row in rows) <= 1000
     stuck = sorted((row.part, row.low, row.high) for row in rows if row.user_id == -1)
     assert all(earlier[2] < later[1] for earlier, later in zip(stuck, stuck[1:]))

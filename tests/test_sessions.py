@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from journeykit.operators.paths import COMPRESSED, RAW, session_summary
+from journeykit.operators.paths import session_summary
 from journeykit.operators.sessions import build_sessions, event_gaps, join_sessions, sessionize
 from journeykit.operators.shapes import constant_rows
 from journeykit.operators.timeline import Timeline
@@ -83,7 +83,7 @@ def test_any_gap_gives_the_brute_force_sessions(spark, tiny_tasks, rows, gap_min
     expected = brute_force_sessions(rows, gap_minutes * 60)
     paths = {name: [behavior for _, _, behavior in steps] for name, steps in expected.items()}
 
-    summary = session_summary(events, timeline, [COMPRESSED, RAW])
+    summary = session_summary(events, timeline)
     assert_rows(
         summary.select("session_id", "raw_sequence", "compressed_sequence"),
         [(name, "→".join(path), "→".join(step for step, _ in groupby(path))) for name, path in paths.items()],

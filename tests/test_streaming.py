@@ -84,12 +84,14 @@ def test_a_batch_that_is_stored_but_not_committed_is_not_added_twice(spark, tmp_
     feed.deliver((1, 1, 0, "pv", 0), (2, 2, 3000, "cart", 0), (3, 3, 9500, "buy", 0))
     upsert = StreamOutput.upsert
 
-    def upsert_and_stop(*args):
-        upsert(*args)
-        raise OSError("stopped")
+    def upsert_and_stop(output, name, rows, key):
+        has_rows = not rows.isEmpty()
+        upsert(output, name, rows, key)
+        if has_rows:
+            raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(StreamOutput, "upsert", lambda *args: upsert(*args) if args[2].isEmpty() else upsert_and_stop(*args))
+        patch.setattr(StreamOutput, "upsert", upsert_and_stop)
         feed.close()
     assert feed.run() == 0
     hours = feed.output.read(sessions.HOURLY_FUNNEL).drop("batch_no")
