@@ -25,12 +25,9 @@ TOP_PCT = 10
 
 def scored_cases(scored: DataFrame) -> DataFrame:
     """Turn rows with a ``prob_<model>`` per model into cases, leaving out unusable labels and scores."""
-    scores = as_rows(
-        {"model": name.removeprefix("prob_"), "score": F.col(name)}
-        for name in scored.columns
-        if name.startswith("prob_")
-    )
-    cases = scored.where(F.col("y_true").isin(0, 1)).select("split_name", "user_id", "y_true", scores)
+    scores = [F.col(name).alias(name.removeprefix("prob_")) for name in scored.columns if name.startswith("prob_")]
+    labelled = scored.where(F.col("y_true").isin(0, 1))
+    cases = labelled.unpivot(["split_name", "user_id", "y_true"], scores, "model", "score")
     return cases.where(F.col("score").between(0.0, 1.0))
 
 

@@ -42,14 +42,14 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Inner, left or semi join of skewed facts to a lookup of any size that has few rows per key.
 
-    The facts of each crowded key are dealt into lanes, and only that key's lookup rows are copied
-    into every lane.
+    The facts of each crowded key are dealt into lanes by the task that reads them, which spreads
+    even identical rows. Only that key's lookup rows are copied into every lane.
     """
     crowded = crowded_keys(facts, keys)
     if crowded is None:
         return facts.join(lookup, keys, how)
     lanes = F.coalesce("lanes", F.lit(1))
-    dealt = facts.join(crowded, keys, "left").withColumn("lane", F.pmod(F.xxhash64(*facts.columns), lanes))
+    dealt = facts.join(crowded, keys, "left").withColumn("lane", F.spark_partition_id() % lanes)
     copied = lookup.join(crowded, keys, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop("lanes").join(copied.drop("lanes"), [*keys, "lane"], how).drop("lane")
 

@@ -13,8 +13,12 @@ CART_ALERTS = "cart_alerts"
 
 PURCHASE_WAIT_SECONDS = 1800
 
+# A lane holds its carts of half an hour in one row of state, so allow about 100,000 carts of one
+# user and item per lane. The number is part of the state's key and must survive restarts.
+LANES = 4
 
-def abandoned_carts(feed: DataFrame, wait_seconds: int = PURCHASE_WAIT_SECONDS, lanes: int = 4) -> DataFrame:
+
+def abandoned_carts(events: DataFrame, wait_seconds: int = PURCHASE_WAIT_SECONDS, lanes: int = LANES) -> DataFrame:
     """Each cart event that no purchase of the item by the user follows within ``wait_seconds``.
 
     A range join would pair every cart of a guest account and a bestseller with every purchase.
@@ -24,7 +28,7 @@ def abandoned_carts(feed: DataFrame, wait_seconds: int = PURCHASE_WAIT_SECONDS,
     """
     is_cart, is_buy, time = is_behavior("cart"), is_behavior("buy"), F.col("epoch_s")
     own_lane = F.array(F.pmod(F.hash("event_id"), F.lit(lanes)))
-    dealt = on_time_events(feed, only=(is_cart | is_buy) & F.col("item_id").isNotNull()).withColumn(
+    dealt = events.where((is_cart | is_buy) & F.col("item_id").isNotNull()).withColumn(
         "lane", F.explode(F.when(is_cart, own_lane).otherwise(F.lit(list(range(lanes)))))
     )
     windowed = dealt.withColumn(
@@ -45,6 +49,6 @@ def abandoned_carts(feed: DataFrame, wait_seconds: int = PURCHASE_WAIT_SECONDS,
     return abandoned.select("event_id", "user_id", "item_id", utc_time(time).alias("carted_at"))
 
 
-def start_cart_alerts(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
+def start_cart_alerts(feed: DataFrame, output: StreamOutput, lanes: int = LANES) -> list[StreamingQuery]:
     """Append an alert to ``cart_alerts`` once no purchase can still clear the cart, and forget the cart."""
-    return [output.append(CART_ALERTS, abandoned_carts(feed))]
+    return [output.append(CART_ALERTS, abandoned_carts(on_time_events(feed), lanes=lanes))]

@@ -38,8 +38,9 @@ def _watermarked(feed: DataFrame, keep: Column, time: Column, delay_seconds: int
     )
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     watermarked = timed.withWatermark("event_time", f"{delay_seconds + 1} seconds")
-    # A filter on the watermarked column stays above the watermark, which therefore sees the marker.
-    return watermarked.where(F.col("event_time") < end_of_time).drop(_MARKER)
+    # No filter is moved past an observation. Below the watermark, one would hide the marker from it.
+    observed = watermarked.observe("feed", F.count("event_id").alias("rows_accepted"))
+    return observed.where(F.col(_MARKER).isNull()).drop(_MARKER)
 
 
 def _is_on_time() -> Column:
@@ -48,17 +49,13 @@ def _is_on_time() -> Column:
     return F.coalesce(F.col("arrived_at").between(happened_at, deadline), F.lit(False))
 
 
-def on_time_events(feed: DataFrame, only: Column | None = None) -> DataFrame:
+def on_time_events(feed: DataFrame) -> DataFrame:
     """The events that arrived on time, copies included, watermarked by when they happened.
 
     Lateness is judged by the row's own two times. The watermark then never has anything to drop,
     so results do not depend on batch borders, and a clock set to 2038 cannot push it ahead.
-
-    Narrow the events with ``only``, not with a later filter: Spark would move that below the
-    watermark, where it removes the end marker.
     """
-    keep = is_event() & _is_on_time() & (True if only is None else only)
-    return _watermarked(feed, keep, F.timestamp_seconds("epoch_s"), MAX_LATENESS_SECONDS)
+    return _watermarked(feed, is_event() & _is_on_time(), F.timestamp_seconds("epoch_s"), MAX_LATENESS_SECONDS)
 
 
 def off_time_events(feed: DataFrame) -> DataFrame:
