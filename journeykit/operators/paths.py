@@ -4,27 +4,17 @@ Each piece of a session is spelled out on its own (see ``timeline``), and only t
 brought together. No task collects the events of a whole session or user.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.definitions import PATH_SEPARATOR
-from journeykit.functions.behaviors import loss_pattern, session_flags
+from journeykit.functions.behaviors import session_flags
 from journeykit.functions.columns import expressions
 from journeykit.operators.sessions import describe_sessions, merged_totals, slice_totals
 from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, running, with_pieces
-from journeykit.sources.scratch import checkpoint
 
 RAW, COMPRESSED = "raw", "compressed"
 
-# Rankings first tell paths longer than this apart by their length alone; see ``top_paths``.
-_FIRST_PASS_CHARS = 4096
-
-# The sketch of frequent paths miscounts by at most 0.035% of the sessions with this many counters.
-_SKETCH_COUNTERS = 10_000
-_SKETCH_MERGE_LANES = 64
-
 
 def _runs(events: DataFrame, timeline: Timeline) -> DataFrame:
     """The last event of each run of one behaviour in a piece, which is about every third event.
@@ -124,7 +114,7 @@ def compressed_paths(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFram
     return sessions.select("session_id", "user_id", "compressed_sequence", "compressed_length")
 
 
-def _short_paths(events: DataFrame, timeline: Timeline, kind: str, max_chars: int) -> DataFrame:
+def short_paths(events: DataFrame, timeline: Timeline, kind: str, max_chars: int) -> DataFrame:
     """Every session with ``path_chars``, and with its ``path`` unless that exceeds ``max_chars``.
 
     Texts of bounded length can ride through the window by user, which saves a join and a scan.
@@ -149,81 +139,3 @@ def path_lengths(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
     sessions = _without_split_runs(number_sessions(pieces, timeline), timeline).groupBy(timeline.owner, "session_no")
     length = F.sum("compressed_length").alias("compressed_length")
     return describe_sessions(sessions.agg(*merged_totals(), length), timeline)
-
-
-def top_paths(
-    events: DataFrame, kind: str, k: int, by_outcome: bool = False, timeline: Timeline = BY_GAP
-) -> DataFrame:
-    """The ``k`` most frequent paths, exactly; ties go to the lower path by code point.
-
-    With ``by_outcome`` they are ranked within purchases and within each loss pattern, and given
-    their ``share`` of the outcome's sessions.
-
-    A crawler's path can run to gigabytes and hardly ever ranks. Long paths are therefore counted
-    by their length at first, which can only overstate them. If such a group does rank, the count
-    is made again with paths of that length spelled out.
-    """
-    group = ["outcome"] if by_outcome else []
-    ranking = Window.partitionBy(*group).orderBy(
-        F.desc("n_sessions"), F.asc_nulls_first("path"), F.desc("path_chars")
-    )
-    max_chars = _FIRST_PASS_CHARS
-    while True:
-        sessions = _short_paths(events, timeline, kind, max_chars)
-        if by_outcome:
-            outcome = F.when(F.col("has_buy"), "bought").otherwise(loss_pattern())
-            sessions = sessions.withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
-        counts = sessions.groupBy(*group, "path", "path_chars").agg(F.count("*").alias("n_sessions"))
-        ranked = counts.withColumn("path_rank", F.row_number().over(ranking)).where(F.col("path_rank") <= k)
-        if by_outcome:
-            totals = counts.groupBy("outcome").agg(F.sum("n_sessions").alias("n_outcome"))
-            share = F.col("n_sessions") / F.col("n_outcome")
-            ranked = ranked.join(totals, "outcome").withColumn("share", share).drop("n_outcome")
-        ranked = checkpoint(ranked)
-        unspelled = ranked.where(F.col("path").isNull()).select("path_chars").collect()
-        if not unspelled:
-            return ranked.drop("path_chars")
-        max_chars = max(2 * max_chars, *(row.path_chars for row in unspelled))
-
-
-def top_raw_paths(events: DataFrame, k: int = 20, timeline: Timeline = BY_GAP) -> DataFrame:
-    """The most frequent uncompressed paths."""
-    return top_paths(events, RAW, k, timeline=timeline)
-
-
-def top_compressed_paths(events: DataFrame, k: int = 10, timeline: Timeline = BY_GAP) -> DataFrame:
-    """The most frequent paths once repeated behaviours are collapsed."""
-    return top_paths(events, COMPRESSED, k, timeline=timeline)
-
-
-def frequent_paths(events: DataFrame, min_share: float = 0.005, timeline: Timeline = BY_GAP) -> DataFrame:
-    """Every raw path that at least ``min_share`` of the sessions follow, with an estimated count.
-
-    Fixed-size sketches replace the shuffle of the long tail of rare paths. The cut is made a tenth
-    below ``min_share`` so that a miscount loses no path; one just under the share may be listed.
-    As in ``top_paths``, long paths are spelled out only if they are numerous enough to matter.
-    """
-    cut = 0.9 * min_share
-    counters = max(_SKETCH_COUNTERS, math.ceil(50 / min_share))
-    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / cut)})"
-    max_chars = _FIRST_PASS_CHARS
-    while True:
-        sessions = _short_paths(events, timeline, RAW, max_chars)
-        lanes = sessions.groupBy((F.spark_partition_id() % _SKETCH_MERGE_LANES).alias("lane")).agg(
-            F.expr(f"approx_top_k_accumulate(path, {counters})").alias("sketch"),
-            F.count("*").alias("n_sessions"),
-            F.count("path").alias("n_spelled"),
-        )
-        summary = checkpoint(
-            lanes.groupBy(F.lit(True).alias("has_sessions")).agg(
-                F.expr(merged).alias("paths"),
-                F.sum("n_sessions").alias("total_sessions"),
-                (1 - F.sum("n_spelled") / F.sum("n_sessions")).alias("unspelled_share"),
-            )
-        )
-        if summary.where(F.col("unspelled_share") >= min_share).isEmpty():
-            break
-        max_chars *= 16
-    found = summary.select(F.inline("paths").alias("path", "approx_sessions"), "total_sessions")
-    is_frequent = F.col("approx_sessions") >= cut * F.col("total_sessions")
-    return found.where(F.col("path").isNotNull() & is_frequent)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from journeykit.operators.events import valid_events
 from journeykit.operators.funnels import STAGES, session_funnel, user_funnel
 from journeykit.operators.observation import daily_events
-from journeykit.operators.paths import top_raw_paths
+from journeykit.operators.path_rankings import top_raw_paths
 from journeykit.operators.reports import behavior_distribution
 from journeykit.operators.sessions import build_sessions
 from journeykit.operators.shapes import stacked

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS
-from journeykit.operators import journeys, paths
+from journeykit.operators import journeys, path_rankings, paths
 from journeykit.operators.timeline import SUPPLIED
 from journeykit.queries.common import export_events, log_events
 
@@ -16,23 +16,23 @@ def raw_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_raw_paths(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Rank the most frequent uncompressed behaviour paths."""
-    return paths.top_raw_paths(log_events(spark, data_dir), k)
+    return path_rankings.top_raw_paths(log_events(spark, data_dir), k)
 
 
 def top_compressed_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the most frequent journey shapes, with repeated behaviours collapsed."""
-    return paths.top_compressed_paths(log_events(spark, data_dir), k)
+    return path_rankings.top_compressed_paths(log_events(spark, data_dir), k)
 
 
 def top_paths_by_outcome(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the most common journeys behind purchases and behind each loss pattern."""
-    ranked = paths.top_paths(log_events(spark, data_dir), paths.COMPRESSED, k, by_outcome=True)
+    ranked = path_rankings.top_paths(log_events(spark, data_dir), paths.COMPRESSED, k, by_outcome=True)
     return ranked.select("outcome", "path", "n_sessions", "share", "path_rank")
 
 
 def approx_frequent_paths(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """Find every uncompressed path that a notable share of sessions follows, with an estimated count."""
-    return paths.frequent_paths(log_events(spark, data_dir), min_share)
+    return path_rankings.frequent_paths(log_events(spark, data_dir), min_share)
 
 
 def journey_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from journeykit.plans.layout import SCORES
 from journeykit.plans.scoring import score_recent_users, store_scoring_model
 from journeykit.plans.user_tables import build_tables
 from journeykit.queries.common import log_events, log_rows, log_users, open_workspace
+from journeykit.sources.tables import Workspace
 
 
 def stratified_split(
@@ -86,10 +87,11 @@ def feature_importance(
     return training.read_report(workspace, "feature_importance")
 
 
-def _train(spark: SparkSession, data_dir: str, output: str | None, *options: object) -> DataFrame:
-    workspace = open_workspace(spark, output)
-    build_tables(workspace, log_rows(spark, data_dir))
-    training.train_models(workspace, *options)
+def _train(
+    workspace: Workspace, data_dir: str, split_name: str, test_share: float, boosted: bool, settings: ModelSettings
+) -> DataFrame:
+    build_tables(workspace, log_rows(workspace.spark, data_dir))
+    training.train_models(workspace, split_name, test_share, boosted, settings)
     return training.read_report(workspace, "metrics").drop("split_name")
 
 
@@ -102,7 +104,7 @@ def train_group_split_models(
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Train the classifiers on whole histories, publish predictions and reports, and return the metrics."""
-    return _train(spark, data_dir, output, training.GROUP_SPLIT, test_share, boosted, settings)
+    return _train(open_workspace(spark, output), data_dir, training.GROUP_SPLIT, test_share, boosted, settings)
 
 
 def train_time_split_models(
@@ -114,7 +116,7 @@ def train_time_split_models(
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Train the classifiers to predict days 8 to 10 from days 1 to 7, publish and return the metrics."""
-    return _train(spark, data_dir, output, training.TIME_SPLIT, test_share, boosted, settings)
+    return _train(open_workspace(spark, output), data_dir, training.TIME_SPLIT, test_share, boosted, settings)
 
 
 def score_current_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -34,8 +34,8 @@ class KeyedTable:
     """A table partitioned by a hash of its key, so that a change rewrites only the partitions it touches.
 
     Overwriting partitions is not atomic. Their new content is therefore staged in full and noted
-    as pending first; if the job stops after that, opening the table again completes the change.
-    One job may use the table at a time.
+    as pending first. If the job stops after that, ``read`` takes those partitions from the staged
+    copy, and the next upsert completes the change. One job may write to the table at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,8 +45,6 @@ class KeyedTable:
         self.spark, self.path, self.key = spark, path, layout["key"]
         self._schema = StructType.fromJson(layout["schema"]).add(_BUCKET, "long")
         self._bucket = _bucket_of(self.key, layout["buckets"], layout["stride"])
-        if pending := read_note(spark, f"{path}/{_PENDING}"):
-            self._publish(pending["staged"], pending["buckets"])
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -68,6 +66,9 @@ class KeyedTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All stored rows, or only the partitions that may hold the keys of ``near``."""
         rows = self._scan(self.path)
+        if pending := read_note(self.spark, f"{self.path}/{_PENDING}"):
+            settled = rows.where(~F.col(_BUCKET).isin(pending["buckets"]))
+            rows = settled.unionByName(self._scan(f"{self.path}/{pending['staged']}"))
         if near is not None:
             rows = rows.where(F.col(_BUCKET).isin(self._buckets_of(near)))
         return rows.drop(_BUCKET)
@@ -78,6 +79,8 @@ class KeyedTable:
         ``keys`` may name further keys beside those of the rows; these are deleted. Both frames
         are read more than once, so costly ones should be materialized.
         """
+        if pending := read_note(self.spark, f"{self.path}/{_PENDING}"):
+            self._publish(pending["staged"], pending["buckets"])
         keys = (rows if keys is None else keys).select(self.key)
         touched = self._buckets_of(keys)
         if not touched:

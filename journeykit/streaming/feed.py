@@ -16,6 +16,9 @@ from journeykit.sources.catalog import SCHEMAS
 # An event is on time if it arrives at most this long after it happened, and not before.
 MAX_LATENESS_SECONDS = 7200
 
+# Files may land out of order by less than this.
+LANDING_SLACK_SECONDS = 300
+
 _MARKER = "end_of_feed"
 _END_OF_TIME = to_epoch_s("9000-01-01")
 
@@ -36,8 +39,7 @@ def _watermarked(feed: DataFrame, keep: Column, time: Column, delay_seconds: int
     timed = feed.where(keep | F.col(_MARKER)).withColumn(
         "event_time", F.when(F.col(_MARKER), end_of_time).otherwise(time)
     )
-    # Spark drops a row that lies exactly on the watermark, hence the extra second.
-    watermarked = timed.withWatermark("event_time", f"{delay_seconds + 1} seconds")
+    watermarked = timed.withWatermark("event_time", f"{delay_seconds + LANDING_SLACK_SECONDS} seconds")
     # No filter is moved past an observation. Below the watermark, one would hide the marker from it.
     observed = watermarked.observe("feed", F.count("event_id").alias("rows_accepted"))
     return observed.where(F.col(_MARKER).isNull()).drop(_MARKER)

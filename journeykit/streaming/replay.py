@@ -16,7 +16,7 @@ from journeykit.errors import JourneyError
 from journeykit.functions.clock import epoch_seconds, utc_time
 from journeykit.runtime import session_settings
 from journeykit.sizing import estimated_bytes
-from journeykit.sources.files import exists
+from journeykit.sources.files import exists, locate
 from journeykit.sources.raw_csv import stream_lines, unpack_archive
 from journeykit.streaming.feed import close_feed, read_feed
 from journeykit.streaming.sinks import StreamOutput, await_all
@@ -26,14 +26,28 @@ StreamJob = Callable[[DataFrame, StreamOutput], list[StreamingQuery]]
 DELIVERIES = 2
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_FLUSH_WHEN_IDLE = "spark.sql.streaming.noDataMicroBatches.enabled"
 _FEED_BYTES_PER_STATE_STORE = 1024**2
+_MIN_STATE_STORES = 4
 
+# On a plain file system, Spark's default way to write checkpoints starts several processes per rename.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
-def _state_partitions(feed: DataFrame) -> int:
-    """Adaptive execution does not merge a stream's partitions, and each commits its state per batch."""
-    configured = int(feed.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
-    return min(configured, max(4, math.ceil(estimated_bytes(feed) / _FEED_BYTES_PER_STATE_STORE)))
+
+def _run_settings(recording: DataFrame, output: StreamOutput, is_last: bool) -> dict[str, object]:
+    """Session settings that cut the fixed cost of each batch."""
+    worthwhile = max(_MIN_STATE_STORES, math.ceil(estimated_bytes(recording) / _FEED_BYTES_PER_STATE_STORE))
+    file_system, _ = locate(output.spark, output.root)
+    return {
+        # Adaptive execution does not merge a stream's partitions, and each commits its state per batch.
+        _SHUFFLE_PARTITIONS: min(int(output.spark.conf.get(_SHUFFLE_PARTITIONS)), worthwhile),
+        # Until the last delivery, the next one does the flushing that a batch without data would do.
+        "spark.sql.streaming.noDataMicroBatches.enabled": is_last,
+        **(_PLAIN_RENAMES if file_system.getScheme() == "file" else {}),
+    }
 
 
 def _landing_folder(output: StreamOutput) -> str:
@@ -55,10 +69,8 @@ def replay_feed(feed: DataFrame, job: StreamJob, output: StreamOutput, deliverie
         is_last = end is None
         if is_last:
             close_feed(spark, landing)
-        # Until the last delivery, the next one does the flushing that an idle batch would do.
-        with session_settings(spark, {_SHUFFLE_PARTITIONS: _state_partitions(feed), _FLUSH_WHEN_IDLE: is_last}):
-            queries = job(read_feed(spark, landing), output)
-        await_all(queries)
+        with session_settings(spark, _run_settings(feed, output, is_last)):
+            await_all(job(read_feed(spark, landing), output))
 
 
 def replay_files(lines: DataFrame, job: StreamJob, output: StreamOutput, deliveries: int = DELIVERIES) -> None:
@@ -66,4 +78,5 @@ def replay_files(lines: DataFrame, job: StreamJob, output: StreamOutput, deliver
     landing = _landing_folder(output)
     for delivery in range(deliveries):
         unpack_archive(lines.where(F.pmod(F.hash("file_name"), F.lit(deliveries)) == delivery), landing)
-        await_all(job(stream_lines(output.spark, landing), output))
+        with session_settings(output.spark, _run_settings(lines, output, delivery == deliveries - 1)):
+            await_all(job(stream_lines(output.spark, landing), output))

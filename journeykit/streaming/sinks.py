@@ -1,5 +1,6 @@
 """Where streaming jobs put their tables and checkpoints."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from journeykit.sources.keyed_table import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamOutput:
@@ -78,3 +81,6 @@ def await_all(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+    batches = (batch for query in queries for batch in query.recentProgress)
+    if n_dropped := sum(operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators):
+        logger.warning("%d rows landed behind the watermark: old copies, or files out of order", n_dropped)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from journeykit.operators import paths
+from journeykit.operators import path_rankings, paths
 from journeykit.operators.journeys import journey_links, path_transitions, transitions
 from tests.compare import assert_rows
 from tests.shop import events_of
@@ -35,21 +35,22 @@ def test_ties_in_time_go_by_event_id_or_else_by_funnel_order(spark):
 
 def test_a_tie_at_the_last_place_goes_to_the_lower_path(spark):
     events = sessions_with(spark, ["pv"], ["pv"], ["fav"], ["Pv"], ["cart"])
-    assert_rows(paths.top_raw_paths(events, k=3), [("pv", 2, 1), ("Pv", 1, 2), ("cart", 1, 3)])
+    assert_rows(path_rankings.top_raw_paths(events, k=3), [("pv", 2, 1), ("Pv", 1, 2), ("cart", 1, 3)])
 
 
 @pytest.mark.parametrize("kind", [paths.RAW, paths.COMPRESSED])
 def test_very_long_paths_are_ranked_whole_and_told_apart(spark, kind):
     stem = ["a" * 3000, "b" * 3000] * 2
     session_paths = [[*stem, "x"]] * 3 + [[*stem, "y"], [*stem, "z"]] + [["pv"]] * 2 + [stem * 5]
-    ranked = paths.top_paths(sessions_with(spark, *session_paths), kind, k=2)
+    ranked = path_rankings.top_paths(sessions_with(spark, *session_paths), kind, k=2)
     assert_rows(ranked, [("→".join([*stem, "x"]), 3, 1), ("pv", 2, 2)])
 
 
 def test_a_frequent_path_is_found_however_long_it_is(spark):
     long_path = ["a" * 3000] * 3
     events = sessions_with(spark, *[long_path] * 4, *[["pv"]] * 5, ["cart"])
-    assert_rows(paths.frequent_paths(events, min_share=0.3), [("→".join(long_path), 4, 10), ("pv", 5, 10)])
+    found = path_rankings.frequent_paths(events, min_share=0.3)
+    assert_rows(found, [("→".join(long_path), 4, 10), ("pv", 5, 10)])
 
 
 def test_transitions_from_events_and_from_stored_paths_agree(spark):
