@@ -7,6 +7,7 @@ off what is new and stops, just as a scheduled run of it would.
 import math
 from collections.abc import Callable
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ DELIVERIES = 2
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FEED_BYTES_PER_STATE_STORE = 1024**2
 _MIN_STATE_STORES = 4
+_STARTING = Lock()
 
 # On a plain file system, Spark's default way to write checkpoints starts several processes per rename.
 _PLAIN_RENAMES = {
@@ -50,6 +52,13 @@ def _run_settings(recording: DataFrame, output: StreamOutput, is_last: bool) ->
     }
 
 
+def _work_off(job: StreamJob, stream: DataFrame, output: StreamOutput, settings: dict[str, object]) -> None:
+    """A query copies the session's settings as it starts; the lock keeps two replays from swapping theirs."""
+    with _STARTING, session_settings(output.spark, settings):
+        queries = job(stream, output)
+    await_all(queries)
+
+
 def _landing_folder(output: StreamOutput) -> str:
     landing = output.path("landing")
     if exists(output.spark, landing):
@@ -69,8 +78,7 @@ def replay_feed(feed: DataFrame, job: StreamJob, output: StreamOutput, deliverie
         is_last = end is None
         if is_last:
             close_feed(spark, landing)
-        with session_settings(spark, _run_settings(feed, output, is_last)):
-            await_all(job(read_feed(spark, landing), output))
+        _work_off(job, read_feed(spark, landing), output, _run_settings(feed, output, is_last))
 
 
 def replay_files(lines: DataFrame, job: StreamJob, output: StreamOutput, deliveries: int = DELIVERIES) -> None:
@@ -78,5 +86,5 @@ def replay_files(lines: DataFrame, job: StreamJob, output: StreamOutput, deliver
     landing = _landing_folder(output)
     for delivery in range(deliveries):
         unpack_archive(lines.where(F.pmod(F.hash("file_name"), F.lit(deliveries)) == delivery), landing)
-        with session_settings(output.spark, _run_settings(lines, output, delivery == deliveries - 1)):
-            await_all(job(stream_lines(output.spark, landing), output))
+        settings = _run_settings(lines, output, is_last=delivery == deliveries - 1)
+        _work_off(job, stream_lines(output.spark, landing), output, settings)

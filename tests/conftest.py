@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from journeykit.runtime import get_session, session_settings
-from journeykit.sizing import ROWS_PER_TASK_SETTING
 from journeykit.sources.tables import Workspace
 from tests import shop
 
@@ -30,8 +29,7 @@ def spark():
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make a handful of rows too many for one task, so that small inputs take the plans for huge ones."""
-    with session_settings(spark, {ROWS_PER_TASK_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, shop.TINY_TASKS):
         yield
 
 

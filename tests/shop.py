@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from journeykit.operators.shapes import constant_rows
+from journeykit.sizing import ROWS_PER_TASK_SETTING
 from journeykit.sources.catalog import SCHEMAS, input_path
 
 DAY = 86400
@@ -19,6 +20,9 @@ START = 1_740_960_000
 
 GUEST = 7
 
+# Under these settings a handful of rows is too many for a task, so small inputs take the plans for huge ones.
+TINY_TASKS = {ROWS_PER_TASK_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),

@@ -1,28 +1,46 @@
-"""Every query that SQL can state gives that statement's rows, on ordinary, odd and empty tables."""
+"""Every query that SQL can state gives that statement's rows, on ordinary, odd and empty tables.
 
+The odd tables are run with the plans meant for huge ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from journeykit.queries.directory import all_queries
 from tests.compare import assert_matches_sql
+from tests.shop import TINY_TASKS
 
-STATED = [
-    pytest.param(query, statement, id=name)
+STATED = {
+    name: (query, statement)
     for name, query in all_queries().items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
-
-pytestmark = pytest.mark.parametrize(("query", "statement"), STATED)
-
-
-def test_ordinary_tables(spark, small_shop, query, statement):
-    assert_matches_sql(query(spark, small_shop), small_shop, statement)
-
-
-def test_odd_tables_with_the_plans_for_huge_ones(spark, odd_shop, tiny_tasks, query, statement):
-    assert_matches_sql(query(spark, odd_shop), odd_shop, statement)
-
-
-def test_empty_tables(spark, empty_shop, query, statement):
-    assert_matches_sql(query(spark, empty_shop), empty_shop, statement)
+}
+
+
+def compare(spark, data_dir: str, name: str) -> None:
+    query, statement = STATED[name]
+    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because one small query leaves most cores idle."""
+    cramped = spark.newSession()
+    for key, value in TINY_TASKS.items():
+        cramped.conf.set(key, str(value))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=6), {}
+    for params in selected:
+        shop, name = params["shop"], params["name"]
+        session = cramped if shop == "odd_shop" else spark
+        running[shop, name] = pool.submit(compare, session, request.getfixturevalue(shop), name)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
+def test_query_matches_its_sql(comparisons, shop, name):
+    comparisons[shop, name].result()
