@@ -7,6 +7,7 @@ corrected event. Every step can be repeated without harm.
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,6 @@ from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.scratch import materialize
 from journeykit.sources.tables import Workspace
 
-# Builds a table from log rows, such that a user's rows depend on that user's events alone.
-PerUserTable = Callable[[DataFrame], DataFrame]
-
 _LOG_ROWS_PER_PARTITION = 50_000_000
 _MIN_PARTITIONS, _MAX_PARTITIONS = 4, 16_384
 
@@ -30,19 +28,36 @@ _MIN_PARTITIONS, _MAX_PARTITIONS = 4, 16_384
 _EVENT_ID_STRIDE = 2**18
 
 
-def sessions_of(log: DataFrame) -> DataFrame:
-    """The sessions table of some log rows."""
+@dataclass(frozen=True)
+class PerUserTable:
+    """A table derived from the log in which a user's rows depend on that user's events alone.
+
+    Attributes:
+        name: The table's name in a workspace.
+        build: Makes the table of some log rows.
+        rereads_log: Whether ``build`` scans its input more than once.
+    """
+
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+    rereads_log: bool
+
+
+def _sessions_of(log: DataFrame) -> DataFrame:
     return build_sessions(valid_events(log)).select(
         "session_id", "user_id", "session_start", "session_end", "raw_length", "has_buy", "has_cart", "has_fav"
     )
 
 
-def user_features_of(log: DataFrame) -> DataFrame:
-    """The labelled user table of some log rows."""
+def _user_features_of(log: DataFrame) -> DataFrame:
     events = valid_events(log)
     return labelled_features(events, build_sessions(events))
 
 
+SESSIONS_TABLE = PerUserTable(LIVE_SESSIONS, _sessions_of, rereads_log=False)
+USERS_TABLE = PerUserTable(LIVE_USERS, _user_features_of, rereads_log=True)
+
+
 def _partitions_for(log: DataFrame) -> int:
     return min(max(math.ceil(log.count() / _LOG_ROWS_PER_PARTITION), _MIN_PARTITIONS), _MAX_PARTITIONS)
 
@@ -52,10 +67,10 @@ def _delivered(feed: DataFrame) -> DataFrame:
     return feed.drop("arrived_at").distinct()
 
 
-def store_log(log: DataFrame, path: str) -> KeyedTable:
+def store_log(workspace: Workspace, log: DataFrame) -> KeyedTable:
     """Store a log as a table that feeds can be merged into, every row with the ``origin`` ``kept``."""
     rows = log.withColumn("origin", F.lit("kept"))
-    return KeyedTable.create(rows, path, "event_id", _partitions_for(log), _EVENT_ID_STRIDE)
+    return KeyedTable.create(rows, workspace.path(LIVE_LOG), "event_id", _partitions_for(log), _EVENT_ID_STRIDE)
 
 
 def merge_feed(log: KeyedTable, feed: DataFrame) -> None:
@@ -67,37 +82,37 @@ def merge_feed(log: KeyedTable, feed: DataFrame) -> None:
     log.upsert(materialize(delivered.join(replaced, "event_id", "left").fillna("inserted", ["origin"])))
 
 
-def store_per_user(build: PerUserTable, log: DataFrame, path: str) -> KeyedTable:
+def store_per_user(workspace: Workspace, table: PerUserTable, log: DataFrame) -> KeyedTable:
     """Build a derived table from the whole log and store it by user."""
-    return KeyedTable.create(build(log), path, "user_id", _partitions_for(log))
+    return KeyedTable.create(table.build(log), workspace.path(table.name), "user_id", _partitions_for(log))
 
 
-def refresh_per_user(table: KeyedTable, build: PerUserTable, log: DataFrame, feed: DataFrame) -> None:
+def refresh_per_user(workspace: Workspace, table: PerUserTable, log: DataFrame, feed: DataFrame) -> KeyedTable:
     """Rebuild the rows of the users who gain, lose or change an event, and keep all others as stored.
 
     A late event can join or renumber any of a user's sessions, so such a user is rebuilt whole. One
     who is left without events is deleted.
     """
-    delivered = _delivered(feed)
+    stored, delivered = KeyedTable(workspace.spark, workspace.path(table.name)), _delivered(feed)
     losers = log.join(feed, "event_id", "left_semi").select("user_id")
     changed = materialize(distinct_users(feed.select("user_id").union(losers)))
     standing = sample_events(log.select(*delivered.columns), changed).join(feed, "event_id", "left_anti")
-    table.upsert(materialize(build(materialize(standing.unionByName(delivered)))), keys=changed)
-
-
-DERIVED_TABLES: dict[str, PerUserTable] = {LIVE_SESSIONS: sessions_of, LIVE_USERS: user_features_of}
+    histories = standing.unionByName(delivered)
+    rebuilt = table.build(materialize(histories) if table.rereads_log else histories)
+    stored.upsert(materialize(rebuilt), keys=changed)
+    return stored
 
 
 def create_live_tables(workspace: Workspace, log: DataFrame) -> None:
     """Store a log with its sessions and user features, in place of earlier ones, ready for ``apply_feed``."""
-    for name, build in DERIVED_TABLES.items():
-        store_per_user(build, log, workspace.path(name))
-    store_log(log, workspace.path(LIVE_LOG))
+    for table in (SESSIONS_TABLE, USERS_TABLE):
+        store_per_user(workspace, table, log)
+    store_log(workspace, log)
 
 
 def apply_feed(workspace: Workspace, feed: DataFrame) -> None:
     """Bring the derived tables and then the log up to date. After a stop, run it again with the same feed."""
     log = KeyedTable(workspace.spark, workspace.path(LIVE_LOG))
-    for name, build in DERIVED_TABLES.items():
-        refresh_per_user(KeyedTable(workspace.spark, workspace.path(name)), build, log.read(), feed)
+    for table in (SESSIONS_TABLE, USERS_TABLE):
+        refresh_per_user(workspace, table, log.read(), feed)
     merge_feed(log, feed)

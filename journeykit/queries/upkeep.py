@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from journeykit.operators.shapes import side_by_side
 from journeykit.plans import refresh
-from journeykit.plans.layout import EVENTS, LIVE_LOG, LIVE_SESSIONS, LIVE_USERS, METRICS, PREDICTIONS, SESSIONS, USERS
+from journeykit.plans.layout import EVENTS, METRICS, PREDICTIONS, SESSIONS, USERS
 from journeykit.plans.steps import RunOptions, run_steps
 from journeykit.queries.common import log_rows, open_workspace, raw_files
 from journeykit.sources.catalog import input_path, read_input
@@ -51,24 +51,22 @@ def resume_and_rerun_steps(
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the log, upsert the feed's new, late, corrected and redelivered events, and read it back."""
-    log = refresh.store_log(log_rows(spark, data_dir), open_workspace(spark, output).path(LIVE_LOG))
+    log = refresh.store_log(open_workspace(spark, output), log_rows(spark, data_dir))
     refresh.merge_feed(log, read_input(spark, data_dir, "behavior_feed"))
     return log.read()
 
 
-def _refreshed(spark: SparkSession, data_dir: str, path: str, build: refresh.PerUserTable) -> DataFrame:
-    log = log_rows(spark, data_dir)
-    table = refresh.store_per_user(build, log, path)
-    refresh.refresh_per_user(table, build, log, read_input(spark, data_dir, "behavior_feed"))
-    return table.read()
+def _refreshed(workspace: Workspace, data_dir: str, table: refresh.PerUserTable) -> DataFrame:
+    log, feed = log_rows(workspace.spark, data_dir), read_input(workspace.spark, data_dir, "behavior_feed")
+    refresh.store_per_user(workspace, table, log)
+    return refresh.refresh_per_user(workspace, table, log, feed).read()
 
 
 def refresh_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the log's sessions, then update those of the users whom the feed touches."""
-    return _refreshed(spark, data_dir, open_workspace(spark, output).path(LIVE_SESSIONS), refresh.sessions_of)
+    return _refreshed(open_workspace(spark, output), data_dir, refresh.SESSIONS_TABLE)
 
 
 def refresh_user_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the log's user features, then update those of the users whom the feed touches."""
-    path = open_workspace(spark, output).path(LIVE_USERS)
-    return _refreshed(spark, data_dir, path, refresh.user_features_of)
+    return _refreshed(open_workspace(spark, output), data_dir, refresh.USERS_TABLE)
