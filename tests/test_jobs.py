@@ -12,7 +12,7 @@ from journeykit.plans import layout, refresh, sample
 from journeykit.plans.analysis import DOCUMENTS, read_metrics
 from journeykit.plans.ingest import IngestReport, ingest_log
 from journeykit.plans.steps import RunOptions, run_steps
-from journeykit.queries import upkeep, upkeep_sql
+from journeykit.queries import live_sql, upkeep, upkeep_sql
 from journeykit.queries.common_sql import LOG_SESSIONS, split_of, utc
 from journeykit.queries.features_sql import BUILD_USER_TABLES
 from journeykit.queries.reports_sql import BEHAVIOR_DISTRIBUTION, OVERVIEW_KPIS, PUBLISH_ANALYSIS_METRICS
@@ -133,3 +133,19 @@ def test_the_command_line_lists_and_stores_queries(workspace, small_shop, capsys
     assert "behavior_distribution" in capsys.readouterr().out
     assert main(["query", "behavior_distribution", "--data", small_shop, "--output", workspace.path("mix")]) == 0
     assert_matches_sql(workspace.read("mix"), small_shop, BEHAVIOR_DISTRIBUTION)
+
+
+def test_the_command_line_applies_a_feed(spark, workspace, small_shop):
+    log, feed = (input_path(small_shop, name) for name in ("behavior_log", "behavior_feed"))
+    assert main(["refresh", "--output", workspace.root, "--feed", feed]) == 1
+    assert main(["refresh", "--output", workspace.root, "--log", log, "--feed", feed]) == 0
+    stored = KeyedTable(spark, workspace.path(layout.LIVE_SESSIONS)).read()
+    assert_matches_sql(stored, small_shop, upkeep_sql.REFRESH_SESSIONS)
+
+
+def test_the_command_line_works_off_a_landing_folder(spark, workspace, small_shop):
+    landing = workspace.path("landing")
+    read_input(spark, small_shop, "behavior_feed").write.parquet(landing)
+    assert main(["stream", "daily-events", "--landing", landing, "--output", workspace.root]) == 0
+    stored = KeyedTable(spark, workspace.path("daily_events")).read()
+    assert_matches_sql(stored, small_shop, live_sql.STREAM_DAILY_EVENTS)
