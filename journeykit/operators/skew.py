@@ -16,6 +16,8 @@ _PROBE_ROWS_PER_TASK = 100
 # 1/100,000 of the rows, and is processed like any ordinary key.
 _MAX_CROWDED_KEYS = 100_000
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Keys with too many rows for one task, each with the ``lanes`` (tasks) it would fill.
@@ -40,7 +42,7 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Inner, left or semi join of skewed facts to a lookup of any size that has few rows per key.
+    """Inner, left, semi or anti join of skewed facts to a lookup of any size that has few rows per key.
 
     The facts of each crowded key are dealt into lanes by the task that reads them, which spreads
     even identical rows. Only that key's lookup rows are copied into every lane.
@@ -70,30 +72,35 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each amount, ``<name>`` (its sum up to and including the row) and ``total_<name>``.
 
-    A window over the group would put the whole group in one task. Large frames are summed block
-    by block instead, and each block is then raised by the sum of the blocks before it. Group
-    columns must not be null.
+    A window over the group would put the whole group in one task, so only a frame that is known to
+    be small is summed that way. Group columns must not be null.
     """
-    so_far = (Window.unboundedPreceding, Window.currentRow)
+    if not fits_one_task(frame):
+        return block_running_totals(frame, group, order, amounts)
     whole_group = Window.partitionBy(*group)
-    if fits_one_task(frame):
-        running = whole_group.orderBy(*order).rowsBetween(*so_far)
-        return frame.select(
-            "*",
-            *(F.sum(amount).over(running).alias(name) for name, amount in amounts.items()),
-            *(F.sum(amount).over(whole_group).alias(f"total_{name}") for name, amount in amounts.items()),
-        )
+    running = whole_group.orderBy(*order).rowsBetween(*_SO_FAR)
+    return frame.select(
+        "*",
+        *(F.sum(amount).over(running).alias(name) for name, amount in amounts.items()),
+        *(F.sum(amount).over(whole_group).alias(f"total_{name}") for name, amount in amounts.items()),
+    )
+
 
+def block_running_totals(
+    frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """``running_totals`` for groups of any size: each block is summed, then raised by the blocks before it."""
     rows = ordered_blocks(frame, [*group, *order])
     block = [*group, "block"]
     blocks = rows.groupBy(*block).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    over_blocks = whole_group.orderBy("block").rowsBetween(*so_far)
+    whole_group = Window.partitionBy(*group)
+    over_blocks = whole_group.orderBy("block").rowsBetween(*_SO_FAR)
     offsets = blocks.select(
         *block,
         *((F.sum(name).over(over_blocks) - F.col(name)).alias(name) for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts),
     )
-    in_block = Window.partitionBy(*block).orderBy(*order).rowsBetween(*so_far)
+    in_block = Window.partitionBy(*block).orderBy(*order).rowsBetween(*_SO_FAR)
     return rows.join(offsets, block).withColumns(
         {name: F.col(name) + F.sum(amount).over(in_block) for name, amount in amounts.items()}
     ).drop("block")
