@@ -1,8 +1,9 @@
 """Near-duplicate groups from an exact Jaccard join on word shingles.
 
 1. Texts are shingled, and equal sets become one, so that copies cost nothing further.
-2. Each set posts the head of its hash order to inverted lists. Sets that may be similar meet in
-   a list, and lists with the same first set form a neighbourhood. Most sets meet none and are done.
+2. Each set posts the head of its hash order to inverted lists. Most sets prove to have too many
+   shingles of their own, and are done. Of the rest, those that may be similar meet in a list, and
+   lists with the same first set form a neighbourhood.
 3. Neighbourhoods are cut into tiles of bounded size, each joined by ``set_skipping``. A tile returns
    link counts and a spanning forest, never its pairs.
 4. The forests are merged into connected components.
@@ -10,6 +11,7 @@
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones; nothing else is approximate.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -28,6 +30,9 @@ from journeykit.llm.shingles import shingle_sets
 from journeykit.operators.skew import salted_join, spread_join
 from journeykit.sources.scratch import materialize
 
+# The zone holds this many times the share of a set's shingles that a similar set may lack.
+_ZONE_FACTOR = Fraction(3, 2)
+
 # A list is taken as long, and spread over tasks, if a sample of this share of the texts posts to it this often.
 _PROBE_SHARE, _PROBE_HITS = 0.01, 5
 
@@ -53,6 +58,11 @@ class Similarity:
         """The threshold as a ratio of integers, so that a pair exactly on it is linked."""
         return Fraction(self.threshold).limit_denominator(10_000)
 
+    @property
+    def zone_end(self) -> int:
+        """The last hash of the zone, all of whose shingles every set posts."""
+        return math.ceil(min(_ZONE_FACTOR * (1 - self.exact_threshold), 1) * (2**64 - 1)) - 2**63
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -90,7 +100,8 @@ def _row_key() -> Column:
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, ``n_shingles`` and ``n_links``, and the ``first`` key of its component."""
     texts = docs.select(_row_key(), text_or_empty().alias("text"))
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, digest BINARY, size BIGINT, spare INT, head ARRAY<BIGINT>"
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, digest BINARY, size BIGINT, spare INT, spare_in_zone INT, head ARRAY<BIGINT>"
     profiles = map_batches(texts, partial(_profiles, similarity=similarity), schema)
     rows = materialize(profiles.withColumn("set_id", F.monotonically_increasing_id()))
     sets = materialize(
@@ -99,7 +110,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("set_id").alias("set_id"), F.min("key").alias("first"), F.count("*").alias("copies"))
     )
 
-    memberships = materialize(_neighbourhoods(_shared_postings(rows, sets), similarity.exact_threshold))
+    memberships = materialize(_neighbourhoods(_shared_postings(rows, sets), similarity))
     seated = materialize(_seats(memberships, similarity).join(sets, "set_id"))
     found = materialize(_join_tiles(_whole_sets(texts, seated, similarity), similarity.exact_threshold))
 
@@ -128,13 +139,15 @@ def _profiles(batches: Batches, similarity: Similarity) -> Batches:
     """Each text's set by its digest, size and head.
 
     A set can have only so many shingles that a similar set lacks. Its head holds one more than
-    that, and then ``spare`` more.
+    that, and then ``spare`` more: all that are in the zone, and at least a few.
     """
+    zone_end = similarity.zone_end
     for batch in by_text_size(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         needed = sizes - share_of(sizes, similarity.exact_threshold) + 1
-        lengths = np.minimum(sizes, needed + needed // 4 + 4)
+        in_zone = np.array([shingles.searchsorted(zone_end, "right") for shingles in sets])
+        lengths = np.maximum(in_zone, np.minimum(sizes, needed + needed // 4 + 4))
         heads = np.concatenate([shingles[:length] for shingles, length in zip(sets, lengths)])
         yield pa.record_batch(
             {
@@ -142,6 +155,7 @@ def _profiles(batches: Batches, similarity: Similarity) -> Batches:
                 "digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
                 "size": sizes,
                 "spare": (lengths - needed).astype(np.int32),
+                "spare_in_zone": (in_zone - needed).astype(np.int32),
                 "head": pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), heads),
             }
         )
@@ -157,23 +171,31 @@ def _shared_postings(rows: DataFrame, sets: DataFrame) -> DataFrame:
     long_lists = longest.select("shingle", F.ceil(F.col("count") / _PROBE_SHARE).alias("estimate"))
 
     distinct = rows.join(sets, "set_id", "left_semi")
-    postings = distinct.select("set_id", "size", "spare", F.explode("head").alias("shingle"))
+    postings = distinct.select("set_id", "size", "spare", "spare_in_zone", F.explode("head").alias("shingle"))
     lists = Window.partitionBy("shingle", F.when(F.col("estimate").isNotNull(), F.col("set_id")))
     measured = postings.join(F.broadcast(long_lists), "shingle", "left").withColumn(
         "length", F.coalesce("estimate", F.count("*").over(lists))
     )
-    return materialize(measured.where("length > 1").drop("estimate"))
+    return measured.where("length > 1").drop("estimate")
 
 
-def _neighbourhoods(shared: DataFrame, threshold: Fraction) -> DataFrame:
+def _neighbourhoods(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """``(set_id, size, neighbourhood)`` rows in which any two similar sets share a neighbourhood.
 
+    A shingle in the zone that no other set posted is in no other set. A set with more of those
+    than a similar set may lack is similar to none.
+
     Of two similar sets, take the one whose head ends first in the hash order. Whichever ``spare``
     shingles of that head are passed over, one of the rest is in the other head. So each set passes
     over its longest lists, which come from stock phrases, and asks for sets of a fitting size in the rest.
     """
+    threshold = similarity.exact_threshold
     longest_first = Window.partitionBy("set_id").orderBy(F.desc("length"), "shingle")
-    asking = shared.withColumn("asker", F.when(F.row_number().over(longest_first) > F.col("spare"), F.col("size")))
+    whole_set = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    asker = F.when(F.row_number().over(longest_first) > F.col("spare"), F.col("size"))
+    may_link = F.count_if(F.col("shingle") <= similarity.zone_end).over(whole_set) > F.col("spare_in_zone")
+    judged = shared.select("set_id", "size", "shingle", asker.alias("asker"), may_link.alias("may_link"))
+    asking = materialize(judged.where("may_link").drop("may_link"))
     lists = asking.groupBy("shingle").agg(
         F.min("set_id").alias("neighbourhood"), F.min("asker").alias("smallest"), F.max("asker").alias("largest")
     )
@@ -181,7 +203,7 @@ def _neighbourhoods(shared: DataFrame, threshold: Fraction) -> DataFrame:
     fitting = (F.col("size") * threshold.denominator >= F.col("smallest") * threshold.numerator) & (
         F.col("size") * threshold.numerator <= F.col("largest") * threshold.denominator
     )
-    members = salted_join(shared.select("set_id", "size", "shingle"), asked, ["shingle"]).where(fitting)
+    members = salted_join(asking.drop("asker"), asked, ["shingle"]).where(fitting)
     return members.select("set_id", "size", "neighbourhood").distinct()
 
 
