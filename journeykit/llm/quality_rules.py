@@ -34,6 +34,8 @@ class Rules:
 
     A document that is too short or too repetitive fails the base rules and is rejected. Too many
     symbols or duplicate lines do not reject it, but count against its host like a base failure.
+    A host is rejected if its shrunk failure rate is over the limit by ``host_margin`` posterior
+    standard deviations.
     """
 
     min_words: int = 50
@@ -41,6 +43,7 @@ class Rules:
     max_symbol_pct: int = 10
     max_dup_line_pct: int = 50
     max_host_failure_rate: float = 0.5
+    host_margin: float = 2.0
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -53,10 +56,9 @@ def apply_rules(
 ) -> DataFrame:
     """Add ``MEASURES`` and ``VERDICTS`` to every row, or to just its ``keep`` columns.
 
-    A document is ``kept`` unless it fails the base rules or its host's shrunk failure rate is over
-    the limit. A null text has no words, so it fails. A document without a host is judged alone and
-    has a null ``host_failure_rate``. Repeated rows each count and are each returned. Input columns
-    named like the new ones are replaced.
+    A document is ``kept`` unless it fails the base rules or its host is rejected. A null text has no
+    words, so it fails. A document without a host is judged alone and has a null ``host_failure_rate``.
+    Repeated rows each count and are each returned. Input columns named like the new ones are replaced.
     """
     passed_on = carried(docs.select(*keep) if keep else docs, [*MEASURES, *VERDICTS])
     measured = materialize(
@@ -69,8 +71,9 @@ def apply_rules(
         | _over("n_dup_lines", rules.max_dup_line_pct, "n_lines")
     )
     hosts = host_failure_rates(measured.select("host", failed.alias("failed")))
-    rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
-    return spread_join(measured, hosts.select("host", "host_failure_rate"), ["host"], "left").select(
+    least_rate = F.col("host_failure_rate") - rules.host_margin * F.col("deviation")
+    rejected = F.coalesce(least_rate > rules.max_host_failure_rate, F.lit(False))
+    return spread_join(measured, hosts, ["host"], "left").select(
         "carried.*",
         *MEASURES,
         base_failed.alias("base_failed"),
@@ -87,14 +90,17 @@ def filter_by_rules(docs: DataFrame, host: ColumnOrName = "source", rules: Rules
 
 
 def host_failure_rates(outcomes: DataFrame) -> DataFrame:
-    """From ``(host, failed)`` rows: each host's ``n_docs``, ``n_failed`` and posterior ``host_failure_rate``."""
+    """From ``(host, failed)`` rows: each host's posterior ``host_failure_rate`` and its ``deviation``."""
     hosts = materialize(
         outcomes.where(F.col("host").isNotNull())
         .groupBy("host")
         .agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed"))
     )
     alpha, beta = beta_prior(hosts)
-    return hosts.withColumn("host_failure_rate", (F.col("n_failed") + alpha) / (F.col("n_docs") + alpha + beta))
+    evidence = F.col("n_docs") + alpha + beta
+    rate = (F.col("n_failed") + alpha) / evidence
+    deviation = F.sqrt(rate * (1 - rate) / (evidence + 1))
+    return hosts.select("host", rate.alias("host_failure_rate"), deviation.alias("deviation"))
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -72,10 +72,12 @@ beta AS (
            CASE WHEN excess > 0 AND chance < 1
                 THEN least(greatest(mean * (1 - mean) * (1 - chance) / excess - 1, 2), 1000) ELSE 1000 END AS strength
     FROM moments),
-rates AS (SELECT source, (n_failed + mean * strength) / (n_docs + strength) AS host_failure_rate FROM hosts, beta)
+rates AS (
+    SELECT source, (n_failed + mean * strength) / (n_docs + strength) AS rate,
+           rate - 2 * sqrt(rate * (1 - rate) / (n_docs + strength + 1)) > 0.5 AS rejected
+    FROM hosts, beta)
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT base_failed AND NOT coalesce(host_failure_rate > 0.5, false) AS kept,
-       host_failure_rate, coalesce(host_failure_rate > 0.5, false) AS host_rejected
+       NOT base_failed AND rejected IS NOT TRUE AS kept, rate AS host_failure_rate, rejected IS TRUE AS host_rejected
 FROM measured LEFT JOIN rates USING (source)
 """
 
