@@ -1,6 +1,13 @@
 """What the exact corpus queries return, as brute-force DuckDB SQL for small tables."""
 
-DUPLICATE_GROUPS = r"""
+# Each word of "texts" with its place and the three words after it.
+_RUNS = """
+runs AS (
+    SELECT *, lead(w1) OVER onward AS w2, lead(w1, 2) OVER onward AS w3, lead(w1, 3) OVER onward AS w4
+    FROM (SELECT row_no, unnest(words) AS w1, unnest(range(len(words))) AS place FROM texts)
+    WINDOW onward AS (PARTITION BY row_no ORDER BY place))"""
+
+DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE
 texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
@@ -8,11 +15,9 @@ texts AS MATERIALIZED (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents),
+{_RUNS},
 shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no,
-           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))])
-               AS shingle
-    FROM texts WHERE len(words) > 0),
+    SELECT DISTINCT row_no, concat_ws(' ', w1, w2, w3, w4) AS shingle FROM runs WHERE w4 IS NOT NULL OR place = 0),
 sizes AS (SELECT row_no, count(shingle) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY row_no),
 common AS (
     SELECT a.row_no AS a, b.row_no AS b, count(*) AS shared
@@ -40,20 +45,17 @@ SELECT query_id, (row_number() OVER (PARTITION BY row_no ORDER BY score DESC, ve
 FROM scores QUALIFY rank <= 5
 """
 
-RULE_VERDICTS = r"""
+RULE_VERDICTS = rf"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, source,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines,
            len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents),
-phrases AS (
-    SELECT row_no, unnest(range(1, len(words) - 1)) AS place,
-           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS phrase
-    FROM texts),
+{_RUNS},
 repeats AS (
     SELECT row_no, count(DISTINCT place + shift) AS covered
-    FROM (FROM phrases QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1), range(3) shifts(shift)
+    FROM (FROM runs QUALIFY count(w3) OVER (PARTITION BY row_no, w1, w2, w3) > 1), range(3) shifts(shift)
     GROUP BY row_no),
 measured AS (
     SELECT doc_id, source, len(words) AS n_words,
