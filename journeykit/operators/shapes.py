@@ -29,4 +29,5 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
 def constant_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A frame of a few known rows. Going through Arrow keeps them in the plan, with no Python task."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows]), fields)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

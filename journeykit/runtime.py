@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
+Name, Result = TypeVar("Name"), TypeVar("Result")
 
 _SESSION_DEFAULTS = {
     # Recording the Python call site of every column operation doubles the time it takes to build a plan.
@@ -41,7 +41,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent Spark actions at once, so that one's small stages do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = {

@@ -6,6 +6,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default, a file stream ignores files that were modified over a week before its newest one.
+ANY_FILE_AGE = "365000d"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -19,6 +22,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it is absent."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a few settings as one JSON file."""
     file_system, location = locate(spark, path)

@@ -14,6 +14,8 @@ from tests import shop
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A few rows written out in a test would otherwise become a task and a file for every core.
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
@@ -48,6 +50,11 @@ def medium_shop():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory):
     return shop.write_shop(tmp_path_factory.mktemp("odd_shop"), **shop.odd_tables())
