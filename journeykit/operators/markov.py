@@ -1,79 +1,72 @@
 """The chance of reaching a goal in an absorbing Markov chain whose moves were counted in the log."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.errors import DataError
 from journeykit.functions.columns import ratio, total
-from journeykit.operators.skew import spread_join
-from journeykit.sizing import rows_per_task
-from journeykit.sources.scratch import materialize
+from journeykit.sources.scratch import checkpoint, materialize
 
-# Up to this many states, the equations are a matrix of at most 32 MB and are solved directly.
-MAX_DIRECT_STATES = 2000
+# Moves that one job follows before its result is checkpointed and tested.
+_STEPS_PER_CHECK = 6
 
 
-def goal_probability(moves: DataFrame, tolerance: float = 1e-10, max_steps: int = 10_000) -> DataFrame:
-    """For each state, the chance that a walk from it reaches the goal before it stops.
+def goal_probability(moves: DataFrame, tolerance: float = 1e-10, max_steps: int | None = None) -> DataFrame:
+    """For each state, the chance that a walk from it reaches the goal before it stops, to within ``tolerance``.
 
     ``moves`` has rows of ``state``, ``next_state``, a count ``n`` and ``wins``. A null next state
     ends the walk: at the goal if ``wins``, else without it. The result has ``state``, its outgoing
     count ``n_out`` and ``probability``.
 
-    Counting the moves is the large job. The chain itself is as large as the number of states: a
-    small one is solved exactly, a large one by iteration in Spark to within ``tolerance``.
+    All walks are followed in Spark, with one join a move. The walks that are still undecided will
+    win at a rate between the lowest and the highest at which any state's walks have just won. Those
+    rates draw together as the chain mixes, which settles the answer long before every walk has ended.
     """
     moves = materialize(moves)
-    stays = F.col("next_state").eqNullSafe(F.col("state"))
     # Staying in a state only delays the outcome, so all shares are taken of the moves that leave it.
     states = moves.groupBy("state").agg(
         F.sum("n").alias("n_out"),
-        total(F.when(~stays, F.col("n"))).alias("n_leaving"),
+        total(F.when(~F.col("next_state").eqNullSafe(F.col("state")), F.col("n"))).alias("n_leaving"),
         total(F.when(F.col("wins"), F.col("n"))).alias("n_wins"),
     )
-    links = moves.where(F.col("next_state") != F.col("state")).select("state", "next_state", "n")
-    max_states = min(MAX_DIRECT_STATES, rows_per_task(moves))
-    first_states = states.limit(max_states + 1).toArrow()
-    if 0 < first_states.num_rows <= max_states:
-        return moves.sparkSession.createDataFrame(_solve(first_states, links.toArrow()))
-    return _iterate(materialize(states), links, tolerance, max_steps)
+    links = checkpoint(_links(moves, states).repartition("via"))
+    earlier = states.select("state", F.lit(0.0).alias("won"), F.lit(1.0).alias("undecided"))
+    n_steps = 0
+    while max_steps is None or n_steps < max_steps:
+        stride = _STEPS_PER_CHECK if max_steps is None else min(_STEPS_PER_CHECK, max_steps - n_steps)
+        walks = earlier
+        for _ in range(stride):
+            walks = _one_move_more(walks, links)
+        walks, n_steps = checkpoint(walks), n_steps + stride
+        undecided, lowest, highest = _outlook(earlier, walks)
+        if undecided * (highest - lowest) / 2 <= tolerance:
+            probability = F.least(F.col("won") + F.col("undecided") * (lowest + highest) / 2, F.lit(1.0))
+            return states.join(walks, "state").select("state", "n_out", probability.alias("probability"))
+        earlier = walks
+    raise DataError(f"the chain did not settle to within {tolerance} in {max_steps} steps")
 
 
-def _solve(states: pa.Table, links: pa.Table) -> pa.Table:
-    def places(column: str) -> np.ndarray:
-        return pc.index_in(links[column], value_set=states["state"].combine_chunks()).to_numpy()
+def _links(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The ``share`` of a state's walks that go on ``via`` each other state, and in a row of its own, that ``win``."""
+    onward = moves.where(F.col("next_state") != F.col("state")).join(states, "state")
+    going_on = onward.select("state", "next_state", ratio("n", "n_leaving"), F.lit(0.0))
+    ending = states.select("state", "state", F.lit(0.0), ratio("n_wins", "n_leaving"))
+    return going_on.union(ending).toDF("state", "via", "share", "win")
 
-    system = np.diag(np.maximum(states["n_leaving"].to_numpy(), 1).astype(float))
-    np.subtract.at(system, (places("state"), places("next_state")), links["n"].to_numpy())
-    probability = np.linalg.solve(system, states["n_wins"].to_numpy().astype(float))
-    return states.select(["state", "n_out"]).append_column("probability", pa.array(probability.clip(0, 1)))
 
+def _one_move_more(walks: DataFrame, links: DataFrame) -> DataFrame:
+    ahead = links.join(walks.withColumnRenamed("state", "via").hint("shuffle_hash"), "via")
+    return ahead.groupBy("state").agg(
+        F.expr("sum(win + share * won) AS won"), F.expr("sum(share * undecided) AS undecided")
+    )
 
-def _iterate(states: DataFrame, links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    """Follow all walks one move at a time. The share still ``undecided`` bounds the error."""
-    estimate = states.select("state", F.lit(0.0).alias("probability"), F.lit(1.0).alias("undecided"))
-    for _ in range(max_steps):
-        ahead = estimate.select(F.col("state").alias("next_state"), "probability", "undecided")
-        onward = (
-            spread_join(links, ahead, ["next_state"])
-            .groupBy("state")
-            .agg(
-                F.sum(F.col("n") * F.col("probability")).alias("later_wins"),
-                F.sum(F.col("n") * F.col("undecided")).alias("n_undecided"),
-            )
-        )
-        wins = F.col("n_wins") + F.coalesce("later_wins", F.lit(0.0))
-        estimate = materialize(
-            states.join(onward, "state", "left").select(
-                "state",
-                "n_out",
-                ratio(wins, "n_leaving").alias("probability"),
-                ratio("n_undecided", "n_leaving").alias("undecided"),
-            )
-        )
-        if estimate.where(F.col("undecided") > tolerance).isEmpty():
-            return estimate.drop("undecided")
-    raise DataError(f"the chain did not settle to within {tolerance} in {max_steps} steps")
+
+def _outlook(earlier: DataFrame, walks: DataFrame) -> tuple[float, float, float]:
+    """The largest undecided share, and the extreme win rates of the walks that ended in between.
+
+    If none ended, none ever will, and the rest never win.
+    """
+    both = walks.join(earlier.toDF("state", "won_earlier", "undecided_earlier"), "state")
+    rate = F.expr("try_divide(won - won_earlier, undecided_earlier - undecided)")
+    figures = both.agg(F.max("undecided"), F.min(rate), F.max(rate)).first()
+    return tuple(min(max(figure or 0.0, 0.0), 1.0) for figure in figures)

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from journeykit.errors import DataError
@@ -14,6 +15,8 @@ from journeykit.queries import evaluation, journeys, reports, sessions
 from journeykit.queries.common_sql import LOG_EVENTS, LOG_SESSIONS, sessions_of, utc
 from journeykit.queries.evaluation_sql import CURVE_AREAS
 from journeykit.queries.journeys_sql import JOURNEY_TRANSITIONS
+from journeykit.sources.files import list_names
+from journeykit.sources.scratch import shared_folder
 from tests.compare import assert_rows, run_sql, table_rows
 
 MOVES = "state INT, next_state INT, n BIGINT, wins BOOLEAN"
@@ -136,7 +139,7 @@ def test_category_buy_probability(spark, any_shop):
     assert_rows(journeys.category_buy_probability(spark, any_shop), expected)
 
 
-def test_a_chain_too_large_to_collect_is_solved_in_spark(spark, tiny_tasks):
+def test_a_chain_with_loops_and_a_popular_state(spark, tiny_tasks):
     moves = []
     for state in range(8):
         moves += [(state, (state + 1) % 8, 1, False), (state, 0, 1, False), (state, state, 500, False)]
@@ -148,3 +151,16 @@ def test_a_chain_too_large_to_collect_is_solved_in_spark(spark, tiny_tasks):
     assert_rows(solved, [(state, n, worth[state]) for state, n in n_out.items()])
     with pytest.raises(DataError, match="did not settle"):
         goal_probability(constant_rows(spark, MOVES, moves), max_steps=1)
+
+
+def test_long_walks_are_settled_before_they_end_and_leave_one_scratch_table(spark):
+    def scratch_tables() -> set[str]:
+        return {name for name in list_names(spark, shared_folder(spark)) if "table" in name}
+
+    moves = [(state, other, 10_000, False) for state in range(10) for other in range(10)]
+    moves += [(0, None, 3, True), (1, None, 1, False)]
+    leaving = np.diag([100_003, 100_001, *[100_000] * 8]) - 10_000
+    worth, before = np.linalg.solve(leaving, [3] + [0] * 9).tolist(), scratch_tables()
+    solved = goal_probability(constant_rows(spark, MOVES, moves), max_steps=30)
+    assert_rows(solved.select("state", "probability"), enumerate(worth))
+    assert len(scratch_tables() - before) == 1
