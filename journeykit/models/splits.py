@@ -13,7 +13,6 @@ from journeykit.operators.features import FEATURES, features_as_of, purchase_lab
 from journeykit.operators.observation import ObservationWindow
 from journeykit.operators.sampling import distinct_users, lowest_lots
 from journeykit.operators.segments import user_counts
-from journeykit.operators.sessions import build_sessions
 from journeykit.operators.timeline import BY_GAP, Timeline
 from journeykit.sources.scratch import checkpoint
 
@@ -81,5 +80,5 @@ def strict_time_training_set(
 ) -> DataFrame:
     """Features from events up to the cut-off alone (0 where undefined), labelled by strictly later buys."""
     earlier = time_window(events, end=window.feature_cutoff)
-    features = user_features(earlier, build_sessions(earlier, timeline)).fillna(0, list(FEATURES))
+    features = user_features(earlier, timeline).fillna(0, list(FEATURES))
     return purchase_labels(features, events, window.feature_cutoff + 1, window.label_end)

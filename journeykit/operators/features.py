@@ -1,22 +1,21 @@
 """Per-user behaviour features and the purchase label.
 
-Distinct days, categories and items are counted in two steps, by user and value first. No set is
-held per user, and a busy user's values are spread over all tasks.
+The features take two passes over the events: one along each user's timeline, and one over what
+they looked at. Both shrink the events before any shuffle, and no set is held per user.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, EVENING_HOUR
 from journeykit.errors import DataError
-from journeykit.functions.behaviors import behavior_counts, is_behavior
-from journeykit.functions.clock import DAY_SECONDS, Moment, day_number, to_epoch_s, utc_hour, utc_time
-from journeykit.functions.columns import expressions
+from journeykit.functions.behaviors import is_behavior
+from journeykit.functions.clock import DAY_SECONDS, HOUR_SECONDS, Moment, day_number, to_epoch_s, utc_time
+from journeykit.functions.columns import expressions, floor_div
 from journeykit.operators.events import time_window
-from journeykit.operators.sessions import build_sessions
-from journeykit.operators.timeline import BY_GAP, Timeline
+from journeykit.operators.timeline import BY_GAP, Timeline, number_sessions, with_slices
 
 # The columns of the model matrix, in their fixed order.
 FEATURES = (
@@ -48,6 +47,27 @@ FEATURES = (
 # Names under which the label could slip into the features.
 LABEL_NAMES = ("n_buy", "buy", "bought")
 
+# What is counted in each stretch of a user's events.
+_TALLIES = {
+    "n_events": "true",
+    "n_evening": f"pmod(epoch_s, {DAY_SECONDS}) >= {EVENING_HOUR * HOUR_SECONDS}",
+    **{f"n_{name}": f"behavior_type = '{name}'" for name in BEHAVIORS},
+}
+
+_SPAN = "(max(last_seen_at) - min(first_at))"
+_ACTIVITY_FEATURES = {
+    "total_events": "sum(n_events) - sum(n_buy)",
+    "n_pv": "sum(n_pv)",
+    "n_cart": "sum(n_cart)",
+    "n_fav": "sum(n_fav)",
+    "n_active_days": "sum(n_new_days)",
+    "evening_ratio": "sum(n_evening) / sum(n_events)",
+    # The gaps add up to the span, so their mean needs no ordering.
+    "mean_inter_event_gap_min": f"try_divide({_SPAN} / 60, sum(n_events) - 1)",
+    "activity_span_days": f"{_SPAN} div {DAY_SECONDS} + 1",
+    "bought": "int(sum(n_buy) > 0)",
+}
+
 _SESSION_FEATURES = {
     "n_sessions": "count(*)",
     "avg_session_len": "avg(raw_length)",
@@ -73,77 +93,102 @@ def refuse_label_features(features: Iterable[str]) -> None:
         raise DataError(f"these features would give the label away: {', '.join(leaking)}")
 
 
-def _activity(events: DataFrame) -> DataFrame:
-    days = events.groupBy("user_id", day_number("epoch_s").alias("day")).agg(
-        F.count("*").alias("n_events"),
-        F.count_if(utc_hour("epoch_s") >= EVENING_HOUR).alias("n_evening"),
-        *behavior_counts(*BEHAVIORS),
-        *BY_GAP.span(),
-    )
-    span = "(max(last_at) - min(first_at))"
-    measures = expressions(
-        "sum(n_events) - sum(n_buy) AS total_events",
-        "sum(n_pv) AS n_pv",
-        "sum(n_cart) AS n_cart",
-        "sum(n_fav) AS n_fav",
-        "count(*) AS n_active_days",
-        "sum(n_evening) / sum(n_events) AS evening_ratio",
-        # The gaps add up to the span, so their mean needs no ordering.
-        f"try_divide({span} / 60, sum(n_events) - 1) AS mean_inter_event_gap_min",
-        f"{span} div {DAY_SECONDS} + 1 AS activity_span_days",
-        "int(sum(n_buy) > 0) AS bought",
-    )
-    return days.groupBy("user_id").agg(*measures)
+def _named(formulas: dict[str, str]) -> list[Column]:
+    return expressions(*(f"{formula} AS {name}" for name, formula in formulas.items()))
+
+
+def _tallies(is_seen: str = "true") -> list[Column]:
+    counts = {name: f"count_if({test} AND {is_seen})" for name, test in _TALLIES.items()}
+    return _named({**counts, "first_at": "min(epoch_s)", "last_seen_at": f"max(if({is_seen}, epoch_s, NULL))"})
+
+
+def _variety(events: DataFrame) -> DataFrame:
+    """Per user: distinct items and categories, and the busiest category's share."""
+    sets = [["user_id", "category_id"], ["user_id", "item_id"]]
+    looked_at = events.groupingSets(sets, "user_id", "category_id", "item_id").agg(F.count("*").alias("n"))
+    in_category = "if(category_id IS NULL, NULL, n)"
+    measures = {
+        "n_categories": "count(category_id)",
+        "n_items": "count(item_id)",
+        "top1_category_share": f"max({in_category}) / sum({in_category})",
+    }
+    return looked_at.groupBy("user_id").agg(*_named(measures))
 
 
 def top_category_share(events: DataFrame) -> DataFrame:
     """Per user: distinct categories, and the busiest one's share of the events that have a category."""
-    categories = events.groupBy("user_id", "category_id").agg(F.count("category_id").alias("n"))
-    measures = expressions(
-        "count(category_id) AS n_categories", "try_divide(max(n), sum(n)) AS top1_category_share"
-    )
-    return categories.groupBy("user_id").agg(*measures)
+    return _variety(events.withColumn("item_id", F.lit(None).cast("long"))).drop("n_items")
 
 
 def event_features(events: DataFrame) -> DataFrame:
     """Per user: the features that need no sessions, and ``bought`` from the same pass.
 
-    The joins are outer joins on a unique key, which Spark leaves out when their columns go unused.
+    The join is an outer join on a unique key, which Spark leaves out when its columns go unused.
     """
-    items = events.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_items"))
-    with_categories = _activity(events).join(top_category_share(events), "user_id", "left")
-    return with_categories.join(items, "user_id", "left")
+    days = events.groupBy("user_id", day_number("epoch_s")).agg(*_tallies(), F.lit(1).alias("n_new_days"))
+    return days.groupBy("user_id").agg(*_named(_ACTIVITY_FEATURES)).join(_variety(events), "user_id", "left")
 
 
 def session_features(users: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the number, lengths and durations of each user's sessions; all are 0 without a session."""
-    per_user = sessions.groupBy("user_id").agg(
-        *expressions(*(f"{formula} AS {name}" for name, formula in _SESSION_FEATURES.items()))
-    )
+    per_user = sessions.groupBy("user_id").agg(*_named(_SESSION_FEATURES))
     return users.join(per_user, "user_id", "left").fillna(0, list(_SESSION_FEATURES))
 
 
-def labelled_features(events: DataFrame, sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def _timeline_features(events: DataFrame, timeline: Timeline, cutoff: int | None) -> DataFrame:
+    """Activity and session features from the one pass that finds the sessions.
+
+    Slices are parted at full hours, so that each lies within one day whatever the session gap.
+    """
+    parted = with_slices(events, timeline).withColumn("part", floor_div("epoch_s", HOUR_SECONDS))
+    slices = parted.groupBy(*timeline.piece_key).agg(
+        *_tallies("true" if cutoff is None else f"epoch_s <= {cutoff}"),
+        *_named({"last_at": "max(epoch_s)", "raw_length": "count(*)"}),
+    )
+    opens_day = (F.col("n_events") > 0) & ~day_number("first_at").eqNullSafe(day_number("previous_at"))
+    totals = {name: f"sum({name})" for name in (*_TALLIES, "raw_length")} | {
+        "first_at": "min(first_at)",
+        "last_seen_at": "max(last_seen_at)",
+        "duration_minutes": "(max(last_at) - min(first_at)) / 60",
+    }
+    sessions = number_sessions(slices, timeline).groupBy("user_id", "session_no").agg(
+        *_named(totals), F.count_if(opens_day).alias("n_new_days")
+    )
+    return sessions.where("n_events > 0").groupBy("user_id").agg(*_named(_ACTIVITY_FEATURES | _SESSION_FEATURES))
+
+
+def _all_features(events: DataFrame, sessions: DataFrame | Timeline, cutoff: int | None = None) -> DataFrame:
+    seen = time_window(events, end=cutoff)
+    if isinstance(sessions, Timeline):
+        users = _timeline_features(events, sessions, cutoff).join(_variety(seen), "user_id", "left")
+    else:
+        begun = sessions if cutoff is None else sessions.where(F.col("session_start") <= utc_time(F.lit(cutoff)))
+        users = session_features(event_features(seen), begun)
+    return users.select("*", *_named(_DERIVED_FEATURES))
+
+
+def labelled_features(
+    events: DataFrame, sessions: DataFrame | Timeline = BY_GAP, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """One row per user: the features, null where undefined, and ``bought`` for any purchase.
 
+    ``sessions`` is a table of the events' sessions, or the timeline by which to find them on the way.
+
     Session lengths include purchases while ``total_events`` does not, so a model could work the
     label out from these features. ``leak_free_features`` and a strict time split rule that out.
     """
     refuse_label_features(features)
-    users = session_features(event_features(events), sessions)
-    derived = (f"{formula} AS {name}" for name, formula in _DERIVED_FEATURES.items())
-    return users.selectExpr("*", *derived).select("user_id", *features, "bought")
+    return _all_features(events, sessions).select("user_id", *features, "bought")
 
 
-def user_features(events: DataFrame, sessions: DataFrame) -> DataFrame:
+def user_features(events: DataFrame, sessions: DataFrame | Timeline = BY_GAP) -> DataFrame:
     """The rows of ``labelled_features`` without the label."""
-    return labelled_features(events, sessions).drop("bought")
+    return _all_features(events, sessions).select("user_id", *FEATURES)
 
 
-def features_as_of(events: DataFrame, sessions: DataFrame, cutoff: Moment) -> DataFrame:
+def features_as_of(events: DataFrame, sessions: DataFrame | Timeline, cutoff: Moment) -> DataFrame:
     """The features of the events up to the cut-off. Sessions that had begun by then count whole."""
-    begun = sessions.where(F.col("session_start") <= utc_time(F.lit(to_epoch_s(cutoff))))
-    return user_features(time_window(events, end=cutoff), begun)
+    return _all_features(events, sessions, to_epoch_s(cutoff)).select("user_id", *FEATURES)
 
 
 def purchase_labels(
@@ -157,7 +202,7 @@ def purchase_labels(
 def leak_free_features(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
     """Labelled features for which purchases are removed first, so that none can change a feature."""
     browsing = events.where(~is_behavior("buy"))
-    return purchase_labels(user_features(browsing, build_sessions(browsing, timeline)), events)
+    return purchase_labels(user_features(browsing, timeline), events)
 
 
 def feature_matrix(users: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -28,8 +28,7 @@ def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main log's users with their features and label."""
-    events = log_events(spark, data_dir)
-    return labelled_features(events, build_sessions(events))
+    return labelled_features(log_events(spark, data_dir))
 
 
 def export_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from journeykit.models import splits
 from journeykit.operators import features
 from journeykit.operators.observation import observation_window
 from journeykit.operators.sampling import distinct_users
-from journeykit.operators.sessions import build_sessions, supplied_sessions
+from journeykit.operators.sessions import supplied_sessions
+from journeykit.operators.timeline import BY_GAP
 from journeykit.plans.layout import USERS
 from journeykit.plans.user_tables import build_tables
 from journeykit.queries.common import export_events, log_events, log_rows, open_workspace
@@ -28,7 +29,7 @@ def features_as_of(spark: SparkSession, data_dir: str, cutoff: Moment | None = N
     events = log_events(spark, data_dir)
     if cutoff is None:
         cutoff = observation_window(events).feature_cutoff
-    return features.features_as_of(events, build_sessions(events), cutoff)
+    return features.features_as_of(events, BY_GAP, cutoff)
 
 
 def strict_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from journeykit.operators.features import FEATURES
 from journeykit.operators.observation import ObservationWindow
 from journeykit.operators.sessions import build_sessions
 from journeykit.operators.shapes import constant_rows
+from journeykit.operators.timeline import Timeline
+from journeykit.queries.common import log_events
 from tests.compare import assert_rows
 from tests.shop import DAY, START, events_of, utc
 
@@ -64,6 +66,13 @@ def test_undefined_features_are_null_until_they_enter_the_matrix(spark):
     assert_rows(matrix.select(undefined), [(0.0, 0.0, 0.0)])
 
 
+@pytest.mark.parametrize("gap_minutes", [50, 3000])
+def test_finding_sessions_on_the_way_equals_taking_them_from_a_table(spark, odd_shop, gap_minutes):
+    events, timeline, cutoff = log_events(spark, odd_shop), Timeline(gap_minutes), START + 5 * DAY + 1000
+    from_table = features.features_as_of(events, build_sessions(events, timeline), cutoff)
+    assert_rows(features.features_as_of(events, timeline, cutoff), from_table.collect())
+
+
 def test_only_the_strict_time_split_keeps_the_periods_apart(spark):
     events = events_of(spark, (1, DAY - 60, "pv"), (1, DAY, "buy"), (1, DAY + 60, "pv"), (2, DAY + 1, "buy"))
     window = ObservationWindow(START, START + DAY, START + 2 * DAY)
