@@ -11,7 +11,7 @@ from journeykit.functions.clock import utc_time
 from journeykit.operators.events import ID_COLUMNS, id_ranges, narrow_types
 from journeykit.operators.shapes import as_rows
 from journeykit.plans.layout import LOG, QUARANTINE
-from journeykit.sources.raw_csv import bad_lines, good_rows, parse_lines, read_lines
+from journeykit.sources.raw_csv import bad_lines, good_rows, parse_lines, read_lines, with_archived_names
 from journeykit.sources.scratch import checkpoint
 from journeykit.sources.tables import Workspace
 
@@ -34,7 +34,7 @@ def ingest_log(workspace: Workspace, raw_path: str, strict: bool = False) -> Ing
     ``log`` table is left as it was.
     """
     lines = read_lines(workspace.spark, raw_path)
-    n_bad = workspace.write(QUARANTINE, bad_lines(parse_lines(lines)))
+    n_bad = workspace.write(QUARANTINE, with_archived_names(bad_lines(parse_lines(lines)), raw_path))
     if strict and n_bad:
         raise DataError(f"{n_bad} bad lines in {raw_path}; see {workspace.path(QUARANTINE)}")
     scanned = Observation()

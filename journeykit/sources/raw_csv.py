@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from journeykit.errors import MissingInputError
-from journeykit.sources.files import exists
+from journeykit.sources.files import ANY_FILE_AGE, exists
 
 RAW_SCHEMA = StructType(
     [
@@ -28,9 +28,13 @@ _FIELD_PATTERNS = {LongType(): "[+-]?[0-9]++", StringType(): "[^,]*+"}
 _LINE_PATTERN = r"\A" + ",".join(_FIELD_PATTERNS[field.dataType] for field in RAW_SCHEMA) + r"\z"
 _NUMBERS = [field.name for field in RAW_SCHEMA if field.dataType == LongType()]
 
+# The folders of an unpacked archive: two levels for its lines, and one for the names of its files.
+_FILE_KEY, _PADDED, _NAMES = "file_key", "padded_lines", "_file_names"
+
 
 def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    return lines.where((F.col("line_text") != "") | ~F.col("file_name").contains(f"/{_PADDED}=true/"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +46,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_lines``, for files as they land in a folder."""
-    return _with_file_name(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _with_file_name(spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(folder, recursiveFileLookup=True))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -92,6 +96,23 @@ def unpack_archive(lines: DataFrame, folder: str) -> None:
     """Put archived lines back on disk as CSV, in one subfolder per ``file_name``.
 
     A file comes back in as many parts as tasks held its lines, so a huge one needs no single writer.
+    Subfolders are named by a hash, since a name may be too long for one.
+
+    Readers strip a byte-order mark from the start of a part. Lines that begin with one therefore go
+    into parts of their own, each after an empty line that ``read_lines`` leaves out again.
     """
-    files = lines.select(F.url_encode("file_name").alias("file"), F.coalesce("line_text", F.lit("")))
-    files.write.mode("append").partitionBy("file").text(folder)
+    text, key = F.coalesce("line_text", F.lit("")), F.md5("file_name").alias(_FILE_KEY)
+    has_mark = text.startswith("\ufeff")
+    files = lines.select(key, has_mark.alias(_PADDED), F.when(has_mark, F.concat(F.lit("\n"), text)).otherwise(text))
+    lines.select("file_name").distinct().select(key, "file_name").write.mode("append").parquet(f"{folder}/{_NAMES}")
+    files.write.mode("append").partitionBy(_FILE_KEY, _PADDED).text(folder)
+
+
+def with_archived_names(lines: DataFrame, folder: str) -> DataFrame:
+    """Put the archived ``file_name`` in place of each part's path, if the folder is an unpacked archive."""
+    if not exists(lines.sparkSession, f"{folder}/{_NAMES}"):
+        return lines
+    stored = lines.sparkSession.read.schema(f"{_FILE_KEY} STRING, file_name STRING").parquet(f"{folder}/{_NAMES}")
+    keyed = lines.withColumn(_FILE_KEY, F.regexp_extract("file_name", f"/{_FILE_KEY}=([0-9a-f]+)/", 1))
+    named = keyed.join(stored.distinct().withColumnRenamed("file_name", "archived_name"), _FILE_KEY, "left")
+    return named.withColumn("file_name", F.coalesce("archived_name", "file_name")).select(lines.columns)

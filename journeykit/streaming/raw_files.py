@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from journeykit.plans.layout import LOG, QUARANTINE
-from journeykit.sources.raw_csv import bad_lines, good_rows, parse_lines
+from journeykit.sources.raw_csv import bad_lines, good_rows, parse_lines, with_archived_names
 from journeykit.streaming.sinks import StreamOutput
 
 
-def start_raw_ingest(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Append the good lines of each arriving file to ``log`` and the bad ones to ``quarantine``, once."""
+def start_raw_ingest(lines: DataFrame, output: StreamOutput, archive: str | None = None) -> list[StreamingQuery]:
+    """Append the good lines of each arriving file to ``log`` and the bad ones to ``quarantine``, once.
+
+    For files that were unpacked into the folder ``archive``, the quarantine gives their archived names.
+    """
     parsed = parse_lines(lines)
-    return [output.append(LOG, good_rows(parsed)), output.append(QUARANTINE, bad_lines(parsed))]
+    bad = with_archived_names(bad_lines(parsed), archive) if archive else bad_lines(parsed)
+    return [output.append(LOG, good_rows(parsed)), output.append(QUARANTINE, bad)]
