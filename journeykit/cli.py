@@ -73,11 +73,17 @@ def _refresh(args: argparse.Namespace) -> None:
         refresh.create_live_tables(workspace, read_as(workspace.spark, args.log, "behavior_log"))
     if args.feed:
         refresh.apply_feed(workspace, read_as(workspace.spark, args.feed, "behavior_feed"))
+    if args.compact:
+        refresh.compact_live_tables(workspace)
 
 
 def _stream(args: argparse.Namespace) -> None:
     spark, (start, read) = get_session(args.master), STREAMS[args.job]
-    await_all(start(read(spark, args.landing), StreamOutput(spark, args.output, args.interval)))
+    output = StreamOutput(spark, args.output, args.interval)
+    options = {"lanes": args.lanes} if start is carts.start_cart_alerts else {}
+    await_all(start(read(spark, args.landing), output, **options))
+    if start is sessions.start_sessions:
+        sessions.report_left_out(output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--output", required=True, help="workspace folder")
     live.add_argument("--log", help="Parquet log to build the three tables from anew")
     live.add_argument("--feed", help="Parquet feed to apply to them")
+    live.add_argument("--compact", action="store_true", help="then fold all applied feeds into the tables")
 
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     stream.set_defaults(action=_stream)
@@ -128,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which files arrive")
     stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoints")
     stream.add_argument("--interval", help="such as '1 minute'; default: work off what has landed and stop")
+    stream.add_argument(
+        "--lanes", type=int, default=carts.LANES, help="cart-alerts: state rows per user and item; keep it on resuming"
+    )
     return parser
 
 

@@ -2,11 +2,10 @@
 
 A feed row wholly replaces the log row with its ``event_id``, or is new. Derived tables are
 refreshed before the feed is merged into the log, since only the old log tells which user loses a
-corrected event. Every step can be repeated without harm.
+corrected event. Every step can be repeated without harm, and writes only the rows that it changes.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,12 +20,6 @@ from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.scratch import materialize
 from journeykit.sources.tables import Workspace
 
-_LOG_ROWS_PER_PARTITION = 50_000_000
-_MIN_PARTITIONS, _MAX_PARTITIONS = 4, 16_384
-
-# New events take the next free ids, so runs of this many ids share a partition of the log.
-_EVENT_ID_STRIDE = 2**18
-
 
 @dataclass(frozen=True)
 class PerUserTable:
@@ -50,18 +43,13 @@ def _sessions_of(log: DataFrame) -> DataFrame:
 
 
 def _user_features_of(log: DataFrame) -> DataFrame:
-    events = valid_events(log)
-    return labelled_features(events, build_sessions(events))
+    return labelled_features(valid_events(log))
 
 
 SESSIONS_TABLE = PerUserTable(LIVE_SESSIONS, _sessions_of, rereads_log=False)
 USERS_TABLE = PerUserTable(LIVE_USERS, _user_features_of, rereads_log=True)
 
 
-def _partitions_for(log: DataFrame) -> int:
-    return min(max(math.ceil(log.count() / _LOG_ROWS_PER_PARTITION), _MIN_PARTITIONS), _MAX_PARTITIONS)
-
-
 def _delivered(feed: DataFrame) -> DataFrame:
     """Each feed event once. Redelivered rows are exact copies."""
     return feed.drop("arrived_at").distinct()
@@ -70,7 +58,7 @@ def _delivered(feed: DataFrame) -> DataFrame:
 def store_log(workspace: Workspace, log: DataFrame) -> KeyedTable:
     """Store a log as a table that feeds can be merged into, every row with the ``origin`` ``kept``."""
     rows = log.withColumn("origin", F.lit("kept"))
-    return KeyedTable.create(rows, workspace.path(LIVE_LOG), "event_id", _partitions_for(log), _EVENT_ID_STRIDE)
+    return KeyedTable.create(rows, workspace.path(LIVE_LOG), "event_id", sort_by="user_id")
 
 
 def merge_feed(log: KeyedTable, feed: DataFrame) -> None:
@@ -79,28 +67,31 @@ def merge_feed(log: KeyedTable, feed: DataFrame) -> None:
     original = log.read(near=feed).where(F.col("origin") != "inserted").select("event_id")
     # Narrowing the log to the feed's ids first lets a small feed pass it without a shuffle.
     replaced = original.join(feed, "event_id", "left_semi").withColumn("origin", F.lit("replaced"))
-    log.upsert(materialize(delivered.join(replaced, "event_id", "left").fillna("inserted", ["origin"])))
+    log.upsert(delivered.join(replaced, "event_id", "left").fillna("inserted", ["origin"]))
 
 
 def store_per_user(workspace: Workspace, table: PerUserTable, log: DataFrame) -> KeyedTable:
     """Build a derived table from the whole log and store it by user."""
-    return KeyedTable.create(table.build(log), workspace.path(table.name), "user_id", _partitions_for(log))
+    return KeyedTable.create(table.build(log), workspace.path(table.name), "user_id")
 
 
-def refresh_per_user(workspace: Workspace, table: PerUserTable, log: DataFrame, feed: DataFrame) -> KeyedTable:
+def refresh_per_user(workspace: Workspace, tables: Sequence[PerUserTable], log: DataFrame, feed: DataFrame) -> None:
     """Rebuild the rows of the users who gain, lose or change an event, and keep all others as stored.
 
     A late event can join or renumber any of a user's sessions, so such a user is rebuilt whole. One
-    who is left without events is deleted.
+    who is left without events is deleted. However many tables there are, the log is read once for
+    two of its columns and once for those users' histories.
     """
-    stored, delivered = KeyedTable(workspace.spark, workspace.path(table.name)), _delivered(feed)
+    stored = [KeyedTable(workspace.spark, workspace.path(table.name)) for table in tables]
+    delivered = _delivered(feed)
     losers = log.join(feed, "event_id", "left_semi").select("user_id")
     changed = materialize(distinct_users(feed.select("user_id").union(losers)))
     standing = sample_events(log.select(*delivered.columns), changed).join(feed, "event_id", "left_anti")
     histories = standing.unionByName(delivered)
-    rebuilt = table.build(materialize(histories) if table.rereads_log else histories)
-    stored.upsert(materialize(rebuilt), keys=changed)
-    return stored
+    if len(tables) > 1 or tables[0].rereads_log:
+        histories = materialize(histories)
+    for table, target in zip(tables, stored):
+        target.upsert(table.build(histories), keys=changed)
 
 
 def create_live_tables(workspace: Workspace, log: DataFrame) -> None:
@@ -113,6 +104,11 @@ def create_live_tables(workspace: Workspace, log: DataFrame) -> None:
 def apply_feed(workspace: Workspace, feed: DataFrame) -> None:
     """Bring the derived tables and then the log up to date. After a stop, run it again with the same feed."""
     log = KeyedTable(workspace.spark, workspace.path(LIVE_LOG))
-    for table in (SESSIONS_TABLE, USERS_TABLE):
-        refresh_per_user(workspace, table, log.read(), feed)
+    refresh_per_user(workspace, [SESSIONS_TABLE, USERS_TABLE], log.read(), feed)
     merge_feed(log, feed)
+
+
+def compact_live_tables(workspace: Workspace) -> None:
+    """Fold the applied feeds into the three tables. This rewrites them, so run it far less often than feeds."""
+    for name in (LIVE_SESSIONS, LIVE_USERS, LIVE_LOG):
+        KeyedTable(workspace.spark, workspace.path(name)).compact()

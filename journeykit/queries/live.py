@@ -1,5 +1,7 @@
 """The streaming jobs as backfills: each replays the recorded input and returns the job's final table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from journeykit.plans.layout import LOG
@@ -8,7 +10,7 @@ from journeykit.sources.raw_csv import RAW_SCHEMA
 from journeykit.sources.scratch import scratch_folder
 from journeykit.streaming import carts, counters, sessions
 from journeykit.streaming.raw_files import start_raw_ingest
-from journeykit.streaming.replay import DELIVERIES, StreamJob, replay_feed, replay_files
+from journeykit.streaming.replay import DELIVERIES, LANDING, StreamJob, replay_feed, replay_files
 from journeykit.streaming.sinks import StreamOutput
 
 
@@ -27,7 +29,8 @@ def stream_raw_files(
 ) -> DataFrame:
     """Load raw CSV files as they land, each line exactly once."""
     tables = _open_output(spark, output)
-    replay_files(read_input(spark, data_dir, "raw_log_lines"), start_raw_ingest, tables, deliveries)
+    job = partial(start_raw_ingest, archive=tables.path(LANDING))
+    replay_files(read_input(spark, data_dir, "raw_log_lines"), job, tables, deliveries)
     return tables.read(LOG, RAW_SCHEMA)
 
 
@@ -49,10 +52,15 @@ def stream_loss_patterns(
 
 
 def stream_cart_abandonment(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    deliveries: int = DELIVERIES,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Raise an alert for each carted item that the user does not buy within 30 minutes."""
-    return _backfill(spark, data_dir, output, carts.start_cart_alerts, deliveries).read(carts.CART_ALERTS)
+    job = partial(carts.start_cart_alerts, lanes=lanes or carts.lanes_for(read_input(spark, data_dir, "behavior_feed")))
+    return _backfill(spark, data_dir, output, job, deliveries).read(carts.CART_ALERTS)
 
 
 def stream_daily_events(

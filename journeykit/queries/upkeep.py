@@ -11,6 +11,7 @@ from journeykit.plans.layout import EVENTS, METRICS, PREDICTIONS, SESSIONS, USER
 from journeykit.plans.steps import RunOptions, run_steps
 from journeykit.queries.common import log_rows, open_workspace, raw_files
 from journeykit.sources.catalog import input_path, read_input
+from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.scratch import checkpoint
 from journeykit.sources.tables import Workspace
 
@@ -59,7 +60,8 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str, output: str | None =
 def _refreshed(workspace: Workspace, data_dir: str, table: refresh.PerUserTable) -> DataFrame:
     log, feed = log_rows(workspace.spark, data_dir), read_input(workspace.spark, data_dir, "behavior_feed")
     refresh.store_per_user(workspace, table, log)
-    return refresh.refresh_per_user(workspace, table, log, feed).read()
+    refresh.refresh_per_user(workspace, [table], log, feed)
+    return KeyedTable(workspace.spark, workspace.path(table.name)).read()
 
 
 def refresh_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,116 +1,109 @@
-"""Upserts into a plain, partitioned Parquet table."""
+"""Upserts into plain Parquet that write only what they change."""
 
-import uuid
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from journeykit.errors import MissingInputError
-from journeykit.functions.columns import floor_div
 from journeykit.sizing import fits_one_task
-from journeykit.sources.files import locate, read_note, write_note
+from journeykit.sources.files import list_names, read_note, write_note
 
-_BUCKET = "key_bucket"
-_LAYOUT = "_layout.json"
-_PENDING = "_pending.json"
+_NOTE = "_version.json"
+_VERSION, _DELETED = "_version", "_deleted"
 
 
-def _bucket_of(key: str, buckets: int, stride: int) -> Column:
-    return F.pmod(F.xxhash64(floor_div(F.col(key), stride) if stride > 1 else F.col(key)), F.lit(buckets))
+def _folder(path: str, version: int) -> str:
+    return f"{path}/{version:09d}"
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together in as many tasks as its size calls for, to avoid small files."""
-    return rows.hint("rebalance", _BUCKET)
-
-
-def _write_buckets(rows: DataFrame, path: str, overwrite: str = "static") -> None:
-    rows.write.partitionBy(_BUCKET).mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
+def _current_notes(spark: SparkSession, path: str) -> list[dict]:
+    """The notes of the newest finished base and of the finished changes after it, oldest first."""
+    notes = []
+    for version in sorted((int(name) for name in list_names(spark, path) if name.isdecimal()), reverse=True):
+        if note := read_note(spark, f"{_folder(path, version)}/{_NOTE}"):
+            notes.insert(0, note)
+            if "schema" in note:
+                return notes
+    return []
 
 
 class KeyedTable:
-    """A table partitioned by a hash of its key, so that a change rewrites only the partitions it touches.
+    """Numbered Parquet folders: a base with all rows, and after it the new rows and deleted keys of each upsert.
 
-    Overwriting partitions is not atomic. Their new content is therefore staged in full and noted
-    as pending first. If the job stops after that, ``read`` takes those partitions from the staged
-    copy, and the next upsert completes the change. One job may write to the table at a time.
+    Reading lays the changes over the base, and ``compact`` folds them into a new one. A folder counts
+    once its note is written, so a stopped job leaves the table as it was. Nothing is ever removed;
+    folders before the newest base can be expired. One job may write to the table at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = read_note(spark, f"{path}/{_LAYOUT}")
-        if not layout:
+        self.spark, self.path, self._notes = spark, path, _current_notes(spark, path)
+        if not self._notes:
             raise MissingInputError(f"there is no keyed table at {path}")
-        self.spark, self.path, self.key = spark, path, layout["key"]
-        self._schema = StructType.fromJson(layout["schema"]).add(_BUCKET, "long")
-        self._bucket = _bucket_of(self.key, layout["buckets"], layout["stride"])
+        self.key = self._notes[0]["key"]
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table was completely created at the path."""
-        return bool(read_note(spark, f"{path}/{_LAYOUT}"))
+        return bool(_current_notes(spark, path))
 
     @classmethod
-    def create(cls, rows: DataFrame, path: str, key: str, buckets: int, stride: int = 1) -> Self:
-        """Store rows as a new table in place of whatever the path held.
+    def create(
+        cls, rows: DataFrame, path: str, key: str, sort_by: str | None = None, batch_no: int | None = None
+    ) -> Self:
+        """Store rows as the table's new content. The key is never null and may have several rows.
 
-        The key is never null and may have several rows. With a ``stride``, that many consecutive
-        integer keys share a partition, which keeps appends under a growing key to a few of them.
+        With ``sort_by``, each file holds a range of keys sorted by that column, so that a filter on
+        either can skip most of the table.
         """
-        _write_buckets(_gathered(rows.withColumn(_BUCKET, _bucket_of(key, buckets, stride))), path)
-        layout = {"key": key, "buckets": buckets, "stride": stride, "schema": rows.schema.jsonValue()}
-        write_note(rows.sparkSession, f"{path}/{_LAYOUT}", layout)
-        return cls(rows.sparkSession, path)
+        spark = rows.sparkSession
+        version = max((note["version"] + 1 for note in _current_notes(spark, path)), default=0)
+        arranged = rows.repartitionByRange(key).sortWithinPartitions(sort_by) if sort_by else rows
+        arranged.write.mode("overwrite").parquet(_folder(path, version))
+        note = {"version": version, "batch_no": batch_no, "key": key, "sort_by": sort_by}
+        write_note(spark, f"{_folder(path, version)}/{_NOTE}", {**note, "schema": rows.schema.jsonValue()})
+        return cls(spark, path)
+
+    @property
+    def n_changes(self) -> int:
+        """The upserts since the base."""
+        return len(self._notes) - 1
+
+    @property
+    def batch_no(self) -> int | None:
+        """The number that the last write gave, by which a stream knows a batch that it has stored already."""
+        return self._notes[-1]["batch_no"]
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All stored rows, or only the partitions that may hold the keys of ``near``."""
-        rows = self._scan(self.path)
-        if pending := read_note(self.spark, f"{self.path}/{_PENDING}"):
-            settled = rows.where(~F.col(_BUCKET).isin(pending["buckets"]))
-            rows = settled.unionByName(self._scan(f"{self.path}/{pending['staged']}"))
+        """All rows, or only those from the smallest to the largest key of ``near``."""
+        base, *changes = (_folder(self.path, note["version"]) for note in self._notes)
+        schema = StructType.fromJson(self._notes[0]["schema"])
+        rows = self.spark.read.schema(schema).parquet(base)
+        if changes:
+            changed = self.spark.read.schema(schema.add(_VERSION, "long").add(_DELETED, "boolean")).parquet(*changes)
+            latest = changed.groupBy(self.key).agg(F.max(_VERSION).alias(_VERSION))
+            latest = F.broadcast(latest) if fits_one_task(changed) else latest
+            fresh = changed.where(~F.col(_DELETED)).join(latest, [self.key, _VERSION], "left_semi")
+            kept = rows.join(latest, self.key, "left_anti")
+            rows = kept.select(rows.columns).union(fresh.select(rows.columns))
         if near is not None:
-            rows = rows.where(F.col(_BUCKET).isin(self._buckets_of(near)))
-        return rows.drop(_BUCKET)
-
-    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of all that is stored under their keys.
-
-        ``keys`` may name further keys beside those of the rows; these are deleted. Both frames
-        are read more than once, so costly ones should be materialized.
-        """
-        if pending := read_note(self.spark, f"{self.path}/{_PENDING}"):
-            self._publish(pending["staged"], pending["buckets"])
-        keys = (rows if keys is None else keys).select(self.key)
-        touched = self._buckets_of(keys)
-        if not touched:
-            return
-        stored = self._scan(self.path).where(F.col(_BUCKET).isin(touched))
-        fresh = rows.withColumn(_BUCKET, self._bucket)
-        if fits_one_task(keys):
-            # The stored rows are read partition by partition and written back without a shuffle.
-            content = _gathered(fresh).unionByName(stored.join(F.broadcast(keys), self.key, "left_anti"))
-        else:
-            content = _gathered(fresh.unionByName(stored.join(keys, self.key, "left_anti")))
-        staged = f"_staged/{uuid.uuid4().hex}"
-        _write_buckets(content, f"{self.path}/{staged}")
-        write_note(self.spark, f"{self.path}/{_PENDING}", {"staged": staged, "buckets": touched})
-        self._publish(staged, touched)
-        file_system, own_copy = locate(self.spark, f"{self.path}/{staged}")
-        file_system.delete(own_copy, True)
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(path)
-
-    def _buckets_of(self, keys: DataFrame) -> list[int]:
-        """The partitions of the keys: at most as many numbers as the table has partitions."""
-        return sorted(keys.agg(F.collect_set(self._bucket)).first()[0])
-
-    def _publish(self, staged: str, touched: list[int]) -> None:
-        """Copy staged partitions over the stored ones. Doing so twice does no harm."""
-        rows = self._scan(f"{self.path}/{staged}")
-        _write_buckets(rows, self.path, overwrite="dynamic")
-        filled = {file.split("/")[-2] for file in rows.inputFiles()}
-        for emptied in {f"{_BUCKET}={bucket}" for bucket in touched} - filled:
-            rows.drop(_BUCKET).limit(0).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
-        write_note(self.spark, f"{self.path}/{_PENDING}", {})
+            rows = rows.where(F.col(self.key).between(*near.agg(F.min(self.key), F.max(self.key)).first()))
+        return rows
+
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None, batch_no: int | None = None) -> None:
+        """Put ``rows`` in place of all that is stored under their keys, and delete any further ``keys``."""
+        change = rows.withColumn(_DELETED, F.lit(False))
+        if keys is not None:
+            change = change.unionByName(keys.select(self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
+        note = {"version": self._notes[-1]["version"] + 1, "batch_no": batch_no}
+        folder = _folder(self.path, note["version"])
+        change.withColumn(_VERSION, F.lit(note["version"]).cast("long")).write.mode("overwrite").parquet(folder)
+        write_note(self.spark, f"{folder}/{_NOTE}", note)
+        self._notes.append(note)
+
+    def compact(self) -> None:
+        """Write the current rows as a new base, so that readers have no changes to resolve."""
+        if self.n_changes:
+            self.create(self.read(), self.path, self.key, self._notes[0]["sort_by"] or self.key, self.batch_no)
+            self._notes = _current_notes(self.spark, self.path)

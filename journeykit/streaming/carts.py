@@ -1,21 +1,32 @@
 """Alerts for items that were put in the cart and not bought soon after."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from journeykit.functions.behaviors import is_behavior
 from journeykit.functions.clock import utc_time
-from journeykit.streaming.feed import on_time_events
+from journeykit.functions.columns import floor_div
+from journeykit.streaming.feed import event_seconds, on_time_events
 from journeykit.streaming.sinks import StreamOutput
 
 CART_ALERTS = "cart_alerts"
 
 PURCHASE_WAIT_SECONDS = 1800
 
-# A lane holds its carts of half an hour in one row of state, so allow about 100,000 carts of one
-# user and item per lane. The number is part of the state's key and must survive restarts.
+# A lane holds its carts of one user, item and half hour in one row of state. The number of lanes is
+# part of the state's key, and must stay the same when a job is resumed.
 LANES = 4
+CARTS_PER_LANE = 10_000
+
+
+def lanes_for(recording: DataFrame, carts_per_lane: int = CARTS_PER_LANE) -> int:
+    """Enough lanes for the busiest user, item and half hour of a recorded feed."""
+    half_hour = floor_div("epoch_s", PURCHASE_WAIT_SECONDS)
+    bursts = recording.where(is_behavior("cart")).groupBy("user_id", "item_id", half_hour).count()
+    return max(LANES, math.ceil((bursts.agg(F.max("count")).first()[0] or 0) / carts_per_lane))
 
 
 def abandoned_carts(events: DataFrame, wait_seconds: int = PURCHASE_WAIT_SECONDS, lanes: int = LANES) -> DataFrame:
@@ -34,7 +45,7 @@ def abandoned_carts(events: DataFrame, wait_seconds: int = PURCHASE_WAIT_SECONDS
     windowed = dealt.withColumn(
         "window", F.window("event_time", f"{2 * wait_seconds} seconds", f"{wait_seconds} seconds")
     ).drop("event_time")
-    in_first_half = time < F.unix_seconds("window.start") + wait_seconds
+    in_first_half = time < event_seconds("window.start") + wait_seconds
     waiting = (
         windowed.where(is_buy | in_first_half)
         .groupBy("user_id", "item_id", "lane", "window")

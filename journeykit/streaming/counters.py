@@ -1,6 +1,7 @@
 """Live counts over the feed: events per day, user segments and the behaviour mix."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,28 +10,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from journeykit.definitions import BEHAVIORS, EXPECTED_MIX_PCT
 from journeykit.functions.behaviors import behavior_counts, segment, strays_from
-from journeykit.functions.clock import date_of_day, day_number
+from journeykit.functions.clock import date_of_day, day_number, epoch_seconds, utc_time
 from journeykit.functions.columns import percent
-from journeykit.streaming.feed import distinct_rows, on_time_events, window_start, without_copies
+from journeykit.streaming.daily_table import DailyTable
+from journeykit.streaming.feed import event_seconds, on_time_events, without_copies
 from journeykit.streaming.sinks import StreamOutput
 
 DAILY_EVENTS, USER_SEGMENTS, MIX_WINDOWS = "daily_events", "user_segments", "mix_windows"
 
 
+def _count_once(
+    name: str, rows: DataFrame, output: StreamOutput, add: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Hand ``add`` each batch's rows that no earlier batch had, however late or out of order they land.
+
+    No watermark could promise that. The ids seen so far lie in ``<name>_ids`` by their day of
+    arrival, which copies share, so a batch is compared only with its own days.
+    """
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        arrival_day = day_number(epoch_seconds("arrived_at"))
+        numbered = batch.withColumn("batch_no", F.lit(batch_no).cast("long"))
+        ids = DailyTable(batch.sparkSession, output.path(f"{name}_ids"), numbered["event_id", "batch_no"].schema)
+        earlier = ids.read(batch.select(arrival_day)).where(F.col("batch_no") < batch_no)
+        add(batch.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti"), batch_no)
+        ids.append(numbered, arrival_day)
+
+    return output.each_batch(name, rows, store)
+
+
 def start_daily_events(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Keep ``daily_events`` current. A day is never closed, so a row counts however late it comes."""
-    rows = distinct_rows(feed, F.col("epoch_s").isNotNull())
-    days = rows.groupBy(date_of_day(day_number("epoch_s")).alias("event_date"))
-    totals = days.agg(F.count("*").alias("n_events"), *behavior_counts(*BEHAVIORS))
-    return [output.keep_current(DAILY_EVENTS, totals, "event_date")]
+
+    def add(rows: DataFrame, batch_no: int) -> None:
+        days = rows.groupBy(date_of_day(day_number("epoch_s")).alias("event_date"))
+        added = days.agg(F.count("*").alias("n_events"), *behavior_counts(*BEHAVIORS))
+        output.add_counts(DAILY_EVENTS, added, "event_date", batch_no)
+
+    return [_count_once(DAILY_EVENTS, feed.where(F.col("epoch_s").isNotNull()), output, add)]
 
 
 def start_user_segments(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Keep ``user_segments`` current. The state is two counters per user."""
-    users = distinct_rows(feed, F.col("user_id").isNotNull()).groupBy("user_id")
-    totals = users.agg(*behavior_counts("pv", "buy")).withColumnRenamed("n_buy", "n_buys")
-    segmented = totals.withColumn("segment", segment("n_pv", "n_buys"))
-    return [output.keep_current(USER_SEGMENTS, segmented, "user_id", output.user_partitions)]
+    """Keep ``user_segments`` current. A batch writes only the users that it has."""
+
+    def add(rows: DataFrame, batch_no: int) -> None:
+        added = rows.groupBy("user_id").agg(*behavior_counts("pv", "buy")).withColumnRenamed("n_buy", "n_buys")
+        output.add_counts(USER_SEGMENTS, added, "user_id", batch_no, {"segment": segment("n_pv", "n_buys")})
+
+    return [_count_once(USER_SEGMENTS, feed.where(F.col("user_id").isNotNull()), output, add)]
 
 
 def sliding_mix(events: DataFrame, length: str = "6 hours", slide: str = "1 hour") -> DataFrame:
@@ -38,7 +65,7 @@ def sliding_mix(events: DataFrame, length: str = "6 hours", slide: str = "1 hour
     windows = events.groupBy(F.window("event_time", length, slide))
     strays = (strays_from(expected, f"n_{name}", "n_events") for name, expected in EXPECTED_MIX_PCT.items())
     return windows.agg(F.count("*").alias("n_events"), *behavior_counts(*BEHAVIORS)).select(
-        window_start().alias("window_start"),
+        utc_time(event_seconds("window.start")).alias("window_start"),
         "n_events",
         *(percent(f"n_{name}", "n_events").alias(f"{name}_pct") for name in BEHAVIORS),
         reduce(operator.or_, strays).alias("deviates"),

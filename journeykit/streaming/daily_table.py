@@ -1,0 +1,28 @@
+"""A stream's memory outside its state: Parquet rows by day, of which a batch reads only the days it needs."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from journeykit.sources.files import list_names
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """Rows are only ever appended. A batch that is run again appends its rows again, and readers allow for that."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, day: Column) -> None:
+        """Store the schema's columns of each row under its day number."""
+        dated = rows.select(*self.schema.names, day.alias("day"))
+        dated.write.mode("append").partitionBy("day").parquet(self.path)
+
+    def read(self, days: DataFrame) -> DataFrame:
+        """The rows under the day numbers in a one-column frame. The distinct days are collected."""
+        wanted = {f"day={day}" for (day,) in days.distinct().collect()}
+        folders = [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name in wanted]
+        return self.spark.read.schema(self.schema).parquet(*folders)

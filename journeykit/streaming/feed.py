@@ -9,23 +9,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.functions.behaviors import is_event
-from journeykit.functions.clock import epoch_micros, epoch_seconds, to_epoch_s, utc_time
+from journeykit.functions.clock import DAY_SECONDS, epoch_seconds, to_epoch_s, utc_time
 from journeykit.operators.shapes import constant_rows
 from journeykit.sources.catalog import SCHEMAS
+from journeykit.sources.files import ANY_FILE_AGE
 
 # An event is on time if it arrives at most this long after it happened, and not before.
 MAX_LATENESS_SECONDS = 7200
 
-# Files may land out of order by less than this.
+# The jobs that close windows wait this long for files that land out of order.
 LANDING_SLACK_SECONDS = 300
 
 _MARKER = "end_of_feed"
 _END_OF_TIME = to_epoch_s("9000-01-01")
 
+# A watermark starts at 1970 and drops all that is earlier. So ``event_time`` runs ahead of the clock by
+# more than a 32-bit clock can be behind, in whole days to keep windows on their borders.
+_CLOCK_SHIFT = 25_000 * DAY_SECONDS
+
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that land in a folder, as a stream."""
-    return spark.readStream.schema(f"{SCHEMAS['behavior_feed']}, {_MARKER} BOOLEAN").parquet(folder)
+    """The rows that land in a folder, as a stream, however old their files are."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.schema(f"{SCHEMAS['behavior_feed']}, {_MARKER} BOOLEAN").parquet(folder)
 
 
 def close_feed(spark: SparkSession, folder: str) -> None:
@@ -33,18 +39,6 @@ def close_feed(spark: SparkSession, folder: str) -> None:
     constant_rows(spark, f"{_MARKER} BOOLEAN", [(True,)]).write.mode("append").parquet(folder)
 
 
-def _watermarked(feed: DataFrame, keep: Column, time: Column, delay_seconds: int) -> DataFrame:
-    """The rows to keep, with a watermark on ``event_time`` that the end marker moves past all of them."""
-    end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-    timed = feed.where(keep | F.col(_MARKER)).withColumn(
-        "event_time", F.when(F.col(_MARKER), end_of_time).otherwise(time)
-    )
-    watermarked = timed.withWatermark("event_time", f"{delay_seconds + LANDING_SLACK_SECONDS} seconds")
-    # No filter is moved past an observation. Below the watermark, one would hide the marker from it.
-    observed = watermarked.observe("feed", F.count("event_id").alias("rows_accepted"))
-    return observed.where(F.col(_MARKER).isNull()).drop(_MARKER)
-
-
 def _is_on_time() -> Column:
     happened_at = utc_time("epoch_s")
     deadline = happened_at + F.expr(f"INTERVAL {MAX_LATENESS_SECONDS} SECONDS")
@@ -54,10 +48,18 @@ def _is_on_time() -> Column:
 def on_time_events(feed: DataFrame) -> DataFrame:
     """The events that arrived on time, copies included, watermarked by when they happened.
 
-    Lateness is judged by the row's own two times. The watermark then never has anything to drop,
-    so results do not depend on batch borders, and a clock set to 2038 cannot push it ahead.
+    Lateness is judged by the row's own two times. While files land in order, the watermark then has
+    nothing to drop, so results do not depend on batch borders, and a clock set to 2038 cannot push it
+    ahead. The end marker moves it past all events. Read ``event_time`` with ``event_seconds``.
     """
-    return _watermarked(feed, is_event() & _is_on_time(), F.timestamp_seconds("epoch_s"), MAX_LATENESS_SECONDS)
+    second = F.when(F.col(_MARKER), _END_OF_TIME).otherwise(F.col("epoch_s") + _CLOCK_SHIFT)
+    timed = feed.where((is_event() & _is_on_time()) | F.col(_MARKER)).withColumn(
+        "event_time", F.timestamp_seconds(second)
+    )
+    watermarked = timed.withWatermark("event_time", f"{MAX_LATENESS_SECONDS + LANDING_SLACK_SECONDS} seconds")
+    # No filter is moved past an observation. Below the watermark, one would hide the marker from it.
+    observed = watermarked.observe("feed", F.count("event_id").alias("rows_accepted"))
+    return observed.where(F.col(_MARKER).isNull()).drop(_MARKER)
 
 
 def off_time_events(feed: DataFrame) -> DataFrame:
@@ -71,11 +73,6 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["event_id", "event_time"])
 
 
-def distinct_rows(feed: DataFrame, keep: Column) -> DataFrame:
-    """Each row to keep once, however late it is. Copies share their arrival time, which bounds the state."""
-    return without_copies(_watermarked(feed, keep, F.timestamp_micros(epoch_micros("arrived_at")), 0))
-
-
-def window_start() -> Column:
-    """The zone-less UTC start of a row's time ``window``."""
-    return utc_time(F.unix_seconds("window.start"))
+def event_seconds(name: str) -> Column:
+    """The Unix seconds that an ``event_time``, or the border of a window on it, stands for."""
+    return F.unix_seconds(name) - _CLOCK_SHIFT

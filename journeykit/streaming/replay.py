@@ -26,6 +26,9 @@ StreamJob = Callable[[DataFrame, StreamOutput], list[StreamingQuery]]
 
 DELIVERIES = 2
 
+# The folder of a job's output in which the recording lands.
+LANDING = "landing"
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FEED_BYTES_PER_STATE_STORE = 1024**2
 _MIN_STATE_STORES = 4
@@ -60,7 +63,7 @@ def _work_off(job: StreamJob, stream: DataFrame, output: StreamOutput, settings:
 
 
 def _landing_folder(output: StreamOutput) -> str:
-    landing = output.path("landing")
+    landing = output.path(LANDING)
     if exists(output.spark, landing):
         raise JourneyError(f"{output.root} already holds a replay; a second one would count every row again")
     return landing

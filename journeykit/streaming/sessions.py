@@ -2,72 +2,72 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from journeykit.definitions import LOSS_PATTERNS, PATH_SEPARATOR, SESSION_GAP_MINUTES
-from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flags, session_flags, without_repeats
-from journeykit.functions.clock import HOUR_SECONDS, utc_time
+from journeykit.definitions import LOSS_PATTERNS, SESSION_GAP_MINUTES
+from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flags, session_flags
+from journeykit.functions.clock import HOUR_SECONDS, day_number, utc_time
 from journeykit.functions.columns import floor_div
-from journeykit.sources.keyed_table import KeyedTable
-from journeykit.streaming.feed import off_time_events, on_time_events
+from journeykit.operators.paths import session_summary
+from journeykit.operators.sessions import join_sessions
+from journeykit.operators.shapes import stacked
+from journeykit.streaming.daily_table import DailyTable
+from journeykit.streaming.feed import event_seconds, off_time_events, on_time_events
 from journeykit.streaming.sinks import StreamOutput
 
 logger = logging.getLogger(__name__)
 
-SESSIONS, LEFT_OUT, HOURLY_FUNNEL = "sessions", "left_out", "hourly_funnel"
+SESSIONS, SESSION_STEPS, LEFT_OUT, HOURLY_FUNNEL = "sessions", "session_steps", "left_out", "hourly_funnel"
 
+_STEP = ("event_id", "user_id", "behavior_type", "epoch_s")
+_SESSION = (
+    *("user_id", "session_start", "session_end", "raw_length"),
+    *("has_buy", "has_cart", "has_fav", "compressed_sequence"),
+)
 
-def _active_seconds(events: DataFrame) -> DataFrame:
-    """One row per user and second, given out once no more events can come for it.
 
-    This is where a busy account is spread over all tasks: whatever its traffic, it reaches the
-    session window as at most one row per second. Collecting a set also removes the copies.
+def closed_sessions(events: DataFrame) -> DataFrame:
+    """Each session's user, span and flags, once the watermark has passed its end. Its state then goes.
+
+    Every row of state has a fixed size, and copies of an event change none. A busy account's events
+    are aggregated by the second before they reach its session window.
     """
-    steps = F.sort_array(F.collect_set(F.struct("event_id", "behavior_type")))["behavior_type"]
-    seconds = events.groupBy("user_id", "event_time").agg(steps.alias("steps"), *session_flags())
-    return seconds.withColumns({"raw_length": F.size("steps"), "steps": without_repeats("steps")})
-
-
-def _closed_sessions(seconds: DataFrame, gap_minutes: int, *aggregates: Column) -> DataFrame:
-    window = F.session_window("event_time", f"{gap_minutes} minutes")
-    first_at = F.min(F.unix_seconds("event_time")).alias("first_at")
-    return seconds.groupBy("user_id", window).agg(first_at, *merged_flags(), *aggregates)
-
-
-def closed_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Each session with its compressed path, once the watermark has passed its end. Its state then goes."""
-    sessions = _closed_sessions(
-        _active_seconds(events),
-        gap_minutes,
-        F.max(F.unix_seconds("event_time")).alias("last_at"),
-        F.sum("raw_length").alias("raw_length"),
-        F.flatten(F.sort_array(F.collect_list(F.struct("event_time", "steps")))["steps"]).alias("steps"),
-    )
-    return sessions.select(
-        "user_id",
-        utc_time("first_at").alias("session_start"),
-        utc_time("last_at").alias("session_end"),
-        "raw_length",
-        "has_buy",
-        "has_cart",
-        "has_fav",
-        F.array_join(without_repeats("steps"), PATH_SEPARATOR).alias("compressed_sequence"),
-    )
+    seconds = events.groupBy("user_id", "event_time").agg(*session_flags())
+    sessions = seconds.groupBy("user_id", F.session_window("event_time", f"{SESSION_GAP_MINUTES} minutes"))
+    second = event_seconds("event_time")
+    return sessions.agg(F.min(second).alias("first_at"), F.max(second).alias("last_at"), *merged_flags())
 
 
 def start_sessions(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Append closed sessions to ``sessions``, and events that came too late or too early to ``left_out``."""
-    return [
-        output.append(SESSIONS, closed_sessions(on_time_events(feed))),
-        output.append(LEFT_OUT, off_time_events(feed)),
-    ]
+    """Append closed sessions to ``sessions``, and events that came too late or too early to ``left_out``.
+
+    No path is held in state. Events wait in the ``session_steps`` table, and a path is spelled out
+    piece by piece when its session closes. Days without an open session are never read again.
+    """
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        is_step = F.col("event_id").isNotNull()
+        new_steps, closed = batch.where(is_step).select(*_STEP), batch.where(~is_step)
+        steps = DailyTable(batch.sparkSession, output.path(SESSION_STEPS), new_steps.schema)
+        steps.append(new_steps, day_number("epoch_s"))
+
+        days = closed.select(F.explode(F.sequence(day_number("first_at"), day_number("last_at"))))
+        nearby = join_sessions(steps.read(days), closed, ["first_at", "last_at"])
+        events = nearby.where("epoch_s BETWEEN first_at AND last_at").select(*_STEP).distinct()
+        output.append_batch(SESSIONS, session_summary(events).select(*_SESSION), batch_no)
+
+    on_time = on_time_events(feed)
+    # One query carries both kinds of rows, so that a session's steps are stored before it closes.
+    both = stacked([on_time.select(*_STEP), closed_sessions(on_time).select("user_id", "first_at", "last_at")])
+    return [output.each_batch(SESSIONS, both, store), output.append(LEFT_OUT, off_time_events(feed))]
 
 
 def report_left_out(output: StreamOutput) -> dict[str, int]:
     """Log and return how many distinct events the session job has left out as ``early`` and as ``late``."""
-    counts = dict(output.read(LEFT_OUT).groupBy("reason").agg(F.count_distinct("event_id")).collect())
+    left_out = output.spark.read.schema("event_id BIGINT, reason STRING").parquet(output.path(LEFT_OUT))
+    counts = dict(left_out.groupBy("reason").agg(F.count_distinct("event_id")).collect())
     logger.info("events left out of the sessions: %s", counts)
     return counts
 
@@ -80,21 +80,6 @@ def start_hourly_funnel(feed: DataFrame, output: StreamOutput) -> list[Streaming
         added = sessions.groupBy(hour_start).agg(
             F.count("*").alias("n_sessions"), *flag_counts("cart", "buy"), *loss_counts(*LOSS_PATTERNS)
         )
-        hours = added.withColumn("batch_no", F.lit(batch_no).cast("long"))
-        if KeyedTable.exists(output.spark, output.path(HOURLY_FUNNEL)):
-            hours = _add_to_stored(hours, output.read(HOURLY_FUNNEL))
-        output.upsert(HOURLY_FUNNEL, hours, "hour_start")
-
-    seconds = on_time_events(feed).groupBy("user_id", "event_time").agg(*session_flags())
-    return [output.each_batch(HOURLY_FUNNEL, _closed_sessions(seconds, SESSION_GAP_MINUTES), "append", add)]
-
-
-def _add_to_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new totals of the hours that a batch adds to. An hour that already has the batch is skipped."""
-    counts = [name for name in added.columns if name.startswith("n_")]
-    both = added.alias("added").join(stored.alias("stored"), "hour_start", "left")
-    return both.where(~F.col("added.batch_no").eqNullSafe(F.col("stored.batch_no"))).select(
-        "hour_start",
-        *((F.col(f"added.{name}") + F.coalesce(f"stored.{name}", F.lit(0))).alias(name) for name in counts),
-        "added.batch_no",
-    )
+        output.add_counts(HOURLY_FUNNEL, added, "hour_start", batch_no)
+
+    return [output.each_batch(HOURLY_FUNNEL, closed_sessions(on_time_events(feed)), add)]

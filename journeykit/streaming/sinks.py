@@ -1,17 +1,21 @@
 """Where streaming jobs put their tables and checkpoints."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from journeykit.operators.skew import spread_join
 from journeykit.sources.keyed_table import KeyedTable
 
 logger = logging.getLogger(__name__)
 
+_BATCH_NO = "batch_no"
+
 
 @dataclass(frozen=True)
 class StreamOutput:
@@ -20,13 +24,13 @@ class StreamOutput:
     Attributes:
         interval: How often to look for new files, such as ``1 minute``. Without it, a job works
             off what has landed and stops.
-        user_partitions: The partitions of a new table that has a row per user.
+        compact_after: The upserts after which a table of counts is compacted.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
-    user_partitions: int = 8
+    compact_after: int = 30
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
@@ -36,51 +40,76 @@ class StreamOutput:
         """What the named table holds so far. Before its first batch, that takes a ``schema``."""
         if KeyedTable.exists(self.spark, self.path(name)):
             return KeyedTable(self.spark, self.path(name)).read()
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name)).drop(_BATCH_NO)
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append final rows to a Parquet table, exactly once."""
-        return self._writer(name, rows, "append").format("parquet").start(self.path(name))
+        return self._writer(name, rows).format("parquet").start(self.path(name))
 
-    def each_batch(
-        self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def each_batch(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch and its number to ``store``, which may get the last batch again after a stop."""
 
         def cached(batch: DataFrame, batch_no: int) -> None:
             batch.persist()
             try:
+                # State is committed only for partitions that are read to their end, which a store may not do.
+                batch.count()
                 store(batch, batch_no)
             finally:
                 batch.unpersist()
 
-        return self._writer(name, rows, mode).foreachBatch(cached).start()
-
-    def upsert(self, name: str, rows: DataFrame, key: str, partitions: int = 1) -> None:
-        """Put a batch's rows in place of the stored ones with their keys; the first batch makes the table."""
-        if KeyedTable.exists(self.spark, self.path(name)):
-            KeyedTable(self.spark, self.path(name)).upsert(rows)
-        else:
-            KeyedTable.create(rows, self.path(name), key, partitions)
-
-    def keep_current(self, name: str, totals: DataFrame, key: str, partitions: int = 1) -> StreamingQuery:
-        """Upsert the changed rows of a running aggregate. They are totals, so a repeat does no harm."""
-        return self.each_batch(name, totals, "update", lambda rows, _: self.upsert(name, rows, key, partitions))
-
-    def _writer(self, name: str, rows: DataFrame, mode: str) -> DataStreamWriter:
+        return self._writer(name, rows).foreachBatch(cached).start()
+
+    def append_batch(self, name: str, rows: DataFrame, batch_no: int) -> None:
+        """Append a batch's rows to a Parquet table, in place of any earlier attempt at that batch."""
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/{_BATCH_NO}={batch_no}")
+
+    def add_counts(
+        self, name: str, added: DataFrame, key: str, batch_no: int, derived: Mapping[str, Column] | None = None
+    ) -> None:
+        """Add a batch's counts to the stored ones under their keys, once, and upsert just those rows.
+
+        The first batch makes the table. ``derived`` columns are computed from the new totals.
+        """
+        if not KeyedTable.exists(self.spark, self.path(name)):
+            KeyedTable.create(added.withColumns(derived or {}), self.path(name), key, batch_no=batch_no)
+            return
+        table = KeyedTable(added.sparkSession, self.path(name))
+        if table.batch_no == batch_no or added.isEmpty():
+            return
+        stored = spread_join(table.read().select(added.columns), added.select(key), [key], "left_semi")
+        sums = (F.sum(column).alias(column) for column in added.columns if column != key)
+        table.upsert(added.unionByName(stored).groupBy(key).agg(*sums).withColumns(derived or {}), batch_no=batch_no)
+        if table.n_changes >= self.compact_after:
+            table.compact()
+
+    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
+        return rows.writeStream.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}"))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    Meanwhile, warn of every batch in which rows landed behind the watermark.
+    """
+    last_seen = dict.fromkeys(queries, -1)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        ended = False
+        while not ended:
+            ended = all([query.awaitTermination(1) for query in queries])
+            last_seen = {query: _warn_of_dropped_rows(query, after) for query, after in last_seen.items()}
     finally:
         for query in queries:
             query.stop()
-    batches = (batch for query in queries for batch in query.recentProgress)
-    if n_dropped := sum(operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators):
-        logger.warning("%d rows landed behind the watermark: old copies, or files out of order", n_dropped)
+
+
+def _warn_of_dropped_rows(query: StreamingQuery, after: int) -> int:
+    """Look at the batches after the given one, and return the last that dropped rows."""
+    for batch in query.recentProgress:
+        n_dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        if n_dropped and batch.batchId > after:
+            after = batch.batchId
+            message = "batch %d: at least %d rows landed behind the watermark: old copies, or files out of order"
+            logger.warning(message, after, n_dropped)
+    return after

@@ -1,5 +1,8 @@
 """When the streaming jobs give out rows, what they keep, and how they take restarts."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,13 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from journeykit.errors import JourneyError
 from journeykit.operators.shapes import constant_rows
-from journeykit.plans.layout import QUARANTINE
+from journeykit.plans.layout import LOG, QUARANTINE
 from journeykit.queries import live, live_sql
 from journeykit.queries.common_sql import RAW_LINES
 from journeykit.runtime import session_settings
-from journeykit.sources.catalog import SCHEMAS
+from journeykit.sources.catalog import SCHEMAS, read_input
+from journeykit.sources.keyed_table import KeyedTable
+from journeykit.sources.raw_csv import stream_lines
 from journeykit.streaming import carts, counters, sessions
+from journeykit.streaming.daily_table import DailyTable
 from journeykit.streaming.feed import close_feed, read_feed
+from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.sinks import StreamOutput, await_all
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shop import DAY, START, utc
@@ -26,10 +33,14 @@ class Feed:
         self.spark, self.job = spark, job
         self.landing, self.output = str(folder / "landing"), StreamOutput(spark, str(folder / "output"))
 
-    def deliver(self, *events: tuple) -> int:
-        """Land ``(event_id, user, offset, behaviour, delay)`` rows and run; return the rows left in state."""
+    def land(self, *events: tuple) -> None:
+        """Land ``(event_id, user, offset, behaviour, delay)`` rows."""
         rows = [(id_, user, 1, 1, kind, START + at, utc(START + at + delay)) for id_, user, at, kind, delay in events]
         constant_rows(self.spark, SCHEMAS["behavior_feed"], rows).write.mode("append").parquet(self.landing)
+
+    def deliver(self, *events: tuple) -> int:
+        """Land rows and run; return the rows left in state."""
+        self.land(*events)
         return self.run()
 
     def close(self) -> int:
@@ -43,6 +54,22 @@ class Feed:
         return sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
 
 
+def stop_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
+    """Make a job fail once the method has done its work, before the batch is committed."""
+    work = getattr(owner, method)
+
+    def work_and_stop(*args, **options):
+        work(*args, **options)
+        raise OSError("stopped")
+
+    patch.setattr(owner, method, work_and_stop)
+
+
+def backdate(files, days: int) -> None:
+    for file in files:
+        os.utime(file, (time.time() - days * DAY,) * 2)
+
+
 def test_a_session_waits_for_late_events_and_then_leaves_no_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, sessions.start_sessions)
     columns = ["user_id", "raw_length", "compressed_sequence"]
@@ -82,20 +109,81 @@ def test_users_move_between_segments_and_a_redelivery_counts_once(spark, tmp_pat
 def test_a_batch_that_is_stored_but_not_committed_is_not_added_twice(spark, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, sessions.start_hourly_funnel)
     feed.deliver((1, 1, 0, "pv", 0), (2, 2, 3000, "cart", 0), (3, 3, 9500, "buy", 0))
-    upsert = StreamOutput.upsert
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_after(patch, KeyedTable, "upsert")
+        feed.close()
+    assert feed.run() == 0
+    hours = feed.output.read(sessions.HOURLY_FUNNEL)
+    assert_rows(hours, [(utc(START), 2, 1, 0, 1, 1, 0), (utc(START + 7200), 1, 0, 1, 0, 0, 0)])
 
-    def upsert_and_stop(output, name, rows, key):
-        has_rows = not rows.isEmpty()
-        upsert(output, name, rows, key)
-        if has_rows:
-            raise OSError("stopped")
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(counters.start_daily_events, counters.DAILY_EVENTS), (counters.start_user_segments, counters.USER_SEGMENTS)],
+)
+def test_a_file_a_day_out_of_order_counts_once_despite_a_stop_and_a_redelivery(spark, tmp_path, monkeypatch, job, table):
+    feed, straggler = Feed(spark, tmp_path, job), (2, 1, 0, "pv", 0)
+    feed.output = StreamOutput(spark, feed.output.root, compact_after=1)
+    feed.deliver((1, 1, 0, "pv", DAY))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(StreamOutput, "upsert", upsert_and_stop)
+        stop_after(patch, DailyTable, "append")
+        feed.deliver(straggler)
+    feed.deliver(straggler, (3, 1, 0, "pv", 0))
+    assert_rows(feed.output.read(table).select("n_pv"), [(3,)])
+
+
+def test_rows_behind_the_watermark_are_reported_while_the_job_runs(spark, tmp_path, caplog):
+    feed = Feed(spark, tmp_path, counters.start_mix_watch)
+    feed.deliver((1, 1, DAY, "pv", 0))
+    feed.land((2, 1, 0, "pv", 0))
+    (query,) = feed.job(read_feed(spark, feed.landing), StreamOutput(spark, feed.output.root, "1 second"))
+    with ThreadPoolExecutor() as pool:
+        pool.submit(await_all, [query])
+        deadline = time.monotonic() + 120
+        while "behind the watermark" not in caplog.text and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+        reported_while_running = query.isActive and "at least 1 rows landed behind the watermark" in caplog.text
+        query.stop()
+    assert reported_while_running
+
+
+def test_files_modified_a_month_ago_are_loaded_once(spark, tmp_path):
+    feed, raw = Feed(spark, tmp_path, counters.start_daily_events), tmp_path / "raw"
+    raw.mkdir()
+    for number, age in enumerate([0, 30]):
+        earlier = {*raw.iterdir(), *Path(feed.landing).glob("*")}
+        feed.land((number, 1, 0, "pv", 0))
+        (raw / f"{number}.csv").write_text(f"{number},2,3,pv,4\n")
+        backdate({*raw.iterdir(), *Path(feed.landing).glob("*")} - earlier, age)
+        for _ in range(1 + number):
+            feed.run()
+            await_all(start_raw_ingest(stream_lines(spark, str(raw)), feed.output))
+    assert_rows(feed.output.read(counters.DAILY_EVENTS).select("n_events"), [(2,)])
+    assert_rows(feed.output.read(LOG).select("user_id"), [(0,), (1,)])
+
+
+def test_a_guest_s_open_session_keeps_no_path_in_state(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, sessions.start_sessions)
+    guest = [(n, 0, n // 10 * 30, ("pv", "cart")[n % 2], 0) for n in range(5000)]
+    feed.deliver(*guest, *((5000 + n, 1 + n % 500, n, "pv", 0) for n in range(10_000)))
+    checkpoint = feed.output.path(f"checkpoints/{sessions.SESSIONS}")
+    stores = [spark.read.load(checkpoint, "statestore", operatorId=name) for name in os.listdir(f"{checkpoint}/state")]
+    assert any(store.where("key.user_id = 0").count() for store in stores)
+    assert not any(kind in store.schema.simpleString() for store in stores for kind in ("array", "binary", "string"))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_after(patch, StreamOutput, "append_batch")
         feed.close()
     assert feed.run() == 0
-    hours = feed.output.read(sessions.HOURLY_FUNNEL).drop("batch_no")
-    assert_rows(hours, [(utc(START), 2, 1, 0, 1, 1, 0), (utc(START + 7200), 1, 0, 1, 0, 0, 0)])
+    paths = feed.output.read(sessions.SESSIONS).where("user_id = 0").select("raw_length", "compressed_sequence")
+    assert_rows(paths, [(5000, "→".join(["pv", "cart"] * 2500))])
+
+
+def test_cart_lanes_follow_the_busiest_burst_and_change_no_alert(spark, odd_shop):
+    burst = spark.range(95).selectExpr("1L AS user_id", "1L AS item_id", "'cart' AS behavior_type", "id AS epoch_s")
+    assert carts.lanes_for(burst, carts_per_lane=10) == 10
+    assert carts.lanes_for(read_input(spark, odd_shop, "behavior_feed")) == carts.LANES
+    assert_matches_sql(live.stream_cart_abandonment(spark, odd_shop, lanes=10), odd_shop, live_sql.STREAM_CART_ABANDONMENT)
 
 
 @pytest.mark.parametrize("name", ["stream_sessions", "stream_cart_abandonment", "stream_distribution_check"])
@@ -106,8 +194,8 @@ def test_other_batch_borders_give_the_same_result(spark, odd_shop, name):
 def test_landing_files_are_loaded_once_and_bad_lines_set_aside(spark, odd_shop, tmp_path):
     loaded = live.stream_raw_files(spark, odd_shop, str(tmp_path), deliveries=4)
     assert_matches_sql(loaded, odd_shop, live_sql.STREAM_RAW_FILES)
-    quarantined = StreamOutput(spark, str(tmp_path)).read(QUARANTINE).select("line_text", "verdict")
-    bad = f"WITH {RAW_LINES} SELECT line_text, verdict FROM judged WHERE verdict LIKE 'bad%'"
+    quarantined = StreamOutput(spark, str(tmp_path)).read(QUARANTINE)
+    bad = f"WITH {RAW_LINES} SELECT file_name, line_text, verdict FROM judged WHERE verdict LIKE 'bad%'"
     assert_matches_sql(quarantined, odd_shop, bad)
     with pytest.raises(JourneyError, match="already holds a replay"):
         live.stream_raw_files(spark, odd_shop, str(tmp_path))
