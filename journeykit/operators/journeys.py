@@ -51,18 +51,35 @@ def _count_moves(events: DataFrame, state: Column, timeline: Timeline) -> DataFr
     )
 
 
+def _node(behavior: Column) -> Column:
+    """A behaviour's node. One that is spelled like a pseudo-node, after any underscores, gets one more."""
+    return F.regexp_replace(behavior, rf"\A(_*(?:{START_NODE}|{END_NODE}))\z", "_$1")
+
+
 def transitions(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
-    """Count the moves between different behaviours within sessions, from ``start`` and to ``end`` too."""
+    """Count the moves between different behaviours within sessions, from ``start`` and to ``end`` too.
+
+    A behaviour that is itself called ``start`` becomes the node ``_start``, ``_end`` becomes ``__end``, and so on.
+    """
     source, target, closes = F.col("source"), F.col("target"), F.col("closes")
     edges = as_rows(
         [
-            {"source": START_NODE, "target": F.col("first_state"), "is_made": F.col("opens")},
+            {"source": None, "target": F.col("first_state"), "is_made": F.col("opens")},
             {"source": source, "target": target, "is_made": ~closes & (source != target)},
-            {"source": source, "target": END_NODE, "is_made": closes},
+            {"source": source, "target": None, "is_made": closes},
         ]
     )
     made = _count_moves(events, F.col("behavior_type"), timeline).select(edges, "n").where("is_made")
-    return made.groupBy("source", "target").agg(F.sum("n").alias("n_transitions"))
+    return _edges(made)
+
+
+def _edges(moves: DataFrame) -> DataFrame:
+    """Sum the counts ``n`` of moves between behaviours, in which null stands for the pseudo-nodes."""
+    return moves.groupBy("source", "target").agg(F.sum("n").alias("n_transitions")).select(
+        F.coalesce(_node(F.col("source")), F.lit(START_NODE)).alias("source"),
+        F.coalesce(_node(F.col("target")), F.lit(END_NODE)).alias("target"),
+        "n_transitions",
+    )
 
 
 def path_steps() -> Column:
@@ -71,14 +88,14 @@ def path_steps() -> Column:
 
 
 def path_transitions(sessions: DataFrame) -> DataFrame:
-    """The rows of ``transitions`` from stored compressed paths, each distinct path being split once.
+    """The rows of ``transitions`` for sessions of which only the compressed paths are left.
 
-    This spares a shuffle of the events, but cannot tell an arrow inside a behaviour from a separator.
+    Prefer ``transitions`` where the events exist: here one task splits a whole path, and an arrow
+    inside a behaviour passes for a separator.
     """
-    paths = sessions.groupBy("compressed_sequence").count().withColumn("steps", path_steps())
-    pairs = F.arrays_zip(F.array_prepend("steps", START_NODE), F.array_append("steps", END_NODE))
-    moves = paths.select(F.inline(pairs).alias("source", "target"), "count")
-    return moves.groupBy("source", "target").agg(F.sum("count").alias("n_transitions"))
+    paths = sessions.groupBy("compressed_sequence").agg(F.count("*").alias("n")).withColumn("steps", path_steps())
+    pairs = F.arrays_zip(F.array_prepend("steps", F.lit(None).cast("string")), F.col("steps"))
+    return _edges(paths.select(F.inline(pairs).alias("source", "target"), "n"))
 
 
 def journey_links(edges: DataFrame, nodes: Sequence[str] = FLOW_NODES, show_pseudo: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from journeykit.definitions import LOSS_PATTERNS, PATH_SEPARATOR
 from journeykit.operators.cohorts import cohort_means
 from journeykit.operators.funnels import session_funnel, user_funnel
-from journeykit.operators.journeys import path_steps, path_transitions, transitions
+from journeykit.operators.journeys import transitions
 from journeykit.operators.losses import loss_patterns, loss_totals
 from journeykit.operators.reports import overview_kpis
 from journeykit.operators.shapes import as_rows, side_by_side, stacked
@@ -35,14 +35,7 @@ class AnalysisReport:
 def publish_metrics(workspace: Workspace) -> AnalysisReport:
     """Replace the documents under ``metrics`` with those of the stored tables."""
     events, sessions, users = read_built(workspace, EVENTS, SESSIONS, USERS)
-    n_unexplained, n_ambiguous = (
-        loss_patterns(sessions)
-        .agg(
-            F.count_if(~F.col("has_buy") & F.col("loss_pattern").isNull()),
-            F.count_if(F.size(path_steps()) != F.col("compressed_length")),
-        )
-        .first()
-    )
+    n_unexplained = loss_patterns(sessions).where(~F.col("has_buy") & F.col("loss_pattern").isNull()).count()
     if n_unexplained:
         logger.warning("%d sessions without a purchase fit no loss pattern", n_unexplained)
 
@@ -51,8 +44,7 @@ def publish_metrics(workspace: Workspace) -> AnalysisReport:
         "funnel": side_by_side(*(funnel.select(F.struct("*").alias(level)) for level, funnel in funnels.items())),
         "loss_patterns": loss_totals(sessions).withColumnsRenamed({f"n_{name}": name for name in LOSS_PATTERNS}),
         "feature_compare": cohort_means(users),
-        # Stored paths are the cheap source, unless a behaviour contains the separator.
-        "transitions": transitions(events, SUPPLIED) if n_ambiguous else path_transitions(sessions),
+        "transitions": transitions(events, SUPPLIED),
         "overview": overview_kpis(sessions),
     }
     run_together(
@@ -69,17 +61,19 @@ def _numbers(document: DataFrame, named_values: list[tuple[Column | str, Column]
 def read_metrics(workspace: Workspace) -> DataFrame:
     """Every number of the published documents as a row of ``document``, ``metric`` and ``value``.
 
-    Dates count days since 1970-01-01, and a loss pattern that does not occur gets no row.
+    Dates count days since 1970-01-01, and a loss pattern that does not occur gets no row. In the name
+    of a transition, a backslash precedes each arrow or backslash that belongs to a behaviour.
     """
     funnel, losses, cohorts, edges, overview = (workspace.read(f"{METRICS}/{name}") for name in DOCUMENTS)
     stages = [f"{level.name}.{name}" for level in funnel.schema for name in level.dataType.names]
+    nodes = (F.regexp_replace(end, rf"[\\{PATH_SEPARATOR}]", r"\\$0") for end in ("source", "target"))
     parts = (
         _numbers(funnel, [(name, F.col(name)) for name in stages]),
         _numbers(losses, [(name, F.col(name)) for name in losses.columns]).where(
             (F.col("value") > 0) | ~F.col("metric").isin(*LOSS_PATTERNS)
         ),
         _numbers(cohorts, [(F.concat("metric", F.lit(f".{name}")), F.col(name)) for name in ("converted", "lost")]),
-        _numbers(edges, [(F.concat_ws(PATH_SEPARATOR, "source", "target"), F.col("n_transitions"))]),
+        _numbers(edges, [(F.concat_ws(PATH_SEPARATOR, *nodes), F.col("n_transitions"))]),
         _numbers(
             overview, [(name, F.unix_date(name) if kind == "date" else F.col(name)) for name, kind in overview.dtypes]
         ),

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from journeykit.operators.events import valid_events
 from journeykit.operators.features import labelled_features
 from journeykit.operators.paths import session_summary
 from journeykit.operators.quality import is_lengthened
-from journeykit.operators.sessions import join_sessions
+from journeykit.operators.sessions import build_sessions, join_sessions
 from journeykit.operators.timeline import Timeline
 from journeykit.plans.layout import EVENTS, SESSIONS, USERS
 from journeykit.runtime import run_together
@@ -29,42 +30,56 @@ _BUILD_NOTE = "_build.json"
 class TablesReport:
     """The rows written to each table, and the share of users who bought."""
 
-    n_events: int
+    n_events: int | None
     n_sessions: int
     n_users: int
     buyer_share: float | None
 
 
-def build_tables(workspace: Workspace, log: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> TablesReport:
+def build_tables(
+    workspace: Workspace,
+    log: DataFrame,
+    gap_minutes: float = SESSION_GAP_MINUTES,
+    with_paths: bool = True,
+    with_events: bool = True,
+) -> TablesReport:
     """Replace the ``events``, ``sessions`` and ``users`` tables with those of a log.
 
     Sessions are found once and stored first; the other two tables are built on the stored ones.
+    Neither analysis nor training reads the sessions' paths, which cost a sort of the log, and
+    training on whole histories does not read the events.
     """
-    events, timeline = valid_events(log), Timeline(gap_minutes)
-    paths, labels = Observation(), Observation()
+    events, timeline, labels = valid_events(log), Timeline(gap_minutes), Observation()
     write_note(workspace.spark, workspace.path(_BUILD_NOTE), {})
-
-    summary = session_summary(events, timeline).drop("raw_sequence")
-    audited = summary.observe(paths, F.count_if(is_lengthened()).alias("lengthened"))
-    n_sessions = workspace.write(SESSIONS, audited)
-    if n_lengthened := paths.get["lengthened"]:
-        raise DataError(f"compression lengthened the paths of {n_lengthened} sessions")
+    if with_paths:
+        n_sessions = _store_sessions_with_paths(workspace, events, timeline)
+    else:
+        n_sessions = workspace.write(SESSIONS, build_sessions(events, timeline))
 
     sessions = workspace.read(SESSIONS)
-    tagged = join_sessions(events, sessions, ["session_id"], timeline).withColumn("ts", utc_time("epoch_s"))
-    users = labelled_features(events, sessions).observe(labels, F.avg("bought").alias("buyer_share"))
-    n_rows = run_together(
-        workspace.spark,
-        {EVENTS: lambda: workspace.write(EVENTS, tagged), USERS: lambda: workspace.write(USERS, users)},
-    )
-    report = TablesReport(n_rows[EVENTS], n_sessions, n_rows[USERS], labels.get["buyer_share"])
-    write_note(workspace.spark, workspace.path(_BUILD_NOTE), {"gap_minutes": gap_minutes, **asdict(report)})
+    tables = {USERS: labelled_features(events, sessions).observe(labels, F.avg("bought").alias("buyer_share"))}
+    if with_events:
+        tables[EVENTS] = join_sessions(events, sessions, ["session_id"], timeline).withColumn("ts", utc_time("epoch_s"))
+    writes = {name: partial(workspace.write, name, rows) for name, rows in tables.items()}
+    n_rows = run_together(workspace.spark, writes)
+    report = TablesReport(n_rows.get(EVENTS), n_sessions, n_rows[USERS], labels.get["buyer_share"])
+    note = {"gap_minutes": gap_minutes, "tables": [SESSIONS, *tables], **asdict(report)}
+    write_note(workspace.spark, workspace.path(_BUILD_NOTE), note)
     logger.info("%s", report)
     return report
 
 
+def _store_sessions_with_paths(workspace: Workspace, events: DataFrame, timeline: Timeline) -> int:
+    paths, summary = Observation(), session_summary(events, timeline).drop("raw_sequence")
+    n_sessions = workspace.write(SESSIONS, summary.observe(paths, F.count_if(is_lengthened()).alias("lengthened")))
+    if n_lengthened := paths.get["lengthened"]:
+        raise DataError(f"compression lengthened the paths of {n_lengthened} sessions")
+    return n_sessions
+
+
 def read_built(workspace: Workspace, *names: str) -> list[DataFrame]:
-    """Read tables of ``build_tables``. Fails after a build that stopped, whose tables would not match."""
-    if not read_note(workspace.spark, workspace.path(_BUILD_NOTE)):
-        raise MissingInputError(f"{workspace.root} holds no finished event, session and user tables")
+    """Read tables of the last ``build_tables``. Fails if it stopped or left one out, as they would not match."""
+    built = read_note(workspace.spark, workspace.path(_BUILD_NOTE)).get("tables", [])
+    if missing := [name for name in names if name not in built]:
+        raise MissingInputError(f"{workspace.root} holds no finished tables {missing}")
     return [workspace.read(name) for name in names]

@@ -27,13 +27,18 @@ SELECT *, n_sessions / sum(n_sessions) OVER (PARTITION BY outcome) AS share,
        (row_number() OVER (PARTITION BY outcome ORDER BY n_sessions DESC, path))::INT AS path_rank
 FROM counts QUALIFY path_rank <= 10"""
 
+
+def _node(behavior: str) -> str:
+    return f"if(ltrim({behavior}, '_') IN ('start', 'end'), '_' || {behavior}, {behavior})"
+
+
 JOURNEY_TRANSITIONS = f"""
 WITH {LOG_SESSIONS},
 moves AS (
-    SELECT coalesce(previous, 'start') AS source, behavior_type AS target
+    SELECT coalesce({_node("previous")}, 'start') AS source, {_node("behavior_type")} AS target
     FROM steps WHERE previous IS DISTINCT FROM behavior_type
     UNION ALL
-    SELECT behavior_type, 'end' FROM steps WHERE following IS NULL
+    SELECT {_node("behavior_type")}, 'end' FROM steps WHERE following IS NULL
 )
 SELECT source, target, count(*) AS n_transitions FROM moves GROUP BY ALL"""
 

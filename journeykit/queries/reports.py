@@ -44,7 +44,7 @@ def core_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_analysis_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the stored tables, publish their analysis as five JSON documents and read every number back."""
     workspace = open_workspace(spark, output)
-    build_tables(workspace, log_rows(spark, data_dir))
+    build_tables(workspace, log_rows(spark, data_dir), with_paths=False)
     publish_metrics(workspace)
     return read_metrics(workspace)
 

@@ -68,6 +68,11 @@ _OVERVIEW_IN_DAYS = f"""
 SELECT * REPLACE (first_date - DATE '1970-01-01' AS first_date, last_date - DATE '1970-01-01' AS last_date)
 FROM ({OVERVIEW_KPIS})"""
 
+
+def _escaped(node: str) -> str:
+    return rf"replace(replace({node}, '\', '\\'), '→', '\→')"
+
+
 PUBLISH_ANALYSIS_METRICS = f"""
 SELECT 'funnel' AS document, 'user.' || name AS metric, x AS value FROM {_cells(USER_FUNNEL)}
 UNION ALL SELECT 'funnel', 'session.' || name, x FROM {_cells(SESSION_FUNNEL)}
@@ -75,7 +80,8 @@ UNION ALL SELECT 'loss_patterns', loss_pattern, n_sessions FROM ({LOSS_DISTRIBUT
 UNION ALL SELECT 'loss_patterns', 'total_non_buying', pv - buy FROM ({SESSION_FUNNEL})
 UNION ALL SELECT 'feature_compare', metric || unnest(['.converted', '.lost']), unnest([converted, lost])
           FROM ({COHORT_MEANS})
-UNION ALL SELECT 'transitions', source || '→' || target, n_transitions FROM ({JOURNEY_TRANSITIONS})
+UNION ALL SELECT 'transitions', {_escaped("source")} || '→' || {_escaped("target")}, n_transitions
+          FROM ({JOURNEY_TRANSITIONS})
 UNION ALL SELECT 'overview', name, x FROM {_cells(_OVERVIEW_IN_DAYS)}"""
 
 _STAGES = "unnest(['pv', 'cart', 'buy']), unnest([pv, cart, buy])"

@@ -114,7 +114,8 @@ def _feed(rng: random.Random, log: list[tuple]) -> list[tuple]:
         arrived_at = utc(min(max(row[-1] or 0, START), START + 12 * DAY)) + timedelta(seconds=delay)
         rows += [(*row, arrived_at)] * rng.choice([1, 1, 1, 3])
     rng.shuffle(rows)
-    return rows
+    before_1970 = [(-(2**31), "pv"), (-100, "cart"), (0, "pv")]
+    return rows + [(20_000 + n, 60, 1, 1, kind, time, utc(time + 5)) for n, (time, kind) in enumerate(before_1970)]
 
 
 def _raw_lines(rng: random.Random) -> list[tuple]:
@@ -125,6 +126,8 @@ def _raw_lines(rng: random.Random) -> list[tuple]:
     rng.shuffle(lines)
     named = [(rng.choice(["a.csv", "A.csv", "_ünï/c d.csv", ""]), line) for line in lines]
     named += [("clean.csv", "1,2,3,pv,4"), ("clean.csv", ""), ("blank.csv", None)]
+    marked = "\ufeff77,2,3,pv,4"
+    named += [("n" * 300, marked), ("n" * 300, "78,2,3,pv,4"), ("日志" * 20, "79,2,3,pv,4"), ("日志" * 20, marked)]
     return [(3 * number, *line) for number, line in enumerate(named)]
 
 
@@ -157,6 +160,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """All input tables, small and as dirty as their descriptions allow."""
     rng = random.Random(seed)
     log = [(3 * number - 50, *row) for number, row in enumerate(_interactions(rng, START, 10, 220))]
+    like_pseudo_nodes = ["start", "pv", "_start", "end", "__end", "end\n"]
+    log += [(-100 - n, 61, 1, 1, behavior, START + DAY + n) for n, behavior in enumerate(like_pseudo_nodes)]
     other = [
         (number // 2, None if time is None else utc(START + (time - START) % DAY * 24 + number % 2 / 1e6), user, kind)
         for number, (user, _, _, kind, time) in enumerate(_interactions(rng, START, 1, 60))

@@ -8,12 +8,13 @@ import pytest
 from journeykit.cli import main
 from journeykit.errors import DataError, MissingInputError
 from journeykit.models.classifiers import ModelSettings
-from journeykit.plans import layout, refresh, sample
-from journeykit.plans.analysis import DOCUMENTS, read_metrics
+from journeykit.plans import layout, refresh, sample, user_tables
+from journeykit.plans.analysis import DOCUMENTS, publish_metrics, read_metrics
 from journeykit.plans.ingest import IngestReport, ingest_log
 from journeykit.plans.steps import RunOptions, run_steps
 from journeykit.queries import live_sql, upkeep, upkeep_sql
-from journeykit.queries.common_sql import LOG_SESSIONS, split_of, utc
+from journeykit.queries.common import raw_files
+from journeykit.queries.common_sql import LOG_SESSIONS, RAW_LINES, split_of, utc
 from journeykit.queries.features_sql import BUILD_USER_TABLES
 from journeykit.queries.reports_sql import BEHAVIOR_DISTRIBUTION, OVERVIEW_KPIS, PUBLISH_ANALYSIS_METRICS
 from journeykit.queries.samples_sql import SAMPLE_COMPLETE_USERS
@@ -43,6 +44,14 @@ def test_ingestion_accounts_for_every_line_and_never_doubles_rows(workspace, raw
     assert_rows(workspace.read(layout.QUARANTINE).select("line_text"), zip(DAMAGED_LINES))
 
 
+def test_an_unpacked_archive_keeps_every_line_s_verdict_and_file_name(spark, odd_shop, workspace):
+    report = ingest_log(workspace, raw_files(spark, odd_shop))
+    verdicts = run_sql(odd_shop, f"WITH {RAW_LINES} SELECT verdict[:3] AS kind FROM judged")["kind"].to_pylist()
+    assert report == IngestReport(*map(verdicts.count, ("goo", "bad", "bla")))
+    bad = f"WITH {RAW_LINES} SELECT file_name, line_text, verdict FROM judged WHERE verdict LIKE 'bad%'"
+    assert_matches_sql(workspace.read(layout.QUARANTINE), odd_shop, bad)
+
+
 def test_a_failed_strict_load_keeps_the_earlier_table(workspace, raw_file, tmp_path):
     clean = tmp_path / "clean.csv"
     clean.write_bytes(b"5,6,7,buy,8\r\n\r\n")
@@ -87,6 +96,18 @@ def test_tables_and_documents_can_be_built_on_csv(spark, odd_shop, tmp_path):
     assert documents["funnel"][0]["session"]["pv"] == documents["overview"][0]["n_sessions"] == totals["n_sessions"]
 
 
+def test_the_analysis_needs_no_paths_and_refuses_the_events_of_an_older_build(spark, workspace):
+    log = events_of(spark, (1, 0, "start"), (1, 1, "a→b"), (1, 2, "\\"), (1, 3, "_end"))
+    user_tables.build_tables(workspace, log, with_paths=False)
+    assert "compressed_sequence" not in workspace.read(layout.SESSIONS).columns
+    publish_metrics(workspace)
+    edges = ["start→_start", r"_start→a\→b", r"a\→b→\\", r"\\→__end", "__end→end"]
+    assert_rows(read_metrics(workspace).where("document = 'transitions'").select("metric"), zip(edges))
+    user_tables.build_tables(workspace, log, with_paths=False, with_events=False)
+    with pytest.raises(MissingInputError, match="events"):
+        publish_metrics(workspace)
+
+
 @pytest.mark.parametrize("step", ["sample", "tables", "analysis", "models"])
 def test_a_step_fails_without_its_input(workspace, step):
     with pytest.raises(MissingInputError):
@@ -122,6 +143,18 @@ def test_a_feed_applied_in_part_and_then_again_equals_a_rebuild(spark, odd_shop,
             assert_matches_sql(KeyedTable(spark, workspace.path(name)).read(), odd_shop, statement)
 
 
+def test_a_small_feed_leaves_the_stored_files_untouched(spark, small_shop, workspace):
+    def files() -> dict[Path, int]:
+        return {file: file.stat().st_mtime_ns for file in Path(workspace.root).rglob("*.parquet")}
+
+    refresh.create_live_tables(workspace, read_input(spark, small_shop, "behavior_log"))
+    before = files()
+    refresh.apply_feed(workspace, read_input(spark, small_shop, "behavior_feed").distinct().orderBy("event_id").limit(20))
+    assert before.items() < files().items()
+    added_to_log = [str(file) for file in files().keys() - before.keys() if layout.LIVE_LOG in file.parts]
+    assert spark.read.parquet(*added_to_log).count() == 20
+
+
 def test_the_command_line_stops_at_a_failing_step_with_a_failure_status(workspace, raw_file):
     assert main(["run", "--raw", str(raw_file), "--sample-size", "3", "--output", workspace.root]) == 1
     assert not Path(workspace.path(layout.SESSIONS)).exists()
@@ -138,7 +171,7 @@ def test_the_command_line_lists_and_stores_queries(workspace, small_shop, capsys
 def test_the_command_line_applies_a_feed(spark, workspace, small_shop):
     log, feed = (input_path(small_shop, name) for name in ("behavior_log", "behavior_feed"))
     assert main(["refresh", "--output", workspace.root, "--feed", feed]) == 1
-    assert main(["refresh", "--output", workspace.root, "--log", log, "--feed", feed]) == 0
+    assert main(["refresh", "--output", workspace.root, "--log", log, "--feed", feed, "--compact"]) == 0
     stored = KeyedTable(spark, workspace.path(layout.LIVE_SESSIONS)).read()
     assert_matches_sql(stored, small_shop, upkeep_sql.REFRESH_SESSIONS)
 
@@ -149,3 +182,10 @@ def test_the_command_line_works_off_a_landing_folder(spark, workspace, small_sho
     assert main(["stream", "daily-events", "--landing", landing, "--output", workspace.root]) == 0
     stored = KeyedTable(spark, workspace.path("daily_events")).read()
     assert_matches_sql(stored, small_shop, live_sql.STREAM_DAILY_EVENTS)
+
+
+def test_the_command_line_reports_the_events_left_out_of_sessions(spark, workspace, small_shop, caplog):
+    landing = workspace.path("landing")
+    read_input(spark, small_shop, "behavior_feed").write.parquet(landing)
+    assert main(["stream", "sessions", "--landing", landing, "--output", workspace.root]) == 0
+    assert "events left out of the sessions" in caplog.text and "'late'" in caplog.text
