@@ -191,6 +191,19 @@ def precision_at_top(cases: DataFrame) -> DataFrame:
     return groups.withColumn("lift", F.try_divide("precision_top10", "prevalence"))
 
 
+def score_calibration(cases: DataFrame) -> DataFrame:
+    """Each group's ten equal parts from the highest scores down, with their scores and actual purchase rate."""
+    ranked = running_totals(cases, GROUP, [F.desc("score"), "user_id", "y_true"], {"place": F.lit(1)})
+    return ranked.groupBy(*GROUP, F.expr("int(10 * (place - 1) div total_place + 1) AS decile")).agg(
+        F.count("*").alias("n_cases"),
+        F.count_if(F.col("y_true") == 1).alias("n_positive"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.avg("score").alias("mean_score"),
+        F.avg("y_true").alias("purchase_rate"),
+    )
+
+
 def model_comparison(cases: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """All metrics of each group. ``is_best`` marks a split's highest PR area, the first model on a tie."""
     metrics = curve_metrics(score_points(cases) if points is None else points)

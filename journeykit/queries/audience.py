@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from journeykit.definitions import HIGH_VALUE_BUYS
-from journeykit.operators import cohorts, segments
-from journeykit.queries.common import export_events, log_rows, log_users
+from journeykit.operators import cohorts, retention, segments
+from journeykit.queries.common import export_events, log_events, log_rows, log_users
 
 
 def segment_users(spark: SparkSession, data_dir: str, min_buys: int = HIGH_VALUE_BUYS) -> DataFrame:
@@ -40,3 +40,13 @@ def cohort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare buyers with viewers who never bought, on four measures of the tracker's export."""
     return cohorts.viewer_cohort_means(export_events(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of each first-seen day's users who come back on each later day."""
+    return retention.user_retention(log_events(spark, data_dir))
+
+
+def purchase_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the time from a user's first view, favourite or cart of an item to its purchase."""
+    return retention.purchase_lead_times(log_events(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``audience`` in DuckDB SQL."""
 
-from journeykit.queries.common_sql import EXPORT_SESSIONS, LOG_FEATURES, count_of, ratio
+from journeykit.queries.common_sql import EXPORT_SESSIONS, LOG_EVENTS, LOG_FEATURES, count_of, ratio, utc
 
 _USERS = f"""(
     SELECT user_id, {count_of("pv")} AS n_pv, {count_of("buy")} AS n_buys
@@ -67,3 +67,32 @@ SELECT '{name}' AS metric, avg({name}) FILTER (n_buy > 0) AS converted,
 FROM users JOIN durations USING (user_id)"""
     for name in _VIEWER_METRICS
 )
+
+USER_RETENTION = f"""
+WITH {LOG_EVENTS},
+dated AS (SELECT user_id, {utc("epoch_s")}::DATE AS activity_date FROM ev),
+joined AS (SELECT user_id, min(activity_date) AS cohort_date FROM dated GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM joined GROUP BY cohort_date)
+SELECT cohort_date, activity_date, (activity_date - cohort_date)::INT AS days_since, cohort_size,
+       count(DISTINCT user_id) AS n_active, n_active / cohort_size AS retention
+FROM dated JOIN joined USING (user_id) JOIN sizes USING (cohort_date) GROUP BY 1, 2, 4"""
+
+_MINUTES_FROM_TOUCHES = ", ".join(
+    f"(bought_s - min(epoch_s) FILTER (behavior_type = '{name}')) / 60 AS minutes_from_{name}"
+    for name in ("pv", "fav", "cart")
+)
+
+PURCHASE_LEAD_TIMES = f"""
+WITH {LOG_EVENTS},
+buys AS (
+    SELECT user_id, item_id, count(*) AS n_buys, min(epoch_s) AS bought_s,
+           first(event_id ORDER BY epoch_s, event_id) AS buy_id
+    FROM ev WHERE behavior_type = 'buy' AND item_id IS NOT NULL GROUP BY ALL
+),
+touches AS (
+    SELECT ev.* FROM ev JOIN buys USING (user_id, item_id)
+    WHERE behavior_type IN ('pv', 'fav', 'cart') AND (epoch_s < bought_s OR epoch_s = bought_s AND event_id < buy_id)
+)
+SELECT user_id, item_id, n_buys, {utc("bought_s")} AS bought_at, {_MINUTES_FROM_TOUCHES},
+       first(behavior_type ORDER BY epoch_s, event_id) AS first_touch, (bought_s - min(epoch_s)) / 60 AS lead_minutes
+FROM buys LEFT JOIN touches USING (user_id, item_id) GROUP BY user_id, item_id, n_buys, bought_s"""

@@ -59,3 +59,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models of each scoring run on five metrics and name the best."""
     compared = evaluation.model_comparison(_cases(spark, data_dir))
     return compared.select(*evaluation.GROUP, "roc_auc", "pr_auc", "f1", "mcc", "precision_top10", "is_best")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the mean score with the actual purchase rate in each score decile of each model."""
+    return evaluation.score_calibration(_cases(spark, data_dir))

@@ -111,3 +111,15 @@ FROM ({CURVE_AREAS})
 JOIN ({THRESHOLD_METRICS}) USING (split_name, model)
 JOIN ({PRECISION_AT_TOP}) USING (split_name, model)
 WHERE threshold_pct = 50"""
+
+SCORE_CALIBRATION = f"""
+WITH {_POINTS},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY split_name, model ORDER BY score DESC, user_id, y_true) AS r,
+           count(*) OVER (PARTITION BY split_name, model) AS n
+    FROM cases
+)
+SELECT split_name, model, (10 * (r - 1) // n + 1)::INT AS decile, count(*) AS n_cases,
+       count(*) FILTER (y_true = 1) AS n_positive, min(score) AS min_score, max(score) AS max_score,
+       avg(score) AS mean_score, avg(y_true) AS purchase_rate
+FROM ranked GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from journeykit.operators.skew import crowded_keys, running_totals, spread_join
 from journeykit.operators.timeline import BY_GAP, with_pieces
 from journeykit.queries import audience, conversion, evaluation, features, ingestion, journeys, reports, sessions
+from journeykit.queries.common import log_users
 from journeykit.runtime import session_settings
 from journeykit.sizing import ROWS_PER_TASK_SETTING
 from tests.compare import assert_rows
@@ -77,6 +78,12 @@ def test_time_and_behaviour_filters_reach_the_scan(spark, small_shop, plan_of):
     assert all(test in pushed for test in ("In(behavior_type", "GreaterThanOrEqual(epoch_s", "LessThanOrEqual(epoch_s"))
 
 
+@pytest.mark.parametrize("query", [log_users, features.features_as_of])
+def test_all_features_take_two_scans(spark, small_shop, plan_of, query):
+    plan = plan_of(query(spark, small_shop))
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") == 4
+
+
 def test_unused_features_are_not_computed(spark, small_shop, plan_of):
     plan = plan_of(audience.cohort_means(spark, small_shop))
     assert "item_id" not in plan and "category_id" not in plan
@@ -90,6 +97,8 @@ def test_unused_features_are_not_computed(spark, small_shop, plan_of):
         journeys.journey_transitions,
         conversion.ordered_funnel,
         conversion.abandoned_cart_recovery,
+        audience.user_retention,
+        audience.purchase_lead_times,
         reports.core_summary,
         reports.daily_events,
         features.leak_free_feature_matrix,
