@@ -4,13 +4,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.models.classifiers import LOGISTIC, ModelSettings, fit_model, score
+from journeykit.models.classifiers import LOGISTIC, ModelSettings, fit_models, score
 from journeykit.models.evaluation import TOP_PCT
 from journeykit.models.splits import strict_time_training_set
 from journeykit.operators.events import time_window
 from journeykit.operators.features import feature_matrix, user_features
 from journeykit.operators.observation import ObservationWindow
-from journeykit.operators.sessions import build_sessions
 from journeykit.operators.skew import top_share
 from journeykit.plans.layout import SCORES, SCORING_MODEL
 from journeykit.sources.scratch import checkpoint, materialize
@@ -26,19 +25,23 @@ def store_scoring_model(
 ) -> None:
     """Fit a model on the whole strict time training set and store it with its scaling."""
     training = checkpoint(feature_matrix(strict_time_training_set(events, window)))
-    fit_model(name, training, settings).write().overwrite().save(workspace.path(SCORING_MODEL))
+    fit_models(training, [name], settings)[name].write().overwrite().save(workspace.path(SCORING_MODEL))
+
+
+def recent_events(events: DataFrame, window: ObservationWindow) -> DataFrame:
+    """The events of a period as long as the one that the model learned from, but at the window's end."""
+    period = window.feature_cutoff - window.anchor
+    return time_window(events, window.label_end - period + 1, window.label_end)
 
 
 def score_recent_users(workspace: Workspace, events: DataFrame, window: ObservationWindow) -> int:
-    """Replace the ``scores`` table with the stored model's view of the recently active users.
+    """Replace the ``scores`` table with the stored model's view of the users of ``recent_events``.
 
-    The features come from a period as long as the one it learned from, but at the window's end.
     The most promising tenth is marked, ties going to the lower id. Returns the number of users.
     """
-    period = window.feature_cutoff - window.anchor
-    recent = time_window(events, window.label_end - period + 1, window.label_end)
+    recent = recent_events(events, window)
     activity = recent.groupBy("user_id").agg(F.count("*").alias("n_recent_events"))
-    users = feature_matrix(user_features(recent, build_sessions(recent))).join(activity, "user_id")
+    users = feature_matrix(user_features(recent)).join(activity, "user_id")
 
     model = PipelineModel.load(workspace.path(SCORING_MODEL))
     scores = materialize(score(users, model).select("user_id", "n_recent_events", "probability"))

@@ -4,10 +4,11 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.definitions import TEST_SHARE
+from journeykit.definitions import FEATURE_DAYS, TEST_SHARE, WINDOW_DAYS
+from journeykit.functions.clock import utc_time
 from journeykit.models import evaluation
 from journeykit.models.classifiers import (
     BOOSTED,
@@ -19,7 +20,7 @@ from journeykit.models.classifiers import (
 )
 from journeykit.models.splits import split_summary, stratified_split, time_training_set
 from journeykit.operators.features import feature_matrix
-from journeykit.operators.observation import observation_window
+from journeykit.operators.observation import ObservationWindow, observation_window
 from journeykit.plans.layout import EVENTS, MODEL_REPORTS, PREDICTIONS, SESSIONS, USERS
 from journeykit.plans.user_tables import read_built
 from journeykit.runtime import run_together
@@ -30,7 +31,7 @@ logger = logging.getLogger(__name__)
 
 GROUP_SPLIT, TIME_SPLIT = SPLITS = ("group", "time")
 
-_METRICS = (
+METRICS = (
     "prevalence",
     "roc_auc",
     "pr_auc",
@@ -54,15 +55,31 @@ class TrainingReport:
     best_model: str | None
 
 
-def _labelled_users(workspace: Workspace, split_name: str) -> DataFrame:
-    events, sessions, users = read_built(workspace, EVENTS, SESSIONS, USERS)
+def _labelled_users(workspace: Workspace, split_name: str) -> tuple[DataFrame, ObservationWindow | None]:
+    """The users to split, and for a time split of a log with events, its window."""
     if split_name == GROUP_SPLIT:
-        return users
+        return read_built(workspace, USERS)[0], None
     if split_name == TIME_SPLIT:
-        return time_training_set(events, sessions, observation_window(events))
+        events, sessions = read_built(workspace, EVENTS, SESSIONS)
+        window = observation_window(events)
+        return time_training_set(events, sessions, window), None if events.isEmpty() else window
     raise ValueError(f"unknown split {split_name!r}; choose from {SPLITS}")
 
 
+def _split_details(split_name: str, test_share: float, window: ObservationWindow | None) -> list[Column]:
+    """Columns that tell the reader of a report which users and days it covers."""
+    descriptions = {
+        GROUP_SPLIT: f"stratified random user split (test {100 * test_share:g}%)",
+        TIME_SPLIT: f"time split (features ≤ day {FEATURE_DAYS}, label days {FEATURE_DAYS + 1}-{WINDOW_DAYS})",
+    }
+    borders = {"feature_cutoff": window and window.feature_cutoff, "label_end": window and window.label_end}
+    return [
+        F.lit(descriptions[split_name]).alias("split_description"),
+        F.lit(test_share).alias("test_share"),
+        *(utc_time(F.lit(second).cast("long")).alias(name) for name, second in borders.items()),
+    ]
+
+
 def write_report(workspace: Workspace, name: str, rows: DataFrame) -> int:
     """Replace one JSON document under ``model_reports``."""
     return workspace.write(f"{MODEL_REPORTS}/{name}", rows, "json")
@@ -84,9 +101,11 @@ def train_models(
 
     The ``group`` split predicts any purchase from a user's whole history; the ``time`` split
     predicts days 8 to 10 from days 1 to 7. The best model and its Youden threshold are chosen on
-    the test users, so the F1 at that threshold is optimistic.
+    the test users, so the F1 at that threshold is optimistic. Each report stands alone: the metrics
+    say which split and days they cover, and both curves carry both areas.
     """
-    split = stratified_split(feature_matrix(_labelled_users(workspace, split_name)), test_share, settings.seed)
+    users, window = _labelled_users(workspace, split_name)
+    split = stratified_split(feature_matrix(users), test_share, settings.seed)
     names = [name for name in MODELS if boosted or name != BOOSTED]
     models = fit_models(split.where(~F.col("is_test")), names, settings)
     workspace.write(PREDICTIONS, predictions(split.where("is_test"), models, split_name))
@@ -97,15 +116,18 @@ def train_models(
     metrics = checkpoint(
         evaluation.model_comparison(cases, points).select(
             *evaluation.GROUP,
+            *_split_details(split_name, test_share, window),
             *(F.lit(sizes[name]).cast("long").alias(name) for name in ("n_train", "n_test")),
-            *_METRICS,
+            *METRICS,
         )
     )
     best_model = metrics.where("is_best").agg(F.max("model")).first()[0]
+    # One row a model.
+    areas = F.broadcast(metrics.select(*evaluation.GROUP, "roc_auc", "pr_auc"))
     reports = {
         "metrics": metrics.coalesce(1),
-        "roc_curve": evaluation.roc_curve(points),
-        "pr_curve": evaluation.pr_curve(points),
+        "roc_curve": evaluation.roc_curve(points).join(areas, evaluation.GROUP),
+        "pr_curve": evaluation.pr_curve(points).join(areas, evaluation.GROUP),
         "confusion_matrix": evaluation.confusion_matrix(points.where(F.col("model") == best_model)),
         "feature_importance": feature_importance(workspace.spark, models),
     }

@@ -1,6 +1,7 @@
 """Splitting users, and training and using the purchase models."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import SEED, TEST_SHARE
 from journeykit.functions.clock import utc_time
-from journeykit.models import classifiers, scaling, splits
+from journeykit.models import classifiers, monitoring, scaling, splits
 from journeykit.models.classifiers import ModelSettings
-from journeykit.operators.features import FEATURES, feature_matrix
+from journeykit.operators.features import FEATURES, feature_matrix, user_features
 from journeykit.operators.observation import observation_window
+from journeykit.operators.shapes import stacked
 from journeykit.plans import training
 from journeykit.plans.layout import SCORES
-from journeykit.plans.scoring import score_recent_users, store_scoring_model
+from journeykit.plans.scoring import recent_events, score_recent_users, store_scoring_model
 from journeykit.plans.user_tables import build_tables
 from journeykit.queries.common import log_events, log_rows, log_users, open_workspace
+from journeykit.runtime import run_together
 from journeykit.sources.tables import Workspace
 
 
@@ -90,9 +93,10 @@ def feature_importance(
 def _train(
     workspace: Workspace, data_dir: str, split_name: str, test_share: float, boosted: bool, settings: ModelSettings
 ) -> DataFrame:
-    build_tables(workspace, log_rows(workspace.spark, data_dir))
+    log = log_rows(workspace.spark, data_dir)
+    build_tables(workspace, log, with_paths=False, with_events=split_name == training.TIME_SPLIT)
     training.train_models(workspace, split_name, test_share, boosted, settings)
-    return training.read_report(workspace, "metrics").drop("split_name")
+    return training.read_report(workspace, "metrics").select("model", "n_train", "n_test", *training.METRICS)
 
 
 def train_group_split_models(
@@ -119,6 +123,24 @@ def train_time_split_models(
     return _train(open_workspace(spark, output), data_dir, training.TIME_SPLIT, test_share, boosted, settings)
 
 
+def publish_model_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Train on both splits without boosting, and read back what the stored reports say of each model."""
+    root = open_workspace(spark, output)
+
+    def report(split_name: str) -> DataFrame:
+        workspace, model = Workspace(spark, root.path(split_name)), ["split_name", "model"]
+        _train(workspace, data_dir, split_name, TEST_SHARE, False, settings)
+        described = training.read_report(workspace, "metrics").select(
+            *model, "split_description", "test_share", "feature_cutoff", "label_end", "n_train", "n_test", "prevalence"
+        )
+        areas = training.read_report(workspace, "roc_curve").where("point_no = 0")
+        return described.join(areas.select(*model, "roc_auc", "pr_auc"), model, "left")
+
+    return stacked(run_together(spark, {name: partial(report, name) for name in training.SPLITS}).values())
+
+
 def score_current_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a purchase model, score the recently active users with it and mark the best tenth."""
     workspace, events = open_workspace(spark, output), log_events(spark, data_dir)
@@ -126,3 +148,17 @@ def score_current_users(spark: SparkSession, data_dir: str, output: str | None =
     store_scoring_model(workspace, events, window)
     score_recent_users(workspace, events, window)
     return workspace.read(SCORES)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each feature of the users now being scored has moved from those the model learned from."""
+    events = log_events(spark, data_dir)
+    window = observation_window(events)
+    learned_from = feature_matrix(splits.strict_time_training_set(events, window))
+    return monitoring.feature_drift(learned_from, feature_matrix(user_features(recent_events(events, window))))
+
+
+def backtest_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay daily retraining on what was known each day, and measure it against the purchases that followed."""
+    events = log_events(spark, data_dir)
+    return monitoring.backtest(events, observation_window(events).anchor)

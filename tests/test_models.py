@@ -1,5 +1,7 @@
 """The classifiers, judged on held-out users and against an exact optimum, and their metrics."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,13 +12,16 @@ from journeykit.models import classifiers, evaluation
 from journeykit.models.classifiers import MODELS, ModelSettings
 from journeykit.operators.features import FEATURES
 from journeykit.operators.shapes import constant_rows
-from journeykit.plans.layout import PREDICTIONS
+from journeykit.plans.layout import PREDICTIONS, SESSIONS
 from journeykit.plans.training import read_report
-from journeykit.queries import modelling
-from journeykit.queries.common_sql import ANCHOR, LABEL_END, LOG_EVENTS, features_of, sessions_of
+from journeykit.queries import modelling, upkeep
+from journeykit.queries.common_sql import ANCHOR, CUTOFF, LABEL_END, LOG_EVENTS, features_of, sessions_of
 from journeykit.queries.features_sql import STRICT_TIME_TRAINING_SET
 from journeykit.queries.modelling_sql import STANDARDIZE_FEATURES, STRATIFIED_SPLIT, TIME_SPLIT
+from journeykit.queries.reports_sql import WINDOW_ANCHOR
+from journeykit.runtime import run_together
 from journeykit.sources.scratch import checkpoint
+from journeykit.sources.tables import Workspace
 from tests.compare import assert_rows, run_sql
 
 # Enough trees to exercise a job; tests of accuracy use the default settings.
@@ -54,6 +59,14 @@ def planted(spark):
     return checkpoint(users.withColumn("bought", (F.col("n_cart") >= 90).cast("int")))
 
 
+@pytest.fixture(scope="module")
+def default_fits(spark, medium_shop, large_shop):
+    """Results at the default settings, computed side by side because boosting leaves most cores idle."""
+    folders = dict.fromkeys([modelling.forest_model, modelling.boosted_model, modelling.feature_importance], medium_shop)
+    folders |= dict.fromkeys([modelling.train_time_split_models, upkeep.run_all_steps], large_shop)
+    return run_together(spark, {query: partial(lambda run: run(spark, folders[run]).toPandas(), query) for query in folders})
+
+
 def test_metrics_of_a_worked_example(spark):
     scores = zip(range(8), [1, 0, 1, 1, 0, 1, 0, 0], [0.9, 0.9, 0.8, 0.6, 0.5, 0.4, 0.3, 0.1], ["run"] * 8)
     scored = constant_rows(spark, "user_id BIGINT, y_true INT, prob_m DOUBLE, split_name STRING", list(scores))
@@ -125,14 +138,41 @@ def test_the_logistic_model_reaches_the_optimum(spark, request, shop_name):
 
 
 @pytest.mark.parametrize("query", [modelling.forest_model, modelling.boosted_model])
-def test_the_tree_models_rank_held_out_buyers_first(spark, medium_shop, query):
+def test_the_tree_models_rank_held_out_buyers_first(default_fits, medium_shop, query):
     users = run_sql(medium_shop, STRATIFIED_SPLIT).to_pandas()
-    found = query(spark, medium_shop).toPandas()
+    found = default_fits[query]
     assert sorted(found.user_id) == sorted(users.user_id[users.is_test])
     assert found.probability.between(0, 1).all()
     assert rank_auc(found.y_true, found.probability) > 0.7
 
 
+def test_every_model_relies_on_a_cart_feature(default_fits):
+    ranks = default_fits[modelling.feature_importance]
+    of_carts = ranks[ranks.feature.isin(["n_cart", "cart_rate", "interaction_rate"])]
+    assert of_carts.groupby("model").feature_rank.min().le(12).to_dict() == dict.fromkeys(MODELS, True)
+
+
+def test_later_purchases_are_predicted_better_than_chance_and_without_a_leak(default_fits):
+    metrics = default_fits[modelling.train_time_split_models]
+    assert len(metrics) == 3 and metrics.n_test.ge(1000).all() and metrics.roc_auc.between(0.6, 0.85).all()
+
+
+def test_a_whole_run_ranks_held_out_buyers_first(default_fits):
+    found = default_fits[upkeep.run_all_steps]
+    assert min(rank_auc(found.y_true, found[column]) for column in ("prob_logistic", "prob_forest")) >= 0.65
+
+
+@pytest.mark.parametrize("query", [modelling.logistic_model, modelling.score_current_users])
+def test_an_empty_log_has_nobody_to_score(spark, empty_shop, query):
+    scores = query(spark, empty_shop)
+    assert ("probability", "double") in scores.dtypes and scores.isEmpty()
+
+
+def test_without_training_users_everybody_gets_even_odds(planted):
+    models = classifiers.fit_models(planted.limit(0))
+    assert_rows(classifiers.predictions(planted, models, "run").drop("user_id", "y_true").distinct(), [(0.5, 0.5, 0.5, "run")])
+
+
 def test_importances_rank_every_feature_of_every_model(spark, small_shop):
     found = modelling.feature_importance(spark, small_shop, settings=FEW_TREES).toPandas()
     assert list(found.model.unique()) == list(MODELS)
@@ -171,6 +211,40 @@ def test_published_reports_describe_the_stored_predictions(spark, small_shop, wo
     n_points = sum(stored[f"prob_{name}"].nunique() + 1 for name in MODELS)
     sizes = [read_report(workspace, name).count() for name in ("roc_curve", "pr_curve", "feature_importance")]
     assert sizes == [n_points, n_points, 69]
+    assert "compressed_sequence" not in workspace.read(SESSIONS).columns
+
+
+def test_each_report_stands_alone(spark, small_shop, workspace):
+    found = modelling.publish_model_reports(spark, small_shop, workspace.root, FEW_TREES)
+    (window,) = run_sql(small_shop, WINDOW_ANCHOR).to_pylist()
+    splits = {
+        "group": ("stratified random user split (test 20%)", 0.2, None, None),
+        "time": ("time split (features ≤ day 7, label days 8-10)", 0.2, window["feature_cutoff"], window["label_end"]),
+    }
+    expected = [(name, model, *details) for name, details in splits.items() for model in ("logistic", "forest")]
+    assert_rows(found.select(found.columns[:6]), expected)
+    for row in found.collect():
+        run, own = Workspace(spark, workspace.path(row.split_name)), F.col("model") == row.model
+        roc, pr = (read_report(run, name).where(own).orderBy("point_no").toPandas() for name in ("roc_curve", "pr_curve"))
+        areas = np.trapezoid(roc.tpr, roc.fpr), np.trapezoid(pr.precision, pr.recall)
+        assert (row.roc_auc, row.pr_auc) == pytest.approx(areas)
+        assert_rows(read_report(run, "metrics").where(own).select("roc_auc", "pr_auc"), [(row.roc_auc, row.pr_auc)])
+
+
+def test_the_backtest_matches_models_solved_exactly_for_each_day(spark, medium_shop, empty_shop):
+    def snapshot(day: int) -> pd.DataFrame:
+        statement = STRICT_TIME_TRAINING_SET
+        for border, days in ((CUTOFF, day), (LABEL_END, day + 3)):
+            statement = statement.replace(border, f"(SELECT anchor_s + {days * 86400} FROM anchor)")
+        return run_sql(medium_shop, statement).to_pandas()
+
+    report = modelling.backtest_purchase_model(spark, medium_shop).orderBy("cutoff_day").collect()
+    for day, row in zip(range(4, 8), report, strict=True):
+        training, scored = snapshot(day - 3), snapshot(day)
+        assert row[:4] == pytest.approx((day, len(training), len(scored), scored.bought.mean()))
+        optimum = rank_auc(scored.bought, pd.Series(optimal_probabilities(training, scored)))
+        assert row.roc_auc == pytest.approx(optimum, abs=0.01)
+    assert_rows(modelling.backtest_purchase_model(spark, empty_shop), [(day, 0, 0, *[None] * 4) for day in range(4, 8)])
 
 
 def test_current_users_are_scored_by_the_stored_model(spark, medium_shop):
