@@ -66,11 +66,9 @@ def rotate_perspectives(
         F.xxhash64(text_or_empty()).alias("text_hash"),
         text_or_empty().alias("text"),
     )
-    dialogues = (
-        _segments(rows, max_turns, max_chars)
-        .groupBy("conversation", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, template.defused(F.col("text")).alias("text")))).alias("turns"))
-    )
+    turn = F.struct(*_ORDER, template.defused(F.col("text")).alias("text"))
+    segments = _segments(rows, max_turns, max_chars).groupBy("conversation", "segment")
+    dialogues = segments.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
     views = dialogues.withColumn("perspective", F.explode_outer(participants))
     messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), template))

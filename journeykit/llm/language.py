@@ -74,7 +74,8 @@ def fit_language_model(docs: DataFrame, pieces: Pieces, iterations: int = 3, smo
         return model
 
     spark = docs.sparkSession
-    seen = map_batches(examples, partial(_word_counts, languages=model.languages), "language INT, text STRING, n BIGINT")
+    count_words = partial(_word_counts, languages=model.languages)
+    seen = map_batches(examples, count_words, "language INT, text STRING, n BIGINT")
     counts = materialize(seen.groupBy("language", "text").agg(F.sum("n").alias("n")))
     for _ in range(iterations):
         shared = spark.sparkContext.broadcast(model)
@@ -88,7 +89,7 @@ def fit_language_model(docs: DataFrame, pieces: Pieces, iterations: int = 3, smo
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row's ``doc_id``, its likeliest language as ``lang_pred``, and that one's posterior probability as ``score``.
+    """Every row's ``doc_id``, its likeliest language as ``lang_pred``, and its probability as ``score``.
 
     Only the text is an input. A tie goes to the language that sorts first. A null text, a text
     without a letter, and any text under a model of no languages give ``und`` with the score 0.

@@ -40,7 +40,8 @@ def fit_quality_model(
         .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("highest"))
         .where("label = highest")
     )
-    texts = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), text_or_empty().alias("text"))
+    order = F.xxhash64(F.lit(seed), "doc_id", "text")
+    texts = docs.select("doc_id", order.alias("draw"), text_or_empty().alias("text"))
     sizes = texts.select("doc_id", "draw", F.size(F.split("text", "\n")).alias("n_lines")).distinct()
     offered = sizes.join(agreed, "doc_id").orderBy("draw").limit(max_docs).select("draw", "label", "n_lines").collect()
 

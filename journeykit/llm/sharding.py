@@ -99,12 +99,13 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, n_shards: int, capacity
             F.sum("size").alias("size"), F.sum("gain").alias("gain")
         ).collect()
         loads = _loads(lots, n_shards)
-        options = [_grant([lot for lot in lots if lot.follows_smaller is way], loads, capacity) for way in (True, False)]
+        sides = ([lot for lot in lots if lot.follows_smaller is way] for way in (True, False))
+        options = (_grant(side, loads, capacity) for side in sides)
         granted = max(options, key=lambda chosen: sum(lot.gain for lot in chosen))
         if not granted:
             return requests.select("node", "size", "shard")
-        moves = F.expr(f"lot IN ({', '.join(str(lot.lot) for lot in granted)})")
-        labels = requests.select("node", "size", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"))
+        numbers = ", ".join(str(lot.lot) for lot in granted)
+        labels = requests.selectExpr("node", "size", f"if(lot IN ({numbers}), target, shard) AS shard")
     return labels
 
 
@@ -136,7 +137,7 @@ def _requests(labels: DataFrame, arcs: DataFrame, n_shards: int, sweep: int) ->
     lane, so a full shard turns away whole groups and not a part of each.
     """
     votes = (
-        salted_join(arcs, labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target")), ["neighbour"])
+        salted_join(arcs, labels.selectExpr("node AS neighbour", "shard AS target"), ["neighbour"])
         .groupBy("node", "target")
         .agg(F.count("*").alias("votes"), F.min("neighbour").alias("leader"))
     )
@@ -152,7 +153,8 @@ def _requests(labels: DataFrame, arcs: DataFrame, n_shards: int, sweep: int) ->
     )
     lot = ((lane * n_shards + F.col("shard")) * n_shards + F.col("best.target")) * 2 + follows_smaller.cast("int")
     request = {"target": F.col("best.target"), "gain": gain, "follows_smaller": follows_smaller, "lot": lot}
-    return tally.select("node", "size", "shard", *(F.when(gain > 0, part).alias(name) for name, part in request.items()))
+    if_gainful = (F.when(gain > 0, part).alias(name) for name, part in request.items())
+    return tally.select("node", "size", "shard", *if_gainful)
 
 
 def _loads(rows: Sequence[Row], n_shards: int) -> list[int]:
@@ -201,7 +203,7 @@ def _fill_and_number(nodes: DataFrame, linked: DataFrame, n_shards: int, total_s
     level = min((free + filled) / count for count, filled in enumerate(accumulate(sorted(loads)), start=1))
     borders = F.lit(list(accumulate(max(0.0, level - load) for load in loads[:-1]))).cast("array<double>")
 
-    pooled = nodes.select("row", "node", "size").join(linked.select("node", F.col("shard").alias("pool")), "node", "left")
+    pooled = nodes.select("row", "node", "size").join(linked.selectExpr("node", "shard AS pool"), "node", "left")
     amounts = {"place": F.lit(1), "end": F.col("size")}
     ranked = block_running_totals(pooled.fillna(_UNLINKED, "pool"), ["pool"], ["node"], amounts)
     poured = F.size(F.filter(borders, lambda border: border <= F.col("end") - F.col("size") / 2))

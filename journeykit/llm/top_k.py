@@ -57,9 +57,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    asking = _in_blocks(queries, query_block).select(
-        F.col("place").alias("query"), F.col("vec_id").alias("query_id"), "vector", "norm", F.col("block").alias("group")
-    )
+    as_queries = {"place": "query", "vec_id": "query_id", "block": "group"}
+    asking = _in_blocks(queries, query_block).withColumnsRenamed(as_queries)
     offered = _in_blocks(candidates, candidate_block).drop("place")
     last_group, query_width = asking.agg(F.max("group"), F.max(F.size("vector"))).first()
     last_block, width = offered.agg(F.max("block"), F.max(F.size("vector"))).first()
@@ -89,7 +88,8 @@ def _in_blocks(vectors: DataFrame, size: int) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda summed, x: summed + x.cast("double") * x))
     measured = materialize(usable.withColumns({"norm": norm, "row": F.monotonically_increasing_id()}))
     ranked = block_running_totals(measured, [], [F.desc("norm"), "vec_id", "row"], {"place": F.lit(1)})
-    return materialize(ranked.select("vec_id", "vector", "norm", "place", quotient(F.col("place") - 1, size).alias("block")))
+    block = quotient(F.col("place") - 1, size).alias("block")
+    return materialize(ranked.select("vec_id", "vector", "norm", "place", block))
 
 
 def _worth_visiting(asking: DataFrame, hits: DataFrame, offered: DataFrame, last_block: int, k: int) -> DataFrame:
@@ -165,7 +165,8 @@ def search_tile(queries: pa.Table, candidates: pa.Table, rotation: Rotation, k:
         query, candidate = query[hopeful], candidate[hopeful]
         for first in range(0, len(query), _PAIRS_AT_ONCE):
             some = slice(first, first + _PAIRS_AT_ONCE)
-            best.offer(query[some], ids[candidate[some]], _exact_products(asking[query[some]], offered[candidate[some]]))
+            scores = _exact_products(asking[query[some]], offered[candidate[some]])
+            best.offer(query[some], ids[candidate[some]], scores)
         start, stride = start + stride, min(2 * stride, _MAX_STRIDE)
 
     found = queries.select(["query", "query_id"]).take(best.query)

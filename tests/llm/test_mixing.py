@@ -50,7 +50,7 @@ def read_one_by_one(spark, docs, recipe):
         pytest.param({"total_tokens": 1400}, [740, 10, 500, 150], id="a dry language too"),
         pytest.param({"total_tokens": 1000, "max_epochs": 3}, [245, 30, 275, 450], id="epochs add supply"),
         pytest.param({"corpus_share": 9.0, "max_epochs": 2}, [2000, 20, 1000, 300], id="more than there is"),
-        pytest.param({"total_tokens": 100, "domain_weights": {"web": 0.8, "books": 0.2}}, [30, 10, 40, 20], id="weights"),
+        pytest.param({"total_tokens": 100, "domain_weights": {"books": 0.25}}, [30, 10, 40, 20], id="weights"),
         pytest.param({"total_tokens": 80, "lang_weights": {"en": 9, ("web", "en"): 3}}, [20, 10, 10, 40], id="paths"),
         pytest.param({"total_tokens": 81, "source_weights": {"d": 0}}, [31, 10, 40, None], id="left out, and rounding"),
     ],
@@ -62,7 +62,8 @@ def test_budgets_by_hand(spark, settings, expected):
 
 def test_budgets_of_trillions_of_tokens_add_up_exactly(spark):
     leaves = [("web", "en", f"s{n}", 10**13 + n) for n in range(7)]
-    assert sum(budgets(spark, leaves, Recipe(source_weights={"s1": 1000}, total_tokens=3 * 10**13 + 1)).values()) == 3 * 10**13 + 1
+    recipe = Recipe(source_weights={"s1": 1000}, total_tokens=3 * 10**13 + 1)
+    assert sum(budgets(spark, leaves, recipe).values()) == recipe.total_tokens
 
 
 def test_the_mixture_is_each_source_s_prefix(spark, any_corpus):
@@ -72,7 +73,7 @@ def test_the_mixture_is_each_source_s_prefix(spark, any_corpus):
 
 
 def test_a_crowded_source_is_thinned_and_a_scarce_one_repeated(spark, tiny_tasks):
-    docs = frame(spark, "documents", [(n, "one two three", "en", "scarce" if n < 10 else "crowded") for n in range(200)])
+    docs = frame(spark, "documents", [(n, "a b c", "en", "scarce" if n < 10 else "crowded") for n in range(200)])
     recipe = Recipe(total_tokens=150, max_epochs=3, seed=7)
     found = mix(docs.repartition(3), recipe).select("doc_id", "domain", "n_tokens", "epoch").collect()
     assert Counter(found) == Counter(read_one_by_one(spark, docs, recipe))

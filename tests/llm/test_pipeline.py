@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tests.compare import table_rows
 from tests.llm.corpus import rows_of
 
 
@@ -14,7 +15,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, any_corpus, empty
     tables += [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.schema.equals(tables[0].schema) for table in tables)
 
-    raw, good, abiding, distinct, mixed = (Counter(tuple(row.values()) for row in table.to_pylist()) for table in tables)
+    raw, good, abiding, distinct, mixed = (Counter(table_rows(table)) for table in tables)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row[0] for row in mixed.elements())
     assert all(len(piece.ids) == 4 * piece.length <= 4 * (4096 - piece.offset) for piece in pieces)
     if any_corpus == empty_corpus:

@@ -1,7 +1,6 @@
 """The line model computes exact marginals, fits to its optimum, and tells junk from prose."""
 
 import zlib
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -55,7 +54,7 @@ def test_no_nearby_model_fits_better():
     best = fit_chain_crf(features, STARTS, LABELLINGS[observed], penalty)
     for nudge in draw.normal(scale=0.01, size=(50, 8)):
         weights = best.weights + nudge[2:].reshape(2, 3)
-        assert loss(replace(best, weights=weights, bias=best.bias + nudge[0], coupling=best.coupling + nudge[1])) > loss(best)
+        assert loss(ChainCrf(best.centre, weights, best.bias + nudge[0], best.coupling + nudge[1])) > loss(best)
 
 
 def test_a_very_long_chain_of_strong_evidence_does_not_overflow():
@@ -66,7 +65,7 @@ def test_a_very_long_chain_of_strong_evidence_does_not_overflow():
 
 def test_line_features_do_not_reach_into_other_texts():
     lines = describe_lines(pa.array(["a b c\n\n a b c\r\nGO GO!", "", "a b c"]))
-    assert (lines.text.tolist(), lines.number.tolist(), lines.length.tolist()) == ([0, 0, 0, 2], [0, 2, 3, 0], [5, 5, 6, 5])
+    assert list(zip(lines.text, lines.number, lines.length)) == [(0, 0, 5), (0, 2, 5), (0, 3, 6), (2, 0, 5)]
     features = dict(zip(FEATURES, lines.features.T))
     assert features["duplicate_line"].tolist() == [1, 1, 0, 0]
     assert features["phrases_seen_in_text"] == pytest.approx([1 / 7, 1 / 7, 0, 0])
@@ -106,4 +105,5 @@ def test_the_junk_lines_of_a_mixed_text_lower_its_score_by_their_length(spark):
 
 def test_without_labels_no_text_is_judged(spark):
     docs = frame(spark, "documents", [(1, "Some words."), (2, None)])
-    assert_rows(score_documents(docs, fit_quality_model(docs, frame(spark, "labels", []))).select("score"), [(0.5,), (0.0,)])
+    model = fit_quality_model(docs, frame(spark, "labels", []))
+    assert_rows(score_documents(docs, model).select("score"), [(0.5,), (0.0,)])

@@ -45,7 +45,8 @@ def test_a_large_bad_host_loses_its_clean_documents_and_a_small_one_is_forgiven(
         for n in range(n_docs)
     ]
     verdicts = apply_rules(frame(spark, "documents", docs), host_of("source"))
-    kept = {host and f"{host}.example": n_docs - n_failed for host, (n_docs, n_failed) in records.items() if host != "large"}
+    kept = {host and f"{host}.example": n_docs - n_failed for host, (n_docs, n_failed) in records.items()}
+    del kept["large.example"]
     assert_rows(verdicts.where("kept").groupBy(host_of("source")).count(), kept.items())
 
 

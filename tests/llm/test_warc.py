@@ -55,7 +55,8 @@ def test_every_page_can_be_restored_from_its_record_or_the_one_it_revisits(spark
 
 
 def test_a_url_cannot_add_a_header(spark, tmp_path):
-    written = warc.write_archives(frame(spark, "pages", [(1, "http://example.org/\r\nWARC-Type: revisit", "")]), str(tmp_path))
+    pages = frame(spark, "pages", [(1, "http://example.org/\r\nWARC-Type: revisit", "")])
+    written = warc.write_archives(pages, str(tmp_path))
     record = gzip.decompress(local(written.first().path).read_bytes())
     assert b"WARC-Target-URI: http://example.org/%0D%0AWARC-Type:%20revisit\r\n" in record
 
@@ -69,8 +70,9 @@ def test_foreign_archives_keep_their_bytes_and_damage_is_reported(spark, tmp_pat
     out = str(tmp_path / "out")
     for _ in range(2):
         reports = warc.normalize_archives(warc.list_archives(spark, str(tmp_path / "in")), out).collect()
-    found = {local(report.source).parent.name: (members(report.path), bool(report.error)) for report in reports}
-    assert found == {"sound": (FOREIGN, False), "cut": (FOREIGN[:2], True), "plain": ([], True), "junk": (FOREIGN[:1], True)}
+    found = {local(report.source).parent.name: members(report.path) for report in reports}
+    assert found == {"sound": FOREIGN, "cut": FOREIGN[:2], "plain": [], "junk": FOREIGN[:1]}
+    assert [local(report.source).parent.name for report in reports if not report.error] == ["sound"]
     assert len(list(Path(out).iterdir())) == 2 * len(sources)
 
     resources = warc.read_records(warc.read_index(spark, out).where("record_type = 'resource'"), out)
