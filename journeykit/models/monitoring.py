@@ -43,7 +43,7 @@ def feature_drift(training: DataFrame, current: DataFrame, features: Sequence[st
         values.groupBy("feature", "value").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )
     ranked = running_totals(counts, ["feature"], ["value"], {"seen": F.col("training")})
-    deciles = (F.min(F.when(F.col("seen") * _N_BINS >= k * F.col("total_seen"), F.col("value"))) for k in range(1, _N_BINS))
+    deciles = (F.expr(f"min(if(seen * {_N_BINS} >= {k} * total_seen, value, NULL))") for k in range(1, _N_BINS))
     summary = ranked.groupBy("feature").agg(
         *(F.sum(side).alias(f"n_{side}") for side in sides),
         *(F.try_divide(F.sum(F.col(side) * F.col("value")), F.sum(side)).alias(f"{side}_mean") for side in sides),

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from journeykit.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PASSING_FOLDERS: ContextVar[list[str]] = ContextVar("passing_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -33,9 +38,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _PASSING_FOLDERS.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread makes in a ``with`` block as soon as the block ends."""
+    made: list[str] = []
+    outer = _PASSING_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _PASSING_FOLDERS.reset(outer)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage, keeping its partitions as they are."""
     shared_folder(frame.sparkSession)

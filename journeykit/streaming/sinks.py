@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from journeykit.operators.skew import spread_join
 from journeykit.sources.keyed_table import KeyedTable
+from journeykit.sources.scratch import passing_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,8 @@ class StreamOutput:
             try:
                 # State is committed only for partitions that are read to their end, which a store may not do.
                 batch.count()
-                store(batch, batch_no)
+                with passing_scratch(self.spark):
+                    store(batch, batch_no)
             finally:
                 batch.unpersist()
 

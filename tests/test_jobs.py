@@ -149,7 +149,8 @@ def test_a_small_feed_leaves_the_stored_files_untouched(spark, small_shop, works
 
     refresh.create_live_tables(workspace, read_input(spark, small_shop, "behavior_log"))
     before = files()
-    refresh.apply_feed(workspace, read_input(spark, small_shop, "behavior_feed").distinct().orderBy("event_id").limit(20))
+    feed = read_input(spark, small_shop, "behavior_feed")
+    refresh.apply_feed(workspace, feed.distinct().orderBy("event_id").limit(20))
     assert before.items() < files().items()
     added_to_log = [str(file) for file in files().keys() - before.keys() if layout.LIVE_LOG in file.parts]
     assert spark.read.parquet(*added_to_log).count() == 20

@@ -62,9 +62,14 @@ def planted(spark):
 @pytest.fixture(scope="module")
 def default_fits(spark, medium_shop, large_shop):
     """Results at the default settings, computed side by side because boosting leaves most cores idle."""
-    folders = dict.fromkeys([modelling.forest_model, modelling.boosted_model, modelling.feature_importance], medium_shop)
-    folders |= dict.fromkeys([modelling.train_time_split_models, upkeep.run_all_steps], large_shop)
-    return run_together(spark, {query: partial(lambda run: run(spark, folders[run]).toPandas(), query) for query in folders})
+
+    def result(query, data_dir: str) -> pd.DataFrame:
+        return query(spark, data_dir).toPandas()
+
+    medium = [modelling.forest_model, modelling.boosted_model, modelling.feature_importance]
+    large = [modelling.train_time_split_models, upkeep.run_all_steps]
+    folders = dict.fromkeys(medium, medium_shop) | dict.fromkeys(large, large_shop)
+    return run_together(spark, {query: partial(result, query, folder) for query, folder in folders.items()})
 
 
 def test_metrics_of_a_worked_example(spark):
@@ -169,8 +174,8 @@ def test_an_empty_log_has_nobody_to_score(spark, empty_shop, query):
 
 
 def test_without_training_users_everybody_gets_even_odds(planted):
-    models = classifiers.fit_models(planted.limit(0))
-    assert_rows(classifiers.predictions(planted, models, "run").drop("user_id", "y_true").distinct(), [(0.5, 0.5, 0.5, "run")])
+    scored = classifiers.predictions(planted, classifiers.fit_models(planted.limit(0)), "run")
+    assert_rows(scored.drop("user_id", "y_true").distinct(), [(0.5, 0.5, 0.5, "run")])
 
 
 def test_importances_rank_every_feature_of_every_model(spark, small_shop):
@@ -217,15 +222,17 @@ def test_published_reports_describe_the_stored_predictions(spark, small_shop, wo
 def test_each_report_stands_alone(spark, small_shop, workspace):
     found = modelling.publish_model_reports(spark, small_shop, workspace.root, FEW_TREES)
     (window,) = run_sql(small_shop, WINDOW_ANCHOR).to_pylist()
+    borders = window["feature_cutoff"], window["label_end"]
     splits = {
         "group": ("stratified random user split (test 20%)", 0.2, None, None),
-        "time": ("time split (features ≤ day 7, label days 8-10)", 0.2, window["feature_cutoff"], window["label_end"]),
+        "time": ("time split (features ≤ day 7, label days 8-10)", 0.2, *borders),
     }
     expected = [(name, model, *details) for name, details in splits.items() for model in ("logistic", "forest")]
     assert_rows(found.select(found.columns[:6]), expected)
     for row in found.collect():
         run, own = Workspace(spark, workspace.path(row.split_name)), F.col("model") == row.model
-        roc, pr = (read_report(run, name).where(own).orderBy("point_no").toPandas() for name in ("roc_curve", "pr_curve"))
+        curves = (read_report(run, name).where(own) for name in ("roc_curve", "pr_curve"))
+        roc, pr = (curve.orderBy("point_no").toPandas() for curve in curves)
         areas = np.trapezoid(roc.tpr, roc.fpr), np.trapezoid(pr.precision, pr.recall)
         assert (row.roc_auc, row.pr_auc) == pytest.approx(areas)
         assert_rows(read_report(run, "metrics").where(own).select("roc_auc", "pr_auc"), [(row.roc_auc, row.pr_auc)])

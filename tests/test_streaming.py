@@ -121,7 +121,7 @@ def test_a_batch_that_is_stored_but_not_committed_is_not_added_twice(spark, tmp_
     ("job", "table"),
     [(counters.start_daily_events, counters.DAILY_EVENTS), (counters.start_user_segments, counters.USER_SEGMENTS)],
 )
-def test_a_file_a_day_out_of_order_counts_once_despite_a_stop_and_a_redelivery(spark, tmp_path, monkeypatch, job, table):
+def test_a_file_a_day_late_counts_once_despite_a_stop_and_a_redelivery(spark, tmp_path, monkeypatch, job, table):
     feed, straggler = Feed(spark, tmp_path, job), (2, 1, 0, "pv", 0)
     feed.output = StreamOutput(spark, feed.output.root, compact_after=1)
     feed.deliver((1, 1, 0, "pv", DAY))
@@ -183,7 +183,8 @@ def test_cart_lanes_follow_the_busiest_burst_and_change_no_alert(spark, odd_shop
     burst = spark.range(95).selectExpr("1L AS user_id", "1L AS item_id", "'cart' AS behavior_type", "id AS epoch_s")
     assert carts.lanes_for(burst, carts_per_lane=10) == 10
     assert carts.lanes_for(read_input(spark, odd_shop, "behavior_feed")) == carts.LANES
-    assert_matches_sql(live.stream_cart_abandonment(spark, odd_shop, lanes=10), odd_shop, live_sql.STREAM_CART_ABANDONMENT)
+    alerts = live.stream_cart_abandonment(spark, odd_shop, lanes=10)
+    assert_matches_sql(alerts, odd_shop, live_sql.STREAM_CART_ABANDONMENT)
 
 
 @pytest.mark.parametrize("name", ["stream_sessions", "stream_cart_abandonment", "stream_distribution_check"])

@@ -49,7 +49,8 @@ def test_session_stats_and_loss_distribution(tracked):
 
 
 def test_segments_and_days(tracked):
-    assert_rows(segments.segment_summary(tracked).select("n_viewers", "n_buyers", "n_high_value", "n_lost"), [(3, 1, 0, 2)])
+    summary = segments.segment_summary(tracked)
+    assert_rows(summary.select("n_viewers", "n_buyers", "n_high_value", "n_lost"), [(3, 1, 0, 2)])
     assert_rows(segments.purchase_histogram(tracked), [(1, 1)])
     assert_rows(observation.daily_events(tracked), [(date(2025, 3, 3), 9)])
 
