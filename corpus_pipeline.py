@@ -17,7 +17,7 @@ from journeykit.llm.quality_model import filter_by_quality
 from journeykit.llm.quality_rules import filter_by_rules
 from journeykit.llm.tables import read_corpus_table
 from journeykit.runtime import get_session
-from journeykit.sources.scratch import scratch_folder
+from journeykit.sources.scratch import passing_scratch, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
+        with passing_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
 
