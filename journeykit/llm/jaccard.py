@@ -106,7 +106,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = materialize(profiles.withColumn("set_id", F.monotonically_increasing_id()))
     sets = materialize(
         rows.where("size > 0")
-        .groupBy("digest")
+        .groupBy("digest", "size", "spare", "spare_in_zone")
         .agg(F.min("set_id").alias("set_id"), F.min("key").alias("first"), F.count("*").alias("copies"))
     )
 
@@ -162,25 +162,24 @@ def _profiles(batches: Batches, similarity: Similarity) -> Batches:
 
 
 def _shared_postings(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """The postings of lists that hold more than one set, with the ``length`` of the list.
+    """The distinct sets' postings to lists that ``others`` are in too.
 
-    Lengths only guide the choice of lists, so those of long lists may be estimates.
+    How many others only guides the choice of lists, so for a long list an estimate will do. Copies
+    are taken out after the lists are counted, where few postings are left to join.
     """
     probe = rows.sample(_PROBE_SHARE, seed=0).select(F.explode("head").alias("shingle")).groupBy("shingle").count()
     longest = probe.where(F.col("count") >= _PROBE_HITS).orderBy(F.desc("count"), "shingle").limit(_MAX_LONG_LISTS)
     long_lists = longest.select("shingle", F.ceil(F.col("count") / _PROBE_SHARE).alias("estimate"))
 
-    distinct = rows.join(sets, "set_id", "left_semi")
-    postings = distinct.select("set_id", "size", "spare", "spare_in_zone", F.explode("head").alias("shingle"))
+    postings = rows.select("set_id", F.explode("head").alias("shingle"))
     lists = Window.partitionBy("shingle", F.when(F.col("estimate").isNotNull(), F.col("set_id")))
-    measured = postings.join(F.broadcast(long_lists), "shingle", "left").withColumn(
-        "length", F.coalesce("estimate", F.count("*").over(lists))
-    )
-    return measured.where("length > 1").drop("estimate")
+    counted = postings.join(F.broadcast(long_lists), "shingle", "left").withColumn("length", F.count("*").over(lists))
+    shared = counted.where("coalesce(estimate, length) > 1").join(sets, "set_id")
+    return shared.withColumn("others", F.expr("coalesce(estimate, length - copies)")).where("others > 0")
 
 
 def _neighbourhoods(shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(set_id, size, neighbourhood)`` rows in which any two similar sets share a neighbourhood.
+    """Rows of a set, its first or ``home`` neighbourhood and each ``neighbourhood``. Similar sets share one.
 
     A shingle in the zone that no other set posted is in no other set. A set with more of those
     than a similar set may lack is similar to none.
@@ -190,7 +189,7 @@ def _neighbourhoods(shared: DataFrame, similarity: Similarity) -> DataFrame:
     over its longest lists, which come from stock phrases, and asks for sets of a fitting size in the rest.
     """
     threshold = similarity.exact_threshold
-    longest_first = Window.partitionBy("set_id").orderBy(F.desc("length"), "shingle")
+    longest_first = Window.partitionBy("set_id").orderBy(F.desc("others"), "shingle")
     whole_set = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     asker = F.when(F.row_number().over(longest_first) > F.col("spare"), F.col("size"))
     may_link = F.count_if(F.col("shingle") <= similarity.zone_end).over(whole_set) > F.col("spare_in_zone")
@@ -204,16 +203,21 @@ def _neighbourhoods(shared: DataFrame, similarity: Similarity) -> DataFrame:
         F.col("size") * threshold.numerator <= F.col("largest") * threshold.denominator
     )
     members = salted_join(asking.drop("asker"), asked, ["shingle"]).where(fitting)
-    return members.select("set_id", "size", "neighbourhood").distinct()
+    by_set = members.groupBy("set_id", "size").agg(F.collect_set("neighbourhood").alias("all"))
+    return by_set.select("set_id", "size", F.array_min("all").alias("home"), F.explode("all").alias("neighbourhood"))
 
 
 def _seats(memberships: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set with the neighbourhoods that it shares with others, and into how many ``chunks`` each is cut."""
+    """Each set with the neighbourhoods that it shares with others, and into how many ``chunks`` each is cut.
+
+    A neighbourhood whose sets all have the same other home holds no new pair, and is left out.
+    """
     load = F.greatest(F.count("*") / similarity.chunk_sets, F.sum("size") / similarity.chunk_shingles)
+    has_new_pairs = F.expr("count(*) > 1 AND (min(home) < max(home) OR min(home) = neighbourhood)")
     sizes = memberships.groupBy("neighbourhood").agg(
-        F.count("*").alias("sets"), F.least(F.ceil(load), F.count("*")).alias("chunks")
+        has_new_pairs.alias("needed"), F.least(F.ceil(load), F.count("*")).alias("chunks")
     )
-    chunked = salted_join(memberships, materialize(sizes.where("sets > 1")), ["neighbourhood"])
+    chunked = salted_join(memberships, materialize(sizes.where("needed")), ["neighbourhood"])
     return chunked.groupBy("set_id").agg(F.collect_list(F.struct("neighbourhood", "chunks")).alias("seats"))
 
 
