@@ -3,7 +3,8 @@
 Each language has its own probability for every piece. A text's likelihood is the sum over all
 ways to cut it into pieces (Kudo, 2018), so no language is judged by another's segmentation.
 Pieces do not cross word borders, so that sum is a product over words, and each distinct word is
-summed once. Training counts words in Spark and runs expectation-maximisation over the counts.
+summed once. A run of over 200 letters counts as several words, which keeps every lattice small.
+Training counts words in Spark and runs expectation-maximisation over the counts.
 """
 
 import string
@@ -41,6 +42,8 @@ MAX_LANGUAGES = 500
 # Bytes of words in one lattice, times the languages that it is summed for.
 _LATTICE_CELLS = 400_000
 
+_MAX_WORD_LETTERS = 200
+
 # ASCII digits, punctuation and control characters say nothing about a language, and part words like spaces.
 _LETTERS_ONLY = np.arange(256, dtype=np.uint8)
 _LETTERS_ONLY[:128] = ord(" ")
@@ -105,7 +108,11 @@ def _has_letter() -> Column:
 
 def _letter_words(texts: pa.Array) -> Words:
     content, offsets = bytes_of(texts)
-    return split_words(binary_array(_LETTERS_ONLY[content], offsets).view(pa.string()))
+    letters = binary_array(_LETTERS_ONLY[content], offsets).view(pa.string())
+    words = split_words(letters)
+    if pc.max(pc.utf8_length(words.vocabulary)).as_py() <= _MAX_WORD_LETTERS:
+        return words
+    return split_words(pc.replace_substring_regex(letters, f"[^ ]{{{_MAX_WORD_LETTERS}}}", r"\0 "))
 
 
 def _lattice(words: pa.Array, pieces: Pieces) -> Lattice:

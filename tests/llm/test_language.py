@@ -82,3 +82,9 @@ def test_the_languages_of_held_out_rows_change_no_prediction(spark, odd_corpus,
 def test_a_model_that_saw_no_language_names_none(spark):
     docs = frame(spark, "documents", [(1, "ab", None), (2, "12", "one")])
     assert_rows(identify_languages(docs, fit_language_model(docs, PIECES)), [(1, "und", 0.0), (2, "und", 0.0)])
+
+
+def test_a_megabyte_without_a_space_is_judged_by_all_of_it(spark):
+    model = fit_language_model(frame(spark, "documents", [(1, "abab", "one"), (2, "éé", "two")]), PIECES, iterations=1)
+    found = identify_languages(frame(spark, "documents", [(1, "ab" * 50_000 + "é" * 500_000)]), model)
+    assert_rows(found, [(1, "two", 1.0)])
