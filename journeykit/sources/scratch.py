@@ -19,14 +19,14 @@ _PASSING_FOLDERS: ContextVar[list[str]] = ContextVar("passing_folders")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise JourneyError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="journeykit-")
+        folder = _made_for_this_run(spark, tempfile.mkdtemp(prefix="journeykit-"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,14 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/journeykit-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    folder = _made_for_this_run(spark, f"{shared_folder(spark)}/journeykit-{purpose}-{uuid.uuid4().hex}")
     _PASSING_FOLDERS.get([]).append(folder)
     return folder
 
 
+def _made_for_this_run(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 @contextmanager
 def passing_scratch(spark: SparkSession) -> Iterator[None]:
     """Free the scratch folders that this thread makes in a ``with`` block as soon as the block ends."""

@@ -95,7 +95,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
     Meanwhile, warn of every batch in which rows landed behind the watermark.
     """
-    last_seen = dict.fromkeys(queries, -1)
+    last_seen = dict.fromkeys(queries, "")
     try:
         ended = False
         while not ended:
@@ -106,12 +106,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
-def _warn_of_dropped_rows(query: StreamingQuery, after: int) -> int:
-    """Look at the batches after the given one, and return the last that dropped rows."""
-    for batch in query.recentProgress:
-        n_dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-        if n_dropped and batch.batchId > after:
-            after = batch.batchId
+def _warn_of_dropped_rows(query: StreamingQuery, after: str) -> str:
+    """Look at the batches that began after the given time, and return that of the last."""
+    latest = query.lastProgress
+    if latest is None or latest.timestamp <= after:
+        return after
+    batches = [batch for batch in query.recentProgress if batch.timestamp > after]
+    for batch in batches:
+        if n_dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
             message = "batch %d: at least %d rows landed behind the watermark: old copies, or files out of order"
-            logger.warning(message, after, n_dropped)
-    return after
+            logger.warning(message, batch.batchId, n_dropped)
+    return batches[-1].timestamp
