@@ -4,16 +4,13 @@
 2. Each set posts the head of its hash order to inverted lists. Most sets prove to have too many
    shingles of their own, and are done. Of the rest, those that may be similar meet in a list, and
    lists with the same first set form a neighbourhood.
-3. Neighbourhoods are cut into tiles of bounded size, each joined by ``set_skipping``. A tile returns
-   link counts and a spanning forest, never its pairs.
+3. Neighbourhoods are cut into ``tiles`` of bounded size, each joined by ``set_skipping``. A tile
+   returns link counts and a spanning forest, never its pairs.
 4. The forests are merged into connected components.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones; nothing else is approximate.
 """
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -22,17 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from journeykit.llm.batches import Batches, binary_array, by_text_size, bytes_of, map_batches, offsets_of
+from journeykit.llm.batches import Batches, by_text_size, map_batches, offsets_of
 from journeykit.llm.columns import carried, text_or_empty
 from journeykit.llm.components import connected_components
-from journeykit.llm.set_skipping import share_of, similar_sets
-from journeykit.llm.shingles import shingle_sets
+from journeykit.llm.set_skipping import share_of
+from journeykit.llm.shingles import Similarity, shingle_sets
+from journeykit.llm.tiles import find_links, load
 from journeykit.operators.skew import salted_join, spread_join
 from journeykit.sources.scratch import materialize
 
-# The zone holds this many times the share of a set's shingles that a similar set may lack.
-_ZONE_FACTOR = Fraction(3, 2)
-
 # A list is taken as long, and spread over tasks, if a sample of this share of the texts posts to it this often.
 _PROBE_SHARE, _PROBE_HITS = 0.01, 5
 
@@ -40,30 +35,6 @@ _PROBE_SHARE, _PROBE_HITS = 0.01, 5
 _MAX_LONG_LISTS = 100_000
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how much one task compares: two chunks of these sizes."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    chunk_sets: int = 512
-    chunk_shingles: int = 400_000
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.exact_threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-
-    @property
-    def exact_threshold(self) -> Fraction:
-        """The threshold as a ratio of integers, so that a pair exactly on it is linked."""
-        return Fraction(self.threshold).limit_denominator(10_000)
-
-    @property
-    def zone_end(self) -> int:
-        """The last hash of the zone, all of whose shingles every set posts."""
-        return math.ceil(min(_ZONE_FACTOR * (1 - self.exact_threshold), 1) * (2**64 - 1)) - 2**63
-
-
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -111,10 +82,11 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
     memberships = materialize(_neighbourhoods(_shared_postings(rows, sets), similarity))
-    seated = materialize(_seats(memberships, similarity).join(sets, "set_id"))
-    found = materialize(_join_tiles(_whole_sets(texts, seated, similarity), similarity.exact_threshold))
+    seats = materialize(_seats(memberships, similarity))
+    seated = materialize(_whole_sets(texts, sets.join(seats, "set_id", "left_semi"), similarity.shingle_words))
+    found = materialize(find_links(seated, seats, similarity))
 
-    roots = connected_components(found.select(F.col("set_id").alias("a"), F.col("tile_root").alias("b")))
+    roots = connected_components(found.select(F.col("set_id").alias("a"), F.col("reaches").alias("b")))
     linked = materialize(
         found.groupBy("set_id")
         .agg(F.sum("n_links").alias("n_links"))
@@ -148,7 +120,6 @@ def _profiles(batches: Batches, similarity: Similarity) -> Batches:
         needed = sizes - share_of(sizes, similarity.exact_threshold) + 1
         in_zone = np.array([shingles.searchsorted(zone_end, "right") for shingles in sets])
         lengths = np.maximum(in_zone, np.minimum(sizes, needed + needed // 4 + 4))
-        heads = np.concatenate([shingles[:length] for shingles, length in zip(sets, lengths)])
         yield pa.record_batch(
             {
                 "key": batch["key"],
@@ -156,7 +127,7 @@ def _profiles(batches: Batches, similarity: Similarity) -> Batches:
                 "size": sizes,
                 "spare": (lengths - needed).astype(np.int32),
                 "spare_in_zone": (in_zone - needed).astype(np.int32),
-                "head": pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), heads),
+                "head": _lists([shingles[:length] for shingles, length in zip(sets, lengths)]),
             }
         )
 
@@ -208,78 +179,29 @@ def _neighbourhoods(shared: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seats(memberships: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set with the neighbourhoods that it shares with others, and into how many ``chunks`` each is cut.
+    """The memberships of neighbourhoods that hold a new pair, with each one's ``load``.
 
-    A neighbourhood whose sets all have the same other home holds no new pair, and is left out.
+    One whose sets all have the same other home holds none.
     """
-    load = F.greatest(F.count("*") / similarity.chunk_sets, F.sum("size") / similarity.chunk_shingles)
     has_new_pairs = F.expr("count(*) > 1 AND (min(home) < max(home) OR min(home) = neighbourhood)")
-    sizes = memberships.groupBy("neighbourhood").agg(
-        has_new_pairs.alias("needed"), F.least(F.ceil(load), F.count("*")).alias("chunks")
-    )
-    chunked = salted_join(memberships, materialize(sizes.where("needed")), ["neighbourhood"])
-    return chunked.groupBy("set_id").agg(F.collect_list(F.struct("neighbourhood", "chunks")).alias("seats"))
+    loads = memberships.groupBy("neighbourhood").agg(has_new_pairs.alias("needed"), load(similarity).alias("load"))
+    return salted_join(memberships, materialize(loads.where("needed")), ["neighbourhood"]).drop("needed")
 
 
-def _whole_sets(texts: DataFrame, seated: DataFrame, similarity: Similarity) -> DataFrame:
-    """The seated sets with all their ``shingles``. Reading these few again costs less than storing all."""
+def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The wanted sets with all their ``shingles``. Reading these few again costs less than storing all."""
+    wanted = materialize(wanted.select("digest", "set_id", "first", "copies"))
     hashed = texts.select("key.text_hash", "text")
-    wanted = spread_join(hashed, seated.select("first.text_hash"), ["text_hash"], "left_semi")
-    shingled = map_batches(wanted, partial(_spelled_out, width=similarity.shingle_words), "digest BINARY, shingles BINARY")
-    return shingled.dropDuplicates(["digest"]).join(seated, "digest")
+    their_texts = spread_join(hashed, wanted.select("first.text_hash"), ["text_hash"], "left_semi")
+    shingled = map_batches(their_texts, partial(_spelled_out, width=width), "digest BINARY, shingles ARRAY<BIGINT>")
+    return shingled.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
 
 
 def _spelled_out(batches: Batches, width: int) -> Batches:
     for batch in by_text_size(batches):
         sets = shingle_sets(batch["text"].unique(), width)
-        shingles = binary_array(np.concatenate(sets), offsets_of([len(shingles) for shingles in sets]))
-        yield pa.record_batch({"digest": pa.array(map(xxh3_128_digest, sets), pa.binary()), "shingles": shingles})
-
-
-def _join_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join every pair of chunks of every neighbourhood."""
-    seated = sets.select("set_id", "copies", "shingles", F.col("seats.neighbourhood").alias("all"), F.inline("seats"))
-    copied = seated.select(
-        "set_id",
-        "copies",
-        "shingles",
-        "neighbourhood",
-        F.filter("all", lambda other: other < F.col("neighbourhood")).alias("earlier"),
-        F.pmod(F.xxhash64("set_id"), "chunks").alias("chunk"),
-        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("partner"),
-    )
-    tiles = copied.withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-    return tiles.groupBy("neighbourhood", "low", "high").applyInArrow(
-        lambda tile: _join_tile(tile, threshold), "set_id BIGINT, tile_root BIGINT, n_links BIGINT"
-    )
-
+        yield pa.record_batch({"digest": pa.array(map(xxh3_128_digest, sets), pa.binary()), "shingles": _lists(sets)})
 
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Each linked set with the smallest set that it reaches in this tile, and the links that the tile counts.
 
-    A pair is counted only in the first neighbourhood that has both, and there by the tile of their two chunks.
-    """
-    tile = tile.sort_by("set_id")
-    set_ids, copies, chunks, partners = (tile[name].to_numpy() for name in ("set_id", "copies", "chunk", "partner"))
-    content, offsets = bytes_of(tile["shingles"].combine_chunks())
-    earlier = tile["earlier"].to_pylist()
-    members: dict[int, list[int]] = {}
-    for number, neighbourhoods in enumerate(earlier):
-        for neighbourhood in neighbourhoods:
-            members.setdefault(neighbourhood, []).append(number)
-    met_in = {neighbourhood: np.array(numbers) for neighbourhood, numbers in members.items()}
-
-    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for number, similar in similar_sets(content.view(np.int64), np.diff(offsets) // 8, threshold):
-        reached = roots[similar]
-        if reached.min() < reached.max():
-            merged = np.zeros(len(tile), bool)
-            merged[reached] = True
-            roots[merged[roots]] = reached.min()
-        counted = chunks == partners[number]
-        counted[number] = False
-        for neighbourhood in earlier[number]:
-            counted[met_in[neighbourhood]] = False
-        n_links[number] = copies[similar[counted[similar]]].sum()
-    linked = np.bincount(roots)[roots] > 1
-    return pa.table({"set_id": set_ids[linked], "tile_root": set_ids[roots[linked]], "n_links": n_links[linked]})
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets))

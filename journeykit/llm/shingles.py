@@ -1,4 +1,8 @@
-"""Texts as sets of hashed word shingles."""
+"""Texts as sets of hashed word shingles, and when two such sets are similar."""
+
+import math
+from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +11,37 @@ from xxhash import xxh3_64_intdigest
 
 from journeykit.llm.batches import split_words
 
+# The zone at the start of the hash order holds this many times the share of a set that a similar one may lack.
+_ZONE_FACTOR = Fraction(3, 2)
+
 # An odd constant with well-spread bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are linked, and how much one task compares: two chunks of these sizes."""
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    chunk_sets: int = 512
+    chunk_shingles: int = 400_000
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.exact_threshold <= 1:
+            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair exactly on it is linked."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    @property
+    def zone_end(self) -> int:
+        """The last hash of the zone, all of whose shingles every set posts."""
+        return math.ceil(min(_ZONE_FACTOR * (1 - self.exact_threshold), 1) * (2**64 - 1)) - 2**63
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words, with A to Z in lower case.
 

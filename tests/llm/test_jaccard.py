@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from journeykit.llm import tiles
 from journeykit.llm.components import connected_components
 from journeykit.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
 from journeykit.llm.queries import duplicate_groups
@@ -83,6 +84,18 @@ def test_a_crowd_of_near_copies_is_cut_into_tiles_and_each_link_counted_once(spa
     assert_rows(groups, brute_force_groups(texts, width, Fraction(threshold)))
 
 
+def test_a_tight_crowd_meets_only_the_sets_at_its_edge(spark, monkeypatch):
+    tiled, cut = [], tiles._tiles
+    monkeypatch.setattr(tiles, "_tiles", lambda sets: tiled.extend(cut(sets).count().collect()) or cut(sets))
+    draw, base = random.Random(0), prose(1, 200).split()
+    texts = [[*edited(base, draw, 1), f"number{n}"] for n in range(600)] + [edited(base, draw, 4) for _ in range(8)]
+    texts = [" ".join(words) for words in texts + texts[:5]]
+    groups = near_duplicate_groups(frame(spark, "documents", enumerate(texts)), Similarity(chunk_sets=20))
+    assert_rows(groups, brute_force_groups(texts, 5, Fraction(4, 5)))
+    # Pairing all chunks would copy each set thirty times in each of its neighbourhoods.
+    assert 0 < sum(tile["count"] for tile in tiled) < 5 * len(texts)
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     sizes = {"a": (20, 17), "b": (100, 84)}
     texts = [" ".join(f"{name}{n}" for n in range(size + 3)) for name, pair in sizes.items() for size in pair]
