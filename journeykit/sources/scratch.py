@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -69,7 +69,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now into a scratch table, which later plans can prune and whose size they know."""
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize`` for the result of ``build``, freeing all the scratch tables that it took to get there."""
+    folder = scratch_folder(spark, "table")
+    with passing_scratch(spark):
+        return _stored(build(), folder)
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
