@@ -26,7 +26,7 @@ from journeykit.llm.set_skipping import share_of
 from journeykit.llm.shingles import Similarity, shingle_sets
 from journeykit.llm.tiles import find_links, load
 from journeykit.operators.skew import salted_join, spread_join
-from journeykit.sources.scratch import materialize
+from journeykit.sources.scratch import materialize, materialize_alone
 
 # A list is taken as long, and spread over tasks, if a sample of this share of the texts posts to it this often.
 _PROBE_SHARE, _PROBE_HITS = 0.01, 5
@@ -70,6 +70,10 @@ def _row_key() -> Column:
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, ``n_shingles`` and ``n_links``, and the ``first`` key of its component."""
+    return materialize_alone(docs.sparkSession, partial(_join_and_group, docs, similarity))
+
+
+def _join_and_group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(_row_key(), text_or_empty().alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, digest BINARY, size BIGINT, spare INT, spare_in_zone INT, head ARRAY<BIGINT>"
