@@ -21,9 +21,21 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 4 << 20
 
 _ARCHIVE = "journeykit-library.zip"
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Make a session ready to run this library's functions in tasks.
+
+    Unless the session has its own setting, Arrow batches are cut to ``BATCH_BYTES``. At Spark's default
+    size, both the executor and each of its Python workers hold on to buffers many times larger.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once an application, so that it need not be installed there."""
     package = Path(__file__).parents[1]
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
@@ -43,9 +55,14 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with a function of this library."""
-    ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    """``mapInArrow`` with a function of this library. Workers outlive tasks, so each task gives its memory back."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    prepare_executors(frame.sparkSession)
+    return frame.mapInArrow(run, schema)
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Batches:

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.definitions import SEED
-from journeykit.llm.batches import Batches, binary_array, by_text_size, bytes_of, map_batches, offsets_of, ship_library
+from journeykit.llm.batches import (
+    Batches,
+    binary_array,
+    by_text_size,
+    bytes_of,
+    map_batches,
+    offsets_of,
+    prepare_executors,
+)
 from journeykit.llm.chain_crf import ChainCrf, fit_chain_crf
 from journeykit.llm.columns import text_or_empty
 from journeykit.llm.line_features import FEATURES, Lines, describe_lines
@@ -79,7 +87,7 @@ def label_lines(docs: DataFrame, model: ChainCrf) -> DataFrame:
 
 
 def _scorer(docs: DataFrame, model: ChainCrf) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeykit.errors import DataError
-from journeykit.llm.batches import Batches, map_batches, owners_of, ranges, run_starts, ship_library
+from journeykit.llm.batches import Batches, map_batches, owners_of, prepare_executors, ranges, run_starts
 from journeykit.llm.columns import quotient
 from journeykit.operators.skew import block_running_totals, spread_join
 from journeykit.sources.scratch import materialize
@@ -65,7 +65,7 @@ def top_inner_products(
     if last_group is None or last_block is None:
         hits = spark.createDataFrame([], _HITS)
     else:
-        ship_library(spark)
+        prepare_executors(spark)
         rotation = spark.sparkContext.broadcast(_fit_rotation(offered, max(width, query_width, 1)))
 
         def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
