@@ -65,12 +65,6 @@ def loss_counts(*patterns: str) -> list[Column]:
     return expressions(*(f"count_if({_LOSS_PATTERN} = '{name}') AS n_{name}" for name in patterns))
 
 
-def without_repeats(steps: ColumnOrName) -> Column:
-    """An array of behaviours with consecutive repeats collapsed."""
-    steps = as_column(steps)
-    return F.filter(steps, lambda step, place: ~step.eqNullSafe(F.get(steps, place - 1)))
-
-
 def segment(n_views: ColumnOrName, n_buys: ColumnOrName, high_value_buys: int = HIGH_VALUE_BUYS) -> Column:
     """A user's segment: ``high_value``, ``buyer``, ``lost`` (viewed, never bought) or ``other``."""
     n_buys = as_column(n_buys)

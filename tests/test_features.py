@@ -56,6 +56,11 @@ def test_all_features_of_a_user_from_supplied_sessions(spark):
     }
 
 
+def test_the_top_category_s_share_leaves_out_events_without_one(spark):
+    events = events_of(spark, *((1, 0, "pv", 7, category) for category in (1, 1, 1, 2, None)), (2, 0, "pv", 7, None))
+    assert_rows(features.top_category_share(events), [(1, 2, 0.75), (2, 0, None)])
+
+
 def test_undefined_features_are_null_until_they_enter_the_matrix(spark):
     events = events_of(spark, (1, 0, "buy", None, None))
     users = features.labelled_features(events, build_sessions(events))
