@@ -2,9 +2,11 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ BATCH_BYTES = 4 << 20
 _ARCHIVE = "journeykit-library.zip"
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# What this Python worker's current task has asked to keep, and what the task before it did.
+_kept: dict[Hashable, Any] = {}
+_inherited: dict[Hashable, Any] = {}
+
 
 def prepare_executors(spark: SparkSession) -> None:
     """Make a session ready to run this library's functions in tasks.
@@ -54,12 +60,35 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+@contextmanager
+def frugal_task() -> Iterator[None]:
+    """Give a task's memory back at its end, since its Python worker lives on beside the executor.
+
+    With the system's allocator, Arrow and NumPy reuse each other's free memory, and both can release it.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        _inherited.clear()
+        _inherited.update(_kept)
+        _kept.clear()
+        pa.system_memory_pool().release_unused()
+
+
+def kept_between_tasks(key: Hashable, make: Callable[[], Any]) -> Any:
+    """A costly object that a Python worker keeps for as long as each of its tasks asks for it."""
+    if key not in _kept:
+        _kept[key] = _inherited.pop(key) if key in _inherited else make()
+    return _kept[key]
+
+
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with a function of this library. Workers outlive tasks, so each task gives its memory back."""
+    """``mapInArrow`` with a function of this library."""
 
     def run(batches: Batches) -> Batches:
-        yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        with frugal_task():
+            yield from function(batches)
 
     prepare_executors(frame.sparkSession)
     return frame.mapInArrow(run, schema)

@@ -19,6 +19,7 @@ from journeykit.llm.batches import (
     binary_array,
     by_text_size,
     bytes_of,
+    frugal_task,
     map_batches,
     offsets_of,
     prepare_executors,
@@ -91,9 +92,10 @@ def _scorer(docs: DataFrame, model: ChainCrf) -> Column:
 
     @F.arrow_udf("double")
     def quality(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            slices = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
-            yield pa.array(np.concatenate([np.empty(0), *(_scores(part["text"], model) for part in slices)]))
+        with frugal_task():
+            for texts in columns:
+                slices = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
+                yield pa.array(np.concatenate([np.empty(0), *(_scores(part["text"], model) for part in slices)]))
 
     return quality(text_or_empty())
 

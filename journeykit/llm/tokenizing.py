@@ -1,6 +1,6 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ from journeykit.llm.batches import (
     WordCache,
     binary_array,
     by_text_size,
+    kept_between_tasks,
     map_batches,
     offsets_of,
     owners_of,
@@ -26,7 +27,7 @@ from journeykit.llm.columns import valid_text
 ID_TYPE = np.dtype("<u4")
 
 # The tokenizer's results take about a kilobyte a string, so it gets only this many at once.
-_STRINGS_PER_CALL = 10_000
+_STRINGS_PER_CALL = 2000
 
 
 def tokenize_in_pieces(
@@ -73,15 +74,10 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder a Python worker, so that its words outlast a task."""
-    return _Encoder(definition)
-
-
 def _pieces(batches: Batches, definition: Broadcast, end_id: int, max_length: int, by_word: bool) -> Batches:
+    encoder = kept_between_tasks(definition.value, lambda: _Encoder(definition.value))
     for batch in by_text_size(batches):
-        ids, offsets = _encoder(definition.value).encode(batch["text"], by_word)
+        ids, offsets = encoder.encode(batch["text"], by_word)
         ids = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE, copy=False)
         doc_lengths = np.diff(offsets).astype(np.int64) + 1
         n_pieces = -(-doc_lengths // max_length)

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from journeykit.llm.batches import WordCache, by_text_size, split_words
+from journeykit.llm.batches import WordCache, by_text_size, frugal_task, kept_between_tasks, split_words
 from journeykit.llm.columns import WORD
 
 TEXTS = st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85 abé", max_size=12), min_size=1, max_size=8)
@@ -43,3 +43,14 @@ def test_the_word_cache_gives_the_function_s_values_whether_or_not_it_overflows(
     for words in map(list, lookups):
         assert cache.lookup(pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
     assert max_bytes < 100 or len(computed) == len(set(computed))
+
+
+def test_a_worker_keeps_an_object_only_while_its_tasks_ask_for_it():
+    def task(key: str) -> object:
+        with frugal_task():
+            return kept_between_tasks(key, object)
+
+    first = task("tokenizer")
+    assert task("tokenizer") is first
+    task("something else")
+    assert task("tokenizer") is not first
