@@ -6,6 +6,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -25,6 +26,9 @@ BATCH_BYTES = 4 << 20
 _ARCHIVE = "journeykit-library.zip"
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Spark refuses a second file of the same name, so threads must not ship the library at once.
+_SHIPPING = Lock()
+
 # What this Python worker's current task has asked to keep, and what the task before it did.
 _kept: dict[Hashable, Any] = {}
 _inherited: dict[Hashable, Any] = {}
@@ -38,7 +42,8 @@ def prepare_executors(spark: SparkSession) -> None:
     """
     if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
         spark.conf.set(_ARROW_BYTES_SETTING, BATCH_BYTES)
-    _ship_library(spark)
+    with _SHIPPING:
+        _ship_library(spark)
 
 
 def _ship_library(spark: SparkSession) -> None:
