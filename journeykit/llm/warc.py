@@ -35,8 +35,10 @@ from journeykit.llm.warc_format import (
     base32,
     format_record,
     header_safe,
+    new_draft,
     open_location,
     parse_records,
+    publish,
     published,
     whole_number,
 )
@@ -56,6 +58,7 @@ _NO_URL = "about:blank"
 _GZIP = 16 + zlib.MAX_WBITS
 
 _WRITTEN = pa.schema({"path": pa.string(), "n_records": pa.int64()})
+_DRAFTED = _WRITTEN.append(pa.field("draft", pa.string()))
 _NORMALIZED = pa.schema({"source": pa.string(), "path": pa.string(), "n_records": pa.int64(), "error": pa.string()})
 _RECORDS = pa.schema(
     {
@@ -86,14 +89,18 @@ def write_archives(
     ``response`` and the others ``revisit`` it. Null ids come last, and of repeated rows just one is the
     response. A null page is empty, and a null URL is ``about:blank``. Other columns are ignored.
     A task starts a new archive after ``max_file_bytes`` of records. The folder must hold no archives yet.
+
+    A task that is run again may get its rows in another order and cut other archives. So tasks write
+    hidden drafts, and only those of the attempts that Spark accepted are published. The others stay hidden.
     """
     if exists(pages.sparkSession, f"{folder}/*.warc.gz"):
         raise JourneyError(f"{folder} already holds archives")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(
-        _write_files, folder=_qualified(pages.sparkSession, folder), date=date, max_bytes=max_file_bytes, level=level
+        _write_drafts, folder=_qualified(pages.sparkSession, folder), date=date, max_bytes=max_file_bytes, level=level
     )
-    return materialize(map_batches(_captures(pages, min_revisit_bytes), write, from_arrow_schema(_WRITTEN)))
+    drafts = map_batches(_captures(pages, min_revisit_bytes), write, from_arrow_schema(_DRAFTED))
+    return materialize(map_batches(_task_per_row(drafts), _publish_drafts, from_arrow_schema(_WRITTEN)))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,12 +184,13 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _write_files(batches: Batches, folder: str, date: str, max_bytes: int, level: int) -> Batches:
+def _write_drafts(batches: Batches, folder: str, date: str, max_bytes: int, level: int) -> Batches:
     captures, task = _rows(batches), TaskContext.get().partitionId()
     for number, first in enumerate(captures):
         path = f"{folder}/pages-{task:06d}-{number:03d}.warc.gz"
         deflater, n_bytes = zlib.compressobj(level, wbits=_GZIP), 0
-        with published(path) as archive:
+        draft, archive = new_draft(path)
+        with archive:
             for n_records, capture in enumerate(chain([first], captures), start=1):
                 record = _page_record(capture, folder, f"{path}#{n_records}", date)
                 archive.write(deflater.compress(record))
@@ -190,7 +198,14 @@ def _write_files(batches: Batches, folder: str, date: str, max_bytes: int, level
                 if n_bytes >= max_bytes:
                     break
             archive.write(deflater.flush())
-        yield pa.RecordBatch.from_pylist([{"path": path, "n_records": n_records}], _WRITTEN)
+        yield pa.RecordBatch.from_pylist([{"path": path, "n_records": n_records, "draft": draft}], _DRAFTED)
+
+
+def _publish_drafts(batches: Batches) -> Batches:
+    for batch in batches:
+        for row in batch.to_pylist():
+            publish(row["draft"], row["path"])
+        yield batch.select(_WRITTEN.names)
 
 
 def _page_record(capture: dict, folder: str, place: str, date: str) -> bytes:

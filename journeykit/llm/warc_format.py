@@ -101,13 +101,29 @@ def open_location(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, safe='/:@')}")
 
 
+def new_draft(path: str) -> tuple[str, BinaryIO]:
+    """Open a hidden file beside ``path``, under a name that no other attempt of the task shares."""
+    folder, name = posixpath.split(path)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, location = open_location(draft)
+    file_system.create_dir(posixpath.dirname(location))
+    return draft, file_system.open_output_stream(location, compression=None, buffer_size=_READ_BYTES)
+
+
+def publish(draft: str, path: str) -> None:
+    """Give a finished draft its own name. Doing so again changes nothing."""
+    (file_system, source), (_, target) = open_location(draft), open_location(path)
+    try:
+        file_system.move(source, target)
+    except FileNotFoundError:
+        if not file_system.get_file_info(target).is_file:
+            raise
+
+
 @contextmanager
 def published(path: str) -> Iterator[BinaryIO]:
-    """Write a file under a hidden name and give it its own once it is whole, so that a task can be run again."""
-    file_system, target = open_location(path)
-    folder, name = posixpath.split(target)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_READ_BYTES) as stream:
+    """Write a draft and publish it once it is whole. Every attempt of the task must write the same bytes."""
+    draft, stream = new_draft(path)
+    with stream:
         yield stream
-    file_system.move(draft, target)
+    publish(draft, path)

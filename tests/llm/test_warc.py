@@ -10,6 +10,7 @@ from journeykit.errors import JourneyError
 from journeykit.llm import warc
 from journeykit.llm.queries import archived_pages
 from journeykit.llm.queries_sql import ARCHIVED_PAGES
+from journeykit.llm.warc_format import new_draft, publish
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_matches_sql, frame, odd_tables
 
@@ -54,6 +55,19 @@ def test_every_page_can_be_restored_from_its_record_or_the_one_it_revisits(spark
         warc.write_archives(frame(spark, "pages", pages), whole)
 
 
+def test_a_draft_may_be_published_twice_but_a_lost_one_is_an_error(tmp_path):
+    path = tmp_path / "pages.warc.gz"
+    draft, stream = new_draft(str(path))
+    with stream:
+        stream.write(b"whole")
+    assert not path.exists()
+    for _ in range(2):
+        publish(draft, str(path))
+    assert path.read_bytes() == b"whole"
+    with pytest.raises(FileNotFoundError):
+        publish(draft, str(tmp_path / "other.warc.gz"))
+
+
 def test_a_url_cannot_add_a_header(spark, tmp_path):
     pages = frame(spark, "pages", [(1, "http://example.org/\r\nWARC-Type: revisit", "")])
     written = warc.write_archives(pages, str(tmp_path))
