@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
-from journeykit.models import evaluation, monitoring, scaling
-from journeykit.operators import cohorts, losses, observation, reports, retention, segments, sessions
+from journeykit.models import evaluation, monitoring, scaling, splits
+from journeykit.operators import cohorts, funnels, losses, observation, quality, reports, retention, segments, sessions
+from journeykit.operators.events import filter_behavior, normalize_events
 from journeykit.operators.shapes import constant_rows
 from tests.compare import assert_rows
 from tests.shop import DAY, START, events_of, utc
@@ -24,6 +25,14 @@ def tracked(spark):
     return constant_rows(spark, schema, rows)
 
 
+@pytest.fixture(scope="module")
+def ten_events(spark):
+    """Five views, two carts, a favourite, a purchase and an unknown behaviour, on three items of two categories."""
+    buyer = [(1, 0, "pv", 1, 7), (1, 1, "pv", 2, 7), (1, 2, "cart", 2, 7), (1, 3, "buy", 2, 7)]
+    browser = [(2, 4, "pv", 3, 8), (2, 5, "pv", 3, None), (2, 6, "cart", 3, 8), (2, 7, "fav", None, 8)]
+    return events_of(spark, *buyer, *browser, (3, 8, "pv", 1, 7), (3, DAY, "PV", 1, 7))
+
+
 @pytest.fixture(scope="module")
 def cases(spark):
     rows = [(n, *case, "run") for n, case in enumerate([(1, 0.9), (0, 0.6), (1, 0.6), (0, 0.3), (0, 0.3)])]
@@ -31,6 +40,61 @@ def cases(spark):
     return evaluation.scored_cases(constant_rows(spark, schema, rows))
 
 
+def test_normalize_events_keeps_rows_whose_time_cannot_be_read(spark):
+    rows = [("2025-03-03 00:01:05", "pv"), ("1969-12-31 23:59:59", "PV"), ("2025-02-30 10:00:00", "buy"), (None, None)]
+    log = normalize_events(constant_rows(spark, "at STRING, behavior_type STRING", rows), "at")
+    expected = [(START + 65, utc(START + 65), True), (-1, utc(-1), False), (None, None, True), (None, None, False)]
+    assert_rows(log.select("epoch_s", "ts", "is_known"), expected)
+
+
+def test_filter_behavior_matches_exactly(ten_events):
+    assert_rows(filter_behavior(ten_events, "pv", "buy").groupBy("user_id").count(), [(1, 3), (2, 2), (3, 1)])
+
+
+def test_dataset_profile_and_behavior_distribution(ten_events):
+    assert_rows(reports.dataset_profile(ten_events), [(10, 5, 2, 1, 1, 1, 3, 3, 2, utc(START), utc(START + DAY))])
+    expected = [("pv", 5, 5 / 9), ("cart", 2, 2 / 9), ("fav", 1, 1 / 9), ("buy", 1, 1 / 9)]
+    assert_rows(reports.behavior_distribution(ten_events), expected)
+
+
+def test_sample_vs_full(ten_events):
+    assert_rows(
+        quality.sample_vs_full(ten_events, ten_events.where("user_id = 1")),
+        [
+            ("pv_share", 50.0, 50.0, 0.0),
+            ("cart_share", 20.0, 25.0, 5.0),
+            ("fav_share", 10.0, 0.0, 10.0),
+            ("buy_share", 10.0, 25.0, 15.0),
+            ("buy_per_pv", 20.0, 50.0, 30.0),
+        ],
+    )
+
+
+def test_both_funnels(tracked):
+    assert_rows(funnels.user_funnel(tracked), [(4, 3, 3, 1, 1.0, 1 / 3, 1 / 3)])
+    by_user = [("user", "pv", 3, 1.0, None), ("user", "cart", 3, 1.0, 1.0), ("user", "buy", 1, 1 / 3, 1 / 3)]
+    by_visit = [("session", "pv", 5, 1.0, None), ("session", "cart", 3, 0.6, 0.6), ("session", "buy", 1, 0.2, 1 / 3)]
+    assert_rows(funnels.funnel_stages(tracked, sessions.supplied_sessions(tracked)), by_user + by_visit)
+
+
+def test_high_value_users(spark):
+    purchases = [(user, second, "buy") for user in (2, 3, 4) for second in range(user)]
+    assert_rows(segments.high_value_users(events_of(spark, *purchases, (2, 9, "cart")), min_buys=3), [(3, 3), (4, 4)])
+
+
+def test_cohort_means_pass_over_nulls(spark):
+    users = constant_rows(spark, "bought INT, n_cart BIGINT", [(1, 4), (1, 1), (0, 3), (0, None), (0, 0)])
+    assert_rows(cohorts.cohort_means(users, ["n_cart"]), [("n_cart", 2.5, 1.5)])
+
+
+def test_time_split_includes_both_ends_of_the_label_period(spark):
+    window = observation.ObservationWindow(START, START + 7 * DAY, START + 10 * DAY)
+    inside = [(1, 7 * DAY, "buy"), (2, 0, "pv"), (2, 10 * DAY, "buy")]
+    outside = [(3, 7 * DAY - 1, "buy"), (3, 10 * DAY + 1, "buy"), (4, 7 * DAY + 1, "buy")]
+    users = splits.time_split(events_of(spark, *inside, *outside), window)
+    assert_rows(users.select("user_id", "bought"), [(1, 1), (2, 1), (3, 0)])
+
+
 def test_core_summary(tracked):
     summary = reports.core_summary(tracked, sessions.supplied_sessions(tracked))
     assert_rows(summary, [(9, 5, 1, 2, 3, 1, 0.6, 0.2, 0.4, 2 / 3, 1, 2, 1, 0.25, 0.5, 0.25)])
