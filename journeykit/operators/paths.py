@@ -11,19 +11,20 @@ from journeykit.definitions import PATH_SEPARATOR
 from journeykit.functions.behaviors import session_flags
 from journeykit.functions.columns import expressions
 from journeykit.operators.sessions import describe_sessions, merged_totals, slice_totals
+from journeykit.operators.skew import CrowdSearch
 from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, running, with_pieces
 
 RAW, COMPRESSED = "raw", "compressed"
 
 
-def _runs(events: DataFrame, timeline: Timeline) -> DataFrame:
+def _runs(events: DataFrame, timeline: Timeline, search: CrowdSearch | None = None) -> DataFrame:
     """The last event of each run of one behaviour in a piece, which is about every third event.
 
     Its ``place`` in the piece tells how long the run was. It also carries the time and the user of
     the piece's first event.
     """
     in_piece, behavior = timeline.within_piece(events), F.col("behavior_type")
-    placed = with_pieces(events, timeline).withColumns(
+    placed = with_pieces(events, timeline, search).withColumns(
         {
             "place": F.row_number().over(in_piece),
             "ends_run": ~behavior.eqNullSafe(F.lead(behavior).over(in_piece)),
@@ -34,14 +35,14 @@ def _runs(events: DataFrame, timeline: Timeline) -> DataFrame:
     return placed.where("ends_run")
 
 
-def _spell_pieces(events: DataFrame, timeline: Timeline, *carried: str) -> DataFrame:
+def _spell_pieces(events: DataFrame, timeline: Timeline, *carried: str, search: CrowdSearch | None = None) -> DataFrame:
     """One row per piece with its totals and each ``<kind>_text``, in which a separator precedes every step.
 
     Everything is read from one list of the runs: beside a list, every further aggregate is slow.
     Texts that go unused are never built.
     """
     run = f"struct(place, `{timeline.clock}` AS at, behavior_type AS step)"
-    pieces = _runs(events, timeline).groupBy(*timeline.piece_key, "first_at", *carried)
+    pieces = _runs(events, timeline, search).groupBy(*timeline.piece_key, "first_at", *carried)
     run_text = f"repeat('{PATH_SEPARATOR}' || run.step, run.place - coalesce(get(runs, i - 1).place, 0))"
     spelled = pieces.agg(F.expr(f"sort_array(collect_list({run})) AS runs")).selectExpr(
         "* EXCEPT (runs)",
@@ -83,15 +84,16 @@ def _join_pieces(pieces: DataFrame, timeline: Timeline, *extra: Column) -> DataF
     return describe_sessions(sessions.agg(*merged_totals(), *extra, *expressions(*merged)), timeline)
 
 
-def session_summary(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
+def session_summary(events: DataFrame, timeline: Timeline = BY_GAP, search: CrowdSearch | None = None) -> DataFrame:
     """The rows of ``build_sessions`` with ``raw_sequence``, ``compressed_sequence`` and its length.
 
     Sessions are numbered on slim slices and the numbers joined to the texts, so the sessions of
-    one busy user are put together in different tasks. No path is cut short.
+    one busy user are put together in different tasks. No path is cut short. ``search`` may be the
+    events' ``crowded_slices``.
     """
     slice_key = [timeline.owner, "slice"]
     numbers = number_sessions(slice_totals(events, timeline), timeline).select(*slice_key, "session_no")
-    pieces = _spell_pieces(events, timeline).join(numbers, slice_key)
+    pieces = _spell_pieces(events, timeline, search=search).join(numbers, slice_key)
     return _join_pieces(pieces, timeline).drop("raw_chars", "compressed_chars")
 
 

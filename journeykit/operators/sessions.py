@@ -9,7 +9,7 @@ from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flag
 from journeykit.functions.clock import utc_hour, utc_time
 from journeykit.functions.columns import expressions
 from journeykit.operators.shapes import as_rows, constant_rows
-from journeykit.operators.skew import salted_join
+from journeykit.operators.skew import CrowdSearch, salted_join
 from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, running, with_pieces, with_slices
 
 COMPARED_GAPS_MINUTES = (5, 15, 30, 60, 120)
@@ -93,16 +93,21 @@ def event_gaps(events: DataFrame, timeline: Timeline = BY_GAP) -> DataFrame:
 
 
 def join_sessions(
-    events: DataFrame, sessions: DataFrame, columns: Sequence[str], timeline: Timeline = BY_GAP
+    events: DataFrame,
+    sessions: DataFrame,
+    columns: Sequence[str],
+    timeline: Timeline = BY_GAP,
+    search: CrowdSearch | None = None,
 ) -> DataFrame:
     """Add columns of its session to each event; events of sessions that are not given drop out.
 
     The sessions must come from the same log and timeline. A session covers consecutive slices
-    and shares none with another, so this is an equi-join, not a range join.
+    and shares none with another, so this is an equi-join, not a range join. ``search`` may be the
+    events' ``crowded_slices``.
     """
     covered = F.sequence(timeline.slice_of(F.col("first_at")), timeline.slice_of(F.col("last_at")))
     index = sessions.select(timeline.owner, F.explode(covered).alias("slice"), *columns)
-    joined = salted_join(with_slices(events, timeline), index, [timeline.owner, "slice"])
+    joined = salted_join(with_slices(events, timeline), index, [timeline.owner, "slice"], search=search)
     return joined.select(*events.columns, *columns)
 
 

@@ -1,6 +1,6 @@
 """Ways to keep tasks small when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ _MAX_CROWDED_KEYS = 100_000
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
+# A call of ``crowded_keys`` with its arguments bound, which several plans over the same rows can share.
+CrowdSearch = Callable[[], DataFrame | None]
+
 
 def crowded_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Keys with too many rows for one task, each with the ``lanes`` (tasks) it would fill.
@@ -41,13 +44,15 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return salted_join(facts, lookup, keys, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", search: CrowdSearch | None = None
+) -> DataFrame:
     """Inner, left, semi or anti join of skewed facts to a lookup of any size that has few rows per key.
 
     The facts of each crowded key are dealt into lanes by the task that reads them, which spreads
     even identical rows. Only that key's lookup rows are copied into every lane.
     """
-    crowded = crowded_keys(facts, keys)
+    crowded = search() if search else crowded_keys(facts, keys)
     if crowded is None:
         return facts.join(lookup, keys, how)
     lanes = F.coalesce("lanes", F.lit(1))

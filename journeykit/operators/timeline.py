@@ -15,13 +15,14 @@ user, and their number depends on the time covered, not on how busy the user is.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, SESSION_GAP_MINUTES
 from journeykit.functions.columns import expressions, floor_div
-from journeykit.operators.skew import crowded_keys, ordered_blocks
+from journeykit.operators.skew import CrowdSearch, crowded_keys, ordered_blocks
 
 
 @dataclass(frozen=True)
@@ -104,11 +105,17 @@ def with_slices(events: DataFrame, timeline: Timeline) -> DataFrame:
     return events.withColumns({"slice": timeline.slice_of(F.col(timeline.clock)), "part": F.lit(0)})
 
 
-def with_pieces(events: DataFrame, timeline: Timeline) -> DataFrame:
+def crowded_slices(events: DataFrame, timeline: Timeline) -> CrowdSearch:
+    """A search for the slices that overfill a task. It scans the events once, however many plans ask."""
+    key = [timeline.owner, "slice"]
+    return cache(partial(crowded_keys, with_slices(events, timeline).select(*key), key))
+
+
+def with_pieces(events: DataFrame, timeline: Timeline, search: CrowdSearch | None = None) -> DataFrame:
     """Add each event's ``slice`` and ``part``, where only crowded slices have several parts."""
     sliced = with_slices(events, timeline)
     key = [timeline.owner, "slice"]
-    crowded = crowded_keys(sliced.select(*key), key)
+    crowded = (search or crowded_slices(events, timeline))()
     if crowded is None:
         return sliced
     dense = sliced.join(crowded, key, "left_semi").drop("part")

@@ -15,7 +15,7 @@ from journeykit.operators.features import labelled_features
 from journeykit.operators.paths import session_summary
 from journeykit.operators.quality import is_lengthened
 from journeykit.operators.sessions import build_sessions, join_sessions
-from journeykit.operators.timeline import Timeline
+from journeykit.operators.timeline import Timeline, crowded_slices
 from journeykit.plans.layout import EVENTS, SESSIONS, USERS
 from journeykit.runtime import run_together
 from journeykit.sources.files import read_note, write_note
@@ -51,15 +51,17 @@ def build_tables(
     """
     events, timeline, labels = valid_events(log), Timeline(gap_minutes), Observation()
     write_note(workspace.spark, workspace.path(_BUILD_NOTE), {})
+    search = crowded_slices(events, timeline)
     if with_paths:
-        n_sessions = _store_sessions_with_paths(workspace, events, timeline)
+        n_sessions = _store_sessions_with_paths(workspace, session_summary(events, timeline, search))
     else:
         n_sessions = workspace.write(SESSIONS, build_sessions(events, timeline))
 
     sessions = workspace.read(SESSIONS)
     tables = {USERS: labelled_features(events, sessions).observe(labels, F.avg("bought").alias("buyer_share"))}
     if with_events:
-        tables[EVENTS] = join_sessions(events, sessions, ["session_id"], timeline).withColumn("ts", utc_time("epoch_s"))
+        tagged = join_sessions(events, sessions, ["session_id"], timeline, search)
+        tables[EVENTS] = tagged.withColumn("ts", utc_time("epoch_s"))
     writes = {name: partial(workspace.write, name, rows) for name, rows in tables.items()}
     n_rows = run_together(workspace.spark, writes)
     report = TablesReport(n_rows.get(EVENTS), n_sessions, n_rows[USERS], labels.get["buyer_share"])
@@ -69,8 +71,8 @@ def build_tables(
     return report
 
 
-def _store_sessions_with_paths(workspace: Workspace, events: DataFrame, timeline: Timeline) -> int:
-    paths, summary = Observation(), session_summary(events, timeline).drop("raw_sequence")
+def _store_sessions_with_paths(workspace: Workspace, sessions: DataFrame) -> int:
+    paths, summary = Observation(), sessions.drop("raw_sequence")
     n_sessions = workspace.write(SESSIONS, summary.observe(paths, F.count_if(is_lengthened()).alias("lengthened")))
     if n_lengthened := paths.get["lengthened"]:
         raise DataError(f"compression lengthened the paths of {n_lengthened} sessions")

@@ -1,12 +1,14 @@
 """The properties that keep the plans workable on huge, skewed logs."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from journeykit.operators.skew import crowded_keys, running_totals, spread_join
 from journeykit.operators.timeline import BY_GAP, with_pieces
+from journeykit.plans.user_tables import build_tables
 from journeykit.queries import audience, conversion, evaluation, features, ingestion, journeys, reports, sessions
 from journeykit.queries.common import log_users
 from journeykit.runtime import session_settings
@@ -60,6 +62,14 @@ def test_a_spread_join_splits_the_hot_key_and_keeps_every_row(spark, stuck_clock
     assert_rows(spread, stuck_clock.join(lookup, "user_id", how).collect())
 
 
+def test_a_build_looks_for_crowded_slices_once(stuck_clock, workspace, monkeypatch):
+    search = Mock(wraps=crowded_keys)
+    for module in ("skew", "timeline"):
+        monkeypatch.setattr(f"journeykit.operators.{module}.crowded_keys", search)
+    report = build_tables(workspace, stuck_clock.selectExpr("*", "1L AS item_id", "1L AS category_id"))
+    assert (search.call_count, report.n_events, report.n_users) == (1, 30_000, 2001)
+
+
 def test_running_totals_of_a_large_group_are_taken_block_by_block(stuck_clock, plan_of):
     totals = running_totals(stuck_clock, ["behavior_type"], [F.desc("event_id")], {"n": F.lit(1)})
     assert re.search(r"hashpartitioning\(behavior_type#\w+, block#", plan_of(totals))
