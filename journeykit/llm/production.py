@@ -1,10 +1,11 @@
 """The settings with which the ready-made queries and the corpus pipeline run the operators."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.llm.chain_crf import ChainCrf
-from journeykit.llm.columns import fold
+from journeykit.llm.columns import fold, text_or_empty, words
+from journeykit.llm.filter_audit import LaterCopy
 from journeykit.llm.mixing import Recipe
 from journeykit.llm.quality_model import fit_quality_model
 from journeykit.llm.tokenizing import tokenize_in_pieces
@@ -44,3 +45,16 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     tokenizer = vocabulary_path(TOKENIZER_FILE, tokenizer_dir)
     pieces = tokenize_in_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def audited_filters() -> dict[str, Column | LaterCopy]:
+    """What fails: A, short texts; B, repetitive ones; C, shouting; D, spam symbols; E, copies of an earlier text."""
+    text = text_or_empty()
+    n_words = F.size(words(text)).cast("long")
+    return {
+        "A": n_words < 200,
+        "B": 100 * F.size(F.array_distinct(words(text))).cast("long") < 50 * n_words,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 2 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": LaterCopy(text),
+    }

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from journeykit.errors import DataError
 from journeykit.llm import production, warc
+from journeykit.llm.byte_bpe import decode_documents, encode_documents
 from journeykit.llm.chat import rotate_perspectives
 from journeykit.llm.columns import fold, text_or_empty
+from journeykit.llm.filter_audit import audit_orders, store_failing_ids
+from journeykit.llm.hard_negatives import Mining, mine_hard_negatives
 from journeykit.llm.jaccard import Similarity, near_duplicate_groups
 from journeykit.llm.language import fit_language_model, identify_languages
 from journeykit.llm.lattice import Pieces
@@ -16,7 +19,8 @@ from journeykit.llm.quality_model import score_documents
 from journeykit.llm.quality_rules import apply_rules
 from journeykit.llm.sharding import shard_documents
 from journeykit.llm.tables import read_corpus_table
-from journeykit.llm.top_k import quantized, top_inner_products
+from journeykit.llm.top_k import top_inner_products
+from journeykit.llm.vectors import quantized
 from journeykit.llm.vocabularies import vocabulary_path
 from journeykit.sources.scratch import scratch_folder
 
@@ -105,5 +109,37 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source and each order of five filters: what every step keeps, removes, repeats and costs in labels."""
+    ids = store_failing_ids(read_corpus_table(spark, data_dir, "documents"), production.audited_filters(), "source")
+    labels = read_corpus_table(spark, data_dir, "labels", "toxic")
+    losses = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return audit_orders(ids, losses, separator="")
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, five positives with three hard negatives each.
+
+    One id in seven is read as having the next label, to show what mining yields under noisy labels.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings", "label")
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    vectors = embeddings.select(
+        vec_id,
+        F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+        quantized(F.col("embedding"), scale=256).alias("vector"),
+    )
+    return mine_hard_negatives(vectors, vec_id % 50 == 0, Mining(positives=5, negatives=3, low_pct=50, high_pct=95))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every text by byte-level BPE and decode it again; give digests of the ids and of the bytes."""
+    ranks = vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return decode_documents(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def _held_out(n_folds: int, held_out: int) -> Column:
     return fold(n_folds).eqNullSafe(held_out).alias("held_out")

@@ -97,3 +97,58 @@ SELECT page_id, strlen(content) AS payload_bytes,
        coalesce(nullif(url, ''), 'about:blank') AS url
 FROM ranked
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           list_distinct([
+               if(len(words) < 200, 'A', NULL),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+               if(100 * len(regexp_extract_all(content, '[A-Z]')) > 2 * length(content), 'C', NULL),
+               if(regexp_matches(content, '[#$%&*|]'), 'D', NULL),
+               if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', NULL)]) AS fails
+    FROM texts),
+letters(letter) AS (VALUES ('A'), ('B'), ('C'), ('D'), ('E')),
+orders(names) AS (
+    SELECT [letter] FROM letters
+    UNION ALL SELECT list_append(names, letter) FROM orders JOIN letters ON NOT list_contains(names, letter)),
+steps AS (SELECT names, unnest(range(1, 6))::INT AS step FROM orders WHERE len(names) = 5),
+fates AS (
+    SELECT *, list_has_any(fails, names[:step - 1]) AS gone, list_contains(fails, names[step]) AS failing
+    FROM judged, steps),
+counts AS (
+    SELECT part, array_to_string(names, '') AS filter_order, step,
+           count(*) FILTER (NOT gone AND NOT failing) AS kept, count(*) FILTER (NOT gone AND failing) AS removed,
+           count(*) FILTER (gone AND failing) AS redundant, count(*) FILTER (fails = [names[step]]) AS unique_fails,
+           count(*) FILTER (NOT gone AND failing AND good) AS good_lost,
+           count(*) FILTER (NOT gone AND failing AND toxic) AS toxic_lost, names[step] AS letter
+    FROM fates GROUP BY part, names, step)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS filter
+FROM counts
+"""
+
+TRAINING_TRIPLETS = """
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS class,
+           [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0),
+scores AS MATERIALIZED (
+    SELECT a.row_no AS anchor, a.vec_id AS anchor_id, c.row_no, c.vec_id, a.class = c.class AS alike,
+           list_inner_product(a.vector, c.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors c ON a.vec_id <> c.vec_id WHERE a.vec_id % 50 = 0),
+positives AS (
+    FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor ORDER BY score DESC, vec_id) <= 5)
+SELECT p.anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY p.anchor, p.row_no ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n ON p.anchor = n.anchor
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""

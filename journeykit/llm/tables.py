@@ -16,12 +16,12 @@ COLUMNS = {
 }
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *also_needed: str) -> DataFrame:
     """Read a table from the folder of all of them, with every column it has."""
     path = input_path(data_dir, name)
     if not exists(spark, path):
         raise MissingInputError(f"there is no {name} at {path}")
     table = spark.read.parquet(path)
-    if missing := [column for column in COLUMNS[name] if column not in table.columns]:
+    if missing := [column for column in (*COLUMNS[name], *also_needed) if column not in table.columns]:
         raise MissingInputError(f"{path} lacks the columns {missing}")
     return table

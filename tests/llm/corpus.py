@@ -14,8 +14,8 @@ from tests.compare import assert_rows, table_rows
 _LONG, _TEXT = pa.int64(), pa.string()
 SCHEMAS = {
     "documents": pa.schema({"doc_id": _LONG, "text": _TEXT, "lang": _TEXT, "source": _TEXT}),
-    "labels": pa.schema({"doc_id": _LONG, "quality": pa.int32()}),
-    "embeddings": pa.schema({"vec_id": _LONG, "embedding": pa.list_(pa.float32())}),
+    "labels": pa.schema({"doc_id": _LONG, "quality": pa.int32(), "toxic": pa.int32()}),
+    "embeddings": pa.schema({"vec_id": _LONG, "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
     "pages": pa.schema({"page_id": _LONG, "url": _TEXT, "html": _TEXT}),
     "conversations": pa.schema({"conv_id": _LONG, "turn": _LONG, "role": _TEXT, "text": _TEXT}),
 }
@@ -24,6 +24,7 @@ SCHEMAS = {
 CLASHING = (
     *("carried", "document", "row", "key", "size", "Shard", "score", "kept", "host", "block", "length"),
     *("draw", "epoch", "domain", "n_words", "digest", "vector", "segment", "speaker", "a.b `c`"),
+    *("part", "prefix", "bit", "finding_0", "anchor", "is_anchor", "wave", "ids", "encoded", "decoded"),
 )
 
 LONG_WORDS = 60_000
@@ -67,11 +68,13 @@ def odd_tables() -> dict[str, list[tuple]]:
     documents += [(None, documents[6][1], "en", "src0"), (None, prose(98, 90), "en", "src0"), (None, None)]
 
     labels = [(n, int(n < 40)) for n in range(50)] + [(1, 1), (2, 0), (50, 0), (51, None), (None, 1), (777, 0)]
+    labels = [(*label, (0, 1, None)[place % 3]) for place, label in enumerate(labels)]
 
     draw = random.Random(1)
     embeddings = [(n * 10, [draw.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(4)]) for n in range(-5, 30)]
     embeddings += [(400, None), (450, [1.0, None, 0.0, 0.0]), (500, [float("nan")] * 4), (7, [float("inf")] * 4)]
     embeddings += [(None, [9.0] * 4), (550, [0.0] * 4), (600, [-0.001] * 4), embeddings[5], embeddings[6]]
+    embeddings = [(*row, (0, 1, 9, 0, 1, 9, None)[place % 7]) for place, row in enumerate(embeddings)]
 
     html = "<p>Grüße\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n</p>"
     pages = [(n, f"https://example.org/{n}", f"<p>{n % 7}</p>") for n in range(20, 0, -1)]
