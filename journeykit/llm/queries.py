@@ -17,7 +17,7 @@ from journeykit.llm.mixing import mix
 from journeykit.llm.packing import pack
 from journeykit.llm.quality_model import score_documents
 from journeykit.llm.quality_rules import apply_rules
-from journeykit.llm.sharding import shard_documents
+from journeykit.llm.sharding import longest_sentence, shard_documents
 from journeykit.llm.tables import read_corpus_table
 from journeykit.llm.top_k import top_inner_products
 from journeykit.llm.vectors import quantized
@@ -28,13 +28,15 @@ from journeykit.sources.scratch import scratch_folder
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes that keep equal texts together.
 
-    ``law`` says what is balanced. ``grown_shard`` is null, because a 25th shard would need a new run.
+    Texts that share their longest sentence are drawn together too. ``law`` says what is balanced.
+    ``grown_shard`` is null, because a 25th shard would need a new run.
     """
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return shard_documents(docs, n_shards=24).select(
+    docs, text = read_corpus_table(spark, data_dir, "documents"), text_or_empty()
+    checksum = F.crc32(text.cast("binary")).alias("text_crc32")
+    return shard_documents(docs, n_shards=24, link_by=longest_sentence(text), keep=["doc_id", checksum]).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

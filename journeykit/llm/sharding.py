@@ -1,24 +1,26 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom (2013). From an even random start, each sweep joins the links to the
-current shards, and every linked document asks for the shard where most of its neighbours are.
-The requests are summed into a bounded number of lots, which are granted as far as each shard's
-quota allows. Documents without links then fill the shards up to an even level.
+1. The few texts that weigh much, with their copies, are seated one by one. All other rows are poured in a seeded
+   order that keeps copies side by side, so the start is even and splits a group only at the border of a shard.
+2. The copies of a text in one shard become one weighted node, which from then on moves as a whole.
+3. ``label_propagation`` moves nodes towards their neighbours, between a lower and an upper quota.
+4. Documents that are neither linked nor copied fill the shards up to an even level.
 
 Only built-in Spark functions run on the executors.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from journeykit.definitions import SEED
-from journeykit.functions.columns import total
-from journeykit.llm.columns import carried, quotient, text_or_empty
+from journeykit.functions.columns import ColumnOrName, as_column, total
+from journeykit.llm.columns import carried, text_or_empty
+from journeykit.llm.label_propagation import Quota, propagate_labels, shard_loads
+from journeykit.operators.shapes import constant_rows, stacked
 from journeykit.operators.skew import block_running_totals, salted_join
 from journeykit.sources.scratch import materialize
 
@@ -28,13 +30,14 @@ RECORD_OVERHEAD_BYTES = 8
 # Lots are collected, and there are some for every pair of shards. For more shards, split each shard again.
 MAX_SHARDS = 256
 
-# Requests fall into classes by the links they save: 1, 2 to 3, 4 to 7, or more.
-_GAIN_CLASSES = 4
+# A text is heavy if fewer than this many like it, copies included, fill a shard. That bounds their number.
+_HEAVY_PER_SHARD = 32
 
-# Classes are cut into lanes until there are about this many lots, so that a quota can be filled closely.
-_WANTED_LOTS = 50_000
+# The pool of rows that may be poured into any shard.
+_LOOSE = -1
 
-_UNLINKED = -1
+# The shards that a pool of rows is poured into, in order, each with the bytes that it takes.
+_Portions = Sequence[tuple[int, float]]
 
 
 def shard_documents(
@@ -42,175 +45,153 @@ def shard_documents(
     n_shards: int,
     links: DataFrame | None = None,
     slack: float = 0.01,
-    max_sweeps: int = 10,
+    link_by: ColumnOrName | None = None,
+    keep: Sequence[ColumnOrName] | None = None,
+    max_sweeps: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Give every row its ``size``, its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    Equal texts are linked, and so are the ``(src_id, dst_id)`` pairs of ``links``; a pair given twice
-    pulls twice as hard, and one with an unknown id is ignored. Size is the text's UTF-8 bytes plus 8.
-    No shard exceeds the mean size by more than the share ``slack`` plus one document, so a group
-    that is larger than a shard is split.
+    Size is the text's UTF-8 bytes plus 8. Every shard is within the share ``slack`` of the mean size, give or
+    take one document. Equal texts share a shard unless that rule forbids it. Texts with an equal ``link_by``
+    value are linked, and so are the ``(src_id, dst_id)`` pairs of ``links``; a pair given twice pulls twice as
+    hard, and null values and unknown ids link nothing. Nodes move until no request can be granted, unless
+    ``max_sweeps`` is set.
 
-    A null text counts as empty. Rows with a null or repeated id are all placed; links go to one
-    row of an id. All input columns are kept, except those named like the three new ones. The
-    result does not depend on the order or partitioning of the rows.
+    All input columns are kept, except those named like the three new ones. With ``keep``, only those columns
+    are, and if they leave out the text, none is stored or shuffled.
+
+    A null text counts as empty, and a very long one is never cut. Rows with a null or repeated id are all
+    placed; links go to one text of an id. An empty table gives an empty one. Ties are settled by seeded hashes,
+    so the result does not depend on the order or partitioning of the rows.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be between 1 and {MAX_SHARDS}")
     stored = materialize(
         docs.select(
-            carried(docs, ["size", "shard", "slot"]),
+            F.struct(*keep).alias("carried") if keep else carried(docs, ["size", "shard", "slot"]),
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
-            F.xxhash64(text_or_empty()).alias("text_hash"),
+            F.xxhash64(F.lit(seed), text_or_empty()).alias("text_hash"),
             (F.octet_length(text_or_empty()).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+            (F.lit(None).cast("long") if link_by is None else as_column(link_by)).alias("link"),
         )
     )
-    nodes = materialize(_even_start(stored.drop("carried"), n_shards, seed))
-    edges = _copy_edges(nodes) if links is None else _copy_edges(nodes).union(_given_edges(nodes, links))
-    total_size = nodes.agg(total("size")).first()[0]
-
-    capacity = math.ceil(total_size / n_shards * (1 + slack))
-    linked = propagate_labels(nodes.select("node", "size", "shard"), edges, n_shards, capacity, max_sweeps)
-    places = _fill_and_number(nodes, linked, n_shards, total_size)
+    total_size = stored.agg(total("size")).first()[0]
+    quota = Quota(n_shards, total_size / n_shards * (1 - slack), total_size / n_shards * (1 + slack))
+    rows = materialize(_even_start(stored.drop("carried"), quota, total_size))
+
+    nodes = materialize(
+        rows.groupBy("node").agg(
+            F.sum("size").alias("size"),
+            F.count("*").alias("copies"),
+            *(F.min(name).alias(name) for name in ("shard", "text_hash", "link", "pool")),
+        )
+    )
+    given = [] if links is None else [_given_edges(rows, links)]
+    edges = materialize(stacked([_stars(nodes, "text_hash", F.col("copies")), _stars(nodes, "link", F.lit(1)), *given]))
+    ends = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), F.lit(True).alias("linked")).distinct()
+    bound = nodes.join(ends, "node", "left").where(f"linked OR copies > 1 OR pool != {_LOOSE}")
+    bound = materialize(bound.select("node", "size", "shard"))
+
+    filler = total_size - sum(shard_loads(bound, n_shards))
+    settled = propagate_labels(bound, edges, replace(quota, filler=filler), max_sweeps)
+    places = _fill_and_number(rows.drop("pool", "shard"), settled, n_shards, filler)
     return stored.join(places, "row").select("carried.*", "size", "shard", "slot")
 
 
+def longest_sentence(text: Column, min_chars: int = 40) -> Column:
+    """A value to link by, which near copies and excerpts often share: a hash of the longest sentence, if it is long."""
+    sentences = F.transform(F.split(text, r"[.\n]"), lambda part: F.struct(F.length(part), F.xxhash64(part)))
+    long_ones = F.filter(sentences.cast("array<struct<chars: int, hash: bigint>>"), lambda s: s.chars >= min_chars)
+    return F.array_max(long_ones).hash
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Store the result of ``shard_documents`` in a new folder, with a subfolder of sorted files for each shard."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def propagate_labels(nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: int, max_sweeps: int) -> DataFrame:
-    """Move ``(node, size, shard)`` rows along undirected ``(node, neighbour)`` edges; return the linked nodes.
+def _even_start(rows: DataFrame, quota: Quota, total_size: int) -> DataFrame:
+    """Give each row its first ``shard`` and its ``node``. Every heavy text is a ``pool`` of its own."""
+    texts = rows.groupBy("text_hash").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    is_heavy = F.col("size") > total_size / (quota.n_shards * _HEAVY_PER_SHARD)
+    heavy = sorted(texts.where(is_heavy).collect(), key=lambda text: (-text.size, text.text_hash))
+    seats, loads = _seat_heavy(heavy, quota, total_size)
+    portions = {**dict(enumerate(seats)), _LOOSE: _levelling(loads, total_size - sum(loads))}
 
-    No move takes a shard's linked nodes over ``capacity``. Two neighbours would swap shards for ever
-    if both moved at once, so a sweep moves either the nodes that follow a smaller node or the
-    others, whichever saves more links. It stops as soon as no request can be granted.
-    """
-    back = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    arcs = materialize(edges.select("node", "neighbour").union(back).where("node != neighbour"))
-    labels = nodes.join(arcs.select("node").distinct(), "node", "left_semi")
-    for sweep in range(max_sweeps):
-        requests = materialize(_requests(labels, arcs, n_shards, sweep))
-        lots = requests.groupBy("shard", "target", "follows_smaller", "lot").agg(
-            F.sum("size").alias("size"), F.sum("gain").alias("gain")
-        ).collect()
-        loads = _loads(lots, n_shards)
-        sides = ([lot for lot in lots if lot.follows_smaller is way] for way in (True, False))
-        options = (_grant(side, loads, capacity) for side in sides)
-        granted = max(options, key=lambda chosen: sum(lot.gain for lot in chosen))
-        if not granted:
-            return requests.select("node", "size", "shard")
-        numbers = ", ".join(str(lot.lot) for lot in granted)
-        labels = requests.selectExpr("node", "size", f"if(lot IN ({numbers}), target, shard) AS shard")
-    return labels
-
-
-def _even_start(rows: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Number the rows in a seeded order, and cut that order into shards of equal size."""
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
-    ranked = block_running_totals(drawn, [], ["draw", "doc_id", "row"], {"node": F.lit(1), "end": F.col("size")})
-    shard = quotient((2 * F.col("end") - F.col("size")) * n_shards, 2 * F.col("total_end"))
-    return ranked.select("row", "node", "doc_id", "text_hash", "size", shard.cast("int").alias("shard"))
-
-
-def _copy_edges(nodes: DataFrame) -> DataFrame:
-    """One edge from every copy of a text to its first copy."""
-    groups = nodes.groupBy("text_hash").agg(F.min("node").alias("neighbour"), F.count("*").alias("copies"))
-    hubs = materialize(groups.where("copies > 1"))
-    return salted_join(nodes.select("node", "text_hash"), hubs, ["text_hash"]).select("node", "neighbour")
-
-
-def _given_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    by_id = materialize(nodes.groupBy("doc_id").agg(F.min("node").alias("node")))
-    from_nodes = salted_join(links.select("src_id", "dst_id"), by_id.toDF("src_id", "node"), ["src_id"])
-    return salted_join(from_nodes, by_id.toDF("dst_id", "neighbour"), ["dst_id"]).select("node", "neighbour")
+    numbered = [(text.text_hash, pool) for pool, text in enumerate(heavy)]
+    pools = constant_rows(rows.sparkSession, "text_hash BIGINT, pool INT", numbered)
+    pooled = rows.join(F.broadcast(pools), "text_hash", "left").fillna(_LOOSE, "pool")
+    return _poured(pooled, portions).drop("place").withColumn("node", F.xxhash64("text_hash", "shard"))
 
 
-def _requests(labels: DataFrame, arcs: DataFrame, n_shards: int, sweep: int) -> DataFrame:
-    """Each node with the ``target`` shard that would cut fewest of its links, if that is not its own.
+def _seat_heavy(texts: Sequence[Row], quota: Quota, total_size: int) -> tuple[list[_Portions], list[float]]:
+    """Put each text's copies into the emptiest shard, and return their portions and the shards' loads.
 
-    Lots are numbered so that higher ones gain more. Nodes that follow the same neighbour share a
-    lane, so a full shard turns away whole groups and not a part of each.
+    They go there whole if that keeps the shard under its upper quota and leaves enough for all lower ones.
+    Otherwise they fill it to the mean, and the rest go on to the next.
     """
-    votes = (
-        salted_join(arcs, labels.selectExpr("node AS neighbour", "shard AS target"), ["neighbour"])
-        .groupBy("node", "target")
-        .agg(F.count("*").alias("votes"), F.min("neighbour").alias("leader"))
-    )
-    tally = labels.join(votes, "node").groupBy("node", "size", "shard").agg(
-        F.max(F.struct("votes", (-F.col("leader")).alias("precedence"), "leader", "target")).alias("best"),
-        total(F.when(F.col("target") == F.col("shard"), F.col("votes"))).alias("at_home"),
-    )
-    gain = F.col("best.votes") - F.col("at_home")
-    follows_smaller = F.col("best.leader") < F.col("node")
-    lanes = max(1, _WANTED_LOTS // (n_shards**2 * _GAIN_CLASSES))
-    lane = F.least(F.floor(F.log2(gain)), F.lit(_GAIN_CLASSES - 1)) * lanes + F.pmod(
-        F.xxhash64(F.lit(sweep), "best.leader"), F.lit(lanes)
-    )
-    lot = ((lane * n_shards + F.col("shard")) * n_shards + F.col("best.target")) * 2 + follows_smaller.cast("int")
-    request = {"target": F.col("best.target"), "gain": gain, "follows_smaller": follows_smaller, "lot": lot}
-    if_gainful = (F.when(gain > 0, part).alias(name) for name, part in request.items())
-    return tally.select("node", "size", "shard", *if_gainful)
+    seats, loads = [], [0.0] * quota.n_shards
+    for text in texts:
+        portions, n_left, copy_size = [], text.copies, text.size / text.copies
+        while n_left:
+            shard = loads.index(min(loads))
+            unclaimed = total_size - sum(max(load, quota.lower) for load in loads)
+            room = min(quota.upper, max(loads[shard], quota.lower) + unclaimed) - loads[shard]
+            up_to_mean = max(1, round((total_size / quota.n_shards - loads[shard]) / copy_size))
+            n_taken = n_left if n_left * copy_size <= room else min(n_left, up_to_mean)
+            portions.append((shard, n_taken * copy_size))
+            loads[shard] += n_taken * copy_size
+            n_left -= n_taken
+        seats.append(portions)
+    return seats, loads
+
+
+def _levelling(loads: Sequence[float], filler: float) -> _Portions:
+    """Share the filler out so that the emptiest shards rise to one level."""
+    level = min((filler + filled) / n_filled for n_filled, filled in enumerate(accumulate(sorted(loads)), start=1))
+    return [(shard, max(0.0, level - load)) for shard, load in enumerate(loads)]
+
+
+def _poured(rows: DataFrame, portions: Mapping[int, _Portions]) -> DataFrame:
+    """Add each row's ``place`` in its ``pool``, and the ``shard`` in whose portion of the pool its middle lies."""
+    plans = [
+        (pool, [shard for shard, _ in parts], [0.0, *accumulate(size for _, size in parts[:-1])])
+        for pool, parts in portions.items()
+    ]
+    plan = constant_rows(rows.sparkSession, "pool INT, shards ARRAY<INT>, starts ARRAY<DOUBLE>", plans)
+    amounts = {"place": F.lit(1), "end": F.col("size")}
+    ranked = block_running_totals(rows, ["pool"], ["text_hash", "doc_id", "row"], amounts)
+    portion = F.size(F.filter("starts", lambda start: start <= F.col("end") - F.col("size") / 2))
+    shard = F.element_at("shards", portion).alias("shard")
+    return ranked.join(F.broadcast(plan), "pool").select(*rows.columns, "place", shard)
 
 
-def _loads(rows: Sequence[Row], n_shards: int) -> list[int]:
-    loads = [0] * n_shards
-    for row in rows:
-        loads[row.shard] += row.size
-    return loads
+def _stars(nodes: DataFrame, key: str, weight: Column) -> DataFrame:
+    """An edge from every node to the first one with the same key."""
+    keyed = nodes.where(F.col(key).isNotNull())
+    hubs = keyed.groupBy(key).agg(F.min("node").alias("neighbour"), F.count("*").alias("n_nodes")).where("n_nodes > 1")
+    spokes = salted_join(keyed, materialize(hubs), [key]).where("node != neighbour")
+    return spokes.select("node", "neighbour", weight.cast("long").alias("weight"))
 
 
-def _grant(lots: Sequence[Row], loads: Sequence[int], capacity: int) -> list[Row]:
-    """The lots that can move together without overfilling a shard.
+def _given_edges(rows: DataFrame, links: DataFrame) -> DataFrame:
+    by_id = materialize(rows.groupBy("doc_id").agg(F.min("node").alias("node")))
+    from_nodes = salted_join(links.select("src_id", "dst_id"), by_id.toDF("src_id", "node"), ["src_id"])
+    edges = salted_join(from_nodes, by_id.toDF("dst_id", "neighbour"), ["dst_id"]).where("node != neighbour")
+    return edges.select("node", "neighbour", F.lit(1).cast("long").alias("weight"))
 
-    All are granted at first, so that even full shards can trade. Overfull shards then send their
-    least valuable lots home, and at last those that fit after all are let in again.
-    """
-    limits = [max(capacity, load) for load in loads]
-    loads = list(loads)
-
-    def move(lot: Row, direction: int) -> None:
-        loads[lot.shard] -= direction * lot.size
-        loads[lot.target] += direction * lot.size
-
-    arriving = defaultdict(list)
-    for lot in sorted(lots, key=lambda lot: -lot.lot):
-        arriving[lot.target].append(lot)
-        move(lot, 1)
-    refused, unchecked = [], set(arriving)
-    while unchecked:
-        shard = unchecked.pop()
-        while loads[shard] > limits[shard]:
-            refused.append(lot := arriving[shard].pop())
-            move(lot, -1)
-            unchecked.add(lot.shard)
-    granted = [lot for waiting in arriving.values() for lot in waiting]
-    for lot in reversed(refused):
-        if loads[lot.target] + lot.size <= limits[lot.target]:
-            move(lot, 1)
-            granted.append(lot)
-    return granted
-
-
-def _fill_and_number(nodes: DataFrame, linked: DataFrame, n_shards: int, total_size: int) -> DataFrame:
-    """Pour the unlinked nodes into the room that is left, and give each ``row`` its ``shard`` and ``slot``."""
-    loads = _loads(linked.groupBy("shard").agg(F.sum("size").alias("size")).collect(), n_shards)
-    free = total_size - sum(loads)
-    level = min((free + filled) / count for count, filled in enumerate(accumulate(sorted(loads)), start=1))
-    borders = F.lit(list(accumulate(max(0.0, level - load) for load in loads[:-1]))).cast("array<double>")
-
-    pooled = nodes.select("row", "node", "size").join(linked.selectExpr("node", "shard AS pool"), "node", "left")
-    amounts = {"place": F.lit(1), "end": F.col("size")}
-    ranked = block_running_totals(pooled.fillna(_UNLINKED, "pool"), ["pool"], ["node"], amounts)
-    poured = F.size(F.filter(borders, lambda border: border <= F.col("end") - F.col("size") / 2))
-    shard = F.when(F.col("pool") == _UNLINKED, poured).otherwise(F.col("pool"))
-    placed = materialize(ranked.select("row", "pool", "place", shard.alias("shard")))
 
-    # At most two rows a shard: its linked nodes take the first slots, and its unlinked ones the rest.
+def _fill_and_number(rows: DataFrame, settled: DataFrame, n_shards: int, filler: int) -> DataFrame:
+    """Pour the rows of no settled node into the room that is left, and give each ``row`` its ``shard`` and ``slot``."""
+    portions = {shard: [(shard, 0.0)] for shard in range(n_shards)}
+    portions[_LOOSE] = _levelling(shard_loads(settled, n_shards), filler)
+    pooled = salted_join(rows, settled.selectExpr("node", "shard AS pool"), ["node"], "left").fillna(_LOOSE, "pool")
+    placed = materialize(_poured(pooled, portions).select("row", "pool", "place", "shard"))
+
+    # At most two rows a shard: its settled nodes take the first slots, and its filler the rest.
     parts = placed.groupBy("shard", "pool").agg(F.max("place").alias("last"), F.count("*").alias("rows"))
     filled = F.sum("rows").over(Window.partitionBy("shard").orderBy(F.desc("pool")))
     shifts = parts.select("shard", "pool", (filled - F.col("last") - 1).alias("shift"))

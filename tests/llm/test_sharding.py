@@ -3,14 +3,19 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
+from journeykit.llm.label_propagation import Ledger, Quota, propagate_labels
 from journeykit.llm.queries import shard_manifest
-from journeykit.llm.sharding import _grant, shard_documents, write_shards
+from journeykit.llm.sharding import shard_documents, write_shards
+from journeykit.operators.shapes import constant_rows
 from tests.llm.corpus import CLASHING, frame, rows_of
 
 
@@ -22,7 +27,8 @@ def assert_even_and_gapless(rows, n_shards, slack=0.01):
     assert set(slots) <= set(range(n_shards))
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     largest = max((row.size for row in rows), default=0)
-    assert all(load <= loads.total() / n_shards * (1 + slack) + largest for load in loads.values())
+    mean = loads.total() / n_shards
+    assert all(abs(loads[shard] - mean) <= mean * slack + largest for shard in range(n_shards))
 
 
 def test_the_manifest_places_every_row_in_even_shards(spark, any_corpus, plain_corpus):
@@ -30,6 +36,7 @@ def test_the_manifest_places_every_row_in_even_shards(spark, any_corpus, plain_c
     assert manifest.schema.simpleString() == (
         "struct<doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int>"
     )
+    assert not any("text: string" in str(pq.read_schema(file.removeprefix("file://"))) for file in manifest.inputFiles())
     rows = manifest.collect()
     contents = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in docs]
     assert Counter(row[:3] for row in rows) == Counter((id_, len(text) + 8, zlib.crc32(text)) for id_, text in contents)
@@ -63,7 +70,51 @@ def test_propagation_finds_communities_although_every_shard_is_full(spark):
 def test_full_shards_trade_in_a_ring_and_turn_away_the_least_valuable_lot():
     lot = Row("shard", "target", "lot", "size")
     ring = [lot(0, 1, 9, 5), lot(1, 2, 8, 5), lot(2, 0, 7, 5)]
-    assert sorted(_grant([*ring, lot(2, 1, 1, 5)], [10, 10, 10], capacity=10)) == ring
+    assert Ledger([10, 10, 10], Quota(3, 10, 10)).trade([*ring, lot(2, 1, 1, 5)]) == ring
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 3), st.integers(1, 9))), st.integers(0, 30))
+@settings(deadline=None)
+def test_granted_lots_keep_both_quotas(requests, filler):
+    lot = Row("shard", "target", "lot", "size")
+    lots = [lot(shard, (shard + step) % 4, -n, size) for n, (shard, step, size) in enumerate(requests)]
+    for grant in (Ledger.trade, Ledger.one_way):
+        loads = [100] * 4
+        for moved in grant(Ledger(loads, Quota(4, 95, 105, filler)), lots):
+            loads[moved.shard] -= moved.size
+            loads[moved.target] += moved.size
+        assert max(loads) <= 105 and sum(max(95 - load, 0) for load in loads) <= filler
+
+
+@pytest.mark.parametrize("n_texts, n_copies, most_split", [(240, 100, 0), (250, 100, 10), (1003, 24, 23)])
+def test_a_corpus_of_nothing_but_copies_is_even_and_splits_few_groups(spark, n_texts, n_copies, most_split):
+    docs = spark.range(n_texts * n_copies).selectExpr("id AS doc_id", f"format_string('%06d', id % {n_texts}) AS text")
+    rows = shard_documents(docs, 24).collect()
+    assert_even_and_gapless(rows, 24)
+    shards_of_text = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
+    assert sum(n_shards > 1 for n_shards in shards_of_text.values()) <= most_split
+
+
+def propagated(spark, nodes, edges, quota):
+    nodes = constant_rows(spark, "node BIGINT, size BIGINT, shard INT", nodes)
+    edges = constant_rows(spark, "node BIGINT, neighbour BIGINT, weight BIGINT", edges)
+    return {row.node: row.shard for row in propagate_labels(nodes, edges, quota).collect()}
+
+
+def test_sweeps_go_on_until_no_single_move_would_cut_less(spark):
+    draw = random.Random(5)
+    edges = [(draw.randrange(60), draw.randrange(60), draw.randint(1, 4)) for _ in range(120)]
+    found = propagated(spark, [(node, 1, node % 5) for node in range(60)], edges, Quota(5, 0, 60, filler=1000))
+
+    def cut(shards):
+        return sum(weight for a, b, weight in edges if shards[a] != shards[b])
+
+    assert cut(found) == min(cut({**found, node: shard}) for node, shard in product(range(60), range(5)))
+
+
+def test_a_node_that_its_first_choice_turns_away_takes_its_second(spark):
+    nodes, edges = [(1, 10, 0), (2, 9, 1), (3, 1, 2), (4, 9, 2)], [(3, 1, 5), (3, 2, 1)]
+    assert propagated(spark, nodes, edges, Quota(3, 9, 10)) == {1: 0, 2: 1, 3: 1, 4: 2}
 
 
 def test_stored_shards_keep_all_columns_in_the_order_of_their_slots(spark, odd_corpus, tmp_path, tiny_tasks):
