@@ -6,199 +6,171 @@ k-th score. All vectors are rotated onto their singular directions, which moves
 into the leading coordinates; the Cauchy-Schwarz inequality bounds the rest. Only pairs whose
 bound reaches the k-th score are scored, exactly, in integers.
 
-Queries and candidates meet in tiles of bounded size. The block of the longest candidates goes
-first, and its scores decide which further blocks a query is sent to at all.
+No candidate vector is shuffled. They are stored in waves, the longest first, and each wave's scores
+decide which queries visit the next one at all.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeykit.errors import DataError
-from journeykit.llm.batches import Batches, map_batches, owners_of, prepare_executors, ranges, run_starts
-from journeykit.llm.columns import quotient
-from journeykit.operators.skew import block_running_totals, spread_join
-from journeykit.sources.scratch import materialize
+from journeykit.llm.batches import Batches, map_batches
+from journeykit.llm.vectors import (
+    HIGHEST,
+    LOWEST,
+    Blocks,
+    Leaders,
+    extent,
+    in_slices,
+    in_waves,
+    matrix_of,
+    paired_products,
+    usable_vectors,
+    visit,
+    wave_starts,
+)
+from journeykit.operators.shapes import constant_rows
+from journeykit.operators.skew import block_running_totals
+from journeykit.sources.scratch import materialize, materialize_alone
 
 # The leading coordinates hold at least this share of the candidates' squared length.
 _HEAD_ENERGY = 0.85
 
+# Only so many coordinates are rotated, which bounds the Gram matrix. Any further ones count towards the rest.
+_MAX_ROTATED = 1024
+
 # Bounds are computed in floating point, and raised by this share of the product of the lengths.
 _MARGIN = 1e-9
 
-# Candidates bounded at once, and pairs scored at once.
-_MAX_STRIDE, _PAIRS_AT_ONCE = 1024, 16_384
+# The pairs that a task bounds at once, and the components of those that it scores at once.
+_BOUNDS_AT_ONCE = _CELLS_AT_ONCE = 1 << 20
 
-_NO_SCORE = -(2**63)
 _HITS = "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
-def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if the vector is null or a component is null or no finite long."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.transform(scaled, lambda x: F.floor(x)))
-
-
-def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 2048, candidate_block: int = 8192
-) -> DataFrame:
+def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, blocks: Blocks = Blocks()) -> DataFrame:
     """Each query's k best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a candidate
-    with the query's own id is passed over. Rows with a null id, vector or component take no part.
-    Shorter vectors are padded with zeros. Repeated candidates each take a rank, and repeated
-    queries are each answered. Other columns are ignored. A score beyond 64 bits is an error.
+    Both inputs have a ``vec_id`` and an integer ``vector`` of any length. Ties go to the smaller id, and a
+    candidate with the query's own id is passed over. Rows with a null id, vector or component take no part.
+    Shorter vectors, empty ones too, are padded with zeros. Repeated candidates each take a rank, and repeated
+    queries are each answered. If either table is empty, so is the result. Other columns are ignored, whatever
+    their names. A score beyond 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    as_queries = {"place": "query", "vec_id": "query_id", "block": "group"}
-    asking = _in_blocks(queries, query_block).withColumnsRenamed(as_queries)
-    offered = _in_blocks(candidates, candidate_block).drop("place")
-    last_group, query_width = asking.agg(F.max("group"), F.max(F.size("vector"))).first()
-    last_block, width = offered.agg(F.max("block"), F.max(F.size("vector"))).first()
-    if last_group is None or last_block is None:
-        hits = spark.createDataFrame([], _HITS)
-    else:
-        prepare_executors(spark)
-        rotation = spark.sparkContext.broadcast(_fit_rotation(offered, max(width, query_width, 1)))
-
-        def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-            return search_tile(some_queries, some_candidates, rotation.value, k)
-
-        unbounded = asking.withColumns({"block": F.lit(0).cast("long"), "floor": F.lit(_NO_SCORE)})
-        hits = materialize(_search_tiles(unbounded, offered.where("block = 0"), last_group, search))
-        if last_block:
-            further = _worth_visiting(asking, hits, offered, last_block, k)
-            hits = hits.union(_search_tiles(further, offered.where("block > 0"), last_group, search))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return materialize_alone(queries.sparkSession, partial(_search_all, queries, candidates, k, blocks))
 
 
-def _in_blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """The usable vectors with their ``norm``, their ``place`` by descending norm, and their ``block``."""
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>")).where(
-        F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    )
+def _search_all(queries: DataFrame, candidates: DataFrame, k: int, blocks: Blocks) -> DataFrame:
+    spark = queries.sparkSession
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda summed, x: summed + x.cast("double") * x))
-    measured = materialize(usable.withColumns({"norm": norm, "row": F.monotonically_increasing_id()}))
-    ranked = block_running_totals(measured, [], [F.desc("norm"), "vec_id", "row"], {"place": F.lit(1)})
-    block = quotient(F.col("place") - 1, size).alias("block")
-    return materialize(ranked.select("vec_id", "vector", "norm", "place", block))
+    asking, offered = (usable_vectors(side).withColumn("norm", norm) for side in (queries, candidates))
+    asking = asking.withColumnsRenamed({"row": "query", "vec_id": "query_id"})
+    n_offered, width = extent(offered)
+    rotation = spark.sparkContext.broadcast(_fit_rotation(offered, max(width, extent(asking)[1])))
+    search, cells_per_query = partial(_search_with, rotation=rotation, k=k), rotation.value.width + 2 * k
 
-
-def _worth_visiting(asking: DataFrame, hits: DataFrame, offered: DataFrame, last_block: int, k: int) -> DataFrame:
-    """Each query with its k-th score so far as ``floor``, once for each later block that could reach it."""
-    floors = hits.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    longest = materialize(offered.groupBy("block").agg(F.max("norm").alias("longest")))
-    visits = asking.join(floors, "query", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
-    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(last_block).cast("long"))))
-    reachable = F.col("norm") * F.col("longest") * (1 + _MARGIN) >= F.col("floor")
-    return spread_join(visits, longest, ["block"]).where(reachable)
-
-
-def _search_tiles(visits: DataFrame, offered: DataFrame, last_group: int, search: Callable) -> DataFrame:
-    copies = offered.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(last_group).cast("long"))))
-    return visits.groupBy("group", "block").cogroup(copies.groupBy("group", "block")).applyInArrow(search, _HITS)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    best = constant_rows(spark, f"{_HITS}, rank INT", [])
+    for wave in _by_descending_norm(offered, n_offered, blocks):
+        hits = visit(_visitors(asking, best.where(F.col("rank") == k), wave), wave, search, _HITS, blocks, cells_per_query)
+        best = materialize(hits.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _by_descending_norm(offered: DataFrame, n_rows: int, blocks: Blocks) -> list[DataFrame]:
+    """The candidates in waves. Only norms and ids are sorted, to find the row with which each wave starts."""
+    starts, start = wave_starts(n_rows, blocks)[1:], F.lit(0)
+    if starts:
+        order = [F.desc("norm"), "vec_id", "row"]
+        ranked = block_running_totals(materialize(offered.drop("vector")), [], order, {"place": F.lit(1)})
+        for first in sorted(ranked.where((F.col("place") - 1).isin(starts)).collect(), key=lambda row: row.place):
+            ties = (F.col("norm") == first.norm) & (F.col("vec_id") >= first.vec_id)
+            start = F.when((F.col("norm") < first.norm) | ties, first.place - 1).otherwise(start)
+    return in_waves(offered.drop("row"), start, n_rows, blocks)
+
+
+def _visitors(asking: DataFrame, lasts: DataFrame, wave: DataFrame) -> DataFrame:
+    """The queries whose k-th best so far the wave's longest vector could reach, with that score and id."""
+    longest = wave.agg(F.max("norm")).first()[0] or 0.0
+    floors = lasts.select("query", F.col("score").alias("floor"), F.col("vec_id").alias("last_id"))
+    open_ends = {"floor": F.coalesce("floor", F.lit(LOWEST)), "last_id": F.coalesce("last_id", F.lit(HIGHEST))}
+    hopeful = F.col("norm") * longest * (1 + _MARGIN) >= F.col("floor")
+    return asking.join(floors, "query", "left").withColumns(open_ends).where(hopeful)
 
 
 @dataclass(frozen=True)
 class Rotation:
-    """The right singular vectors of the candidates as columns, strongest first, and how many form the head."""
+    """The candidates' right singular vectors as columns, strongest first, of which ``head`` lead, and their width."""
 
     basis: np.ndarray
     head: int
+    width: int
 
     def bounding(self, vectors: np.ndarray) -> np.ndarray:
         """Short vectors whose inner products are upper bounds: the head, the length of the rest, and the margin."""
-        rotated = vectors @ self.basis
+        rotated = np.hstack([vectors[:, : len(self.basis)] @ self.basis, vectors[:, len(self.basis) :]])
         rest, whole = np.linalg.norm(rotated[:, self.head :], axis=1), np.linalg.norm(rotated, axis=1)
         return np.column_stack([rotated[:, : self.head], rest, whole * _MARGIN**0.5])
 
 
 def _fit_rotation(offered: DataFrame, width: int) -> Rotation:
     """The SVD of all candidates, from their Gram matrix, of which each task sums its part."""
-    parts = map_batches(offered.select("vector"), partial(_gram_matrix, width=width), "cell BIGINT, value DOUBLE")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    _, energy, directions = np.linalg.svd(cells["value"].to_numpy().reshape(width, width))
-    return Rotation(directions.T, int(np.searchsorted(np.cumsum(energy), _HEAD_ENERGY * energy.sum())) + 1)
-
-
-def _gram_matrix(batches: Batches, width: int) -> Batches:
-    gram = np.zeros((width, width))
-    for batch in batches:
-        vectors = _matrix(batch["vector"], width).astype(float)
+    size = min(width, _MAX_ROTATED)
+    leading = offered.select(F.slice("vector", 1, size).alias("vector"))
+    parts = map_batches(leading, partial(_gram_matrix, size=size), "cell BIGINT, value DOUBLE")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    gram = np.bincount(cells["cell"].to_numpy(), cells["value"].to_numpy(), size * size)
+    _, energy, directions = np.linalg.svd(gram.reshape(size, size))
+    return Rotation(directions.T, int(np.searchsorted(np.cumsum(energy), _HEAD_ENERGY * energy.sum())) + 1, width)
+
+
+def _gram_matrix(batches: Batches, size: int) -> Batches:
+    gram = np.zeros((size, size))
+    for batch in in_slices(batches, size):
+        vectors = matrix_of(batch["vector"], size).astype(float)
         gram += vectors.T @ vectors
     yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[owners_of(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    return matrix
+def _search_with(batches: Batches, queries: pa.Table, rotation: Broadcast, k: int) -> Batches:
+    yield search_part(batches, queries, rotation.value, k)
 
 
-def search_tile(queries: pa.Table, candidates: pa.Table, rotation: Rotation, k: int) -> pa.Table:
-    """Each query's k best candidates of one tile, among those that reach its ``floor``."""
-    candidates = candidates.sort_by([("norm", "descending"), ("vec_id", "ascending")])
-    asking, offered = (_matrix(side["vector"].combine_chunks(), len(rotation.basis)) for side in (queries, candidates))
-    asking_bounds, offered_bounds = rotation.bounding(asking), rotation.bounding(offered)
+def search_part(batches: Batches, queries: pa.Table, rotation: Rotation, k: int) -> pa.RecordBatch:
+    """Each query's k best of some candidates, among those that are no worse than its ``floor`` and ``last_id``."""
+    asking = matrix_of(queries["vector"], rotation.width)
+    asking_bounds = rotation.bounding(asking)
     query_ids, query_norms = queries["query_id"].to_numpy(), queries["norm"].to_numpy()
-    ids, norms = candidates["vec_id"].to_numpy(), candidates["norm"].to_numpy()
-    best = _Leaders(queries["floor"].to_numpy(), k)
-
-    start, stride = 0, min(4 * k, _MAX_STRIDE)
-    while start < len(ids):
-        active = np.flatnonzero(query_norms * norms[start] * (1 + _MARGIN) >= best.floors)
-        if not len(active):
-            break
-        bounds = asking_bounds[active] @ offered_bounds[start : start + stride].T
-        rows, columns = np.nonzero(bounds >= best.floors[active, None])
-        query, candidate = active[rows], start + columns
-        hopeful = best.could_enter(query, ids[candidate], bounds[rows, columns]) & (ids[candidate] != query_ids[query])
-        query, candidate = query[hopeful], candidate[hopeful]
-        for first in range(0, len(query), _PAIRS_AT_ONCE):
-            some = slice(first, first + _PAIRS_AT_ONCE)
-            scores = _exact_products(asking[query[some]], offered[candidate[some]])
-            best.offer(query[some], ids[candidate[some]], scores)
-        start, stride = start + stride, min(2 * stride, _MAX_STRIDE)
-
-    found = queries.select(["query", "query_id"]).take(best.query)
-    return found.append_column("vec_id", pa.array(best.ids)).append_column("score", pa.array(best.scores))
-
-
-def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    scores = np.einsum("ij,ij->i", left, right)
-    if np.any(np.abs(np.einsum("ij,ij->i", left, right, dtype=float) - scores) > 2.0**62):
-        raise DataError("an inner product does not fit into 64 bits; quantize with a smaller scale")
-    return scores
-
-
-class _Leaders:
-    """The best pairs so far, in order, and for each query the score and id that a newcomer must beat."""
-
-    def __init__(self, floors: np.ndarray, k: int):
-        self.floors, self._last_ids, self._k = floors.copy(), np.full(len(floors), np.iinfo(np.int64).max), k
-        self.query = self.ids = self.scores = np.empty(0, np.int64)
-
-    def could_enter(self, query: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """False where a pair can at best tie and would lose the tie, as most copies of one vector do."""
-        return (bounds >= self.floors[query] + 1.0) | (ids <= self._last_ids[query])
-
-    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        enters = scores >= self.floors[query]
-        query, ids, scores = (
-            np.concatenate([kept, new[enters]])
-            for kept, new in ((self.query, query), (self.ids, ids), (self.scores, scores))
-        )
-        order = np.lexsort((ids, ~scores, query))
-        rank = ranges(1, np.diff(run_starts(query[order]), append=len(order)))
-        kept, last = order[rank <= self._k], order[rank == self._k]
-        self.query, self.ids, self.scores = query[kept], ids[kept], scores[kept]
-        self.floors[query[last]], self._last_ids[query[last]] = scores[last], ids[last]
+    best = Leaders(queries["floor"].to_numpy(), queries["last_id"].to_numpy(), k)
+    pairs_at_once, stride = max(1, _CELLS_AT_ONCE // rotation.width), 2 * k
+
+    for batch in in_slices(batches, rotation.width):
+        batch = batch.sort_by([("norm", "descending"), ("vec_id", "ascending")])
+        offered, ids, norms = matrix_of(batch["vector"], rotation.width), batch["vec_id"].to_numpy(), batch["norm"]
+        offered_bounds, start = rotation.bounding(offered), 0
+        while start < len(ids):
+            active = np.flatnonzero(query_norms * norms[start].as_py() * (1 + _MARGIN) >= best.floors)
+            if not len(active):
+                break
+            stride = max(1, min(2 * stride, _BOUNDS_AT_ONCE // len(active)))
+            bounds = asking_bounds[active] @ offered_bounds[start : start + stride].T
+            rows, columns = np.divmod(np.flatnonzero(bounds >= best.floors[active, None]), bounds.shape[1])
+            query, candidate = active[rows], start + columns
+            # A pair that can at best tie, and would lose the tie, is not scored. Most copies of a vector are such.
+            could_win = (bounds[rows, columns] >= best.floors[query] + 1.0) | (ids[candidate] <= best.last_ids[query])
+            hopeful = np.flatnonzero(could_win & (ids[candidate] != query_ids[query]))
+            for some in np.split(hopeful, range(pairs_at_once, len(hopeful), pairs_at_once)):
+                scores = paired_products(asking[query[some]], offered[candidate[some]])
+                best.offer(query[some], scores, ids[candidate[some]])
+            start += stride
+
+    query, entries = best.standings()
+    found = {"query": queries["query"].to_numpy()[query], "query_id": query_ids[query]}
+    return pa.record_batch({**found, "vec_id": entries[:, 1], "score": entries[:, 0]})

@@ -35,6 +35,10 @@ class Blocks:
     batch_rows: int = 8192
     first_wave_rows: int = 8192
 
+    def __post_init__(self) -> None:
+        if min(self.batch_rows, self.first_wave_rows) < 1:
+            raise ValueError("a batch and a wave need at least one row")
+
 
 def quantized(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null if the vector is null or a component is null or not finite.
@@ -62,16 +66,22 @@ def extent(vectors: DataFrame) -> tuple[int, int]:
     return n_rows, max(width or 0, 1)
 
 
+def wave_starts(n_rows: int, blocks: Blocks) -> list[int]:
+    """How many rows come before each wave."""
+    starts, start = [0], blocks.first_wave_rows
+    while start < n_rows:
+        starts.append(start)
+        start *= _WAVE_GROWTH
+    return starts
+
+
 def in_waves(rows: DataFrame, place: Column, n_rows: int, blocks: Blocks) -> list[DataFrame]:
     """Store the rows in waves by their ``place``, from 0 to below ``n_rows``, in files small enough to share out."""
-    borders = [0, blocks.first_wave_rows]
-    while borders[-1] < n_rows:
-        borders.append(borders[-1] * _WAVE_GROWTH)
-    folder = f"{scratch_folder(rows.sparkSession, 'waves')}/rows"
-    numbered = rows.withColumn("wave", F.size(F.filter(F.lit(borders[1:]), lambda border: border <= place)))
+    starts, folder = wave_starts(n_rows, blocks), f"{scratch_folder(rows.sparkSession, 'waves')}/rows"
+    numbered = rows.withColumn("wave", sum(((place >= start).cast("int") for start in starts[1:]), F.lit(0)))
     numbered.write.option("maxRecordsPerFile", 4 * blocks.first_wave_rows).partitionBy("wave").parquet(folder)
     stored = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
-    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(len(borders) - 1)]
+    return [stored.where(F.col("wave") == wave).drop("wave") for wave in range(len(starts))]
 
 
 def visit(

@@ -3,13 +3,15 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from journeykit.errors import DataError
 from journeykit.llm import top_k
 from journeykit.llm.queries import nearest_vectors
 from journeykit.llm.queries_sql import NEAREST_VECTORS
+from journeykit.llm.vectors import HIGHEST, LOWEST, Blocks, _bounded_batches
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_matches_sql
+from tests.llm.corpus import assert_matches_sql, write_corpus
 
 
 def vector_frame(spark, rows):
@@ -28,23 +30,24 @@ def search(queries, candidates, k):
         return pa.table({"vector": vectors.tolist(), "norm": np.linalg.norm(vectors, axis=1), **columns})
 
     numbers = np.arange(len(queries))
-    asking = side(queries, query=numbers, query_id=-1 - numbers, floor=np.full(len(queries), -(2**63)))
-    rotation = top_k.Rotation(np.linalg.svd(candidates, full_matrices=False)[2].T, head=3)
-    return top_k.search_tile(asking, side(candidates, vec_id=np.arange(len(candidates))), rotation, k)
+    open_ends = {"floor": np.full(len(queries), LOWEST), "last_id": np.full(len(queries), HIGHEST)}
+    asking = side(queries, query=numbers, query_id=-1 - numbers, **open_ends)
+    rotation = top_k.Rotation(np.linalg.svd(candidates, full_matrices=False)[2].T, 3, candidates.shape[1])
+    return top_k.search_part(side(candidates, vec_id=np.arange(len(candidates))).to_batches(), asking, rotation, k)
 
 
 def test_the_neighbours_match_their_sql(spark, any_corpus):
     assert_matches_sql(nearest_vectors(spark, any_corpus), any_corpus, NEAREST_VECTORS)
 
 
-@pytest.mark.parametrize("k, candidate_block", [(5, 64), (9, 7)])
-def test_many_tiles_with_uneven_lengths_ties_and_a_crowd_of_copies(spark, k, candidate_block):
+@pytest.mark.parametrize("k, blocks", [(5, Blocks(4, 64)), (9, Blocks(8, 7))])
+def test_many_waves_and_batches_with_uneven_lengths_ties_and_a_crowd_of_copies(spark, k, blocks):
     draw = np.random.default_rng(k)
     vectors = (draw.integers(-2, 3, (300, 6)) * draw.choice([1, 1, 3, 10**8], (300, 1))).tolist()
     vectors[::3] = [[1, 0, 2, 0, -1, 1]] * 100
     rows = list(enumerate([*vectors, [], [5], [0] * 6]))
     queries = rows[::11] + rows[-3:]
-    found = top_k.top_inner_products(vector_frame(spark, queries), vector_frame(spark, rows), k, 8, candidate_block)
+    found = top_k.top_inner_products(vector_frame(spark, queries), vector_frame(spark, rows), k, blocks)
     assert_rows(found, brute_force(queries, rows, k))
 
 
@@ -56,8 +59,8 @@ def test_fewer_candidates_than_k_are_all_returned(spark):
 
 @pytest.mark.parametrize("n_copies", [0, 4000])
 def test_the_bounds_spare_most_exact_products(monkeypatch, n_copies):
-    scored, exact = [], top_k._exact_products
-    monkeypatch.setattr(top_k, "_exact_products", lambda left, right: scored.append(len(left)) or exact(left, right))
+    scored, exact = [], top_k.paired_products
+    monkeypatch.setattr(top_k, "paired_products", lambda left, right: scored.append(len(left)) or exact(left, right))
     draw = np.random.default_rng(0)
     vectors = (100 * draw.normal(size=(5000, 3)) @ draw.normal(size=(3, 16)) + draw.normal(size=(5000, 16))).astype(int)
     vectors[:n_copies] = 5 * vectors[-1]
@@ -70,3 +73,38 @@ def test_a_score_beyond_64_bits_is_an_error():
     vectors = np.full((4, 4), 2**31)
     with pytest.raises(DataError, match="64 bits"):
         search(vectors, vectors, 1)
+
+
+def test_a_finite_component_beyond_64_bits_is_an_error(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="64 bits"):
+        nearest_vectors(spark, write_corpus(tmp_path, embeddings=[(0, [1.0]), (1, [2.0**55])]))
+
+
+def test_what_a_wave_sends_back_does_not_grow_with_it_and_short_vectors_get_no_visit(spark, monkeypatch):
+    sizes, visit = [], top_k.visit
+
+    def measured_visit(visitors, wave, *settings):
+        hits = visit(visitors, wave, *settings)
+        sizes.append((wave.count(), visitors.count(), hits.count()))
+        return hits
+
+    monkeypatch.setattr(top_k, "visit", measured_visit)
+    directions = np.random.default_rng(0).normal(size=(3000, 8))
+    lengths = np.where(np.arange(3000) < 1024, 1000, 10) / np.linalg.norm(directions, axis=1)
+    rows = list(enumerate((directions * lengths[:, None]).astype(int).tolist()))
+    found = top_k.top_inner_products(vector_frame(spark, rows[:20]), vector_frame(spark, rows), 1, Blocks(20, 64))
+    assert_rows(found, brute_force(rows[:20], rows, 1))
+    assert [size[:2] for size in sizes] == [(64, 20), (960, 20), (1976, 0)]
+    assert all(n_hits < 20 * 16 for _, _, n_hits in sizes)
+
+
+def test_coordinates_beyond_the_rotated_ones_still_count(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_MAX_ROTATED", 2)
+    rows = list(enumerate(np.random.default_rng(1).integers(-9, 10, (200, 7)).tolist()))
+    found = top_k.top_inner_products(vector_frame(spark, rows[:9]), vector_frame(spark, rows), 3)
+    assert_rows(found, brute_force(rows[:9], rows, 3))
+
+
+def test_no_broadcast_batch_exceeds_its_bound(spark):
+    batches = [batch["id"].to_pylist() for batch in _bounded_batches(spark.range(0, 100, 1, 7), 30)]
+    assert sorted(sum(batches, [])) == list(range(100)) and len(batches) == 4 and max(map(len, batches)) <= 30
