@@ -3,8 +3,7 @@
 Each language has its own probability for every piece. A text's likelihood is the sum over all
 ways to cut it into pieces (Kudo, 2018), so no language is judged by another's segmentation.
 Pieces do not cross word borders, so that sum is a product over words, and each distinct word is
-summed once. A run of over 200 letters counts as several words, which keeps every lattice small.
-Training counts words in Spark and runs expectation-maximisation over the counts.
+summed once. Training counts words in Spark and runs expectation-maximisation over the counts.
 """
 
 import string
@@ -31,7 +30,7 @@ from journeykit.llm.batches import (
     split_words,
 )
 from journeykit.llm.columns import valid_text
-from journeykit.llm.lattice import Lattice, Pieces
+from journeykit.llm.lattice import LATTICE_CELLS, Pieces, add_expected_uses, word_likelihoods
 from journeykit.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -39,11 +38,6 @@ UNDETERMINED = "und"
 # Bound on the model, which is broadcast and has a probability for each language and piece.
 MAX_LANGUAGES = 500
 
-# Bytes of words in one lattice, times the languages that it is summed for.
-_LATTICE_CELLS = 400_000
-
-_MAX_WORD_LETTERS = 200
-
 # ASCII digits, punctuation and control characters say nothing about a language, and part words like spaces.
 _LETTERS_ONLY = np.arange(256, dtype=np.uint8)
 _LETTERS_ONLY[:128] = ord(" ")
@@ -64,7 +58,7 @@ def fit_language_model(docs: DataFrame, pieces: Pieces, iterations: int = 3, smo
     """Learn from the whole ``text`` of all rows that have a ``lang`` and a letter. Repeated rows each count.
 
     Each language gives the share ``smoothing`` of its probability evenly to all pieces, so pieces
-    that no language has seen favour none.
+    that no language has seen favour none. An empty table gives a model of no languages.
     """
     examples = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", valid_text().alias("text"))
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
@@ -95,7 +89,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row's ``doc_id``, its likeliest language as ``lang_pred``, and its probability as ``score``.
 
     Only the text is an input. A tie goes to the language that sorts first. A null text, a text
-    without a letter, and any text under a model of no languages give ``und`` with the score 0.
+    without a letter, and any text under a model of no languages give ``und`` with the score 0. A very long text
+    is scored whole, even if it has no spaces. Repeated rows and null ids each get their row, an empty table
+    gives an empty one, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(F.col("doc_id").cast("long"), F.when(_has_letter(), valid_text()).otherwise("").alias("text"))
@@ -108,16 +104,12 @@ def _has_letter() -> Column:
 
 def _letter_words(texts: pa.Array) -> Words:
     content, offsets = bytes_of(texts)
-    letters = binary_array(_LETTERS_ONLY[content], offsets).view(pa.string())
-    words = split_words(letters)
-    if pc.max(pc.utf8_length(words.vocabulary)).as_py() <= _MAX_WORD_LETTERS:
-        return words
-    return split_words(pc.replace_substring_regex(letters, f"[^ ]{{{_MAX_WORD_LETTERS}}}", r"\0 "))
+    return split_words(binary_array(_LETTERS_ONLY[content], offsets).view(pa.string()))
 
 
-def _lattice(words: pa.Array, pieces: Pieces) -> Lattice:
+def _marked(words: pa.Array) -> pa.Array:
     """Words are matched in lower case, after the space that marks their start."""
-    return Lattice(pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " "), pieces)
+    return pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " ")
 
 
 def _word_counts(batches: Batches, languages: list[str]) -> Batches:
@@ -132,26 +124,23 @@ def _word_counts(batches: Batches, languages: list[str]) -> Batches:
 def _expected_uses(batches: Batches, shared: Broadcast) -> Batches:
     """How often the model expects each language to use each piece in these words."""
     model = shared.value
-    log_probs = model.log_probs.ravel()
-    uses = np.zeros(len(log_probs))
-    for batch in by_text_size(batches, _LATTICE_CELLS // 4):
-        lattice = _lattice(batch["text"], model.pieces)
-        cells = lattice.piece * len(model.languages) + batch["language"].to_numpy()[lattice.word]
-        np.add.at(uses, cells, lattice.edge_probabilities(log_probs[cells]) * batch["n"].to_numpy()[lattice.word])
+    uses = np.zeros(model.log_probs.shape)
+    for batch in batches:
+        languages, counts = batch["language"].to_numpy(), batch["n"].to_numpy()
+        add_expected_uses(uses, _marked(batch["text"]), languages, counts, model.pieces, model.log_probs)
     yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
 
 def _word_likelihoods(words: pa.Array, model: LanguageModel) -> pa.Array:
-    slices = by_text_size([pa.record_batch({"text": words})], _LATTICE_CELLS // max(len(model.languages), 4))
-    sums = [_lattice(part["text"], model.pieces).log_likelihoods(model.log_probs).ravel() for part in slices]
-    return pa.FixedSizeListArray.from_arrays(np.concatenate([np.empty(0), *sums]), len(model.languages))
+    sums = word_likelihoods(_marked(words), model.pieces, model.log_probs)
+    return pa.FixedSizeListArray.from_arrays(sums.ravel(), len(model.languages))
 
 
 def _predictions(batches: Batches, shared: Broadcast) -> Batches:
     model = shared.value
     names = pa.array([*model.languages, UNDETERMINED])
     cache = WordCache(partial(_word_likelihoods, model=model))
-    for batch in by_text_size(batches, 40 * _LATTICE_CELLS // max(len(model.languages), 4)):
+    for batch in by_text_size(batches, 40 * LATTICE_CELLS // max(len(model.languages), 4)):
         words = _letter_words(batch["text"])
         best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
         if model.languages:

@@ -1,6 +1,11 @@
-"""All ways to cut words into the pieces of a fixed vocabulary, and sums over those ways."""
+"""All ways to cut words into the pieces of a fixed vocabulary, and sums over those ways.
 
-from collections.abc import Iterable
+The sums are exact for words of any length. A long word is first parted where no piece could span the gap,
+which every segmentation must respect, so that its sum is the product of its sections' sums. A section
+that is still long is summed a chunk at a time, each chunk resuming from the last sums of the one before.
+"""
+
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +13,13 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from journeykit.llm.batches import bytes_of, owners_of, run_starts
+from journeykit.llm.batches import binary_array, by_text_size, bytes_of, owners_of, run_starts
+
+# Longer words are parted into sections, where they can be, and longer sections are summed in chunks of this size.
+_SECTION_BYTES, CHUNK_BYTES = 128, 1024
+
+# Bytes of words in one lattice, times the columns of probabilities that it is summed for.
+LATTICE_CELLS = 400_000
 
 
 class Pieces:
@@ -21,6 +32,11 @@ class Pieces:
         self._steps = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes], dtype=np.int64)
         self._piece_at = np.full(len(prefixes), -1)
         self._piece_at[[nodes[piece] for piece in self.spellings]] = np.arange(len(self.spellings))
+        self.longest = max(map(len, self.spellings))
+        self._spanned = np.zeros((256, 256), bool)
+        for prefix in prefixes:
+            if len(prefix) > 1:
+                self._spanned[prefix[-2], prefix[-1]] = True
 
     @classmethod
     def from_sentencepiece(cls, model_file: str | Path) -> "Pieces":
@@ -33,6 +49,14 @@ class Pieces:
     def __len__(self) -> int:
         return len(self.spellings)
 
+    def free_gaps(self, word: np.ndarray, spacing: int) -> Iterator[np.ndarray]:
+        """Places between two bytes that no piece has side by side; the first of each stretch of ``spacing`` bytes."""
+        stride = spacing * 4096
+        for start in range(0, len(word), stride):
+            part = word[start : start + stride + 1]
+            gaps = np.flatnonzero(~self._spanned[part[:-1], part[1:]])
+            yield start + 1 + gaps[run_starts(gaps // spacing)]
+
     def occurrences(self, content: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, end and number of every piece in the bytes that ends by its start's limit."""
         found = [(np.empty(0, np.int64),) * 3]
@@ -47,6 +71,46 @@ class Pieces:
         return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def word_likelihoods(words: pa.Array, pieces: Pieces, log_probs: np.ndarray) -> np.ndarray:
+    """Each word's log-probability summed over all its segmentations, for each column of piece log-probabilities."""
+    sums = np.zeros((len(words), log_probs.shape[1]))
+    short, long = _sections(words, pieces)
+    for part in by_text_size([short], LATTICE_CELLS // max(log_probs.shape[1], 4)):
+        np.add.at(sums, part["word"].to_numpy(), Lattice(part["text"], pieces).log_likelihoods(log_probs))
+    for section, word in zip(long["text"], long["word"].to_numpy()):
+        sums[word] += ChunkedLattice(section.as_py(), pieces).log_likelihoods(log_probs)
+    return sums
+
+
+def add_expected_uses(
+    uses: np.ndarray, words: pa.Array, columns: np.ndarray, counts: np.ndarray, pieces: Pieces, log_probs: np.ndarray
+) -> None:
+    """Add to ``uses``, shaped like ``log_probs``, how often each word's own column expects each piece in it."""
+    short, long = _sections(words, pieces)
+    for part in by_text_size([short], LATTICE_CELLS // 4):
+        lattice = Lattice(part["text"], pieces)
+        word = part["word"].to_numpy()[lattice.word]
+        cells = lattice.piece * log_probs.shape[1] + columns[word]
+        np.add.at(uses.reshape(-1), cells, lattice.edge_probabilities(log_probs.take(cells)) * counts[word])
+    for section, word in zip(long["text"], long["word"].to_numpy()):
+        lattice = ChunkedLattice(section.as_py(), pieces)
+        uses[:, columns[word]] += counts[word] * lattice.expected_uses(log_probs[:, columns[word]])
+
+
+def _sections(words: pa.Array, pieces: Pieces) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The sections as ``text``, each with the number of its ``word``: those that fit a chunk, and the others."""
+    content, offsets = bytes_of(words)
+    starts, owners = [offsets[:-1]], [np.arange(len(words))]
+    for word in np.flatnonzero(np.diff(offsets) > _SECTION_BYTES):
+        for gaps in pieces.free_gaps(content[offsets[word] : offsets[word + 1]], _SECTION_BYTES):
+            starts.append(offsets[word] + gaps)
+            owners.append(np.full(len(gaps), word))
+    borders = np.append(np.sort(np.concatenate(starts)), len(content))
+    sections = pa.record_batch({"text": binary_array(content, borders), "word": np.sort(np.concatenate(owners))})
+    fits = np.diff(borders) <= CHUNK_BYTES
+    return sections.filter(fits), sections.filter(~fits)
+
+
 class Lattice:
     """A graph with a node before, between and after the bytes of each word, and an edge for each piece in it."""
 
@@ -91,3 +155,64 @@ class Lattice:
             scaled = np.exp(paths - peaks.repeat(n_edges[first_node:end_node], axis=0))
             sums[target[groups + first]] = peaks + np.log(np.add.reduceat(scaled, groups))
         return sums
+
+
+class ChunkedLattice:
+    """The lattice of one word of any length, of which only a chunk exists at a time.
+
+    No edge is longer than the longest piece, so that many sums are all that one chunk hands to the next.
+    """
+
+    def __init__(self, word: bytes, pieces: Pieces, chunk_bytes: int = CHUNK_BYTES):
+        self._content, self._pieces, self._reach = np.frombuffer(word, np.uint8), pieces, pieces.longest
+        self._chunks = [(start, min(start + chunk_bytes, len(word))) for start in range(0, len(word), chunk_bytes)]
+
+    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
+        """The word's log-probability over all its segmentations, for each column of piece log-probabilities."""
+        carried = self._first_sums(log_probs)
+        for chunk in self._chunks:
+            carried = self._resume(carried, self._edges(*chunk), log_probs)[0][-self._reach :]
+        return carried[-1]
+
+    def expected_uses(self, log_probs: np.ndarray) -> np.ndarray:
+        """How often each piece is used in the word, on average. The chunks are gone through forwards, then back."""
+        log_probs, reach = log_probs[:, None], self._reach
+        handed_on = [self._first_sums(log_probs)]
+        for chunk in self._chunks[:-1]:
+            handed_on.append(self._resume(handed_on[-1], self._edges(*chunk), log_probs)[0][-reach:].copy())
+
+        # The chance that a path goes through a node flows back along its edges, by their shares of its sum.
+        uses, chances = np.zeros(len(log_probs)), np.append(np.zeros(reach - 1), 1.0)
+        for chunk, carried in zip(reversed(self._chunks), reversed(handed_on)):
+            edges = self._edges(*chunk)
+            sums, paths = self._resume(carried, edges, log_probs)
+            flows = np.exp(paths[:, :, 0] - sums[reach:])
+            chances = np.append(np.zeros(len(edges)), chances[:reach])
+            for node in reversed(range(len(edges))):
+                flows[node] *= chances[node + reach]
+                chances[node : node + reach] += flows[node]
+            np.add.at(uses, edges[edges >= 0], flows[edges >= 0])
+        return uses
+
+    def _first_sums(self, log_probs: np.ndarray) -> np.ndarray:
+        sums = np.full((self._reach, log_probs.shape[1]), -np.inf)
+        sums[-1] = 0.0
+        return sums
+
+    def _edges(self, start: int, end: int) -> np.ndarray:
+        """For the node after each byte of a chunk, the piece that leads to it from each node in reach, or -1."""
+        earliest = max(start - self._reach + 1, 0)
+        content = self._content[earliest:end]
+        starts, ends, pieces = self._pieces.occurrences(content, np.full(len(content), len(content)))
+        edges = np.full((len(content), self._reach), -1)
+        edges[ends - 1, self._reach - (ends - starts)] = pieces
+        return edges[start - earliest :]
+
+    def _resume(self, carried: np.ndarray, edges: np.ndarray, log_probs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forward sums of the carried nodes and the chunk's own, and the part of them that each edge brings."""
+        paths = np.where(edges[:, :, None] >= 0, log_probs[edges].astype(float), -np.inf)
+        sums = np.concatenate([carried, np.empty((len(edges), carried.shape[1]))])
+        for node, arriving in enumerate(paths):
+            arriving += sums[node : node + self._reach]
+            sums[node + self._reach] = np.logaddexp.reduce(arriving)
+        return sums, paths

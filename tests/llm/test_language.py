@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from journeykit.llm.language import fit_language_model, identify_languages
-from journeykit.llm.lattice import Lattice, Pieces
+from journeykit.llm.lattice import ChunkedLattice, Lattice, Pieces, add_expected_uses, word_likelihoods
 from journeykit.llm.queries import language_predictions
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, odd_tables, rows_of, write_corpus
@@ -49,6 +49,37 @@ def test_the_lattice_equals_listing_all_segmentations(words):
     assert uses == pytest.approx(expected_uses)
 
 
+def plain_forward(word: bytes, log_probs):
+    sums = [np.zeros(log_probs.shape[1])]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(end - 9, 0), end) if word[start:end] in NUMBERS]
+        sums.append(np.logaddexp.reduce([sums[start] + log_probs[NUMBERS[word[start:end]]] for start in starts]))
+    return sums[-1]
+
+
+@given(st.text("abé", min_size=1, max_size=40), st.integers(1, 9))
+@settings(deadline=None)
+def test_chunks_of_any_size_give_the_sums_of_the_whole_lattice(word, chunk_bytes):
+    log_probs = np.log(np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2).T)
+    whole, chunked = Lattice(pa.array([word]), PIECES), ChunkedLattice(word.encode(), PIECES, chunk_bytes)
+    assert chunked.log_likelihoods(log_probs) == pytest.approx(whole.log_likelihoods(log_probs)[0])
+    uses = np.bincount(whole.piece, whole.edge_probabilities(log_probs[whole.piece, 0]), len(PIECES))
+    assert chunked.expected_uses(log_probs[:, 0]) == pytest.approx(uses)
+
+
+def test_long_runs_of_letters_score_as_a_plain_forward_pass_does():
+    draw = np.random.default_rng(1)
+    log_probs = np.log(draw.dirichlet(np.ones(len(PIECES)), 2).T).copy()
+    words = ["ab" * 500, "a", "b" * 3000 + "éé" + "ab" * 700, "", "".join(draw.choice(list("abé"), 2000))]
+    expected = np.array([plain_forward(word.encode(), log_probs) for word in words])
+    assert word_likelihoods(pa.array(words), PIECES, log_probs) == pytest.approx(expected, rel=1e-12)
+
+    uses, whole = np.zeros_like(log_probs), Lattice(pa.array(words), PIECES)
+    add_expected_uses(uses, pa.array(words), np.ones(5, int), np.full(5, 3), PIECES, log_probs)
+    once = np.bincount(whole.piece, whole.edge_probabilities(log_probs[whole.piece, 1]), len(PIECES))
+    assert uses == pytest.approx(np.outer(once, [0, 3]))
+
+
 def test_the_score_is_the_posterior_over_all_segmentations_of_the_whole_text(spark):
     training = frame(spark, "documents", [(1, "abab aba ab bb", "one"), (2, "ab", "one"), (3, "bb bé ab bbb", "two")])
     first, second = (fit_language_model(training, PIECES, iterations) for iterations in (1, 2))
