@@ -24,8 +24,9 @@ from journeykit.llm.columns import carried, text_or_empty
 from journeykit.llm.components import connected_components
 from journeykit.llm.set_skipping import share_of
 from journeykit.llm.shingles import Similarity, shingle_sets
+from journeykit.llm.sieve import Sieve, keep_once
 from journeykit.llm.tiles import find_links, load
-from journeykit.operators.skew import salted_join, spread_join
+from journeykit.operators.skew import salted_join
 from journeykit.sources.scratch import materialize, materialize_alone
 
 # A list is taken as long, and spread over tasks, if a sample of this share of the texts posts to it this often.
@@ -41,8 +42,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     The component is the smallest id that links lead to, the row's own included, and ``n_links`` counts
     the other rows that it is linked with directly. A text with fewer words than a shingle is one
     shingle. A null text or one without words has none and is linked with nothing. Repeated rows are
-    copies of each other. A null id names a component only if no row of it has another. Other columns
-    are ignored.
+    copies of each other. A null id names a component only if no row of it has another. A very long text
+    is compared by all its shingles. An empty table gives an empty one, and other columns are ignored.
     """
     return _grouped_rows(docs, similarity).select(
         "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
@@ -50,15 +51,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component of ``near_duplicate_groups``, that with the smallest id, with all its columns."""
+    """One row of each component of ``near_duplicate_groups``, that with the smallest id, with all its columns.
+
+    A tie between texts of one id goes by their hashes. Null texts and those without words are copies of
+    nothing and stay, but of rows with the same id and text only one does. Other columns may have any name.
+    Texts are not shuffled, apart from those of repeated rows and the few that a ``Sieve`` leaves in doubt.
+    """
     verdicts = _grouped_rows(docs, similarity).groupBy("key").agg(
-        F.bool_or(F.col("key") == F.col("first")).alias("stays"), F.count("*").alias("rows")
+        F.bool_or(F.col("key") == F.col("first")).alias("stays"), F.count("*").alias("n_rows")
     )
-    affected = materialize(verdicts.where("NOT stays OR rows > 1").drop("rows"))
-    keyed = docs.select(carried(docs), _row_key())
-    unique = spread_join(keyed, affected, ["key"], "left_anti")
-    repeated = spread_join(keyed, affected.where("stays"), ["key"], "left_semi").dropDuplicates(["key"])
-    return unique.unionByName(repeated).select("carried.*")
+    return keep_once(docs.select(carried(docs), _row_key()), verdicts).select("carried.*")
 
 
 def _row_key() -> Column:
@@ -195,8 +197,7 @@ def _seats(memberships: DataFrame, similarity: Similarity) -> DataFrame:
 def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The wanted sets with all their ``shingles``. Reading these few again costs less than storing all."""
     wanted = materialize(wanted.select("digest", "set_id", "first", "copies"))
-    hashed = texts.select("key.text_hash", "text")
-    their_texts = spread_join(hashed, wanted.select("first.text_hash"), ["text_hash"], "left_semi")
+    their_texts = Sieve(wanted.select(F.col("first").alias("key"))).hits(texts).select("text")
     shingled = map_batches(their_texts, partial(_spelled_out, width=width), "digest BINARY, shingles ARRAY<BIGINT>")
     return shingled.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
 

@@ -19,33 +19,38 @@ def share_of(sizes: np.ndarray | int, share: Fraction) -> np.ndarray | int:
     return -(-sizes * share.numerator // share.denominator)
 
 
-def similar_sets(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+def similar_sets(
+    shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction, asking: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each set's number with the numbers of all sets, itself included, that are at least that similar.
 
-    ``shingles`` holds the sets in a row; none is empty. Jaccard distance obeys the triangle
-    inequality. So a pivot that probes at the threshold less ``reach`` finds every answer of every
-    set within ``reach`` of it.
+    ``shingles`` holds the sets in a row; none is empty. With the mask ``asking``, only its sets are
+    answered, and only with the other sets.
+
+    Jaccard distance obeys the triangle inequality. So a pivot that probes at the threshold less ``reach``
+    finds every answer of every set within ``reach`` of it.
     """
     reach = min(1 - threshold, threshold / 3)
     relaxed, alike = threshold - reach, 1 - reach
     index = BlockIndex(shingles, sizes, relaxed)
-    answered = np.zeros(len(sizes), bool)
+    waiting, offered = np.ones((2, len(sizes)), bool) if asking is None else (asking.copy(), ~asking)
     for pivot in range(len(sizes)):
-        if answered[pivot]:
+        if not waiting[pivot]:
             continue
+        waiting[pivot] = False
         candidates = index.probe(pivot)
+        candidates = candidates[offered[candidates] | waiting[candidates]]
         overlaps = index.overlaps(pivot, candidates)
         is_near = _at_least(relaxed, overlaps, sizes[pivot] + sizes[candidates])
         near, overlaps = candidates[is_near], overlaps[is_near]
-        near_sizes = sizes[near]
-        answered[pivot] = True
-        yield pivot, near[_at_least(threshold, overlaps, sizes[pivot] + near_sizes)]
+        near_sizes, is_offered = sizes[near], offered[near]
+        yield pivot, near[_at_least(threshold, overlaps, sizes[pivot] + near_sizes) & is_offered]
 
-        followers = np.flatnonzero(_at_least(alike, overlaps, sizes[pivot] + near_sizes) & ~answered[near])
-        answered[near[followers]] = True
+        followers = np.flatnonzero(_at_least(alike, overlaps, sizes[pivot] + near_sizes) & waiting[near])
+        waiting[near[followers]] = False
         for follower, shared_edits in index.shared_edits(pivot, near, followers):
             derived = overlaps + overlaps[follower] - sizes[pivot] + shared_edits
-            yield near[follower], near[_at_least(threshold, derived, near_sizes[follower] + near_sizes)]
+            yield near[follower], near[_at_least(threshold, derived, near_sizes[follower] + near_sizes) & is_offered]
 
 
 def _at_least(similarity: Fraction, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ centre are linked with each other by the triangle inequality. Such a core is onl
 tiles are needed just for the pairs that have a set outside it.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -18,6 +19,9 @@ from journeykit.llm.shingles import Similarity
 from journeykit.operators.skew import salted_join, spread_join
 from journeykit.sources.scratch import materialize
 
+# Small neighbourhoods share a task until they add up to this many chunks. A tile of a crowd is worth a task of its own.
+_CHUNKS_PER_TASK, _MAX_TASKS = 4, 200_000
+
 
 def load(similarity: Similarity) -> Column:
     """Aggregate over sets with a ``size``: how many chunks they fill."""
@@ -34,7 +38,8 @@ def find_links(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> Dat
     cores = materialize(_cores(sets, seats, similarity.exact_threshold))
     totals = cores.groupBy("core").agg(F.min("set_id").alias("reaches"), F.sum("copies").alias("documents"))
     within_cores = salted_join(cores, materialize(totals), ["core"]).where("documents > copies")
-    tiles = _tiles(sets.join(_places(seats, cores, similarity), "set_id")).applyInArrow(
+    places, n_tasks = _places(seats, cores, similarity)
+    tiles = _tiles(sets.join(places, "set_id"), n_tasks).applyInArrow(
         lambda tile: _join_tile(tile, similarity.exact_threshold), "set_id BIGINT, reaches BIGINT, n_links BIGINT"
     )
     return tiles.unionByName(within_cores.selectExpr("set_id", "reaches", "documents - copies AS n_links"))
@@ -61,11 +66,11 @@ def _cores(sets: DataFrame, seats: DataFrame, threshold: Fraction) -> DataFrame:
     return spread_join(members, centres, ["core"]).where(is_close).select("set_id", "copies", "core")
 
 
-def _places(seats: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+def _places(seats: DataFrame, cores: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """Each set's ``core``, and for each neighbourhood its ``chunk`` and how many chunks, from the first, it ``meets``.
 
     A party is sets that need not meet here: those of one core, or of one earlier neighbourhood. The
-    chunks of the largest party come last, and meet only the outer ones.
+    chunks of the largest party come last, and meet only the outer ones. The number is the tasks that the tiles need.
     """
     seated = seats.join(cores, "set_id", "left").withColumns(
         {
@@ -81,6 +86,7 @@ def _places(seats: DataFrame, cores: DataFrame, similarity: Similarity) -> DataF
         inner.party.alias("inner_party"),
         F.ceil(inner_load).alias("inner_chunks"),
         F.ceil(F.sum("load") - inner_load).alias("outer_chunks"),
+        F.sum("load").alias("chunks_filled"),
     )
     place = F.expr(
         """struct(
@@ -89,11 +95,19 @@ def _places(seats: DataFrame, cores: DataFrame, similarity: Similarity) -> DataF
                pmod(xxhash64(set_id), outer_chunks)) AS chunk,
             if(party = inner_party, outer_chunks, outer_chunks + inner_chunks) AS meets)"""
     )
-    placed = salted_join(seated, materialize(layouts.where("outer_chunks > 0")), ["neighbourhood"])
-    return placed.groupBy("set_id", "core").agg(F.collect_list(place).alias("places"))
+    layouts = materialize(layouts.where("outer_chunks > 0"))
+    placed = salted_join(seated, layouts.drop("chunks_filled"), ["neighbourhood"])
+    return placed.groupBy("set_id", "core").agg(F.collect_list(place).alias("places")), _n_tasks(layouts)
+
+
+def _n_tasks(layouts: DataFrame) -> int:
+    """Tiles hold few bytes for the work that they are, so adaptive execution would merge them into too few tasks."""
+    n_tiles = F.expr("outer_chunks * (outer_chunks + 1) / 2 + outer_chunks * inner_chunks")
+    work = layouts.agg(F.sum(F.when(n_tiles > 1, n_tiles).otherwise(F.col("chunks_filled") / _CHUNKS_PER_TASK))).first()
+    return min(max(math.ceil(work[0] or 0), layouts.sparkSession.sparkContext.defaultParallelism), _MAX_TASKS)
 
 
-def _tiles(sets: DataFrame) -> GroupedData:
+def _tiles(sets: DataFrame, n_tasks: int) -> GroupedData:
     """Copy each set into the tiles of its chunks, with the ``earlier`` neighbourhoods that it is in."""
     own = ["set_id", "copies", "core", "shingles"]
     copied = sets.select(*own, F.col("places.neighbourhood").alias("all"), F.inline("places")).select(
@@ -104,14 +118,15 @@ def _tiles(sets: DataFrame) -> GroupedData:
         F.explode(F.sequence(F.lit(0), F.col("meets") - 1)).alias("partner"),
     )
     paired = copied.withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-    return paired.groupBy("neighbourhood", "low", "high")
+    tile = "neighbourhood", "low", "high"
+    return paired.repartition(n_tasks, *tile).groupBy(*tile)
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Each linked set with the smallest set that it reaches in this tile, and the links that the tile counts.
 
     A pair of different cores is counted only in the first neighbourhood that has both, and there by
-    the tile of their two chunks.
+    the tile of their two chunks. In a tile of two, only the sets of one chunk probe, and only for the other's.
     """
     tile = tile.sort_by("set_id")
     set_ids, copies, cores, chunks, partners = (
@@ -126,15 +141,19 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    for number, similar in similar_sets(shingles.flatten().to_numpy(), sizes, threshold):
-        reached = roots[similar]
+    asking = None if chunks[0] == partners[0] else chunks < partners
+    for number, similar in similar_sets(shingles.flatten().to_numpy(), sizes, threshold, asking):
+        reached = roots[np.append(similar, number)]
         if reached.min() < reached.max():
             merged = np.zeros(len(tile), bool)
             merged[reached] = True
             roots[merged[roots]] = reached.min()
-        counted = (chunks == partners[number]) & (cores != cores[number])
+        counted = cores != cores[number]
         for neighbourhood in earlier[number]:
             counted[met_in[neighbourhood]] = False
-        n_links[number] = copies[similar[counted[similar]]].sum()
+        partners_of_set = similar[counted[similar]]
+        n_links[number] = copies[partners_of_set].sum()
+        if asking is not None:
+            n_links[partners_of_set] += copies[number]
     linked = np.bincount(roots)[roots] > 1
     return pa.table({"set_id": set_ids[linked], "reaches": set_ids[roots[linked]], "n_links": n_links[linked]})

@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from journeykit.errors import DataError, JourneyError
 from journeykit.llm.batches import BATCH_BYTES, Batches, map_batches
 from journeykit.llm.columns import quotient, text_or_empty
+from journeykit.llm.sieve import keep_once
 from journeykit.llm.warc_format import (
     BLANK_LINE,
     Record,
@@ -42,7 +43,7 @@ from journeykit.llm.warc_format import (
     published,
     whole_number,
 )
-from journeykit.operators.skew import salted_join, spread_join
+from journeykit.operators.skew import salted_join
 from journeykit.sources.files import exists, locate
 from journeykit.sources.scratch import materialize
 
@@ -88,7 +89,8 @@ def write_archives(
     Of the pages with an equal payload of at least ``min_revisit_bytes``, that with the smallest id is a
     ``response`` and the others ``revisit`` it. Null ids come last, and of repeated rows just one is the
     response. A null page is empty, and a null URL is ``about:blank``. Other columns are ignored.
-    A task starts a new archive after ``max_file_bytes`` of records. The folder must hold no archives yet.
+    A task starts a new archive after ``max_file_bytes`` of records, and a page of any length is one record.
+    An empty table gives no archive. The folder must hold no archives yet.
 
     A task that is run again may get its rows in another order and cut other archives. So tasks write
     hidden drafts, and only those of the attempts that Spark accepted are published. The others stay hidden.
@@ -174,11 +176,15 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     seen = materialize(rows.drop("payload").where(eligible).withColumn("row", F.monotonically_increasing_id()))
     groups = seen.groupBy("digest").agg(F.min(F.struct("page", "row")).alias("first"), F.count("*").alias("copies"))
     originals = materialize(groups.where("copies > 1").drop("copies"))
-
-    revisits = salted_join(seen, originals, ["digest"]).where("row != first.row")
-    single = spread_join(rows, originals, ["digest"], "left_anti")
-    revisited = spread_join(rows, originals, ["digest"]).where("page = first.page").dropDuplicates(["digest"])
-    responses = single.unionByName(revisited.drop("first")).withColumn("named_by_payload", eligible)
+    judged = salted_join(seen, originals, ["digest"], "left")
+    is_revisit = F.coalesce(F.col("row") != F.col("first.row"), F.lit(False))
+
+    key = F.struct("digest", "page").alias("key")
+    verdicts = judged.groupBy(key).agg(F.bool_or(~is_revisit).alias("stays"), F.count("*").alias("n_rows"))
+    responses = keep_once(rows.where(eligible).select(key, "size", "payload"), verdicts).select("key.*", "size", "payload")
+    if min_revisit_bytes > 0:
+        responses = responses.unionByName(rows.where(~eligible))
+    responses, revisits = responses.withColumn("named_by_payload", eligible), judged.where(is_revisit)
     return responses.unionByName(
         revisits.select("page", "digest", "size", F.col("first.page").alias("original")), allowMissingColumns=True
     )

@@ -62,6 +62,10 @@ def test_skipping_loses_no_answer_and_adds_none(base, edits, threshold):
     answers = sorted((number, similar.tolist()) for number, similar in similar_sets(*in_a_row(sets), threshold))
     assert answers == list(enumerate(all_links(sets, threshold)))
 
+    asking = np.arange(len(sets)) % 2 == 0
+    across = sorted((number, similar.tolist()) for number, similar in similar_sets(*in_a_row(sets), threshold, asking))
+    assert across == [(number, [other for other in similar if other % 2]) for number, similar in answers[::2]]
+
 
 def test_near_copies_take_their_answers_from_one_probe(monkeypatch):
     probed, probe = [], BlockIndex.probe
@@ -86,7 +90,7 @@ def test_a_crowd_of_near_copies_is_cut_into_tiles_and_each_link_counted_once(spa
 
 def test_a_tight_crowd_meets_only_the_sets_at_its_edge(spark, monkeypatch):
     tiled, cut = [], tiles._tiles
-    monkeypatch.setattr(tiles, "_tiles", lambda sets: tiled.extend(cut(sets).count().collect()) or cut(sets))
+    monkeypatch.setattr(tiles, "_tiles", lambda *args: tiled.extend(cut(*args).count().collect()) or cut(*args))
     draw, base = random.Random(0), prose(1, 200).split()
     texts = [[*edited(base, draw, 1), f"number{n}"] for n in range(600)] + [edited(base, draw, 4) for _ in range(8)]
     texts = [" ".join(words) for words in texts + texts[:5]]
@@ -96,6 +100,12 @@ def test_a_tight_crowd_meets_only_the_sets_at_its_edge(spark, monkeypatch):
     assert 0 < sum(tile["count"] for tile in tiled) < 5 * len(texts)
 
 
+def test_each_tile_of_a_crowd_gets_a_task_and_small_neighbourhoods_share_them(spark):
+    crowd = spark.range(1).selectExpr("20 AS outer_chunks", "5 AS inner_chunks", "25.0D AS chunks_filled")
+    pairs = spark.range(4096).selectExpr("1 AS outer_chunks", "0 AS inner_chunks", "1 / 256 AS chunks_filled")
+    assert tiles._n_tasks(crowd.union(pairs)) == 210 + 100 + 4
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     sizes = {"a": (20, 17), "b": (100, 84)}
     texts = [" ".join(f"{name}{n}" for n in range(size + 3)) for name, pair in sizes.items() for size in pair]

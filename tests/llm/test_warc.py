@@ -1,6 +1,8 @@
 """Pages survive the trip through archives, and a normalized archive is its source with a member for each record."""
 
+import base64
 import gzip
+import hashlib
 import json
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from journeykit.llm.queries import archived_pages
 from journeykit.llm.queries_sql import ARCHIVED_PAGES
 from journeykit.llm.warc_format import new_draft, publish
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_matches_sql, frame, odd_tables
+from tests.llm.corpus import assert_matches_sql, frame, odd_tables, rows_of
 
 # Made up for the test: records as another tool might write them, one with a record's look-alike in its block.
 FOREIGN = [
@@ -33,8 +35,20 @@ def members(path: str) -> list[bytes]:
     return [gzip.decompress(content[entry["offset"] :][: entry["length"]]) for entry in entries]
 
 
-def test_the_records_match_their_sql(spark, any_corpus):
-    assert_matches_sql(archived_pages(spark, any_corpus), any_corpus, ARCHIVED_PAGES)
+def one_by_one(pages):
+    """The records that archiving the pages in the order of their ids gives."""
+    first_ids = {}
+    for page in sorted(pages, key=lambda page: (page["page_id"] is None, page["page_id"] or 0)):
+        payload = (page["html"] or "").encode()
+        digest, kind = base64.b32encode(hashlib.sha1(payload).digest()).decode(), ("response", "revisit")
+        yield page["page_id"], len(payload), digest, kind[payload in first_ids], first_ids.get(payload)
+        first_ids.setdefault(payload, page["page_id"])
+
+
+def test_the_records_match_their_sql_and_archiving_one_by_one(spark, any_corpus):
+    records = archived_pages(spark, any_corpus)
+    assert_matches_sql(records, any_corpus, ARCHIVED_PAGES)
+    assert_rows(records.drop("url"), one_by_one(rows_of(any_corpus, "pages")))
 
 
 def test_every_page_can_be_restored_from_its_record_or_the_one_it_revisits(spark, tmp_path, tiny_tasks):
