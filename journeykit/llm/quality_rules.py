@@ -34,8 +34,8 @@ class Rules:
 
     A document that is too short or too repetitive fails the base rules and is rejected. Too many
     symbols or duplicate lines do not reject it, but count against its host like a base failure.
-    A host is rejected if its shrunk failure rate is over the limit by ``host_margin`` posterior
-    standard deviations.
+    A host is rejected if its own failure rate is over the limit, and its shrunk rate still is by
+    ``host_margin`` posterior standard deviations. So the prior can clear a host, but never condemn one.
     """
 
     min_words: int = 50
@@ -58,7 +58,8 @@ def apply_rules(
 
     A document is ``kept`` unless it fails the base rules or its host is rejected. A null text has no
     words, so it fails. A document without a host is judged alone and has a null ``host_failure_rate``.
-    Repeated rows each count and are each returned. Input columns named like the new ones are replaced.
+    A very long text is measured whole, and a measure exactly at its limit passes. Repeated rows each count and
+    are each returned, and an empty table gives an empty one. Input columns named like the new ones are replaced.
     """
     passed_on = carried(docs.select(*keep) if keep else docs, [*MEASURES, *VERDICTS])
     measured = materialize(
@@ -72,7 +73,7 @@ def apply_rules(
     )
     hosts = host_failure_rates(measured.select("host", failed.alias("failed")))
     least_rate = F.col("host_failure_rate") - rules.host_margin * F.col("deviation")
-    rejected = F.coalesce(least_rate > rules.max_host_failure_rate, F.lit(False))
+    rejected = F.coalesce(F.least(least_rate, "own_rate") > rules.max_host_failure_rate, F.lit(False))
     return spread_join(measured, hosts, ["host"], "left").select(
         "carried.*",
         *MEASURES,
@@ -90,7 +91,7 @@ def filter_by_rules(docs: DataFrame, host: ColumnOrName = "source", rules: Rules
 
 
 def host_failure_rates(outcomes: DataFrame) -> DataFrame:
-    """From ``(host, failed)`` rows: each host's posterior ``host_failure_rate`` and its ``deviation``."""
+    """From ``(host, failed)`` rows: each host's ``own_rate``, posterior ``host_failure_rate`` and ``deviation``."""
     hosts = materialize(
         outcomes.where(F.col("host").isNotNull())
         .groupBy("host")
@@ -100,21 +101,27 @@ def host_failure_rates(outcomes: DataFrame) -> DataFrame:
     evidence = F.col("n_docs") + alpha + beta
     rate = (F.col("n_failed") + alpha) / evidence
     deviation = F.sqrt(rate * (1 - rate) / (evidence + 1))
-    return hosts.select("host", rate.alias("host_failure_rate"), deviation.alias("deviation"))
+    own_rate = (F.col("n_failed") / F.col("n_docs")).alias("own_rate")
+    return hosts.select("host", own_rate, rate.alias("host_failure_rate"), deviation.alias("deviation"))
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """Fit a beta distribution to the hosts' true failure rates by the method of moments.
 
-    Each host counts once, so that a huge one does not set the standard for all. The variance that
-    chance alone gives small hosts is taken off; the less remains, the stronger the prior.
+    Each host counts once, so that a huge one does not set the standard for all. How far the true rates
+    spread shows in how often two documents of one host both fail. A host with a single document has no such
+    pair, and speaks only for the mean. If no host has one, nothing is known, and the prior is the weakest.
     """
-    rate = F.col("n_failed") / F.col("n_docs")
-    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs"))).first()
-    mean, variance, chance = (value or 0.0 for value in moments)
-    widest = mean * (1 - mean)
-    excess = variance - widest * chance
-    strength = widest * (1 - chance) / excess - 1 if excess > 0 and chance < 1 else _STRONGEST_PRIOR
+    n_docs, n_failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
+    mean, mean_with_pairs, both_fail = hosts.agg(
+        F.avg(n_failed / n_docs),
+        F.avg(F.when(n_docs > 1, n_failed / n_docs)),
+        F.avg(F.try_divide(n_failed * (n_failed - 1), n_docs * (n_docs - 1))),
+    ).first()
+    mean, strength = mean or 0.0, _WEAKEST_PRIOR
+    if both_fail is not None:
+        variance = both_fail - 2 * mean * mean_with_pairs + mean**2
+        strength = mean * (1 - mean) / variance - 1 if variance > 0 else _STRONGEST_PRIOR
     strength = min(max(strength, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
     return mean * strength, (1 - mean) * strength
 

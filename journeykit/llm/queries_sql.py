@@ -68,15 +68,17 @@ hosts AS (
     SELECT source, count(*) AS n_docs, count_if(failed) AS n_failed
     FROM measured WHERE source IS NOT NULL GROUP BY source),
 moments AS (
-    SELECT avg(n_failed / n_docs) AS mean, var_pop(n_failed / n_docs) AS spread, avg(1 / n_docs) AS chance FROM hosts),
+    SELECT avg(n_failed / n_docs) AS mean, avg(n_failed / n_docs) FILTER (n_docs > 1) AS mean_with_pairs,
+           avg(n_failed * (n_failed - 1) / (n_docs * (n_docs - 1))) FILTER (n_docs > 1) AS both_fail
+    FROM hosts),
 beta AS (
-    SELECT mean, spread - mean * (1 - mean) * chance AS excess,
-           CASE WHEN excess > 0 AND chance < 1
-                THEN least(greatest(mean * (1 - mean) * (1 - chance) / excess - 1, 2), 1000) ELSE 1000 END AS strength
+    SELECT mean, both_fail - 2 * mean * mean_with_pairs + mean * mean AS spread,
+           CASE WHEN spread IS NULL THEN 2 WHEN spread <= 0 THEN 1000
+                ELSE least(greatest(mean * (1 - mean) / spread - 1, 2), 1000) END AS strength
     FROM moments),
 rates AS (
     SELECT source, (n_failed + mean * strength) / (n_docs + strength) AS rate,
-           rate - 2 * sqrt(rate * (1 - rate) / (n_docs + strength + 1)) > 0.5 AS rejected
+           2 * n_failed > n_docs AND rate - 2 * sqrt(rate * (1 - rate) / (n_docs + strength + 1)) > 0.5 AS rejected
     FROM hosts, beta)
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
        NOT base_failed AND rejected IS NOT TRUE AS kept, rate AS host_failure_rate, rejected IS TRUE AS host_rejected

@@ -1,5 +1,7 @@
 """The rule measures, and when a host's record decides about its documents."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,11 +10,34 @@ from journeykit.llm.quality_rules import MEASURES, apply_rules, beta_prior, filt
 from journeykit.llm.queries import rule_verdicts
 from journeykit.llm.queries_sql import RULE_VERDICTS
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_matches_sql, frame, prose
+from tests.llm.corpus import assert_matches_sql, frame, prose, rows_of
+
+
+def plainly_measured(doc):
+    content = (doc["text"] or "").encode()
+    words, lines = content.split(), [line for line in content.split(b"\n") if line.split()]
+    windows = list(zip(words, words[1:], words[2:]))
+    times = Counter(windows)
+    n_repeat = len({at + shift for at, window in enumerate(windows) if times[window] > 1 for shift in range(3)})
+    counts = len(words), len(b"".join(words).decode()), sum(map(content.count, b"#*$%&|<>")), len(lines) - len({*lines})
+    return doc["doc_id"], *counts, n_repeat, len(words) < 50 or 2 * n_repeat > len(words)
+
+
+def test_the_verdicts_match_their_sql_and_plain_counting(spark, any_corpus):
+    verdicts = rule_verdicts(spark, any_corpus)
+    assert_matches_sql(verdicts, any_corpus, RULE_VERDICTS)
+    measured = verdicts.select("doc_id", *MEASURES, "base_failed")
+    assert_rows(measured, map(plainly_measured, rows_of(any_corpus, "documents")))
 
 
-def test_the_verdicts_match_their_sql(spark, any_corpus):
-    assert_matches_sql(rule_verdicts(spark, any_corpus), any_corpus, RULE_VERDICTS)
+@pytest.mark.parametrize("pages_per_host, n_spam_pages", [(1, 0), (1, 300), (2, 0)])
+def test_a_host_without_failures_is_kept_however_bad_the_corpus_is(spark, pages_per_host, n_spam_pages):
+    is_short = np.random.default_rng(0).random((1000, pages_per_host)) < 0.6
+    pages = [(str(host), short) for host, row in enumerate(is_short) for short in row]
+    pages += [("spam", n % 4 > 0) for n in range(n_spam_pages)]
+    docs = frame(spark, "documents", [(0, "short" if short else prose(0, 60), "en", host) for host, short in pages])
+    kept = Counter(row.source for row in filter_by_rules(docs).collect())
+    assert kept == Counter(host for host, short in pages if not short and host != "spam")
 
 
 def test_measures_by_hand(spark):
