@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _MAX_EVIDENCE = 100.0
+_ITEMS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class ChainCrf:
 
     def evidence(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The log-odds for label 1 that the features alone give each item."""
-        for_next, own, for_previous = ((features - self.centre) @ self.weights).T
+        parts = np.split(features, range(_ITEMS_AT_ONCE, len(features), _ITEMS_AT_ONCE))
+        for_next, own, for_previous = np.concatenate([(part - self.centre) @ self.weights for part in parts]).T
         joined = ~starts[1:]
         own[1:] += for_next[:-1] * joined
         own[:-1] += for_previous[1:] * joined

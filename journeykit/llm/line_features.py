@@ -1,13 +1,21 @@
-"""What the quality model sees of each line of a text."""
+"""What the quality model sees of each line of a text.
 
+Bytes and words are gone through a window at a time, so a very long text costs only one hash a word and
+the features of its lines. No feature depends on where the windows fall.
+"""
+
+import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from journeykit.llm.batches import bytes_of, owners_of, split_words
+from journeykit.llm.batches import binary_array, bytes_of, offsets_of, owners_of, split_words
 
 # Kinds of characters whose share of a line is a feature. Everything else counts as ordinary letters.
 _CHARACTER_KINDS = {
@@ -38,6 +46,9 @@ FEATURES = (
 # Shares are taken as if each line had this much plain text more, so that a tiny line proves little.
 _CALM_BYTES, _CALM_WORDS = 20, 4
 
+_WINDOW_BYTES = 1 << 19
+_WHITE_SPACE = re.compile(rb"\s|\Z")
+
 _KIND_OF_BYTE = np.full(256, len(_CHARACTER_KINDS), np.uint8)
 for _kind, _characters in enumerate(_CHARACTER_KINDS.values()):
     _KIND_OF_BYTE[list(_characters.encode())] = _kind
@@ -53,55 +64,116 @@ class Lines:
     features: np.ndarray
 
 
-def describe_lines(texts: pa.Array) -> Lines:
+def describe_lines(texts: pa.Array, window: int = _WINDOW_BYTES) -> Lines:
     """Split texts at line feeds and compute the ``FEATURES`` of each line."""
-    parts = pc.split_pattern(texts, "\n")
-    trimmed = pc.ascii_trim_whitespace(parts.flatten())
-    places = np.flatnonzero(pc.binary_length(trimmed).to_numpy())
-    lines = trimmed.take(places)
-    text = owners_of(np.diff(parts.offsets.to_numpy()))[places]
+    lines, text, number = _lines_with_words(texts)
     content, offsets = bytes_of(lines)
     length = np.diff(offsets)
+    features = np.zeros((len(lines), len(FEATURES)), np.float32)
+    column = dict(zip(FEATURES, features.T))
+
+    features[:, : len(_CHARACTER_KINDS)] = _count_kinds(content, offsets, window) / (length[:, None] + _CALM_BYTES)
+    column["duplicate_line"][:] = pd.Index(_mixed(text, lines.dictionary_encode().indices.to_numpy())).duplicated(False)
+    column["ends_sentence"][:] = np.isin(content[offsets[1:] - 1], _SENTENCE_ENDS)
+    column["first_line"][:], column["last_line"][:] = np.diff(text, prepend=-1) != 0, np.diff(text, append=-1) != 0
+    hashes, n_words, n_short = _hash_words(content, offsets, window)
+    del lines, content
+
+    column["log_words"][:] = np.log(n_words)
+    column["log_word_length"][:] = np.log((length + _CALM_BYTES) / (n_words + _CALM_WORDS))
+    for name, counts in {"short_words": n_short, **_count_repeats(hashes, n_words, text, window // 4 + 1)}.items():
+        column[name][:] = counts / (n_words + _CALM_WORDS)
+    return Lines(text, number, length, features)
+
+
+def _lines_with_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The trimmed lines, whose each is, and its number there."""
+    lines = pc.split_pattern(texts, "\n")
+    firsts = lines.offsets.to_numpy().copy()
+    lines = pc.ascii_trim_whitespace(lines.flatten())
+    places = np.flatnonzero(pc.binary_length(lines).to_numpy())
+    text = np.searchsorted(firsts, places, "right") - 1
+    return lines.take(places), text, places - firsts[text]
+
+
+def _overlapping(offsets: np.ndarray, start: int, end: int) -> tuple[slice, np.ndarray]:
+    """The runs that have elements from ``start`` up to ``end``, and their offsets cut to that range."""
+    first, after = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, min(end, offsets[-1]))
+    return slice(first, after), np.clip(offsets[first : after + 1], start, end)
+
 
+def _count_kinds(content: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     n_kinds = len(_CHARACTER_KINDS) + 1
-    cells = np.repeat(np.arange(len(lines)) * n_kinds, length) + _KIND_OF_BYTE[content]
-    kinds = np.bincount(cells, minlength=len(lines) * n_kinds).reshape(-1, n_kinds)[:, :-1]
-
-    words = split_words(lines)
-    line = owners_of(words.counts)
-    codes, word_text = words.codes, text[line]
-    word_lengths = pc.binary_length(words.vocabulary).to_numpy()[codes]
-    stutters = (codes[1:] == codes[:-1]) & (line[1:] == line[:-1])
-    phrases = np.flatnonzero(word_text[2:] == word_text[:-2])
-    repeated_phrases = phrases[_has_twin(word_text[phrases], codes[phrases], codes[phrases + 1], codes[phrases + 2])]
-
-    def word_share(lines_of_hits: np.ndarray) -> np.ndarray:
-        return np.bincount(lines_of_hits, minlength=len(lines)) / (words.counts + _CALM_WORDS)
-
-    columns = [
-        kinds / (length[:, None] + _CALM_BYTES),
-        np.log(words.counts),
-        np.log((length + _CALM_BYTES) / (words.counts + _CALM_WORDS)),
-        word_share(line[word_lengths <= 3]),
-        word_share(line[1:][stutters]),
-        word_share(line[_has_twin(line, codes)]),
-        word_share(line[repeated_phrases]),
-        _has_twin(text, lines.dictionary_encode().indices.to_numpy()),
-        np.isin(content[offsets[1:] - 1], _SENTENCE_ENDS),
-        np.diff(text, prepend=-1) != 0,
-        np.diff(text, append=-1) != 0,
-    ]
-    return Lines(text, places - parts.offsets.to_numpy()[text], length, np.column_stack(columns).astype(np.float32))
-
-
-def _has_twin(*columns: np.ndarray) -> np.ndarray:
-    """Whether another row has the same numbers in all columns, by a 64-bit hash."""
+    counts = np.zeros((len(offsets) - 1, n_kinds), np.int32)
+    for start in range(0, len(content), window):
+        lines, borders = _overlapping(offsets, start, start + window)
+        cells = owners_of(np.diff(borders)) * n_kinds + _KIND_OF_BYTE[content[start : start + window]]
+        counts[lines] += np.bincount(cells, minlength=counts[lines].size).reshape(-1, n_kinds)
+    return counts[:, :-1]
+
+
+def _hash_words(content: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The hashes of all words in a row, and how many words and short words each line has."""
+    n_words, n_short = np.zeros((2, len(offsets) - 1), np.int64)
+    hashes, start = [np.empty(0, np.uint64)], 0
+    while start < len(content):
+        wanted = min(start + window, len(content))
+        end = _WHITE_SPACE.search(content, wanted, offsets[np.searchsorted(offsets, wanted)]).start()
+        lines, borders = _overlapping(offsets, start, end)
+        words = split_words(binary_array(content, borders).view(pa.string()))
+        spellings = words.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes.append(np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes])
+        is_short = pc.binary_length(words.vocabulary).to_numpy()[words.codes] <= 3
+        n_words[lines] += words.counts
+        n_short[lines] += np.diff(offsets_of(is_short)[words.offsets])
+        start = end
+    return np.concatenate(hashes), n_words, n_short
+
+
+def _count_repeats(hashes: np.ndarray, n_words: np.ndarray, text: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """For each line: its words that equal the next, that it has twice, and that start a phrase its text has twice."""
+    offsets, starts = offsets_of(n_words), range(0, len(hashes), window)
+
+    def words_from(start: int, n_after: int) -> tuple[np.ndarray, np.ndarray]:
+        lines, borders = _overlapping(offsets, start, start + window + n_after)
+        return hashes[start : start + window + n_after], lines.start + owners_of(np.diff(borders))
+
+    def in_line(start: int) -> tuple[np.ndarray, np.ndarray]:
+        words, line = words_from(start, 0)
+        return _mixed(line, words), line
+
+    def phrases(start: int) -> tuple[np.ndarray, np.ndarray]:
+        words, line = words_from(start, 2)
+        at = np.flatnonzero(text[line[2:]] == text[line[:-2]])
+        return _mixed(text[line[at]], words[at], words[at + 1], words[at + 2]), line[at]
+
+    def count_twins(keys_from: Callable[[int], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        all_keys, n_keys = np.empty(len(hashes), np.uint64), 0
+        for keys, _ in map(keys_from, starts):
+            all_keys[n_keys : n_keys + len(keys)], n_keys = keys, n_keys + len(keys)
+        repeated, counts = _repeated(all_keys[:n_keys]), np.zeros(len(n_words), np.int64)
+        for keys, line in map(keys_from, starts if len(repeated) else []):
+            np.add.at(counts, line[repeated[np.searchsorted(repeated, keys) % len(repeated)] == keys], 1)
+        return counts
+
+    stutters = np.zeros(len(n_words), np.int64)
+    for words, line in (words_from(start, 1) for start in starts):
+        np.add.at(stutters, line[1:][(words[1:] == words[:-1]) & (line[1:] == line[:-1])], 1)
+    twins = {"words_seen_in_line": count_twins(in_line), "phrases_seen_in_text": count_twins(phrases)}
+    return {"stutters": stutters, **twins}
+
+
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Sort the keys in place, and return those that come more than once."""
+    keys.sort()
+    as_before = np.append(False, keys[1:] == keys[:-1])
+    return keys[1:][as_before[1:] & ~as_before[:-1]]
+
+
+def _mixed(*columns: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row."""
     keys = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
         keys = (keys + column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
-    order = np.argsort(keys)
-    same = keys[order[1:]] == keys[order[:-1]]
-    twins = np.zeros(len(keys), bool)
-    twins[order[1:][same]] = twins[order[:-1][same]] = True
-    return twins
+    return keys

@@ -1,6 +1,6 @@
 """A learned quality score, from a conditional random field that labels each line good or bad.
 
-Only documents have labels, so in training a line takes that of its document. A document's score is
+Only documents have labels; ``line_training`` works out those of their lines. A document's score is
 the mean of its lines' probabilities of being good, weighted by their length: the expected share of
 good text. Scoring is one pass over the texts, with no shuffle.
 """
@@ -22,17 +22,22 @@ from journeykit.llm.batches import (
     frugal_task,
     map_batches,
     offsets_of,
+    owners_of,
     prepare_executors,
 )
-from journeykit.llm.chain_crf import ChainCrf, fit_chain_crf
+from journeykit.llm.chain_crf import ChainCrf
 from journeykit.llm.columns import text_or_empty
 from journeykit.llm.line_features import FEATURES, Lines, describe_lines
+from journeykit.llm.line_training import fit_line_model
 
 # Features take many times the memory of their text.
 _BATCH_BYTES = 1 << 20
 
 _FIRST_LINE = FEATURES.index("first_line")
 
+# What is collected of each line of the training sample.
+_DESCRIPTION = np.dtype([("number", np.int32), ("length", np.int32), ("features", np.float32, len(FEATURES))])
+
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_lines: int = 60_000, seed: int = SEED
@@ -60,23 +65,29 @@ def fit_quality_model(
             chosen[draw], room = label, room - n_lines
     draws = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(list(chosen), pa.int64())}))
     sample = texts.select("draw", "text").join(F.broadcast(draws), "draw", "left_semi")
-    described = map_batches(sample, _described, "draw BIGINT, features BINARY").dropDuplicates(["draw"])
+    described = map_batches(sample, _described, "draw BIGINT, lines BINARY").dropDuplicates(["draw"])
     examples = described.toArrow().sort_by("draw")
 
-    content, offsets = bytes_of(examples["features"].combine_chunks())
-    features = content.view(np.float32).reshape(-1, len(FEATURES))
-    doc_labels = np.array([chosen[draw] for draw in examples["draw"].to_pylist()], float)
-    line_labels = np.repeat(doc_labels, np.diff(offsets) // (features.itemsize * len(FEATURES)))
-    return fit_chain_crf(features, features[:, _FIRST_LINE] > 0, line_labels)
+    content, offsets = bytes_of(examples["lines"].combine_chunks())
+    lines, text = content.view(_DESCRIPTION), owners_of(np.diff(offsets) // _DESCRIPTION.itemsize)
+    is_good = np.array([chosen[draw] for draw in examples["draw"].to_pylist()], bool)
+    return fit_line_model(Lines(text, lines["number"], lines["length"], lines["features"]), is_good, seed)
 
 
 def score_documents(docs: DataFrame, model: ChainCrf) -> DataFrame:
-    """Add to every row, or replace, a ``score`` from 0 to 1. A null text or one without words scores 0."""
+    """Add to every row, or replace, a ``score`` from 0 to 1. A null text or one without words scores 0.
+
+    A very long text is scored by all its lines. Each row is scored by its text alone, so repeated rows tie,
+    and an empty table gives an empty one. All other columns are kept, whatever their names.
+    """
     return docs.withColumn("score", _scorer(docs, model))
 
 
 def filter_by_quality(docs: DataFrame, model: ChainCrf, min_score: float) -> DataFrame:
-    """The rows that score at least ``min_score``, with exactly the columns they came with."""
+    """The rows that score at least ``min_score``, with exactly the columns they came with.
+
+    Scores are those of ``score_documents``. So null and empty texts go, and repeated rows all stay or all go.
+    """
     return docs.where(_scorer(docs, model) >= min_score)
 
 
@@ -116,8 +127,9 @@ def _scores(texts: pa.Array, model: ChainCrf) -> np.ndarray:
 def _described(batches: Batches) -> Batches:
     for batch in by_text_size(batches, _BATCH_BYTES):
         lines = describe_lines(batch["text"])
-        offsets = offsets_of(np.bincount(lines.text, minlength=len(batch))) * len(FEATURES)
-        yield pa.record_batch({"draw": batch["draw"], "features": binary_array(lines.features.ravel(), offsets)})
+        described = np.rec.fromarrays([lines.number, lines.length, lines.features], _DESCRIPTION)
+        offsets = offsets_of(np.bincount(lines.text, minlength=len(batch))) * _DESCRIPTION.itemsize
+        yield pa.record_batch({"draw": batch["draw"], "lines": binary_array(np.frombuffer(described, np.uint8), offsets)})
 
 
 def _line_rows(batches: Batches, model: ChainCrf) -> Batches:

@@ -1,15 +1,21 @@
 """The line model computes exact marginals, fits to its optimum, and tells junk from prose."""
 
+import string
+import tracemalloc
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from journeykit.llm import production
 from journeykit.llm.chain_crf import ChainCrf, fit_chain_crf
 from journeykit.llm.line_features import FEATURES, describe_lines
-from journeykit.llm.quality_model import fit_quality_model, label_lines, score_documents
+from journeykit.llm.quality_model import _scores, fit_quality_model, label_lines, score_documents
 from journeykit.llm.queries import quality_scores
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, odd_tables, prose, rows_of, spam, write_corpus
@@ -18,18 +24,40 @@ STARTS = np.array([1, 0, 0, 0, 0, 1, 1, 0, 0], bool)
 LABELLINGS = np.array(list(product([0.0, 1.0], repeat=len(STARTS))))
 
 
-def probabilities_of_all_labellings(model, features):
-    centred, evidence = features - model.centre, np.full(len(STARTS), model.bias)
-    for at in range(len(STARTS)):
+def probabilities_of_all_labellings(model, features, starts=STARTS, labellings=LABELLINGS):
+    centred, evidence = features - model.centre, np.full(len(starts), model.bias)
+    for at in range(len(starts)):
         evidence[at] += centred[at] @ model.weights[:, 1]
-        if not STARTS[at]:
+        if not starts[at]:
             evidence[at] += centred[at - 1] @ model.weights[:, 0]
             evidence[at - 1] += centred[at] @ model.weights[:, 2]
-    agreements = (LABELLINGS[:, 1:] == LABELLINGS[:, :-1])[:, ~STARTS[1:]].sum(axis=1)
-    weights = np.exp(LABELLINGS @ evidence + model.coupling * agreements)
+    agreements = (labellings[:, 1:] == labellings[:, :-1])[:, ~starts[1:]].sum(axis=1)
+    weights = np.exp(labellings @ evidence + model.coupling * agreements)
     return weights / weights.sum()
 
 
+def plain_features(text):
+    """The lines of a text that have a word, and their features by plain counting."""
+    lines = [line.strip() for line in text.encode().split(b"\n") if line.strip()]
+    kinds = [string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-", "!?", "|/\\_=~", "#*$%&<>^@+{}[]`"]
+    all_words, rows = text.encode().split(), []
+    phrases = list(zip(all_words, all_words[1:], all_words[2:]))
+    times = Counter(phrases)
+    for at, line in enumerate(lines):
+        words = line.split()
+        own, phrases = phrases[: len(words)], phrases[len(words) :]
+        of_words = [
+            sum(len(word) <= 3 for word in words),
+            sum(map(bytes.__eq__, words, words[1:])),
+            sum(words.count(word) > 1 for word in words),
+            sum(times[phrase] > 1 for phrase in own),
+        ]
+        row = [sum(map(line.count, kind.encode())) / (len(line) + 20) for kind in kinds]
+        row += [np.log(len(words)), np.log((len(line) + 20) / (len(words) + 4)), *np.divide(of_words, len(words) + 4)]
+        rows.append([*row, lines.count(line) > 1, line[-1] in b'.?"', at == 0, at == len(lines) - 1])
+    return lines, np.reshape(rows, (-1, len(FEATURES)))
+
+
 def is_held_out(doc_id):
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 0
 
@@ -88,7 +116,7 @@ def test_every_row_gets_a_score_and_held_out_labels_are_met(spark, any_corpus):
 
 def test_held_out_labels_languages_and_sources_change_no_score(spark, odd_corpus, tmp_path):
     tables = odd_tables()
-    tables["labels"] = [(id_, int(not quality) if is_held_out(id_) else quality) for id_, quality in tables["labels"]]
+    tables["labels"] = [(id_, int(not good) if is_held_out(id_) else good) for id_, good, _ in tables["labels"]]
     tables["documents"] = [(*row[:2], "xx", "elsewhere") for row in reversed(tables["documents"])]
     assert_rows(quality_scores(spark, write_corpus(tmp_path, **tables)), quality_scores(spark, odd_corpus).collect())
 
@@ -107,3 +135,47 @@ def test_without_labels_no_text_is_judged(spark):
     docs = frame(spark, "documents", [(1, "Some words."), (2, None)])
     model = fit_quality_model(docs, frame(spark, "labels", []))
     assert_rows(score_documents(docs, model).select("score"), [(0.5,), (0.0,)])
+
+
+@given(st.lists(st.text("aaab  \n\r.É1!", max_size=60), max_size=4), st.sampled_from([1, 5, 16, 1000]))
+@settings(deadline=None)
+def test_features_are_those_of_plain_counting_wherever_the_windows_fall(texts, window):
+    expected = np.concatenate([plain_features(text)[1] for text in ["", *texts]])
+    assert describe_lines(pa.array(texts, pa.string()), window).features == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_score_is_the_expected_share_of_good_bytes_over_all_labellings(spark):
+    draw, size = np.random.default_rng(2), len(FEATURES)
+    model = ChainCrf(draw.normal(size=size), draw.normal(scale=0.3, size=(size, 3)), 0.2, 0.8)
+    texts = [f"{prose(1, 30)}\n\n{spam(2, 20)}\n{prose(1, 24)}", "one line", f"{spam(3, 5)}\r\n Grüße 12 12"]
+
+    def plain_score(text):
+        lines, features = plain_features(text)
+        labellings = np.array(list(product([0.0, 1.0], repeat=len(lines))))
+        chances = probabilities_of_all_labellings(model, features, np.arange(len(lines)) == 0, labellings)
+        return np.average(chances @ labellings, weights=list(map(len, lines)))
+
+    scored = score_documents(frame(spark, "documents", enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, texts)), abs=1e-6)
+
+
+def test_a_planted_bad_line_leaves_its_neighbours_good(spark, plain_corpus):
+    docs, labels = (spark.read.parquet(f"{plain_corpus}/{name}.parquet") for name in ("documents", "labels"))
+    unseen = [row for row in docs.join(labels, "doc_id").orderBy("doc_id").collect() if is_held_out(row.doc_id)]
+    clean = [row.text.split("\n") for row in unseen if row.quality and row.text.count("\n") >= 3]
+    junk = [max(row.text.split("\n"), key=len) for row in unseen if not row.quality]
+    planted = ["\n".join([*lines[:2], line, *lines[2:]]) for lines, line in product(clean, junk)]
+    judged = label_lines(frame(spark, "documents", enumerate(planted)), production.quality_model(docs, labels)).toPandas()
+    assert judged.good[judged.line == 2].mean() <= 0.1 and judged.good[judged.line.isin([1, 3])].mean() >= 0.9
+
+
+@pytest.mark.parametrize("line_words", [12, 10**6])
+def test_a_very_long_text_takes_little_more_memory_than_itself(line_words):
+    texts = pa.array([prose(0, 100_000, line_words) * 12])
+    model = ChainCrf(np.zeros(len(FEATURES)), np.zeros((len(FEATURES), 3)), 0.0, 1.0)
+    tracemalloc.start()
+    try:
+        assert _scores(texts, model).tolist() == [0.5]
+        assert tracemalloc.get_traced_memory()[1] < 6 * texts.nbytes
+    finally:
+        tracemalloc.stop()
