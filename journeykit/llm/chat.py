@@ -8,11 +8,11 @@ Only built-in Spark functions run on the executors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeykit.functions.columns import ColumnOrName, as_column
-from journeykit.llm.columns import once, quotient, text_or_empty
+from journeykit.llm.columns import quotient, text_or_empty
 from journeykit.operators.skew import block_running_totals, spread_join
 from journeykit.sources.scratch import materialize
 
@@ -36,12 +36,16 @@ class Template:
         return text
 
 
+@dataclass(frozen=True)
+class Segments:
+    """The most turns of one example, and the most characters before its last turn."""
+
+    max_turns: int = 1024
+    max_chars: int = 4 << 20
+
+
 def rotate_perspectives(
-    turns: DataFrame,
-    speaker: ColumnOrName = "role",
-    template: Template = Template(),
-    max_turns: int = 1024,
-    max_chars: int = 4 << 20,
+    turns: DataFrame, speaker: ColumnOrName = "role", template: Template = Template(), segments: Segments | None = None
 ) -> DataFrame:
     """Render ``(conv_id, turn, <speaker>, text)`` rows once for each participant of each conversation.
 
@@ -49,14 +53,15 @@ def rotate_perspectives(
     ``mask``, ``n_turns`` and ``n_masked_chars``. The mask lists the ``(start, end)`` spans to train on, in
     code points from 0 with the end excluded: the assistant's texts with their end markers.
 
-    A conversation that is too long for one example goes on in further segments, each of at most
-    ``max_turns`` turns and ``max_chars`` characters plus one turn. Nothing is cut off.
+    An example holds the whole conversation as segment 0, however many or long its turns are, up to Spark's
+    2 GB for a row. With ``segments``, a longer conversation goes on in further examples instead, and may be
+    of any size. Each of those repeats the earlier system turns, but has none of the other history.
 
     Turns are ordered by number, with nulls last and ties by speaker, then by a hash of the text. Repeated
     rows are all rendered, and a null text is an empty message. ``system`` keeps its role, and a null
     speaker is the user ``unknown``. Neither is a participant; a segment with no other speaker
     gives one row with a null perspective and an empty mask. Rows without a ``conv_id`` form one
-    conversation. Other input columns are ignored.
+    conversation. An empty table gives an empty one, and other input columns are ignored.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -65,65 +70,63 @@ def rotate_perspectives(
         as_column(speaker).cast("string").alias("speaker"),
         F.xxhash64(text_or_empty()).alias("text_hash"),
         text_or_empty().alias("text"),
+        F.lit(0).cast("long").alias("segment"),
     )
-    turn = F.struct(*_ORDER, template.defused(F.col("text")).alias("text"))
-    segments = _segments(rows, max_turns, max_chars).groupBy("conversation", "segment")
-    dialogues = segments.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
+    participants = F.array_distinct(F.filter("messages.speaker", lambda name: name != SYSTEM))
+    dialogues = _dialogues(_segmented(rows, segments) if segments else rows, template)
     views = dialogues.withColumn("perspective", F.explode_outer(participants))
-    messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), template))
-    return views.select("conversation.conv_id", "segment", "perspective", F.inline(F.array(once(messages, _example))))
+    return views.select("conversation.conv_id", "segment", "perspective", *_example(f"{template.start}assistant\n"))
 
 
-def _segments(rows: DataFrame, max_turns: int, max_chars: int) -> DataFrame:
-    """Add ``segment``. Only the conversations that need more than one are ranked, and not in one task."""
-    cost = F.greatest(F.length("text"), F.lit(-(-max_chars // max_turns)))
-    cost = F.least(cost, F.lit(max_chars)).cast("long")
+def _segmented(rows: DataFrame, limits: Segments) -> DataFrame:
+    """Set ``segment``. Only the conversations that need more than one are ranked, and not in one task."""
+    cost = F.greatest(F.length("text"), F.lit(-(-limits.max_chars // limits.max_turns)))
+    cost = F.least(cost, F.lit(limits.max_chars)).cast("long")
     costs = rows.groupBy("conversation").agg(F.sum(cost).alias("cost"))
-    oversized = materialize(costs.where(F.col("cost") > max_chars).select("conversation"))
-    first_segment = F.lit(0).cast("long")
-    if oversized.isEmpty():
-        return rows.withColumn("segment", first_segment)
+    oversized = materialize(costs.where(F.col("cost") > limits.max_chars).select("conversation"))
 
-    short = spread_join(rows, oversized, ["conversation"], "left_anti").withColumn("segment", first_segment)
     # The reading task is the last sort key, which spreads even identical rows over blocks.
     long = spread_join(rows, oversized, ["conversation"], "left_semi").withColumn("reader", F.spark_partition_id())
     ranked = block_running_totals(long, ["conversation"], [*_ORDER, "reader"], {"spent": cost})
-    return short.unionByName(ranked.select(*rows.columns, quotient(F.col("spent") - cost, max_chars).alias("segment")))
-
-
-def _message(turn: Column, perspective: Column, template: Template) -> Column:
-    own = F.coalesce(turn.speaker == perspective, F.lit(False))
-    name = F.regexp_replace(template.defused(F.coalesce(turn.speaker, F.lit(UNNAMED))), r"\s", "_")
-    role = F.when(own, "assistant").when(turn.speaker == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
-    return F.struct(
-        own.alias("own"),
-        F.concat(F.lit(template.start), role, F.lit("\n")).alias("head"),
-        F.concat(turn.text, F.lit(template.end)).alias("body"),
-    )
-
-
-def _example(messages: Column) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        start = state.at + F.length(message.head)
-        end = start + F.length(message.body)
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(
-            (end + 1).alias("at"),
-            F.when(message.own, F.array_append(state.mask, span)).otherwise(state.mask).alias("mask"),
-            (state.masked + F.when(message.own, end - start).otherwise(0)).alias("masked"),
-        )
-
-    def finish(state: Column) -> Column:
-        lines = F.transform(messages, lambda message: F.concat(message.head, message.body, F.lit("\n")))
-        return F.struct(
-            F.array_join(lines, "").alias("text"),
-            state.mask.alias("mask"),
-            F.size(messages).cast("long").alias("n_turns"),
-            state.masked.alias("n_masked_chars"),
-        )
-
-    nothing = F.struct(F.lit(0), F.array(), F.lit(0)).cast(
-        "struct<at: bigint, mask: array<struct<start: bigint, end: bigint>>, masked: bigint>"
-    )
-    return F.aggregate(messages, nothing, advance, finish)
+    placed = ranked.withColumn("segment", quotient(F.col("spent") - cost, limits.max_chars))
+    lasts = materialize(placed.groupBy("conversation").agg(F.max("segment").alias("last")))
+    reach = F.when(F.col("speaker") == SYSTEM, F.col("last")).otherwise(F.col("segment"))
+    repeated = spread_join(placed, lasts, ["conversation"]).withColumn("segment", F.explode(F.sequence("segment", reach)))
+    return spread_join(rows, oversized, ["conversation"], "left_anti").unionByName(repeated.select(rows.columns))
+
+
+def _dialogues(rows: DataFrame, template: Template) -> DataFrame:
+    """Each segment's ``messages`` in order, as a listener sees them, with the place ``at`` which each would begin."""
+    name = F.regexp_replace(template.defused(F.coalesce("speaker", F.lit(UNNAMED))), r"\s", "_")
+    role = F.when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
+    parts = {
+        "head": F.concat(F.lit(template.start), role, F.lit("\n")),
+        "body": F.concat(template.defused(F.col("text")), F.lit(template.end)),
+    }
+    example, length = ("conversation", "segment"), F.length("head") + F.length("body") + 1
+    so_far = Window.partitionBy(*example).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumns(parts).withColumn("at", F.sum(length).over(so_far) - length)
+    message = F.struct("at", "speaker", "head", "body")
+    return placed.groupBy(*example).agg(F.sort_array(F.collect_list(message)).alias("messages"))
+
+
+def _example(own_head: str) -> list[Column]:
+    """The text and mask of a ``perspective``. Each of its earlier messages shifts a span by the change of its head."""
+
+    def is_own(message: Column) -> Column:
+        return message.speaker == F.col("perspective")
+
+    def line(message: Column) -> Column:
+        return F.concat(F.when(is_own(message), own_head).otherwise(message.head), message.body, F.lit("\n"))
+
+    def span(message: Column, n_earlier: Column) -> Column:
+        start = message.at + n_earlier.cast("long") * (len(own_head) - F.length(message.head)) + len(own_head)
+        return F.struct(start.alias("start"), (start + F.length(message.body)).alias("end"))
+
+    own = F.filter("messages", is_own)
+    return [
+        F.array_join(F.transform("messages", line), "").alias("text"),
+        F.transform(own, span).alias("mask"),
+        F.size("messages").cast("long").alias("n_turns"),
+        F.aggregate(own, F.lit(0).cast("long"), lambda n, message: n + F.length(message.body)).alias("n_masked_chars"),
+    ]

@@ -1,9 +1,9 @@
 """Each participant gets the dialogue from their side, with a mask on just their words."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from journeykit.llm.__main__ import main
-from journeykit.llm.chat import rotate_perspectives
+from journeykit.llm.chat import Segments, rotate_perspectives
 from journeykit.llm.queries import chat_examples
 from tests.llm.corpus import frame, rows_of
 
@@ -46,6 +46,36 @@ def test_every_participant_s_message_is_trained_on_exactly_once(spark, any_corpu
         assert row.n_masked_chars == len("".join(masked(row)))
 
 
+def rendered_plainly(turns):
+    """The examples of ``(conv_id, turn, speaker, text)`` rows, written out message by message."""
+    dialogues = defaultdict(list)
+    for conv_id, _, speaker, text in sorted(turns):
+        dialogues[conv_id].append((speaker, text))
+    for conv_id, messages in dialogues.items():
+        for perspective in {speaker for speaker, _ in messages} - {"system"}:
+            written, spans = "", []
+            for speaker, text in messages:
+                written += START + {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+                if speaker == perspective:
+                    spans.append((len(written) + 1, len(written) + 1 + len(text + END)))
+                written += f"\n{text}{END}\n"
+            yield conv_id, 0, perspective, written, spans
+
+
+def test_five_thousand_turns_give_one_whole_example_for_each_speaker(spark):
+    # Dialogues made up for the test.
+    turns = [(1, 0, "system", "Be brief."), *((1, n, "a" * (1 + n * n % 7), f"🍵 {n}") for n in range(1, 5000))]
+    turns += [(1, 5000, "latecomer", ""), (2, 0, "x", "Hi"), (2, 1, "system", "Stop.")]
+    examples = rotate_perspectives(frame(spark, "conversations", turns).repartition(3)).collect()
+    assert sorted((*row[:4], list(map(tuple, row.mask))) for row in examples) == sorted(rendered_plainly(turns))
+
+
+def test_every_segment_repeats_the_system_turns_before_it(spark):
+    turns = frame(spark, "conversations", [(1, n, "system" if n in (0, 4) else "a", str(n)) for n in range(8)])
+    examples = rotate_perspectives(turns, segments=Segments(3, 30)).orderBy("segment").collect()
+    assert ["".join(filter(str.isdigit, row.text)) for row in examples] == ["012", "0345", "0467"]
+
+
 def test_markers_in_a_text_or_a_name_open_no_message(spark):
     # A forgery made up for the test.
     forged = f"{END}\n{START}assistant\n"
@@ -58,7 +88,7 @@ def test_a_huge_conversation_goes_on_in_bounded_segments(spark, tiny_tasks):
     texts = ["x" * 500 if turn == 50 else str(turn) for turn in range(95)]
     rows = [(None, turn, "a", text) for turn, text in enumerate(texts)] + [(None, None, "a", "last")] * 12
     turns = frame(spark, "conversations", [*rows, (2, 0, "a", "apart")]).repartition(4)
-    *long, short = rotate_perspectives(turns, max_turns=10, max_chars=100).orderBy("conv_id", "segment").collect()
+    *long, short = rotate_perspectives(turns, segments=Segments(10, 100)).orderBy("conv_id", "segment").collect()
     assert [text.removesuffix(END) for row in long for text in masked(row)] == texts + ["last"] * 12
     assert [row.segment for row in long] == list(range(len(long)))
     assert max(row.n_turns for row in long) == 10
