@@ -59,21 +59,26 @@ class Recipe:
         return {"domain": self.domain_weights, "lang": self.lang_weights, "source": self.source_weights}[level]
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: ColumnOrName | None = None) -> DataFrame:
+def mix(
+    docs: DataFrame, recipe: Recipe, tokens: ColumnOrName | None = None, domain: ColumnOrName | None = None
+) -> DataFrame:
     """One row for each time that a document is in the mixture, with the ``ADDED`` columns.
 
     Tokens are words, unless ``tokens`` gives a count. Sorting a source by ``(epoch, draw)`` gives
-    its reading order. Documents stay whole, so the last one may take a source past its budget.
+    its reading order. Documents stay whole, so the last one may take a source past its budget,
+    by much if it is very long. ``domain`` names each row's domain; where it does not, the recipe does.
 
-    A null language or source is a node of its own. Documents without tokens are never drawn.
-    Rows with the same id and text each count, and are drawn together. Input columns named like the
-    added ones are replaced. If the corpus cannot supply the budget, all that it can is returned.
+    A null language or source is a node of its own. Documents without tokens, such as null and empty
+    texts, are never drawn. Rows with the same id and text each count, and are drawn together. Input columns
+    named like the added ones are replaced. If the corpus cannot supply the budget, all that it can is
+    returned, which for an empty table is nothing.
     """
     n_tokens = F.size(words(text_or_empty())) if tokens is None else as_column(tokens)
     source = F.coalesce("source", F.lit(UNKNOWN))
+    by_recipe = _look_up(recipe.source_domains, source, F.lit(recipe.default_domain))
     rows = docs.select(
         carried(docs, ADDED),
-        _look_up(recipe.source_domains, source, F.lit(recipe.default_domain)).alias("domain"),
+        (by_recipe if domain is None else F.coalesce(as_column(domain), by_recipe)).alias("domain"),
         F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
         source.alias("source"),
         F.xxhash64("doc_id", "text").alias("identity"),
@@ -91,10 +96,11 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: ColumnOrName | None = None) ->
     return drawn.select("carried.*", "domain", "n_tokens", "epoch", _draw(recipe.seed, F.col("epoch")).alias("draw"))
 
 
-def resample(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def resample(
+    docs: DataFrame, recipe: Recipe, tokens: ColumnOrName | None = None, domain: ColumnOrName | None = None
+) -> DataFrame:
     """The rows that ``mix`` draws, with exactly the columns they came with."""
-    wrapped = docs.select(carried(docs).alias("document"), "doc_id", "text", "lang", "source")
-    return mix(wrapped, recipe).select("document.*")
+    return mix(docs.withColumn("document", carried(docs)), recipe, tokens, domain).select("document.*")
 
 
 def source_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:

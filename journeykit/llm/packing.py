@@ -10,7 +10,7 @@ each length and looks their places up. The packing is that of one global pass at
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,38 +22,56 @@ from journeykit.llm.columns import carried, quotient
 from journeykit.operators.skew import block_running_totals
 from journeykit.sources.scratch import materialize
 
-_SEAT_COLUMNS = ("length", "first_rank", "last_rank", "per_sequence", "first_sequence", "first_offset")
+_SEAT_COLUMNS = ("lane", "length", "first_rank", "last_rank", "per_sequence", "first_sequence", "first_offset")
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, epochs: int | None = None) -> DataFrame:
     """Give each ``(doc_id, piece, length)`` row a ``sequence_id`` from 0, and its ``offset`` there without gaps.
 
-    Lengths must be from 1 to ``capacity``. Pieces of one length take their places in a hashed order
-    of id and number, and repeated rows each get their own. All input columns are kept, except
-    those named like the two new ones.
+    A length that is null or not from 1 to ``capacity`` is an error. Pieces of one length take their places in
+    a hashed order of id and number; repeated rows and null ids each get their own. An empty table gives an
+    empty one. All input columns are kept, except those named like the new ones.
+
+    Give ``epochs`` if a mixture has read documents up to that many times. The rows of one id and piece are then
+    numbered from 0 as ``epoch``, and each epoch is packed by itself, so that no piece meets its own copy in a
+    sequence. Any further copies go round the epochs' sequences again.
     """
+    added = ["sequence_id", "offset", *(["epoch"] if epochs else [])]
     stored = materialize(
         pieces.select(
-            carried(pieces, ["sequence_id", "offset"]),
+            carried(pieces, added),
             F.monotonically_increasing_id().alias("row"),
             F.col("length").cast("long"),
-            F.xxhash64("doc_id", "piece").alias("draw"),
+            F.struct("doc_id", "piece").alias("name"),
         )
     )
+    sizes = _in_lanes(stored.drop("carried"), epochs)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise DataError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
-
-    seats = pieces.sparkSession.createDataFrame(_seats(histogram, capacity))
-    ranked = block_running_totals(stored.drop("carried"), ["length"], ["draw", "row"], {"rank": F.lit(1)})
+    histograms = [Counter() for _ in range(epochs or 1)]
+    for lane, length, n_pieces in sizes.groupBy("lane", fitting).count().collect():
+        histograms[lane][length] = n_pieces
+    if n_unfit := sum(histogram[None] for histogram in histograms):
+        raise DataError(f"{n_unfit} pieces do not have a length from 1 to {capacity}")
+
+    kind, seats = ["lane", "length"], pieces.sparkSession.createDataFrame(_seats(histograms, capacity))
+    drawn = sizes.withColumn("draw", F.xxhash64("name")).drop("name")
+    ranked = block_running_totals(drawn, kind, ["draw", "row"], {"rank": F.lit(1)})
     seat = F.col("rank") - F.col("first_rank")
-    places = ranked.join(F.broadcast(seats), "length").where("rank BETWEEN first_rank AND last_rank").select(
-        "row",
-        (F.col("first_sequence") + quotient(seat, F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("first_offset") + seat % F.col("per_sequence") * F.col("length")).alias("offset"),
+    places = ranked.join(F.broadcast(seats), kind).where("rank BETWEEN first_rank AND last_rank").withColumns(
+        {
+            "sequence_id": F.col("first_sequence") + quotient(seat, F.col("per_sequence")),
+            "offset": F.col("first_offset") + seat % F.col("per_sequence") * F.col("length"),
+        }
     )
-    return stored.join(places, "row").select("carried.*", "sequence_id", "offset")
+    return stored.join(places.select("row", *added), "row").select("carried.*", *added)
+
+
+def _in_lanes(sizes: DataFrame, epochs: int | None) -> DataFrame:
+    """Add the ``lane`` of sequences that each piece is packed in, and if there are epochs, its ``epoch``."""
+    if not epochs:
+        return sizes.withColumn("lane", F.lit(0))
+    copies = block_running_totals(sizes, ["name"], ["row"], {"copy": F.lit(1)})
+    return materialize(copies.selectExpr(*sizes.columns, "int(copy - 1) AS epoch", f"(copy - 1) % {epochs:d} AS lane"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -109,15 +127,17 @@ def _tightened(greedy: Counter, gap: int, unpacked: np.ndarray) -> Counter:
     return rest + Counter([int(shorter[best]), int(longer[best])])
 
 
-def _seats(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """Which ranks of each length go into which run of equally filled sequences, and where in them."""
-    rows, seated, sequence = [], Counter(), 0
-    for content, times in best_two_fit(histogram, capacity):
-        offset = 0
-        for length, count in sorted(content.items(), reverse=True):
-            rows.append((length, seated[length] + 1, seated[length] + count * times, count, sequence, offset))
-            seated[length] += count * times
-            offset += count * length
-        sequence += times
+def _seats(histograms: Sequence[Mapping[int, int]], capacity: int) -> pa.Table:
+    """Which ranks of each lane and length go into which run of equally filled sequences, and where in them."""
+    rows, sequence = [], 0
+    for lane, histogram in enumerate(histograms):
+        seated = Counter()
+        for content, times in best_two_fit(histogram, capacity):
+            offset = 0
+            for length, count in sorted(content.items(), reverse=True):
+                rows.append((lane, length, seated[length] + 1, seated[length] + count * times, count, sequence, offset))
+                seated[length] += count * times
+                offset += count * length
+            sequence += times
     columns = np.array(rows, np.int64).reshape(-1, len(_SEAT_COLUMNS)).T
     return pa.table(dict(zip(_SEAT_COLUMNS, columns)))

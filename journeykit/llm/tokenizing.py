@@ -37,7 +37,8 @@ def tokenize_in_pieces(
 
     The result has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (bytes of ``ID_TYPE``). A null or empty text gives one piece of just ``end_id``. Every
-    row is encoded, whatever its id; other columns are ignored.
+    row is encoded whole, whatever its id, its length and how often it comes. An empty table gives an empty
+    one, and other columns are ignored.
 
     Set ``by_word`` for a tokenizer that drops white space. Its ids for a word do not depend on
     the words around it, so each distinct word is encoded once, which is several times faster.

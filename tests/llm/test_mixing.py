@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from journeykit.llm.columns import WORD
-from journeykit.llm.mixing import Recipe, mix, source_budgets
+from journeykit.llm.mixing import LEVELS, Recipe, mix, resample, source_budgets
 from journeykit.llm.production import RECIPE
 from journeykit.llm.queries import source_mixture
 from journeykit.operators.shapes import constant_rows
@@ -22,6 +23,25 @@ def budgets(spark, leaves, recipe):
     return {(row.domain, row.lang, row.source): row.budget for row in rows}
 
 
+def plain_budgets(leaves, recipe, budget, path=()):
+    """Share a budget down the tree: nodes that cannot supply their share give all they have, and the rest share again."""
+    if len(path) == len(LEVELS):
+        return {path: budget}
+    supply, weights = Counter(), recipe.weights(LEVELS[len(path)])
+    for leaf in leaves:
+        if leaf[: len(path)] == path:
+            supply[leaf[len(path)]] += leaf[-1] * recipe.max_epochs
+    weight = {name: weights.get(name, 1) for name in supply}
+    sharing, shares = sorted(supply, key=lambda name: (Fraction(supply[name], weight[name]), name)), {}
+    while sharing and supply[name := sharing[0]] * sum(map(weight.get, sharing)) <= budget * weight[name]:
+        shares[sharing.pop(0)], budget = supply[name], budget - supply[name]
+    for n, name in enumerate(sharing):
+        before, through, whole = (sum(map(weight.get, names)) for names in (sharing[:n], sharing[: n + 1], sharing))
+        shares[name] = budget * through // whole - budget * before // whole
+    below = (plain_budgets(leaves, recipe, share, (*path, name)) for name, share in shares.items())
+    return {leaf: share for part in below for leaf, share in part.items()}
+
+
 def read_one_by_one(spark, docs, recipe):
     """Read each source epoch by epoch in the order of its draws, until its budget is met."""
     identity = F.xxhash64("doc_id", "text")
@@ -32,7 +52,8 @@ def read_one_by_one(spark, docs, recipe):
             domain = recipe.source_domains.get(source, recipe.default_domain)
             leaves[domain, lang or "", source or ""].append((doc_id, n_tokens, order))
     sizes = [(*leaf, sum(n_tokens for _, n_tokens, _ in rows)) for leaf, rows in leaves.items()]
-    for leaf, budget in budgets(spark, sizes, recipe).items():
+    whole_budget = recipe.total_tokens or round(recipe.corpus_share * sum(size[-1] for size in sizes))
+    for leaf, budget in plain_budgets(sizes, recipe, whole_budget).items():
         last_draw = None
         for epoch in range(recipe.max_epochs):
             for doc_id, n_tokens, order in sorted(leaves[leaf], key=lambda row: row[2][epoch]):
@@ -80,6 +101,14 @@ def test_a_crowded_source_is_thinned_and_a_scarce_one_repeated(spark, tiny_tasks
     assert Counter((row.doc_id < 10, row.epoch) for row in found) == {(0, 0): 25, (1, 0): 10, (1, 1): 10, (1, 2): 5}
 
 
+def test_the_documents_may_bring_their_own_domains_and_token_counts(spark):
+    columns = "id AS doc_id", "'a' AS text", "'en' AS lang", "'s' AS source", "if(id < 30, 'code', NULL) AS domain"
+    docs = spark.range(60).selectExpr(*columns, "10 AS n_tokens")
+    drawn = resample(docs, Recipe(domain_weights={"code": 3}, total_tokens=200), "n_tokens", "domain")
+    assert drawn.columns == docs.columns
+    assert Counter(row.domain for row in drawn.collect()) == {"code": 15, None: 5}
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="negative"):
         Recipe(lang_weights={"en": -1})

@@ -90,6 +90,13 @@ def test_texts_can_be_decoded_from_the_assembled_sequences(spark, tiny_tasks):
     assert {n: (decode(found[:-1]), found[-1]) for n, found in ids.items()} == {n: (texts[n], end_id) for n in texts}
 
 
+def test_the_copies_of_a_piece_are_its_epochs_and_share_no_sequence(spark):
+    pieces = spark.range(100).selectExpr("nullif(id % 40, 0) AS doc_id", "0 AS piece", "1 + id % 2 AS length")
+    rows = pack(pieces.withColumn("Epoch", pieces.piece), 64, epochs=3).collect()
+    assert {(row.doc_id or 0, row.epoch) for row in rows} == {(n % 40, n // 40) for n in range(100)}
+    assert {(row.epoch, row.sequence_id) for row in rows} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(DataError, match="2 pieces"):
         pack(spark.range(6).selectExpr("id AS doc_id", "0 AS piece", "id AS length"), 4)

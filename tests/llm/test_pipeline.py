@@ -1,13 +1,37 @@
-"""The corpus pipeline from documents to packed pieces."""
+"""The corpus pipeline from documents to packed pieces, and each of its stages alone."""
 
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from journeykit.runtime import run_together
 from tests.compare import table_rows
 from tests.llm.corpus import rows_of
 
+STAGES = dict(corpus_pipeline.STAGES)
+
+# In the odd corpus: null, empty and blank texts, a very long one, and a row that comes three times.
+WITHOUT_WORDS, VERY_LONG, REPEATED = {50, 51, 52, 53}, 54, 3
+
+
+@pytest.fixture(scope="module")
+def alone(spark, odd_corpus, empty_corpus):
+    """What each stage makes of the raw odd and empty tables, computed side by side."""
+
+    def apply(stage, folder):
+        return stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).toArrow()
+
+    folders = {"odd": odd_corpus, "empty": empty_corpus}
+    runs = {(name, kind): partial(apply, STAGES[name], folders[kind]) for name in STAGES for kind in folders}
+    return run_together(spark, runs)
+
+
+def ids_after(alone, name):
+    return Counter(alone[name, "odd"]["doc_id"].to_pylist())
+
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, any_corpus, empty_corpus, tmp_path):
     pieces = corpus_pipeline.run(spark, any_corpus, str(tmp_path)).collect()
@@ -18,6 +42,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, any_corpus, empty
     raw, good, abiding, distinct, mixed = (Counter(table_rows(table)) for table in tables)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row[0] for row in mixed.elements())
     assert all(len(piece.ids) == 4 * piece.length <= 4 * (4096 - piece.offset) for piece in pieces)
+    for place in ("epoch", "sequence_id"):
+        assert len({(piece.doc_id, piece.piece, piece[place]) for piece in pieces}) == len(pieces)
     if any_corpus == empty_corpus:
         return
     assert raw > good > abiding > distinct
@@ -29,3 +55,37 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, any_corpus, empty
     clean = [row for row in raw if labels.get(row[0]) == 1 and len((row[1] or "").split()) >= 50]
     assert sum(row in abiding for row in clean) >= 0.98 * len(clean)
     assert not [row[0] for row in abiding if labels.get(row[0]) == 0]
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_keeps_clashing_columns_and_makes_nothing_of_nothing(alone, odd_corpus, name):
+    assert alone[name, "empty"].num_rows == 0
+    assert alone[name, "empty"].schema.names == alone[name, "odd"].schema.names
+    if name != "packing":
+        assert set(table_rows(alone[name, "odd"])) <= set(table_rows(pq.read_table(f"{odd_corpus}/documents.parquet")))
+
+
+@pytest.mark.parametrize("name", ["quality_classifier", "quality_rules"])
+def test_a_filter_drops_texts_without_words_and_keeps_repeated_rows(alone, name):
+    kept = ids_after(alone, name)
+    assert not WITHOUT_WORDS & set(kept)
+    assert (kept[VERY_LONG], kept[REPEATED], kept[None]) == (1, 3, 2)
+
+
+def test_deduplication_keeps_texts_without_words_and_one_of_repeated_rows(alone):
+    kept = ids_after(alone, "near_duplicates")
+    assert all(kept[doc_id] == 1 for doc_id in (*WITHOUT_WORDS, VERY_LONG, REPEATED))
+
+
+def test_mixing_never_draws_texts_without_words_and_draws_repeated_rows_together(alone):
+    drawn = ids_after(alone, "source_mixing")
+    assert drawn and not WITHOUT_WORDS & set(drawn) and drawn[REPEATED] % 3 == 0
+
+
+def test_packing_gives_every_row_its_pieces_and_every_copy_its_epoch(alone, odd_corpus):
+    pieces = alone["packing", "odd"].to_pylist()
+    firsts = [piece for piece in pieces if piece["piece"] == 0]
+    assert Counter(piece["doc_id"] for piece in firsts) == Counter(doc["doc_id"] for doc in rows_of(odd_corpus, "documents"))
+    assert {piece["length"] for piece in pieces if piece["doc_id"] in WITHOUT_WORDS} == {1}
+    assert sorted(piece["epoch"] for piece in pieces if piece["doc_id"] == REPEATED) == [0, 1, 2]
+    assert ids_after(alone, "packing")[VERY_LONG] > 20
