@@ -21,29 +21,54 @@ from journeykit.sources.scratch import passing_scratch, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the quality model from the folder's labels and drop what it rejects, such as texts without words."""
+    """Learn the quality model from the folder's labels and drop what it rejects.
+
+    Null and empty texts score 0 and go, a very long text is judged by all its lines, and a score exactly at the
+    limit stays. A null in any other column changes nothing, and repeated rows all stay or all go. Other columns
+    are kept, whatever their names. An empty table gives an empty one; without labels, every text with a word stays.
+    """
     model = production.quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return filter_by_quality(docs, model, production.MIN_QUALITY)
 
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and all documents of sources that mostly break the rules."""
+    """Drop short and repetitive documents, and all documents of sources that mostly break the rules.
+
+    Null and empty texts are too short, a very long text is measured whole, and a measure exactly at its limit
+    passes. A row without a source is judged alone. Repeated rows each count, and all stay or all go. Other columns
+    are kept, whatever their names. An empty table gives an empty one.
+    """
     return filter_by_rules(docs, host="source")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep one row with the smallest id."""
+    """Of each group of copies and near copies, keep one row with the smallest id, a null id coming last.
+
+    Null and empty texts are copies of nothing and stay, and a very long text is compared whole. A pair exactly at
+    the threshold is linked. Of repeated rows one stays. Other columns are kept, whatever their names. An empty
+    table gives an empty one.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix_to_recipe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the plentiful sources and repeat the scarce ones; a document read in two epochs has two rows."""
+    """Thin out the plentiful sources and repeat the scarce ones; a document read in two epochs has two rows.
+
+    Null and empty texts are never drawn, and a very long text is drawn whole or not at all. A null language or
+    source is one of its own. Repeated rows are drawn together. Other columns are kept, whatever their names.
+    An empty table gives an empty one.
+    """
     return resample(docs, production.RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in the sequences."""
-    return pack(production.token_pieces(docs), production.SEQUENCE_TOKENS)
+    """Tokenize every row, and return its pieces with their ids, their ``epoch`` and their places in the sequences.
+
+    The rows of one id, a null one too, are its epochs from 0, so ``(doc_id, epoch, piece)`` is unique. The
+    recipe's epochs share no sequence. A null or empty text is one piece of just the end token, and a very long
+    one is cut into full pieces. Other columns are ignored. An empty table gives an empty one.
+    """
+    return pack(production.token_pieces(docs), production.SEQUENCE_TOKENS, production.RECIPE.max_epochs)
 
 
 STAGES = [
