@@ -11,6 +11,7 @@ from journeykit.functions.clock import utc_time
 from journeykit.operators.events import ID_COLUMNS, id_ranges, narrow_types
 from journeykit.operators.shapes import as_rows
 from journeykit.plans.layout import LOG, QUARANTINE
+from journeykit.runtime import run_together
 from journeykit.sources.raw_csv import bad_lines, good_rows, parse_lines, read_lines, with_archived_names
 from journeykit.sources.scratch import checkpoint
 from journeykit.sources.tables import Workspace
@@ -33,13 +34,20 @@ def ingest_log(workspace: Workspace, raw_path: str, strict: bool = False) -> Ing
     With ``strict``, any bad line fails the job. The quarantine then shows why, and an earlier
     ``log`` table is left as it was.
     """
-    lines = read_lines(workspace.spark, raw_path)
-    n_bad = workspace.write(QUARANTINE, with_archived_names(bad_lines(parse_lines(lines)), raw_path))
-    if strict and n_bad:
+    lines, scanned = read_lines(workspace.spark, raw_path), Observation()
+
+    def set_aside() -> int:
+        return workspace.write(QUARANTINE, with_archived_names(bad_lines(lines), raw_path))
+
+    def load() -> int:
+        return workspace.write(LOG, good_rows(parse_lines(lines.observe(scanned, F.count("*").alias("lines")))))
+
+    if not strict:
+        n_good, n_bad = run_together(workspace.spark, {LOG: load, QUARANTINE: set_aside}).values()
+    elif n_bad := set_aside():
         raise DataError(f"{n_bad} bad lines in {raw_path}; see {workspace.path(QUARANTINE)}")
-    scanned = Observation()
-    counted = lines.observe(scanned, F.count("*").alias("lines"))
-    n_good = workspace.write(LOG, good_rows(parse_lines(counted)))
+    else:
+        n_good = load()
     report = IngestReport(n_good, n_bad, scanned.get["lines"] - n_good - n_bad)
     logger.info("%s", report)
     return report

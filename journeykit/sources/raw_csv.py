@@ -5,7 +5,7 @@ for this log: it takes an empty number for null, accepts non-ASCII digits and si
 lines of spaces, so damaged lines would not all reach the quarantine.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -26,11 +26,16 @@ GOOD, BLANK, BAD_FIELDS, BAD_NUMBER = "good", "blank", "bad_fields", "bad_number
 
 _FIELD_PATTERNS = {LongType(): "[+-]?[0-9]++", StringType(): "[^,]*+"}
 _LINE_PATTERN = r"\A" + ",".join(_FIELD_PATTERNS[field.dataType] for field in RAW_SCHEMA) + r"\z"
+# Numbers of up to 18 digits always fit, so such a line is good without being split and cast.
+_PLAINLY_GOOD = _LINE_PATTERN.replace("[0-9]++", "[0-9]{1,18}+")
 _NUMBERS = [field.name for field in RAW_SCHEMA if field.dataType == LongType()]
 
-# The folders of an unpacked archive: two levels for its lines, and one for the names of its files.
+# The folders of an unpacked archive: two levels for its lines, and one for the names that are too long to spell.
 _FILE_KEY, _PADDED, _NAMES = "file_key", "padded_lines", "_file_names"
 
+# In hexadecimal, a name of this many bytes still fits the 255 that file systems allow a folder.
+_MAX_SPELLED_BYTES = 120
+
 
 def _with_file_name(text: DataFrame) -> DataFrame:
     lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
@@ -82,9 +87,10 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") == GOOD).select(*RAW_SCHEMA.names)
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The damaged lines, each with its file, its whole text and what is wrong with it."""
-    return parsed.where(is_bad_line()).select("file_name", "line_text", "verdict")
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The damaged lines, each with its file, its whole text and what is wrong with it. Few others are parsed."""
+    suspects = parse_lines(lines.where(~F.col("line_text").rlike(_PLAINLY_GOOD)))
+    return suspects.where(is_bad_line()).select("file_name", "line_text", "verdict")
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -96,23 +102,30 @@ def unpack_archive(lines: DataFrame, folder: str) -> None:
     """Put archived lines back on disk as CSV, in one subfolder per ``file_name``.
 
     A file comes back in as many parts as tasks held its lines, so a huge one needs no single writer.
-    Subfolders are named by a hash, since a name may be too long for one.
+    A subfolder spells its file's name in hexadecimal, so one pass without a shuffle does it all. Only if
+    some names are too long for that, they get a hash, and a second pass lists them.
 
     Readers strip a byte-order mark from the start of a part. Lines that begin with one therefore go
     into parts of their own, each after an empty line that ``read_lines`` leaves out again.
     """
-    text, key = F.coalesce("line_text", F.lit("")), F.md5("file_name").alias(_FILE_KEY)
-    has_mark = text.startswith("\ufeff")
-    files = lines.select(key, has_mark.alias(_PADDED), F.when(has_mark, F.concat(F.lit("\n"), text)).otherwise(text))
-    lines.select("file_name").distinct().select(key, "file_name").write.mode("append").parquet(f"{folder}/{_NAMES}")
+    text, is_long = F.coalesce("line_text", F.lit("")), F.octet_length("file_name") > _MAX_SPELLED_BYTES
+    key = F.when(is_long, F.md5("file_name")).otherwise(F.concat(F.lit("x"), F.hex("file_name"))).alias(_FILE_KEY)
+    has_mark, names = text.startswith("\ufeff"), Observation()
+    files = lines.observe(names, F.count_if(is_long).alias("too_long")).select(
+        key, has_mark.alias(_PADDED), F.when(has_mark, F.concat(F.lit("\n"), text)).otherwise(text)
+    )
     files.write.mode("append").partitionBy(_FILE_KEY, _PADDED).text(folder)
+    if names.get["too_long"]:
+        long_names = lines.where(is_long).select("file_name").distinct().select(key, "file_name")
+        long_names.write.mode("append").parquet(f"{folder}/{_NAMES}")
 
 
 def with_archived_names(lines: DataFrame, folder: str) -> DataFrame:
     """Put the archived ``file_name`` in place of each part's path, if the folder is an unpacked archive."""
-    if not exists(lines.sparkSession, f"{folder}/{_NAMES}"):
-        return lines
-    stored = lines.sparkSession.read.schema(f"{_FILE_KEY} STRING, file_name STRING").parquet(f"{folder}/{_NAMES}")
-    keyed = lines.withColumn(_FILE_KEY, F.regexp_extract("file_name", f"/{_FILE_KEY}=([0-9a-f]+)/", 1))
-    named = keyed.join(stored.distinct().withColumnRenamed("file_name", "archived_name"), _FILE_KEY, "left")
-    return named.withColumn("file_name", F.coalesce("archived_name", "file_name")).select(lines.columns)
+    keyed = lines.withColumn(_FILE_KEY, F.regexp_extract("file_name", rf"/{_FILE_KEY}=(\w+)/{_PADDED}=\w+/[^/]+$", 1))
+    name = F.expr(f"if(startswith({_FILE_KEY}, 'x'), string(unhex(substr({_FILE_KEY}, 2))), file_name)")
+    if exists(lines.sparkSession, f"{folder}/{_NAMES}"):
+        listed = lines.sparkSession.read.schema(f"{_FILE_KEY} STRING, file_name STRING").parquet(f"{folder}/{_NAMES}")
+        keyed = keyed.join(listed.distinct().withColumnRenamed("file_name", "long_name"), _FILE_KEY, "left")
+        name = F.coalesce("long_name", name)
+    return keyed.withColumn("file_name", name).select(lines.columns)

@@ -13,6 +13,5 @@ def start_raw_ingest(lines: DataFrame, output: StreamOutput, archive: str | None
 
     For files that were unpacked into the folder ``archive``, the quarantine gives their archived names.
     """
-    parsed = parse_lines(lines)
-    bad = with_archived_names(bad_lines(parsed), archive) if archive else bad_lines(parsed)
-    return [output.append(LOG, good_rows(parsed)), output.append(QUARANTINE, bad)]
+    bad = with_archived_names(bad_lines(lines), archive) if archive else bad_lines(lines)
+    return [output.append(LOG, good_rows(parse_lines(lines))), output.append(QUARANTINE, bad)]

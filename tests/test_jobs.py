@@ -8,6 +8,7 @@ import pytest
 from journeykit.cli import main
 from journeykit.errors import DataError, MissingInputError
 from journeykit.models.classifiers import ModelSettings
+from journeykit.operators.shapes import constant_rows
 from journeykit.plans import layout, refresh, sample, user_tables
 from journeykit.plans.analysis import DOCUMENTS, publish_metrics, read_metrics
 from journeykit.plans.ingest import IngestReport, ingest_log
@@ -20,6 +21,7 @@ from journeykit.queries.reports_sql import BEHAVIOR_DISTRIBUTION, OVERVIEW_KPIS,
 from journeykit.queries.samples_sql import SAMPLE_COMPLETE_USERS
 from journeykit.sources.catalog import input_path, read_input
 from journeykit.sources.keyed_table import KeyedTable
+from journeykit.sources.raw_csv import read_lines, unpack_archive, with_archived_names
 from journeykit.sources.tables import Workspace
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.shop import DAMAGED_LINES, events_of
@@ -52,6 +54,17 @@ def test_an_unpacked_archive_keeps_every_line_s_verdict_and_file_name(spark, odd
     assert_matches_sql(workspace.read(layout.QUARANTINE), odd_shop, bad)
 
 
+def test_an_archive_of_ordinary_names_is_unpacked_by_one_job_and_named_without_a_join(spark, tmp_path):
+    lines = [(name, "1,2") for name in ("", "a.csv", "A.csv", "%2F/=x", "é" * 60)]
+    tracker, folder = spark.sparkContext.statusTracker(), str(tmp_path)
+    last_job = max(tracker.getJobIdsForGroup(), default=-1)
+    unpack_archive(constant_rows(spark, "file_name STRING, line_text STRING", lines), folder)
+    assert sum(job > last_job for job in tracker.getJobIdsForGroup()) <= 1
+    named = with_archived_names(read_lines(spark, folder), folder)
+    assert not any(file.endswith(".parquet") for file in named.inputFiles())
+    assert_rows(named, lines)
+
+
 def test_a_failed_strict_load_keeps_the_earlier_table(workspace, raw_file, tmp_path):
     clean = tmp_path / "clean.csv"
     clean.write_bytes(b"5,6,7,buy,8\r\n\r\n")
