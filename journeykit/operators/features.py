@@ -72,7 +72,8 @@ _SESSION_FEATURES = {
     "n_sessions": "count(*)",
     "avg_session_len": "avg(raw_length)",
     "median_session_len": "median(raw_length)",
-    "avg_session_duration_min": "avg(duration_minutes)",
+    # Whole microseconds add up exactly in any order, so equal users get equal features to the last bit.
+    "avg_session_duration_min": "avg(rint(duration_minutes * 6e7)) / 6e7",
     "max_session_duration_min": "max(duration_minutes)",
 }
 
