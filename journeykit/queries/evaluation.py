@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from journeykit.models import evaluation
+from journeykit.models import evaluation, significance
 from journeykit.sources.catalog import read_input
 
 
@@ -64,3 +64,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean score with the actual purchase rate in each score decile of each model."""
     return evaluation.score_calibration(_cases(spark, data_dir))
+
+
+def model_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one model's lead over another in ROC area, on the same users, is more than chance."""
+    return significance.model_difference_test(significance.paired_cases(read_input(spark, data_dir, "scored_users")))

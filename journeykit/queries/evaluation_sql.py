@@ -123,3 +123,31 @@ SELECT split_name, model, (10 * (r - 1) // n + 1)::INT AS decile, count(*) AS n_
        count(*) FILTER (y_true = 1) AS n_positive, min(score) AS min_score, max(score) AS max_score,
        avg(score) AS mean_score, avg(y_true) AS purchase_rate
 FROM ranked GROUP BY ALL"""
+
+MODEL_DIFFERENCE_TEST = """
+WITH pairs AS (
+    SELECT split_name, y_true, unnest(['logistic', 'logistic', 'forest']) AS model_a,
+           unnest(['forest', 'boosted', 'boosted']) AS model_b,
+           unnest([prob_logistic, prob_logistic, prob_forest]) AS a,
+           unnest([prob_forest, prob_boosted, prob_boosted]) AS b
+    FROM scored_users
+),
+ranked AS (
+    SELECT *, count(*) OVER pair - count(*) OVER class AS n_others,
+           (rank() OVER (pair ORDER BY a) + count(*) OVER (pair ORDER BY a)
+            - rank() OVER (class ORDER BY a) - count(*) OVER (class ORDER BY a)) / 2 AS others_below_a,
+           (rank() OVER (pair ORDER BY b) + count(*) OVER (pair ORDER BY b)
+            - rank() OVER (class ORDER BY b) - count(*) OVER (class ORDER BY b)) / 2 AS others_below_b
+    FROM pairs WHERE y_true IN (0, 1) AND a BETWEEN 0 AND 1 AND b BETWEEN 0 AND 1
+    WINDOW pair AS (PARTITION BY split_name, model_a, model_b),
+           class AS (PARTITION BY split_name, model_a, model_b, y_true)
+),
+placed AS (SELECT *, (others_below_a - others_below_b) / nullif(n_others, 0) AS gap FROM ranked)
+SELECT split_name, model_a, model_b,
+       count(*) FILTER (y_true = 1) AS n_positive, count(*) FILTER (y_true = 0) AS n_negative,
+       sum(y_true * others_below_a) / nullif(n_positive * n_negative, 0) AS auc_a,
+       sum(y_true * others_below_b) / nullif(n_positive * n_negative, 0) AS auc_b, auc_a - auc_b AS auc_diff,
+       sqrt(var_samp(gap) FILTER (y_true = 1) / n_positive + var_samp(gap) FILTER (y_true = 0) / n_negative)
+           AS std_error,
+       abs(auc_diff) > 1.96 * std_error AS significant
+FROM placed GROUP BY split_name, model_a, model_b"""
