@@ -49,9 +49,14 @@ def utc_hour(ticks: ColumnOrName, ticks_per_second: int = 1) -> Column:
     return (within_day / (HOUR_SECONDS * ticks_per_second)).cast("int")
 
 
+def exact_epoch_seconds(ts: ColumnOrName) -> Column:
+    """Unix seconds of a zone-less UTC timestamp, as a decimal with all six places."""
+    return (as_column(ts) - _unix_epoch()).cast("decimal(18,6)")
+
+
 def epoch_micros(ts: ColumnOrName) -> Column:
     """Unix microseconds of a zone-less UTC timestamp."""
-    return ((as_column(ts) - _unix_epoch()).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return (exact_epoch_seconds(ts) * MICROS_PER_SECOND).cast("long")
 
 
 def epoch_seconds(ts: ColumnOrName) -> Column:

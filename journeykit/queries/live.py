@@ -8,10 +8,11 @@ from journeykit.plans.layout import LOG
 from journeykit.sources.catalog import read_input
 from journeykit.sources.raw_csv import RAW_SCHEMA
 from journeykit.sources.scratch import scratch_folder
-from journeykit.streaming import carts, counters, sessions
+from journeykit.streaming import carts, counters, ledger, sessions
 from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.replay import DELIVERIES, LANDING, StreamJob, replay_feed, replay_files
 from journeykit.streaming.sinks import StreamOutput
+from journeykit.streaming.windowed import report_left_out
 
 
 def _open_output(spark: SparkSession, output: str | None) -> StreamOutput:
@@ -34,12 +35,19 @@ def stream_raw_files(
     return tables.read(LOG, RAW_SCHEMA)
 
 
+def stream_event_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Account for every row of the feed: store usable events once, and the others apart with the reason."""
+    return ledger.read_ledger(_backfill(spark, data_dir, output, ledger.start_event_ledger, deliveries))
+
+
 def stream_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Emit each session of the feed with its compressed path once it has closed."""
     tables = _backfill(spark, data_dir, output, sessions.start_sessions, deliveries)
-    sessions.report_left_out(tables)
+    report_left_out(tables, sessions.SESSIONS)
     return tables.read(sessions.SESSIONS)
 
 

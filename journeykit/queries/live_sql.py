@@ -14,6 +14,12 @@ ev AS (
       AND arrived_at BETWEEN {utc("epoch_s")} AND {utc("epoch_s + 7200")}
 )"""
 
+STREAM_EVENT_LEDGER = """
+SELECT *, (epoch_us(arrived_at) - 1000000 * epoch_s) / 1000000 AS delay_seconds,
+       CASE WHEN user_id IS NULL OR behavior_type IS NULL OR epoch_s IS NULL THEN 'incomplete'
+            WHEN delay_seconds < 0 THEN 'early' WHEN delay_seconds > 7200 THEN 'late' ELSE 'accepted' END AS status
+FROM (SELECT *, count(*) AS n_deliveries FROM behavior_feed GROUP BY ALL)"""
+
 STREAM_SESSIONS = f"""
 WITH {_ON_TIME}, {sessions_of("ev")}
 SELECT user_id, session_start, session_end, raw_length, has_buy, has_cart, has_fav, compressed_sequence

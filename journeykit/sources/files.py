@@ -39,15 +39,21 @@ def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The settings stored by ``write_note``; none if the file is absent or was cut short."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; none if it is absent."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return {}
+        return b""
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return {}
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The settings stored by ``write_note``; none if the file is absent or was cut short."""
+    try:
+        return json.loads(read_bytes(spark, path))
+    except json.JSONDecodeError:
+        return {}

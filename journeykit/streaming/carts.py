@@ -1,6 +1,7 @@
 """Alerts for items that were put in the cart and not bought soon after."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from journeykit.functions.behaviors import is_behavior
 from journeykit.functions.clock import utc_time
 from journeykit.functions.columns import floor_div
-from journeykit.streaming.feed import event_seconds, on_time_events
+from journeykit.streaming.feed import LANDING_SLACK_SECONDS, event_seconds
 from journeykit.streaming.sinks import StreamOutput
+from journeykit.streaming.windowed import WindowedJob
 
 CART_ALERTS = "cart_alerts"
 
@@ -60,6 +62,15 @@ def abandoned_carts(events: DataFrame, wait_seconds: int = PURCHASE_WAIT_SECONDS
     return abandoned.select("event_id", "user_id", "item_id", utc_time(time).alias("carted_at"))
 
 
-def start_cart_alerts(feed: DataFrame, output: StreamOutput, lanes: int = LANES) -> list[StreamingQuery]:
-    """Append an alert to ``cart_alerts`` once no purchase can still clear the cart, and forget the cart."""
-    return [output.append(CART_ALERTS, abandoned_carts(on_time_events(feed), lanes=lanes))]
+def start_cart_alerts(
+    feed: DataFrame, output: StreamOutput, lanes: int = LANES, slack_seconds: int = LANDING_SLACK_SECONDS
+) -> list[StreamingQuery]:
+    """Append an alert to ``cart_alerts`` once no purchase can still clear the cart, and forget the cart.
+
+    A cart that lands after its window has closed goes to ``cart_alerts_left_out``. So does a purchase that
+    has missed either of its two windows, since it may have come too late to stop an alert.
+    """
+    half_hours = floor_div("epoch_s", PURCHASE_WAIT_SECONDS) + F.when(is_behavior("cart"), 2).otherwise(1)
+    alerts, store = partial(abandoned_carts, lanes=lanes), partial(output.append_batch, CART_ALERTS)
+    job = WindowedJob(CART_ALERTS, output, slack_seconds)
+    return [job.start(feed, alerts, store, expiry=half_hours * PURCHASE_WAIT_SECONDS)]

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from journeykit.definitions import BEHAVIORS, EXPECTED_MIX_PCT
 from journeykit.functions.behaviors import behavior_counts, segment, strays_from
 from journeykit.functions.clock import date_of_day, day_number, epoch_seconds, utc_time
 from journeykit.functions.columns import percent
-from journeykit.streaming.daily_table import DailyTable
-from journeykit.streaming.feed import event_seconds, on_time_events, without_copies
+from journeykit.streaming.feed import LANDING_SLACK_SECONDS, event_seconds, without_copies
+from journeykit.streaming.hourly_table import HourlyTable
 from journeykit.streaming.sinks import StreamOutput
+from journeykit.streaming.windowed import WindowedJob
 
 DAILY_EVENTS, USER_SEGMENTS, MIX_WINDOWS = "daily_events", "user_segments", "mix_windows"
 
@@ -24,17 +25,15 @@ def _count_once(
 ) -> StreamingQuery:
     """Hand ``add`` each batch's rows that no earlier batch had, however late or out of order they land.
 
-    No watermark could promise that. The ids seen so far lie in ``<name>_ids`` by their day of
-    arrival, which copies share, so a batch is compared only with its own days.
+    No watermark could promise that. The ids seen so far lie in ``<name>_ids`` by their hour of
+    arrival, which copies share, so a batch is compared only with its own times.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        arrival_day = day_number(epoch_seconds("arrived_at"))
-        numbered = batch.withColumn("batch_no", F.lit(batch_no).cast("long"))
-        ids = DailyTable(batch.sparkSession, output.path(f"{name}_ids"), numbered["event_id", "batch_no"].schema)
-        earlier = ids.read(batch.select(arrival_day)).where(F.col("batch_no") < batch_no)
-        add(batch.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti"), batch_no)
-        ids.append(numbered, arrival_day)
+        path, schema = output.path(f"{name}_ids"), batch.select("event_id").schema
+        ids = HourlyTable(batch.sparkSession, path, schema, epoch_seconds("arrived_at"))
+        add(ids.unseen(batch, batch_no).dropDuplicates(["event_id"]), batch_no)
+        ids.append(batch, batch_no)
 
     return output.each_batch(name, rows, store)
 
@@ -72,6 +71,9 @@ def sliding_mix(events: DataFrame, length: str = "6 hours", slide: str = "1 hour
     )
 
 
-def start_mix_watch(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
+def start_mix_watch(
+    feed: DataFrame, output: StreamOutput, slack_seconds: int = LANDING_SLACK_SECONDS
+) -> list[StreamingQuery]:
     """Append each six-hour window's behaviour mix to ``mix_windows`` once the window is complete."""
-    return [output.append(MIX_WINDOWS, sliding_mix(without_copies(on_time_events(feed))))]
+    job, store = WindowedJob(MIX_WINDOWS, output, slack_seconds), partial(output.append_batch, MIX_WINDOWS)
+    return [job.start(feed, lambda events: sliding_mix(without_copies(events)), store)]

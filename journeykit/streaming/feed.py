@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.functions.behaviors import is_event
-from journeykit.functions.clock import DAY_SECONDS, epoch_seconds, to_epoch_s, utc_time
+from journeykit.functions.clock import DAY_SECONDS, exact_epoch_seconds, to_epoch_s
 from journeykit.operators.shapes import constant_rows
 from journeykit.sources.catalog import SCHEMAS
 from journeykit.sources.files import ANY_FILE_AGE
@@ -17,9 +17,11 @@ from journeykit.sources.files import ANY_FILE_AGE
 # An event is on time if it arrives at most this long after it happened, and not before.
 MAX_LATENESS_SECONDS = 7200
 
-# The jobs that close windows wait this long for files that land out of order.
+# By default, the jobs that close windows wait this long for files that land out of order.
 LANDING_SLACK_SECONDS = 300
 
+ACCEPTED, INCOMPLETE, EARLY, LATE = "accepted", "incomplete", "early", "late"
+
 _MARKER = "end_of_feed"
 _END_OF_TIME = to_epoch_s("9000-01-01")
 
@@ -39,33 +41,37 @@ def close_feed(spark: SparkSession, folder: str) -> None:
     constant_rows(spark, f"{_MARKER} BOOLEAN", [(True,)]).write.mode("append").parquet(folder)
 
 
-def _is_on_time() -> Column:
-    happened_at = utc_time("epoch_s")
-    deadline = happened_at + F.expr(f"INTERVAL {MAX_LATENESS_SECONDS} SECONDS")
-    return F.coalesce(F.col("arrived_at").between(happened_at, deadline), F.lit(False))
+def landed_rows(feed: DataFrame) -> DataFrame:
+    """The feed without its end marker."""
+    return feed.where(F.col(_MARKER).isNull()).drop(_MARKER)
+
+
+def delay_seconds() -> Column:
+    """How long after its event a row arrived, as a decimal that is exact to the microsecond."""
+    return exact_epoch_seconds("arrived_at") - F.col("epoch_s")
+
+
+def status() -> Column:
+    """Whether a row is ``accepted`` as an on-time event, or is ``incomplete``, ``early`` or ``late``."""
+    untimely = F.when(delay_seconds() < 0, EARLY).when(delay_seconds() > MAX_LATENESS_SECONDS, LATE)
+    return F.when(is_event(), untimely.otherwise(ACCEPTED)).otherwise(INCOMPLETE)
 
 
-def on_time_events(feed: DataFrame) -> DataFrame:
+def on_time_events(feed: DataFrame, slack_seconds: int = LANDING_SLACK_SECONDS) -> DataFrame:
     """The events that arrived on time, copies included, watermarked by when they happened.
 
-    Lateness is judged by the row's own two times. While files land in order, the watermark then has
-    nothing to drop, so results do not depend on batch borders, and a clock set to 2038 cannot push it
-    ahead. The end marker moves it past all events. Read ``event_time`` with ``event_seconds``.
+    Lateness is judged by the row's own two times. While files land within ``slack_seconds`` of their turn,
+    the watermark then has nothing to drop, so results do not depend on batch borders, and a clock set to 2038
+    cannot push it ahead. The end marker moves it past all events. Read ``event_time`` with ``event_seconds``.
     """
+    if slack_seconds < 1:
+        raise ValueError("the slack must be at least a second, since files can end in the middle of one")
     second = F.when(F.col(_MARKER), _END_OF_TIME).otherwise(F.col("epoch_s") + _CLOCK_SHIFT)
-    timed = feed.where((is_event() & _is_on_time()) | F.col(_MARKER)).withColumn(
-        "event_time", F.timestamp_seconds(second)
-    )
-    watermarked = timed.withWatermark("event_time", f"{MAX_LATENESS_SECONDS + LANDING_SLACK_SECONDS} seconds")
+    timed = feed.where((status() == ACCEPTED) | F.col(_MARKER)).withColumn("event_time", F.timestamp_seconds(second))
+    watermarked = timed.withWatermark("event_time", f"{MAX_LATENESS_SECONDS + slack_seconds} seconds")
     # No filter is moved past an observation. Below the watermark, one would hide the marker from it.
     observed = watermarked.observe("feed", F.count("event_id").alias("rows_accepted"))
-    return observed.where(F.col(_MARKER).isNull()).drop(_MARKER)
-
-
-def off_time_events(feed: DataFrame) -> DataFrame:
-    """The events that ``on_time_events`` leaves out, with the ``reason``: ``early`` or ``late``."""
-    reason = F.when(epoch_seconds("arrived_at") > F.col("epoch_s"), "late").otherwise("early")
-    return feed.where(is_event() & ~_is_on_time()).withColumn("reason", reason).drop(_MARKER)
+    return landed_rows(observed)
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
@@ -76,3 +82,8 @@ def without_copies(rows: DataFrame) -> DataFrame:
 def event_seconds(name: str) -> Column:
     """The Unix seconds that an ``event_time``, or the border of a window on it, stands for."""
     return F.unix_seconds(name) - _CLOCK_SHIFT
+
+
+def watermark_second(watermark_ms: int) -> int:
+    """The Unix second that a watermark on ``event_time`` has reached."""
+    return watermark_ms // 1000 - _CLOCK_SHIFT

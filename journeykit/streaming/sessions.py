@@ -1,27 +1,21 @@
 """Sessions from the live feed, and the hourly funnel that they add up to."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from journeykit.definitions import LOSS_PATTERNS, SESSION_GAP_MINUTES
 from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flags, session_flags
-from journeykit.functions.clock import HOUR_SECONDS, day_number, utc_time
+from journeykit.functions.clock import HOUR_SECONDS, utc_time
 from journeykit.functions.columns import floor_div
 from journeykit.operators.paths import session_summary
 from journeykit.operators.sessions import join_sessions
-from journeykit.operators.shapes import stacked
-from journeykit.streaming.daily_table import DailyTable
-from journeykit.streaming.feed import event_seconds, off_time_events, on_time_events
+from journeykit.streaming.feed import LANDING_SLACK_SECONDS, event_seconds
 from journeykit.streaming.sinks import StreamOutput
+from journeykit.streaming.windowed import WindowedJob
 
-logger = logging.getLogger(__name__)
-
-SESSIONS, SESSION_STEPS, LEFT_OUT, HOURLY_FUNNEL = "sessions", "session_steps", "left_out", "hourly_funnel"
+SESSIONS, HOURLY_FUNNEL = "sessions", "hourly_funnel"
 
-_STEP = ("event_id", "user_id", "behavior_type", "epoch_s")
 _SESSION = (
     *("user_id", "session_start", "session_end", "raw_length"),
     *("has_buy", "has_cart", "has_fav", "compressed_sequence"),
@@ -40,39 +34,28 @@ def closed_sessions(events: DataFrame) -> DataFrame:
     return sessions.agg(F.min(second).alias("first_at"), F.max(second).alias("last_at"), *merged_flags())
 
 
-def start_sessions(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Append closed sessions to ``sessions``, and events that came too late or too early to ``left_out``.
+def start_sessions(
+    feed: DataFrame, output: StreamOutput, slack_seconds: int = LANDING_SLACK_SECONDS
+) -> list[StreamingQuery]:
+    """Append closed sessions to ``sessions``, and the events that are in none to ``sessions_left_out``.
 
-    No path is held in state. Events wait in the ``session_steps`` table, and a path is spelled out
-    piece by piece when its session closes. Days without an open session are never read again.
+    No path is held in state. Events wait in the ``sessions_events`` table, and a path is spelled out
+    piece by piece when its session closes. A batch reads only the hours of the sessions that it closes.
     """
+    job = WindowedJob(SESSIONS, output, slack_seconds, remembered=("user_id", "behavior_type", "epoch_s"))
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        is_step = F.col("event_id").isNotNull()
-        new_steps, closed = batch.where(is_step).select(*_STEP), batch.where(~is_step)
-        steps = DailyTable(batch.sparkSession, output.path(SESSION_STEPS), new_steps.schema)
-        steps.append(new_steps, day_number("epoch_s"))
-
-        days = closed.select(F.explode(F.sequence(day_number("first_at"), day_number("last_at"))))
-        nearby = join_sessions(steps.read(days), closed, ["first_at", "last_at"])
-        events = nearby.where("epoch_s BETWEEN first_at AND last_at").select(*_STEP).distinct()
+    def store(closed: DataFrame, batch_no: int) -> None:
+        steps = job.counted_events(closed.select("first_at", "last_at"))
+        nearby = join_sessions(steps, closed, ["first_at", "last_at"])
+        events = nearby.where("epoch_s BETWEEN first_at AND last_at").select(steps.columns).distinct()
         output.append_batch(SESSIONS, session_summary(events).select(*_SESSION), batch_no)
 
-    on_time = on_time_events(feed)
-    # One query carries both kinds of rows, so that a session's steps are stored before it closes.
-    both = stacked([on_time.select(*_STEP), closed_sessions(on_time).select("user_id", "first_at", "last_at")])
-    return [output.each_batch(SESSIONS, both, store), output.append(LEFT_OUT, off_time_events(feed))]
-
-
-def report_left_out(output: StreamOutput) -> dict[str, int]:
-    """Log and return how many distinct events the session job has left out as ``early`` and as ``late``."""
-    left_out = output.spark.read.schema("event_id BIGINT, reason STRING").parquet(output.path(LEFT_OUT))
-    counts = dict(left_out.groupBy("reason").agg(F.count_distinct("event_id")).collect())
-    logger.info("events left out of the sessions: %s", counts)
-    return counts
+    return [job.start(feed, closed_sessions, store)]
 
 
-def start_hourly_funnel(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
+def start_hourly_funnel(
+    feed: DataFrame, output: StreamOutput, slack_seconds: int = LANDING_SLACK_SECONDS
+) -> list[StreamingQuery]:
     """Add sessions, as they close, to the ``hourly_funnel`` row of the UTC hour in which they began."""
 
     def add(sessions: DataFrame, batch_no: int) -> None:
@@ -82,4 +65,4 @@ def start_hourly_funnel(feed: DataFrame, output: StreamOutput) -> list[Streaming
         )
         output.add_counts(HOURLY_FUNNEL, added, "hour_start", batch_no)
 
-    return [output.each_batch(HOURLY_FUNNEL, closed_sessions(on_time_events(feed)), add)]
+    return [WindowedJob(HOURLY_FUNNEL, output, slack_seconds).start(feed, closed_sessions, add)]

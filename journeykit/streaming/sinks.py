@@ -1,5 +1,6 @@
 """Where streaming jobs put their tables and checkpoints."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from journeykit.operators.skew import spread_join
+from journeykit.sources.files import read_bytes
 from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.scratch import passing_scratch
 
@@ -85,9 +87,23 @@ class StreamOutput:
         if table.n_changes >= self.compact_after:
             table.compact()
 
+    def watermark_before(self, name: str, batch_no: int) -> int:
+        """The watermark, in milliseconds, at or behind which a batch drops its rows: that of the batch before it.
+
+        Spark tells ``foreachBatch`` no watermark, and a resumed query has no earlier progress to ask. But it
+        records each batch's in the checkpoint, on the second line of the batch's offsets.
+        """
+        if not batch_no:
+            return 0
+        offsets = read_bytes(self.spark, f"{self._checkpoint(name)}/offsets/{batch_no - 1}")
+        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
+
+    def _checkpoint(self, name: str) -> str:
+        return self.path(f"checkpoints/{name}")
+
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}"))
+        return rows.writeStream.trigger(**trigger).option("checkpointLocation", self._checkpoint(name))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -3,10 +3,12 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from journeykit.errors import JourneyError
 from journeykit.operators.shapes import constant_rows
@@ -17,11 +19,12 @@ from journeykit.runtime import session_settings
 from journeykit.sources.catalog import SCHEMAS, read_input
 from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.raw_csv import stream_lines
-from journeykit.streaming import carts, counters, sessions
-from journeykit.streaming.daily_table import DailyTable
+from journeykit.streaming import carts, counters, ledger, sessions
 from journeykit.streaming.feed import close_feed, read_feed
+from journeykit.streaming.hourly_table import HourlyTable
 from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.sinks import StreamOutput, await_all
+from journeykit.streaming.windowed import BEHIND_WATERMARK, left_out_table, report_left_out
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shop import DAY, START, utc
 
@@ -83,7 +86,7 @@ def test_a_session_waits_for_late_events_and_then_leaves_no_state(spark, tmp_pat
 
     assert feed.close() == 0
     assert_rows(feed.output.read(sessions.SESSIONS).select(columns), [*closed, (2, 1, "pv")])
-    assert sessions.report_left_out(feed.output) == {"early": 1, "late": 1}
+    assert report_left_out(feed.output, sessions.SESSIONS) == {"early": 1, "late": 1}
 
 
 def test_an_alert_waits_until_no_purchase_can_clear_the_cart(spark, tmp_path):
@@ -126,7 +129,7 @@ def test_a_file_a_day_late_counts_once_despite_a_stop_and_a_redelivery(spark, tm
     feed.output = StreamOutput(spark, feed.output.root, compact_after=1)
     feed.deliver((1, 1, 0, "pv", DAY))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_after(patch, DailyTable, "append")
+        stop_after(patch, HourlyTable, "append")
         feed.deliver(straggler)
     feed.deliver(straggler, (3, 1, 0, "pv", 0))
     assert_rows(feed.output.read(table).select("n_pv"), [(3,)])
@@ -147,6 +150,66 @@ def test_rows_behind_the_watermark_are_reported_while_the_job_runs(spark, tmp_pa
     assert reported_while_running
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "n_counted", "last_dropped"),
+    [
+        (sessions.start_sessions, sessions.SESSIONS, "sum(raw_length)", 0),
+        (sessions.start_hourly_funnel, sessions.HOURLY_FUNNEL, "sum(n_sessions)", 0),
+        (carts.start_cart_alerts, carts.CART_ALERTS, "count(*)", -1801),
+        (counters.start_mix_watch, counters.MIX_WINDOWS, "sum(n_events) / 6", 0),
+    ],
+)
+def test_every_landed_event_is_counted_or_left_out_exactly_once(spark, tmp_path, job, table, n_counted, last_dropped):
+    feed, counted_before = Feed(spark, tmp_path, partial(job, slack_seconds=1000)), (1, 1, 0, "cart", 0)
+    too_late, nobody = (2, 2, 0, "cart", 7201), (3, None, 0, "cart", 0)
+    feed.deliver(counted_before, too_late, (4, 4, DAY + 7200 + 1000, "cart", 0))
+
+    # The watermark now stands at DAY.
+    stragglers = [(10 + n, 10 + n, DAY + offset, "cart", 0) for n, offset in enumerate([-DAY, -1801, -1800, 0, 1])]
+    feed.deliver(*stragglers, stragglers[0], counted_before, too_late, nobody)
+    feed.land(*stragglers)
+    assert feed.close() == 0
+
+    dropped = [(event[0], BEHIND_WATERMARK) for event in stragglers if event[2] <= DAY + last_dropped]
+    left_out = feed.output.read(left_out_table(table)).select("event_id", "reason")
+    assert_rows(left_out, [(2, "late"), (3, "incomplete"), *dropped])
+    assert feed.output.read(table).selectExpr(n_counted).first()[0] == 2 + len(stragglers) - len(dropped)
+
+
+def test_a_batch_reads_only_the_hours_of_the_sessions_that_it_closes(spark, tmp_path, monkeypatch):
+    hours_read, read = [], HourlyTable.read
+
+    def noting_hours(table, spans):
+        rows = read(table, spans)
+        hours_read.append({int(Path(file).parent.name[5:]) - START // 3600 for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(HourlyTable, "read", noting_hours)
+    feed = Feed(spark, tmp_path, sessions.start_sessions)
+    feed.deliver(*((hour, hour, hour * 3600, "pv", 0) for hour in range(8)))
+    feed.deliver((8, 8, 8 * 3600, "pv", 0))
+    assert list(filter(None, hours_read)) == [{0, 1, 2, 3, 4}, {5}]
+
+
+def test_the_ledger_takes_any_landing_order_and_a_stop(spark, odd_shop, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, ledger.start_event_ledger)
+    recording = read_input(spark, odd_shop, "behavior_feed")
+    for delivery in range(3):
+        recording.where(F.monotonically_increasing_id() % 3 == delivery).write.mode("append").parquet(feed.landing)
+        if delivery == 1:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+                stop_after(patch, HourlyTable, "append")
+                feed.run()
+        assert feed.run() == 0
+    assert_matches_sql(ledger.read_ledger(feed.output), odd_shop, live_sql.STREAM_EVENT_LEDGER)
+    assert not feed.output.read(ledger.REDELIVERIES).isEmpty()
+    statuses = {ledger.ACCEPTED_EVENTS: ["accepted"], ledger.SET_ASIDE: ["early", "incomplete", "late"]}
+    for table, expected in statuses.items():
+        assert_rows(feed.output.read(table).select("status").distinct(), zip(expected))
+    in_sessions = f"SELECT sum(raw_length)::BIGINT AS count FROM ({live_sql.STREAM_SESSIONS})"
+    assert_matches_sql(feed.output.read(ledger.ACCEPTED_EVENTS).groupBy().count(), odd_shop, in_sessions)
+
+
 def test_files_modified_a_month_ago_are_loaded_once(spark, tmp_path):
     feed, raw = Feed(spark, tmp_path, counters.start_daily_events), tmp_path / "raw"
     raw.mkdir()
