@@ -7,25 +7,30 @@ from collections.abc import Sequence
 
 from journeykit.definitions import SEED, SESSION_GAP_MINUTES, TEST_SHARE
 from journeykit.errors import JourneyError
-from journeykit.plans import refresh
+from journeykit.models.classifiers import MAX_TREE_DEPTH, ModelSettings
+from journeykit.plans import refresh, tuning
 from journeykit.plans.ingest import ingest_log
+from journeykit.plans.layout import USERS
 from journeykit.plans.steps import STEPS, RunOptions, run_steps
 from journeykit.plans.training import GROUP_SPLIT, SPLITS
+from journeykit.plans.user_tables import read_built
 from journeykit.queries.directory import all_queries
 from journeykit.runtime import get_session
 from journeykit.sources.catalog import read_as
 from journeykit.sources.raw_csv import stream_lines
 from journeykit.sources.tables import FORMATS, Workspace, write_table
-from journeykit.streaming import carts, counters, sessions
-from journeykit.streaming.feed import read_feed
+from journeykit.streaming import carts, counters, ledger, sessions
+from journeykit.streaming.feed import LANDING_SLACK_SECONDS, read_feed
 from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.sinks import StreamOutput, await_all
+from journeykit.streaming.windowed import report_left_out
 
 logger = logging.getLogger("journeykit")
 
 # Each streaming job with the reader of its landing folder.
 STREAMS = {
     "raw-files": (start_raw_ingest, stream_lines),
+    "ledger": (ledger.start_event_ledger, read_feed),
     "sessions": (sessions.start_sessions, read_feed),
     "hourly-funnel": (sessions.start_hourly_funnel, read_feed),
     "cart-alerts": (carts.start_cart_alerts, read_feed),
@@ -34,6 +39,14 @@ STREAMS = {
     "mix-watch": (counters.start_mix_watch, read_feed),
 }
 
+# The streaming jobs that close windows, each with the name of its table.
+WINDOWED = {
+    "sessions": sessions.SESSIONS,
+    "hourly-funnel": sessions.HOURLY_FUNNEL,
+    "cart-alerts": carts.CART_ALERTS,
+    "mix-watch": counters.MIX_WINDOWS,
+}
+
 
 def _list(args: argparse.Namespace) -> None:
     for name, query in all_queries().items():
@@ -58,11 +71,18 @@ def _run(args: argparse.Namespace) -> None:
         split_name=args.split,
         test_share=args.test_share,
         boosted=not args.no_boosted,
+        model_settings=ModelSettings(n_trees=args.trees, forest_depth=args.forest_depth),
     )
     steps = args.steps or [step for step in STEPS if not (args.log and step == "sample")]
     run_steps(Workspace(get_session(args.master), args.output, args.format), options, steps)
 
 
+def _tune(args: argparse.Namespace) -> None:
+    workspace = Workspace(get_session(args.master), args.output)
+    settings = ModelSettings(seed=args.seed, n_trees=args.trees)
+    tuning.tune_forest_depth(workspace, read_built(workspace, USERS)[0], args.depths, args.test_share, settings)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     ingest_log(Workspace(get_session(args.master), args.output), args.raw, args.strict)
 
@@ -81,9 +101,11 @@ def _stream(args: argparse.Namespace) -> None:
     spark, (start, read) = get_session(args.master), STREAMS[args.job]
     output = StreamOutput(spark, args.output, args.interval)
     options = {"lanes": args.lanes} if start is carts.start_cart_alerts else {}
+    if args.job in WINDOWED:
+        options["slack_seconds"] = args.slack_seconds
     await_all(start(read(spark, args.landing), output, **options))
-    if start is sessions.start_sessions:
-        sessions.report_left_out(output)
+    if args.job in WINDOWED:
+        report_left_out(output, WINDOWED[args.job])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,21 +123,30 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=FORMATS, default="parquet")
     query.add_argument("--rows", type=int, default=30, help="rows to show when nothing is stored")
 
-    run = commands.add_parser("run", help="sample, build tables, analyse and train")
+    fitting = argparse.ArgumentParser(add_help=False)
+    fitting.add_argument("--output", required=True, help="workspace folder")
+    fitting.add_argument("--seed", type=int, default=SEED)
+    fitting.add_argument("--test-share", type=float, default=TEST_SHARE)
+    fitting.add_argument("--trees", type=int, default=ModelSettings.n_trees, help="trees of each ensemble")
+    depth = {"type": int, "choices": range(MAX_TREE_DEPTH + 1), "metavar": "DEPTH"}
+
+    run = commands.add_parser("run", parents=[fitting], help="sample, build tables, analyse and train")
     run.set_defaults(action=_run)
-    run.add_argument("--output", required=True, help="workspace folder")
     source = run.add_mutually_exclusive_group()
     source.add_argument("--raw", help="headerless CSV files to sample users from")
     source.add_argument("--log", help="Parquet log to take whole, without sampling")
     run.add_argument("--steps", nargs="+", choices=STEPS, help="default: all")
     run.add_argument("--sample-size", type=int, help="default: 5,000 users, or half of them if that is less")
-    run.add_argument("--seed", type=int, default=SEED)
     run.add_argument("--gap-minutes", type=float, default=SESSION_GAP_MINUTES)
     run.add_argument("--split", choices=SPLITS, default=GROUP_SPLIT)
-    run.add_argument("--test-share", type=float, default=TEST_SHARE)
+    run.add_argument("--forest-depth", default=ModelSettings.forest_depth, help=f"up to {MAX_TREE_DEPTH}", **depth)
     run.add_argument("--no-boosted", action="store_true", help="skip the gradient-boosted trees")
     run.add_argument("--format", choices=FORMATS, default="parquet", help="format of the stored tables")
 
+    tune = commands.add_parser("tune", parents=[fitting], help="choose the forest's depth on a run's stored users")
+    tune.set_defaults(action=_tune)
+    tune.add_argument("--depths", nargs="+", default=tuning.DEPTHS, **depth)
+
     ingest = commands.add_parser("ingest", help="load raw CSV files into a typed table")
     ingest.set_defaults(action=_ingest)
     ingest.add_argument("--raw", required=True, help="headerless CSV files")
@@ -138,6 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--lanes", type=int, default=carts.LANES, help="cart-alerts: state rows per user and item; keep it on resuming"
     )
+    stream.add_argument(
+        "--slack-seconds",
+        type=int,
+        default=LANDING_SLACK_SECONDS,
+        help="jobs that close windows: how long to wait for files that land out of order",
+    )
     return parser
 
 

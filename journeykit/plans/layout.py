@@ -14,6 +14,10 @@ PREDICTIONS = "predictions"
 SCORING_MODEL = "scoring_model"
 SCORES = "scores"
 
+DEPTH_METRICS = "forest_depth/metrics"
+DEPTH_CHOICE = "forest_depth/choice"
+DEPTH_PREDICTIONS = "forest_depth/predictions"
+
 # Tables that feeds are applied to.
 LIVE_LOG = "live_log"
 LIVE_SESSIONS = "live_sessions"

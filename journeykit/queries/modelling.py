@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import SEED, TEST_SHARE
 from journeykit.functions.clock import utc_time
-from journeykit.models import classifiers, monitoring, scaling, splits
+from journeykit.models import classifiers, clustering, monitoring, scaling, splits
 from journeykit.models.classifiers import ModelSettings
 from journeykit.operators.features import FEATURES, feature_matrix, user_features
 from journeykit.operators.observation import observation_window
 from journeykit.operators.shapes import stacked
-from journeykit.plans import training
-from journeykit.plans.layout import SCORES
+from journeykit.plans import training, tuning
+from journeykit.plans.layout import DEPTH_METRICS, SCORES
 from journeykit.plans.scoring import recent_events, score_recent_users, store_scoring_model
 from journeykit.plans.user_tables import build_tables
 from journeykit.queries.common import log_events, log_rows, log_users, open_workspace
@@ -75,6 +75,28 @@ def forest_model(spark: SparkSession, data_dir: str, settings: ModelSettings = M
     return _held_out_scores(spark, data_dir, classifiers.FOREST, settings)
 
 
+def tune_forest_depth(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    depths: Sequence[int] = tuning.DEPTHS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    n_trees: int = ModelSettings.n_trees,
+) -> DataFrame:
+    """Choose the forest's depth on validation users, and measure only the chosen forest on the test users."""
+    workspace, settings = open_workspace(spark, output), ModelSettings(seed=seed, n_trees=n_trees)
+    tuning.tune_forest_depth(workspace, log_users(spark, data_dir), depths, test_share, settings)
+    return workspace.read(DEPTH_METRICS)
+
+
+def cluster_users(
+    spark: SparkSession, data_dir: str, n_clusters: int = clustering.N_CLUSTERS, seed: int = SEED
+) -> DataFrame:
+    """Group all users into behavioural segments by their features, with each segment's size and buyer share."""
+    return clustering.cluster_users(feature_matrix(log_users(spark, data_dir)), n_clusters, seed=seed)
+
+
 def boosted_model(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit class-balanced gradient-boosted trees and score the held-out users."""
     return _held_out_scores(spark, data_dir, classifiers.BOOSTED, settings)
