@@ -62,8 +62,9 @@ def cluster_users(
 def _k_means(points: DataFrame, n_clusters: int, seeds: Sequence[int]) -> list[_Point]:
     vectors = points.select(array_to_vector("point").alias("features"))
     fits = {seed: partial(KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3).fit, vectors) for seed in seeds}
+    models = run_together(points.sparkSession, fits).values()
     # Equal costs can differ in their last bits, by the order in which they were summed.
-    best = min(run_together(points.sparkSession, fits).values(), key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -32,9 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = _made_for_this_run(spark, f"{shared_folder(spark)}/journeykit-{purpose}-{uuid.uuid4().hex}")
+    return _made_for_this_run(spark, f"{shared_folder(spark)}/journeykit-{purpose}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``lasting_folder``, but within ``passing_scratch`` it goes when the block ends."""
+    folder = lasting_folder(spark, purpose)
     _PASSING_FOLDERS.get([]).append(folder)
     return folder
 

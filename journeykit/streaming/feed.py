@@ -54,7 +54,7 @@ def delay_seconds() -> Column:
 def status() -> Column:
     """Whether a row is ``accepted`` as an on-time event, or is ``incomplete``, ``early`` or ``late``."""
     untimely = F.when(delay_seconds() < 0, EARLY).when(delay_seconds() > MAX_LATENESS_SECONDS, LATE)
-    return F.when(is_event(), untimely.otherwise(ACCEPTED)).otherwise(INCOMPLETE)
+    return F.when(is_event() & F.col("arrived_at").isNotNull(), untimely.otherwise(ACCEPTED)).otherwise(INCOMPLETE)
 
 
 def on_time_events(feed: DataFrame, slack_seconds: int = LANDING_SLACK_SECONDS) -> DataFrame:
