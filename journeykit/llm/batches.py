@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from journeykit.sources.files import locate
-from journeykit.sources.scratch import scratch_folder
+from journeykit.sources.scratch import lasting_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -55,7 +55,8 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
+    # An executor that replaces a lost one fetches the file again, however much later that is.
+    path = f"{lasting_folder(spark, 'library')}/{_ARCHIVE}"
     file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:

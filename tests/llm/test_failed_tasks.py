@@ -10,15 +10,21 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from journeykit.llm import warc
+from journeykit.llm.batches import prepare_executors
+from journeykit.llm.byte_bpe import encode_documents
+from journeykit.llm.filter_audit import audit_orders, store_failing_ids
 from journeykit.llm.jaccard import near_duplicate_groups
 from journeykit.llm.mixing import Recipe, mix
 from journeykit.llm.packing import pack
-from journeykit.llm.production import token_pieces
+from journeykit.llm.production import audited_filters, token_pieces, triplets
 from journeykit.llm.sharding import shard_documents
+from journeykit.llm.vocabularies import vocabulary_path
 from journeykit.runtime import get_session, run_together
-from journeykit.sources.scratch import scratch_folder, shared_folder
+from journeykit.sources.files import exists
+from journeykit.sources.scratch import passing_scratch, scratch_folder
 from tests.llm.corpus import frame, odd_tables
 
 ARCHIVE_BYTES = 200_000
@@ -38,10 +44,13 @@ def archived(pages: DataFrame) -> DataFrame:
 
 JOBS = {
     "archives": archived,
+    "audit": lambda docs: audit_orders(store_failing_ids(docs, audited_filters()), orders=["ABCDE"]),
     "duplicates": near_duplicate_groups,
     "mixture": partial(mix, recipe=Recipe(corpus_share=0.5)),
     "sequences": lambda docs: pack(token_pieces(docs).select("doc_id", "piece", "length"), 4096),
     "shards": partial(shard_documents, n_shards=3),
+    "tokens": lambda docs: encode_documents(docs, vocabulary_path("byte_bpe_50k.tiktoken")).select(F.md5("ids")),
+    "triplets": triplets,
 }
 
 
@@ -68,11 +77,16 @@ def run_all() -> dict[tuple[str, bool], Counter]:
         "spark.log.level": "OFF",
     }
     spark = get_session("local[8, 2]", settings)
-    shared_folder(spark)
+    with passing_scratch(spark):
+        prepare_executors(spark)
+    (library,) = spark.sparkContext.listFiles
+    assert exists(spark, library), "an executor that joins later could not fetch the library"
 
     def run(name: str, dies: bool) -> Counter:
         if name == "archives":
             rows, order = frame(spark, "pages", PAGES).coalesce(1), "html"
+        elif name == "triplets":
+            rows, order = frame(spark, "embeddings", odd_tables()["embeddings"]).coalesce(2), "label"
         else:
             rows, order = frame(spark, "documents", odd_tables()["documents"]).coalesce(2), "text"
         return Counter(map(tuple, JOBS[name](dying_once(rows, order) if dies else rows).collect()))
