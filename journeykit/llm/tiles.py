@@ -103,7 +103,8 @@ def _places(seats: DataFrame, cores: DataFrame, similarity: Similarity) -> tuple
 def _n_tasks(layouts: DataFrame) -> int:
     """Tiles hold few bytes for the work that they are, so adaptive execution would merge them into too few tasks."""
     n_tiles = F.expr("outer_chunks * (outer_chunks + 1) / 2 + outer_chunks * inner_chunks")
-    work = layouts.agg(F.sum(F.when(n_tiles > 1, n_tiles).otherwise(F.col("chunks_filled") / _CHUNKS_PER_TASK))).first()
+    filled = F.col("chunks_filled")
+    work = layouts.agg(F.sum(F.when(filled > 1, n_tiles).otherwise(filled / _CHUNKS_PER_TASK))).first()
     return min(max(math.ceil(work[0] or 0), layouts.sparkSession.sparkContext.defaultParallelism), _MAX_TASKS)
 
 

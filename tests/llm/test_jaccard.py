@@ -102,7 +102,7 @@ def test_a_tight_crowd_meets_only_the_sets_at_its_edge(spark, monkeypatch):
 
 def test_each_tile_of_a_crowd_gets_a_task_and_small_neighbourhoods_share_them(spark):
     crowd = spark.range(1).selectExpr("20 AS outer_chunks", "5 AS inner_chunks", "25.0D AS chunks_filled")
-    pairs = spark.range(4096).selectExpr("1 AS outer_chunks", "0 AS inner_chunks", "1 / 256 AS chunks_filled")
+    pairs = spark.range(4096).selectExpr("1 AS outer_chunks", "id % 2 AS inner_chunks", "1 / 256 AS chunks_filled")
     assert tiles._n_tasks(crowd.union(pairs)) == 210 + 100 + 4
 
 
