@@ -91,7 +91,8 @@ def _segmented(rows: DataFrame, limits: Segments) -> DataFrame:
     placed = ranked.withColumn("segment", quotient(F.col("spent") - cost, limits.max_chars))
     lasts = materialize(placed.groupBy("conversation").agg(F.max("segment").alias("last")))
     reach = F.when(F.col("speaker") == SYSTEM, F.col("last")).otherwise(F.col("segment"))
-    repeated = spread_join(placed, lasts, ["conversation"]).withColumn("segment", F.explode(F.sequence("segment", reach)))
+    copies = F.explode(F.sequence("segment", reach))
+    repeated = spread_join(placed, lasts, ["conversation"]).withColumn("segment", copies)
     return spread_join(rows, oversized, ["conversation"], "left_anti").unionByName(repeated.select(rows.columns))
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from journeykit.llm.chain_crf import ChainCrf
 from journeykit.llm.columns import fold, text_or_empty, words
 from journeykit.llm.filter_audit import LaterCopy
+from journeykit.llm.hard_negatives import Mining, mine_hard_negatives
 from journeykit.llm.mixing import Recipe
 from journeykit.llm.quality_model import fit_quality_model
 from journeykit.llm.tokenizing import tokenize_in_pieces
+from journeykit.llm.vectors import quantized
 from journeykit.llm.vocabularies import vocabulary_path
 
 # One fold of the labels is never learned from, so that accuracy can be measured on it.
@@ -58,3 +60,10 @@ def audited_filters() -> dict[str, Column | LaterCopy]:
         "D": text.rlike("[#$%&*|]"),
         "E": LaterCopy(text),
     }
+
+
+def triplets(embeddings: DataFrame) -> DataFrame:
+    """For every embedding whose id is divisible by 50, five positives with three hard negatives each."""
+    vectors = embeddings.select("vec_id", "label", quantized(F.col("embedding"), scale=256).alias("vector"))
+    mining = Mining(positives=5, negatives=3, low_pct=50, high_pct=95)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0, mining)

@@ -127,9 +127,9 @@ def _scores(texts: pa.Array, model: ChainCrf) -> np.ndarray:
 def _described(batches: Batches) -> Batches:
     for batch in by_text_size(batches, _BATCH_BYTES):
         lines = describe_lines(batch["text"])
-        described = np.rec.fromarrays([lines.number, lines.length, lines.features], _DESCRIPTION)
+        content = np.frombuffer(np.rec.fromarrays([lines.number, lines.length, lines.features], _DESCRIPTION), np.uint8)
         offsets = offsets_of(np.bincount(lines.text, minlength=len(batch))) * _DESCRIPTION.itemsize
-        yield pa.record_batch({"draw": batch["draw"], "lines": binary_array(np.frombuffer(described, np.uint8), offsets)})
+        yield pa.record_batch({"draw": batch["draw"], "lines": binary_array(content, offsets)})
 
 
 def _line_rows(batches: Batches, model: ChainCrf) -> Batches:

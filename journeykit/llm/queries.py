@@ -9,7 +9,6 @@ from journeykit.llm.byte_bpe import decode_documents, encode_documents
 from journeykit.llm.chat import rotate_perspectives
 from journeykit.llm.columns import fold, text_or_empty
 from journeykit.llm.filter_audit import audit_orders, store_failing_ids
-from journeykit.llm.hard_negatives import Mining, mine_hard_negatives
 from journeykit.llm.jaccard import Similarity, near_duplicate_groups
 from journeykit.llm.language import fit_language_model, identify_languages
 from journeykit.llm.lattice import Pieces
@@ -120,18 +119,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every embedding whose id is divisible by 50, five positives with three hard negatives each.
-
-    One id in seven is read as having the next label, to show what mining yields under noisy labels.
-    """
-    embeddings = read_corpus_table(spark, data_dir, "embeddings", "label")
-    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
-    vectors = embeddings.select(
-        vec_id,
-        F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
-        quantized(F.col("embedding"), scale=256).alias("vector"),
-    )
-    return mine_hard_negatives(vectors, vec_id % 50 == 0, Mining(positives=5, negatives=3, low_pct=50, high_pct=95))
+    """For every embedding whose id is divisible by 50, five positives with three hard negatives each."""
+    return production.triplets(read_corpus_table(spark, data_dir, "embeddings", "label"))
 
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

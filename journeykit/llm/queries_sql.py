@@ -137,7 +137,7 @@ FROM counts
 
 TRAINING_TRIPLETS = """
 WITH vectors AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS class,
+    SELECT row_number() OVER () AS row_no, vec_id, label AS class,
            [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE vec_id IS NOT NULL AND label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0),

@@ -48,7 +48,7 @@ class Sieve:
 
 
 def keep_once(rows: DataFrame, verdicts: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """One row of each ``key`` that stays. ``verdicts`` has every key once, with its ``n_rows`` and whether it ``stays``.
+    """One row of each ``key`` that stays. ``verdicts`` has every key once, with ``n_rows`` and ``stays``.
 
     A first sieve lets the rows pass that plainly stay, and a second one drops those that plainly go.
     Only what both of them catch is shuffled.

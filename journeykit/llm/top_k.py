@@ -79,7 +79,8 @@ def _search_all(queries: DataFrame, candidates: DataFrame, k: int, blocks: Block
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     best = constant_rows(spark, f"{_HITS}, rank INT", [])
     for wave in _by_descending_norm(offered, n_offered, blocks):
-        hits = visit(_visitors(asking, best.where(F.col("rank") == k), wave), wave, search, _HITS, blocks, cells_per_query)
+        visitors = _visitors(asking, best.where(F.col("rank") == k), wave)
+        hits = visit(visitors, wave, search, _HITS, blocks, cells_per_query)
         best = materialize(hits.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k))
     return best.select("query_id", "rank", "vec_id", "score")
 

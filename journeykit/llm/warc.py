@@ -181,7 +181,8 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     key = F.struct("digest", "page").alias("key")
     verdicts = judged.groupBy(key).agg(F.bool_or(~is_revisit).alias("stays"), F.count("*").alias("n_rows"))
-    responses = keep_once(rows.where(eligible).select(key, "size", "payload"), verdicts).select("key.*", "size", "payload")
+    keyed = rows.where(eligible).select(key, "size", "payload")
+    responses = keep_once(keyed, verdicts).select("key.*", "size", "payload")
     if min_revisit_bytes > 0:
         responses = responses.unionByName(rows.where(~eligible))
     responses, revisits = responses.withColumn("named_by_payload", eligible), judged.where(is_revisit)

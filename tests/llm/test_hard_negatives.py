@@ -22,8 +22,8 @@ def mined(spark, rows, is_anchor, *settings):
 
 def brute_force(rows, anchors, mining):
     for anchor_id, anchor_label, anchor in anchors:
-        others = [(-sum(map(int.__mul__, anchor, vector)), id_, label) for id_, label, vector in rows if id_ != anchor_id]
-        ranked = [(id_, -score, label == anchor_label) for score, id_, label in sorted(others)]
+        scored = sorted((-sum(map(int.__mul__, anchor, vector)), id_, label) for id_, label, vector in rows)
+        ranked = [(id_, -score, label == anchor_label) for score, id_, label in scored if id_ != anchor_id]
         for positive_id, positive, _ in [pair for pair in ranked if pair[2]][: mining.positives]:
             low, high = mining.low_pct * positive, mining.high_pct * positive
             inside = [(id_, score) for id_, score, alike in ranked if not alike and low <= 100 * score <= high]

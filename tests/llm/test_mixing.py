@@ -24,7 +24,7 @@ def budgets(spark, leaves, recipe):
 
 
 def plain_budgets(leaves, recipe, budget, path=()):
-    """Share a budget down the tree: nodes that cannot supply their share give all they have, and the rest share again."""
+    """Share a budget down the tree: nodes that run dry give all they have, and the rest share again."""
     if len(path) == len(LEVELS):
         return {path: budget}
     supply, weights = Counter(), recipe.weights(LEVELS[len(path)])

@@ -84,8 +84,8 @@ def test_mixing_never_draws_texts_without_words_and_draws_repeated_rows_together
 
 def test_packing_gives_every_row_its_pieces_and_every_copy_its_epoch(alone, odd_corpus):
     pieces = alone["packing", "odd"].to_pylist()
-    firsts = [piece for piece in pieces if piece["piece"] == 0]
-    assert Counter(piece["doc_id"] for piece in firsts) == Counter(doc["doc_id"] for doc in rows_of(odd_corpus, "documents"))
+    firsts = Counter(piece["doc_id"] for piece in pieces if piece["piece"] == 0)
+    assert firsts == Counter(doc["doc_id"] for doc in rows_of(odd_corpus, "documents"))
     assert {piece["length"] for piece in pieces if piece["doc_id"] in WITHOUT_WORDS} == {1}
     assert sorted(piece["epoch"] for piece in pieces if piece["doc_id"] == REPEATED) == [0, 1, 2]
     assert ids_after(alone, "packing")[VERY_LONG] > 20

@@ -165,7 +165,8 @@ def test_a_planted_bad_line_leaves_its_neighbours_good(spark, plain_corpus):
     clean = [row.text.split("\n") for row in unseen if row.quality and row.text.count("\n") >= 3]
     junk = [max(row.text.split("\n"), key=len) for row in unseen if not row.quality]
     planted = ["\n".join([*lines[:2], line, *lines[2:]]) for lines, line in product(clean, junk)]
-    judged = label_lines(frame(spark, "documents", enumerate(planted)), production.quality_model(docs, labels)).toPandas()
+    model = production.quality_model(docs, labels)
+    judged = label_lines(frame(spark, "documents", enumerate(planted)), model).toPandas()
     assert judged.good[judged.line == 2].mean() <= 0.1 and judged.good[judged.line.isin([1, 3])].mean() >= 0.9
 
 

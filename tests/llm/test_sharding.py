@@ -36,7 +36,8 @@ def test_the_manifest_places_every_row_in_even_shards(spark, any_corpus, plain_c
     assert manifest.schema.simpleString() == (
         "struct<doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int>"
     )
-    assert not any("text: string" in str(pq.read_schema(file.removeprefix("file://"))) for file in manifest.inputFiles())
+    scratch_tables = [str(pq.read_schema(file.removeprefix("file://"))) for file in manifest.inputFiles()]
+    assert not any("text: string" in schema for schema in scratch_tables)
     rows = manifest.collect()
     contents = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in docs]
     assert Counter(row[:3] for row in rows) == Counter((id_, len(text) + 8, zlib.crc32(text)) for id_, text in contents)
