@@ -12,7 +12,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from journeykit.sources.files import locate
@@ -32,6 +33,7 @@ _SHIPPING = Lock()
 # What this Python worker's current task has asked to keep, and what the task before it did.
 _kept: dict[Hashable, Any] = {}
 _inherited: dict[Hashable, Any] = {}
+_IN_TASK = Lock()
 
 
 def prepare_executors(spark: SparkSession) -> None:
@@ -73,13 +75,17 @@ def frugal_task() -> Iterator[None]:
     With the system's allocator, Arrow and NumPy reuse each other's free memory, and both can release it.
     """
     pa.set_memory_pool(pa.system_memory_pool())
+    # Of the functions that are nested in one task, the outermost begins first and ends last.
+    is_outermost = _IN_TASK.acquire(blocking=False)
     try:
         yield
     finally:
-        _inherited.clear()
-        _inherited.update(_kept)
-        _kept.clear()
-        pa.system_memory_pool().release_unused()
+        if is_outermost:
+            _inherited.clear()
+            _inherited.update(_kept)
+            _kept.clear()
+            pa.system_memory_pool().release_unused()
+            _IN_TASK.release()
 
 
 def kept_between_tasks(key: Hashable, make: Callable[[], Any]) -> Any:
@@ -100,6 +106,17 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(run, schema)
 
 
+def batch_column(function: Callable[[pa.Array], pa.Array], return_type: str, argument: Column) -> Column:
+    """A column that a function of this library computes a batch at a time, after ``prepare_executors``."""
+
+    @F.arrow_udf(return_type)
+    def by_batch(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with frugal_task():
+            yield from map(function, columns)
+
+    return by_batch(argument)
+
+
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Batches:
     """Cut batches between rows into slices of about ``max_bytes`` of ``text``, which must not be null."""
     for batch in batches:

@@ -6,7 +6,6 @@ keeps the offset at which it ends, so any byte span of a text can be decoded fro
 Neither direction shuffles.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -14,17 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.errors import DataError
 from journeykit.functions.columns import ColumnOrName, as_column
 from journeykit.llm.batches import (
     WordCache,
+    batch_column,
     binary_array,
     by_text_size,
     bytes_of,
-    frugal_task,
     kept_between_tasks,
     offsets_of,
     prepare_executors,
@@ -37,11 +36,43 @@ from journeykit.llm.pretokenizing import next_safe_cut, slice_starts
 NUMBER = np.dtype("<u4")
 
 ENCODED = ("n_tokens", "ids", "token_ends")
+_ENCODED_TYPES = "n_tokens BIGINT, ids BINARY, token_ends BINARY"
 
 # The text that is sliced at once, if white space allows it, and the size of a worker's cache of merged slices.
 _STRETCH_BYTES, _CACHE_BYTES = 2 << 20, 8 << 20
 
 
+class ByteBpe:
+    """Column functions for the vocabulary of a rank file.
+
+    Spark runs directly nested calls in one Python worker, so ``with_decoded(encode(text))`` sends no ids to and fro.
+    """
+
+    def __init__(self, spark: SparkSession, rank_file: str | Path):
+        content = Path(rank_file).read_bytes()
+        parse_ranks(content)
+        prepare_executors(spark)
+        self._ranks = spark.sparkContext.broadcast(content)
+
+    def encode(self, text: Column) -> Column:
+        """A struct of the ``ENCODED`` fields of a text that is neither null nor broken."""
+        return batch_column(partial(_encoded, ranks=self._ranks), _ENCODED_TYPES, text)
+
+    def decode(self, ids: Column) -> Column:
+        """The bytes that the ids spell."""
+        return batch_column(partial(_spelled, ranks=self._ranks), "BINARY", ids)
+
+    def with_decoded(self, encoded: Column) -> Column:
+        """The struct from ``encode`` with the bytes that its ids spell, as ``decoded``."""
+        return batch_column(partial(_with_decoded, ranks=self._ranks), f"{_ENCODED_TYPES}, decoded BINARY", encoded)
+
+    def decode_span(self, ids: Column, token_ends: Column, start: Column, end: Column) -> Column:
+        """A struct of the ``first_token`` and ``n_tokens`` that cover a span of bytes, and those bytes, ``decoded``."""
+        parts = ids.alias("ids"), token_ends.alias("ends"), start.cast("long"), end.cast("long")
+        types = "first_token BIGINT, n_tokens BIGINT, decoded BINARY"
+        return batch_column(partial(_spans, ranks=self._ranks), types, F.struct(*parts))
+
+
 def encode_documents(docs: DataFrame, rank_file: str | Path) -> DataFrame:
     """Add ``n_tokens``, the text's ``ids``, and as ``token_ends`` the offset in its UTF-8 bytes after each token.
 
@@ -50,16 +81,8 @@ def encode_documents(docs: DataFrame, rank_file: str | Path) -> DataFrame:
     a stretch at a time. Every row is encoded, whatever its id and however often it comes, and an empty table
     gives an empty one. All columns are kept, except those named like the new ones.
     """
-    shared = _shared_ranks(docs, rank_file)
-
-    @F.arrow_udf("n_tokens BIGINT, ids BINARY, token_ends BINARY")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with frugal_task():
-            encoder = kept_between_tasks((Encoder, shared.value), lambda: Encoder(parse_ranks(shared.value)))
-            yield from map(encoder.encode, columns)
-
-    encoded = docs.select(carried(docs, ENCODED), encode(valid_text()).alias("encoded"))
-    return encoded.select("carried.*", "encoded.*")
+    encoded = ByteBpe(docs.sparkSession, rank_file).encode(valid_text())
+    return docs.select(carried(docs, ENCODED), encoded.alias("encoded")).select("carried.*", "encoded.*")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
@@ -68,36 +91,17 @@ def decode_documents(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
     The result is binary, because a cut through a sequence of ids may be one through a character. An id outside
     the vocabulary is an error. Rows are decoded one by one, however long, and all other columns are kept.
     """
-    shared = _shared_ranks(encoded, rank_file)
-
-    @F.arrow_udf("binary")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with frugal_task():
-            yield from map(partial(_spelled, spellings=_spellings(shared)), columns)
-
-    return encoded.withColumn("decoded", decode(_or_empty("ids")))
+    return encoded.withColumn("decoded", ByteBpe(encoded.sparkSession, rank_file).decode(F.col("ids")))
 
 
 def decode_spans(encoded: DataFrame, rank_file: str | Path, start: ColumnOrName, end: ColumnOrName) -> DataFrame:
-    """Add, or replace, ``span``: the ``first_token`` and ``n_tokens`` that cover a text's bytes from ``start`` up to
-    ``end``, and exactly those bytes as ``decoded``.
+    """Add, or replace, ``span``: the result of ``ByteBpe.decode_span`` for a text's bytes from ``start`` up to ``end``.
 
     ``token_ends`` finds the tokens, and no others are decoded. A span is cut to its text, and a null bound is
     that end of the text. A span of no bytes has no tokens.
     """
-    shared = _shared_ranks(encoded, rank_file)
-    fields = {"first_token": pa.int64(), "n_tokens": pa.int64(), "decoded": pa.binary()}
-
-    @F.arrow_udf("first_token BIGINT, n_tokens BIGINT, decoded BINARY")
-    def decode(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        with frugal_task():
-            spellings = _spellings(shared)
-            for batch in columns:
-                rows = zip(*(column.to_pylist() for column in batch))
-                yield pa.array([_span(*row, spellings) for row in rows], pa.struct(fields))
-
-    bounds = (as_column(bound).cast("long") for bound in (start, end))
-    return encoded.withColumn("span", decode(_or_empty("ids"), _or_empty("token_ends"), *bounds))
+    parts = F.col("ids"), F.col("token_ends"), as_column(start), as_column(end)
+    return encoded.withColumn("span", ByteBpe(encoded.sparkSession, rank_file).decode_span(*parts))
 
 
 class Encoder:
@@ -134,42 +138,43 @@ class Encoder:
         return self._cache.lookup(slices.dictionary).take(slices.indices).flatten().to_numpy()
 
 
-def _shared_ranks(frame: DataFrame, rank_file: str | Path) -> Broadcast:
-    content = Path(rank_file).read_bytes()
-    parse_ranks(content)
-    prepare_executors(frame.sparkSession)
-    return frame.sparkSession.sparkContext.broadcast(content)
-
-
-def _or_empty(name: str) -> Column:
-    return F.coalesce(name, F.lit(b""))
-
+def _encoded(texts: pa.Array, ranks: Broadcast) -> pa.Array:
+    return kept_between_tasks((Encoder, ranks.value), lambda: Encoder(parse_ranks(ranks.value))).encode(texts)
 
-def _spellings(shared: Broadcast) -> pa.Array:
-    return kept_between_tasks((_spellings, shared.value), lambda: pa.array(parse_ranks(shared.value), pa.binary()))
 
-
-def _looked_up(ids: np.ndarray, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _looked_up(ids: np.ndarray, ranks: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the tokens in a row, and the offsets of each token in them."""
+    spellings = kept_between_tasks((_looked_up, ranks.value), lambda: pa.array(parse_ranks(ranks.value), pa.binary()))
     if ids.max(initial=0) >= len(spellings):
         raise DataError(f"the id {ids.max()} is not in the vocabulary")
     return bytes_of(spellings.take(ids))
 
 
-def _spelled(packed_ids: pa.Array, spellings: pa.Array) -> pa.Array:
+def _spelled(packed_ids: pa.Array, ranks: Broadcast) -> pa.Array:
     parts = [pa.array([], pa.binary())]
-    for batch in by_text_size([pa.record_batch({"text": packed_ids})]):
+    for batch in by_text_size([pa.record_batch({"text": packed_ids.fill_null(b"")})]):
         packed, offsets = bytes_of(batch["text"])
         if np.any(offsets % NUMBER.itemsize):
             raise DataError("the ids are not whole 32-bit numbers")
-        content, token_offsets = _looked_up(packed.view(NUMBER), spellings)
+        content, token_offsets = _looked_up(packed.view(NUMBER), ranks)
         parts.append(binary_array(content, token_offsets[offsets // NUMBER.itemsize]))
     return pa.concat_arrays(parts)
 
 
+def _with_decoded(encoded: pa.StructArray, ranks: Broadcast) -> pa.Array:
+    decoded = _spelled(encoded.field("ids"), ranks)
+    return pa.StructArray.from_arrays([*map(encoded.field, ENCODED), decoded], [*ENCODED, "decoded"])
+
+
+def _spans(wanted: pa.StructArray, ranks: Broadcast) -> pa.Array:
+    fields = {"first_token": pa.int64(), "n_tokens": pa.int64(), "decoded": pa.binary()}
+    return pa.array([_span(*row.values(), ranks) for row in wanted.to_pylist()], pa.struct(fields))
+
+
 def _span(
-    packed_ids: bytes, packed_ends: bytes, start: int | None, end: int | None, spellings: pa.Array
+    packed_ids: bytes | None, packed_ends: bytes | None, start: int | None, end: int | None, ranks: Broadcast
 ) -> tuple[int, int, bytes]:
-    ids, ends = np.frombuffer(packed_ids, NUMBER), np.frombuffer(packed_ends, NUMBER)
+    ids, ends = np.frombuffer(packed_ids or b"", NUMBER), np.frombuffer(packed_ends or b"", NUMBER)
     size = int(ends[-1]) if len(ends) else 0
     start, end = min(max(start or 0, 0), size), size if end is None else min(end, size)
     first = int(np.searchsorted(ends, start, "right"))
@@ -177,4 +182,4 @@ def _span(
         return first, 0, b""
     covering = ids[first : np.searchsorted(ends, end) + 1]
     skipped = int(ends[first - 1]) if first else 0
-    return first, len(covering), _looked_up(covering, spellings)[0][start - skipped : end - skipped].tobytes()
+    return first, len(covering), _looked_up(covering, ranks)[0][start - skipped : end - skipped].tobytes()

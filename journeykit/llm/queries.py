@@ -1,13 +1,17 @@
 """Ready-made ``(spark, data_dir)`` functions that apply each corpus operator to its whole table."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.errors import DataError
 from journeykit.llm import production, warc
-from journeykit.llm.byte_bpe import decode_documents, encode_documents
+from journeykit.llm.batches import batch_column
+from journeykit.llm.byte_bpe import ByteBpe
 from journeykit.llm.chat import rotate_perspectives
-from journeykit.llm.columns import fold, text_or_empty
+from journeykit.llm.columns import fold, text_or_empty, valid_text
 from journeykit.llm.filter_audit import audit_orders, store_failing_ids
 from journeykit.llm.jaccard import Similarity, near_duplicate_groups
 from journeykit.llm.language import fit_language_model, identify_languages
@@ -125,11 +129,19 @@ def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text by byte-level BPE and decode it again; give digests of the ids and of the bytes."""
-    ranks = vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return decode_documents(encoded, ranks).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    bpe = ByteBpe(spark, vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
+    types = "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
+    digests = batch_column(_digests, types, bpe.with_decoded(bpe.encode(valid_text()))).alias("digests")
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", digests).select("doc_id", "digests.*")
+
+
+def _digests(trips: pa.StructArray) -> pa.Array:
+    """Hashing in the worker that made them keeps the ids and bytes from being sent back to the JVM."""
+    hashed = {
+        f"{name}_sha256": pa.array([sha256(content).hexdigest() for content in trips.field(name).to_pylist()], "string")
+        for name in ("ids", "decoded")
+    }
+    return pa.record_batch({"n_tokens": trips.field("n_tokens"), **hashed}).to_struct_array()
 
 
 def _held_out(n_folds: int, held_out: int) -> Column:

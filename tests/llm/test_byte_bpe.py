@@ -24,7 +24,7 @@ from journeykit.llm.pretokenizing import _Class, _classified, prefix_scan, slice
 from journeykit.llm.queries import token_round_trips
 from journeykit.llm.vocabularies import vocabulary_path
 from tests.compare import assert_rows
-from tests.llm.corpus import frame, rows_of
+from tests.llm.corpus import rows_of
 
 # The split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,9 +68,9 @@ def test_the_digests_are_those_of_the_library_s_ids_and_of_the_text(spark, any_c
     assert_rows(result, map(digests, rows_of(any_corpus, "documents")))
 
 
-def test_each_text_is_encoded_once_and_nothing_is_shuffled(spark, plain_corpus):
+def test_a_round_trip_is_one_pass_in_one_worker_without_a_shuffle(spark, plain_corpus):
     plan = token_round_trips(spark, plain_corpus)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode(") == 1 and "Exchange" not in plan
+    assert (plan.count("ArrowEvalPython"), plan.count("by_batch("), plan.count("Exchange")) == (1, 3, 0)
 
 
 def test_all_short_texts_over_the_classes_are_sliced_as_the_pattern_slices_them():
@@ -101,7 +101,8 @@ def test_any_texts_get_the_library_s_ids(name, texts):
 def test_long_slices_and_texts_cut_into_stretches_get_the_library_s_ids():
     letters = "".join(random.Random(0).choices("etaoinshr", k=20_000))
     spaced = "".join(random.Random(1).choices("'sle漢 \n　", k=20_000))
-    texts = ["x" * 20_000, "", " " * 5000 + "a", letters, "漢字" * 3000, spaced, "", *(letters[:n] for n in range(90, 100))]
+    texts = ["x" * 20_000, "", " " * 5000 + "a", letters, "漢字" * 3000, spaced, ""]
+    texts += [letters[:length] for length in range(90, 100)]
     assert_same_ids(texts, Encoder(tokens_of(RANKS), stretch_bytes=1000), both_encoders(RANKS)[1])
 
 
