@@ -81,7 +81,7 @@ def describe_lines(texts: pa.Array, window: int = _WINDOW_BYTES) -> Lines:
 
     column["log_words"][:] = np.log(n_words)
     column["log_word_length"][:] = np.log((length + _CALM_BYTES) / (n_words + _CALM_WORDS))
-    for name, counts in {"short_words": n_short, **_count_repeats(hashes, n_words, text, window // 4 + 1)}.items():
+    for name, counts in {"short_words": n_short, **_count_repeats(hashes, n_words, text, window // 8 + 1)}.items():
         column[name][:] = counts / (n_words + _CALM_WORDS)
     return Lines(text, number, length, features)
 
