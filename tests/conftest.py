@@ -8,6 +8,21 @@ import pytest
 from journeykit.runtime import get_session, session_settings
 from journeykit.sources.tables import Workspace
 from tests import shop
+from tests.workers import run_in_workers
+
+
+def pytest_addoption(parser):
+    default = min(4, (os.cpu_count() or 1) // 2)
+    parser.addoption("--workers", type=int, default=default, help="processes that share the test files")
+
+
+def pytest_runtestloop(session):
+    options = session.config.option
+    n_workers = min(getattr(options, "workers", 1), len({item.path for item in session.items}))
+    if n_workers < 2 or options.collectonly or options.usepdb or session.testsfailed:
+        return None
+    run_in_workers(session, n_workers)
+    return True
 
 
 @pytest.fixture(scope="session")
