@@ -55,8 +55,8 @@ def shard_documents(
     Size is the text's UTF-8 bytes plus 8. Every shard is within the share ``slack`` of the mean size, give or
     take one document. Equal texts share a shard unless that rule forbids it. Texts with an equal ``link_by``
     value are linked, and so are the ``(src_id, dst_id)`` pairs of ``links``; a pair given twice pulls twice as
-    hard, and null values and unknown ids link nothing. Nodes move until no request can be granted, unless
-    ``max_sweeps`` is set.
+    hard, and null values and unknown ids link nothing. Copies that differ in ``link_by`` are linked by its least
+    value. Nodes move until no request can be granted, unless ``max_sweeps`` is set.
 
     All input columns are kept, except those named like the three new ones. With ``keep``, only those columns
     are, and if they leave out the text, none is stored or shuffled.
@@ -131,7 +131,7 @@ def _seat_heavy(texts: Sequence[Row], quota: Quota, total_size: int) -> tuple[li
     """Put each text's copies into the emptiest shard, and return their portions and the shards' loads.
 
     They go there whole if that keeps the shard under its upper quota and leaves enough for all lower ones.
-    Otherwise they fill it to the mean, and the rest go on to the next.
+    Otherwise they fill it to the level that all shards can still reach, and the rest go on to the next.
     """
     seats, loads = [], [0.0] * quota.n_shards
     for text in texts:
@@ -140,8 +140,8 @@ def _seat_heavy(texts: Sequence[Row], quota: Quota, total_size: int) -> tuple[li
             shard = loads.index(min(loads))
             unclaimed = total_size - sum(max(load, quota.lower) for load in loads)
             room = min(quota.upper, max(loads[shard], quota.lower) + unclaimed) - loads[shard]
-            up_to_mean = max(1, round((total_size / quota.n_shards - loads[shard]) / copy_size))
-            n_taken = n_left if n_left * copy_size <= room else min(n_left, up_to_mean)
+            _, fair_share = _levelling(loads, total_size - sum(loads))[shard]
+            n_taken = n_left if n_left * copy_size <= room else min(n_left, max(1, round(fair_share / copy_size)))
             portions.append((shard, n_taken * copy_size))
             loads[shard] += n_taken * copy_size
             n_left -= n_taken

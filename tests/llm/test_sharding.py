@@ -14,7 +14,7 @@ from pyspark.sql import Row
 
 from journeykit.llm.label_propagation import Ledger, Quota, propagate_labels
 from journeykit.llm.queries import shard_manifest
-from journeykit.llm.sharding import shard_documents, write_shards
+from journeykit.llm.sharding import _levelling, _seat_heavy, shard_documents, write_shards
 from journeykit.operators.shapes import constant_rows
 from tests.llm.corpus import CLASHING, frame, rows_of
 
@@ -96,6 +96,16 @@ def test_a_corpus_of_nothing_but_copies_is_even_and_splits_few_groups(spark, n_t
     assert sum(n_shards > 1 for n_shards in shards_of_text.values()) <= most_split
 
 
+@given(st.lists(st.tuples(st.integers(8, 60), st.integers(1, 300)), min_size=1), st.integers(0, 3000))
+@settings(deadline=None, max_examples=300)
+def test_heavy_texts_leave_no_shard_short_or_overfull(groups, filler):
+    texts = sorted((Row(size=size * copies, copies=copies) for size, copies in groups), reverse=True)
+    total_size = filler + sum(text.size for text in texts)
+    mean, largest = total_size / 24, max(size for size, _ in groups)
+    _, loads = _seat_heavy(texts, Quota(24, 0.99 * mean, 1.01 * mean), total_size)
+    assert all(abs(loads[shard] + added - mean) <= 0.01 * mean + largest for shard, added in _levelling(loads, filler))
+
+
 def propagated(spark, nodes, edges, quota):
     nodes = constant_rows(spark, "node BIGINT, size BIGINT, shard INT", nodes)
     edges = constant_rows(spark, "node BIGINT, neighbour BIGINT, weight BIGINT", edges)
