@@ -5,7 +5,6 @@ the mean of its lines' probabilities of being good, weighted by their length: th
 good text. Scoring is one pass over the texts, with no shuffle.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from journeykit.definitions import SEED
 from journeykit.llm.batches import (
     Batches,
+    batch_column,
     binary_array,
     by_text_size,
     bytes_of,
-    frugal_task,
     map_batches,
     offsets_of,
     owners_of,
@@ -101,14 +100,11 @@ def label_lines(docs: DataFrame, model: ChainCrf) -> DataFrame:
 def _scorer(docs: DataFrame, model: ChainCrf) -> Column:
     prepare_executors(docs.sparkSession)
 
-    @F.arrow_udf("double")
-    def quality(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with frugal_task():
-            for texts in columns:
-                slices = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
-                yield pa.array(np.concatenate([np.empty(0), *(_scores(part["text"], model) for part in slices)]))
+    def quality(texts: pa.Array) -> pa.Array:
+        slices = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
+        return pa.array(np.concatenate([np.empty(0), *(_scores(part["text"], model) for part in slices)]))
 
-    return quality(text_or_empty())
+    return batch_column(quality, "DOUBLE", text_or_empty())
 
 
 def _judged(texts: pa.Array, model: ChainCrf) -> tuple[Lines, np.ndarray]:
