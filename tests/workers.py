@@ -36,8 +36,10 @@ def run_in_workers(session: pytest.Session, n_workers: int) -> None:
         files.cancel_join_thread()
         for worker in workers:
             worker.terminate()
-    if session.shouldfail or unreported:
-        raise session.Failed(session.shouldfail or f"a worker died, and {len(unreported)} tests did not finish")
+    if unreported and not session.shouldfail:
+        session.shouldfail = f"a worker died, and {len(unreported)} tests did not finish"
+    if session.shouldfail:
+        raise session.Failed(session.shouldfail)
 
 
 def _work(arguments: list[str], files: Queue, reports: Queue) -> None:
