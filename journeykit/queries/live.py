@@ -12,7 +12,7 @@ from journeykit.streaming import carts, counters, ledger, sessions
 from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.replay import DELIVERIES, LANDING, StreamJob, replay_feed, replay_files
 from journeykit.streaming.sinks import StreamOutput
-from journeykit.streaming.windowed import report_left_out
+from journeykit.streaming.windowed import left_out_table, report_left_out
 
 
 def _open_output(spark: SparkSession, output: str | None) -> StreamOutput:
@@ -51,6 +51,14 @@ def stream_sessions(
     return tables.read(sessions.SESSIONS)
 
 
+def stream_left_out_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """List the events that the live hourly funnel could not count, each once and with the reason."""
+    tables = _backfill(spark, data_dir, output, sessions.start_hourly_funnel, deliveries)
+    return tables.read(left_out_table(sessions.HOURLY_FUNNEL))
+
+
 def stream_loss_patterns(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

@@ -20,6 +20,10 @@ SELECT *, (epoch_us(arrived_at) - 1000000 * epoch_s) / 1000000 AS delay_seconds,
             WHEN delay_seconds < 0 THEN 'early' WHEN delay_seconds > 7200 THEN 'late' ELSE 'accepted' END AS status
 FROM (SELECT *, count(*) AS n_deliveries FROM behavior_feed GROUP BY ALL)"""
 
+STREAM_LEFT_OUT_EVENTS = f"""
+SELECT * EXCLUDE (n_deliveries, delay_seconds, status), status AS reason
+FROM ({STREAM_EVENT_LEDGER}) WHERE status <> 'accepted'"""
+
 STREAM_SESSIONS = f"""
 WITH {_ON_TIME}, {sessions_of("ev")}
 SELECT user_id, session_start, session_end, raw_length, has_buy, has_cart, has_fav, compressed_sequence
