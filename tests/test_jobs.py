@@ -56,10 +56,13 @@ def test_an_unpacked_archive_keeps_every_line_s_verdict_and_file_name(spark, odd
 
 def test_an_archive_of_ordinary_names_is_unpacked_by_one_job_and_named_without_a_join(spark, tmp_path):
     lines = [(name, "1,2") for name in ("", "a.csv", "A.csv", "%2F/=x", "é" * 60)]
-    tracker, folder = spark.sparkContext.statusTracker(), str(tmp_path)
-    last_job = max(tracker.getJobIdsForGroup(), default=-1)
-    unpack_archive(constant_rows(spark, "file_name STRING, line_text STRING", lines), folder)
-    assert sum(job > last_job for job in tracker.getJobIdsForGroup()) <= 1
+    context, folder = spark.sparkContext, str(tmp_path)
+    context.setLocalProperty("spark.jobGroup.id", "unpacking")
+    try:
+        unpack_archive(constant_rows(spark, "file_name STRING, line_text STRING", lines), folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("unpacking")) == 1
     named = with_archived_names(read_lines(spark, folder), folder)
     assert not any(file.endswith(".parquet") for file in named.inputFiles())
     assert_rows(named, lines)
