@@ -26,8 +26,10 @@ def pytest_runtestloop(session):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        # Some tests count scratch tables, and must not see those of another process.
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # A few rows written out in a test would otherwise become a task and a file for every core.
         "spark.sql.leafNodeDefaultParallelism": "2",
