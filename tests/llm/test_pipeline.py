@@ -42,8 +42,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, any_corpus, empty
     raw, good, abiding, distinct, mixed = (Counter(table_rows(table)) for table in tables)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row[0] for row in mixed.elements())
     assert all(len(piece.ids) == 4 * piece.length <= 4 * (4096 - piece.offset) for piece in pieces)
-    for place in ("epoch", "sequence_id"):
-        assert len({(piece.doc_id, piece.piece, piece[place]) for piece in pieces}) == len(pieces)
+    assert len({(piece.doc_id, piece.epoch, piece.piece) for piece in pieces}) == len(pieces)
+    # Different texts may share an id, so a piece's own copies are those with its tokens too.
+    assert len({(piece.doc_id, piece.piece, piece.ids, piece.sequence_id) for piece in pieces}) == len(pieces)
     if any_corpus == empty_corpus:
         return
     assert raw > good > abiding > distinct
