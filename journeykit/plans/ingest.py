@@ -1,4 +1,4 @@
-"""Loading the raw CSV log into a typed table, and exporting a log compactly."""
+"""Loading the raw CSV log into a typed table, saving what its bad lines hold, and exporting a log compactly."""
 
 import logging
 from dataclasses import dataclass
@@ -10,9 +10,10 @@ from journeykit.errors import DataError
 from journeykit.functions.clock import utc_time
 from journeykit.operators.events import ID_COLUMNS, id_ranges, narrow_types
 from journeykit.operators.shapes import as_rows
-from journeykit.plans.layout import LOG, QUARANTINE
+from journeykit.plans.layout import LOG, QUARANTINE, SALVAGE
 from journeykit.runtime import run_together
 from journeykit.sources.raw_csv import bad_lines, good_rows, parse_lines, read_lines, with_archived_names
+from journeykit.sources.salvage import salvage_lines, saved_events
 from journeykit.sources.scratch import checkpoint
 from journeykit.sources.tables import Workspace
 
@@ -53,6 +54,23 @@ def ingest_log(workspace: Workspace, raw_path: str, strict: bool = False) -> Ing
     return report
 
 
+def salvage_quarantine(workspace: Workspace) -> int:
+    """Store what becomes of each record in the ``quarantine`` as ``salvage``, and return how many were saved.
+
+    The raw files are not read again, and ``log`` stays as the strict load left it.
+    """
+    outcome, n_saved = Observation(), F.count_if(F.col("fault").isNull()).alias("saved")
+    n_records = workspace.write(SALVAGE, salvage_lines(workspace.read(QUARANTINE)).observe(outcome, n_saved))
+    logger.info("saved %d of %d damaged records", outcome.get["saved"], n_records)
+    return outcome.get["saved"]
+
+
+def read_mended_log(workspace: Workspace) -> DataFrame:
+    """The rows of ``log`` together with the events that ``salvage_quarantine`` saved."""
+    log = workspace.read(LOG)
+    return log.union(saved_events(workspace.read(SALVAGE)).select(log.columns))
+
+
 def export_compact_log(workspace: Workspace, log: DataFrame, name: str = "compact_log") -> DataFrame:
     """Export a log as CSV with narrowed ids and readable UTC times.
 

@@ -2,6 +2,7 @@
 
 LOG = "log"
 QUARANTINE = "quarantine"
+SALVAGE = "salvage"
 
 SAMPLED_USERS = "sampled_users"
 SAMPLE = "sample"

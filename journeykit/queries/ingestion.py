@@ -9,10 +9,11 @@ from journeykit.functions.clock import Moment, utc_time
 from journeykit.operators import reports
 from journeykit.operators.events import filter_behavior, normalize_events, time_window
 from journeykit.operators.quality import validate_lines
-from journeykit.plans.ingest import export_compact_log, ingest_log
-from journeykit.plans.layout import LOG
+from journeykit.plans.ingest import export_compact_log, ingest_log, salvage_quarantine
+from journeykit.plans.layout import LOG, SALVAGE
 from journeykit.queries.common import log_rows, open_workspace, raw_files
 from journeykit.sources.catalog import read_input
+from journeykit.sources.salvage import damage_report, saved_events
 
 
 def ingest_raw_log(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
@@ -22,6 +23,23 @@ def ingest_raw_log(spark: SparkSession, data_dir: str, output: str | None = None
     return workspace.read(LOG)
 
 
+def _salvage(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    workspace = open_workspace(spark, output)
+    ingest_log(workspace, raw_files(spark, data_dir))
+    salvage_quarantine(workspace)
+    return workspace.read(SALVAGE)
+
+
+def salvage_raw_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Get back the events of the bad lines whose damage lost nothing, each with the repairs that it took."""
+    return saved_events(_salvage(spark, data_dir, output))
+
+
+def raw_damage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell for each raw file how its lines are damaged, and which of them can be saved."""
+    return damage_report(_salvage(spark, data_dir, output))
+
+
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each raw file whether a strict load would accept it, and where it first breaks."""
     return validate_lines(read_input(spark, data_dir, "raw_log_lines"))
