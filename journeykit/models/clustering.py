@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from journeykit.definitions import SEED
 from journeykit.models.classifiers import in_fixed_order
 from journeykit.models.scaling import z_score_expressions
 from journeykit.operators.features import FEATURES
-from journeykit.operators.shapes import constant_rows
+from journeykit.operators.shapes import as_rows, constant_rows
 from journeykit.runtime import run_together
 from journeykit.sources.scratch import checkpoint, materialize
 
@@ -22,6 +22,9 @@ N_CLUSTERS = 5
 # Clusters are settled when at most this share of the users is nearer to another centre than to their own.
 _MISPLACED_SHARE = 0.001
 
+# The means of a constant feature differ in their last bits. No more variance than this comes of that.
+_ROUNDING_VARIANCE = 1e-18
+
 _Point = Sequence[float]
 
 
@@ -59,6 +62,47 @@ def cluster_users(
     )
 
 
+def cluster_profiles(users: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """What sets each cluster apart, for a ``feature_matrix`` whose users have a ``cluster_no``.
+
+    A row for each cluster and feature has the ``cluster_mean`` and the ``overall_mean`` in the feature's own unit.
+    On the scale of the clustering, ``z_score`` is the cluster's distance from all users, ``feature_rank`` orders
+    a cluster's features by its size, and ``explained_share`` is the part of the feature's variance that lies
+    between the clusters. A constant feature has 0 for both. The users are aggregated once.
+    """
+    moments = {
+        f"moments_{place}": F.struct(
+            F.avg(name).alias("mean"), F.avg(F.log1p(name)).alias("centre"), F.var_pop(F.log1p(name)).alias("spread")
+        )
+        for place, name in enumerate(features)
+    }
+    clusters = users.groupBy("cluster_no").agg(
+        F.count("*").alias("cluster_size"), *(value.alias(column) for column, value in moments.items())
+    )
+    per_feature = as_rows({"feature": name, "moments": F.col(column)} for name, column in zip(features, moments))
+    cells = clusters.select("*", per_feature).select("cluster_no", "cluster_size", "feature", "moments.*")
+
+    def over_all_users(value: Column) -> Column:
+        of_feature = Window.partitionBy("feature")
+        return F.sum(value * F.col("cluster_size")).over(of_feature) / F.sum("cluster_size").over(of_feature)
+
+    centred = cells.withColumn("shift", F.col("centre") - over_all_users(F.col("centre")))
+    between = over_all_users(F.col("shift") ** 2)
+    variance = between + over_all_users(F.col("spread"))
+    varies = variance > _ROUNDING_VARIANCE
+    profiles = centred.select(
+        "cluster_no",
+        "cluster_size",
+        "feature",
+        F.col("mean").alias("cluster_mean"),
+        over_all_users(F.col("mean")).alias("overall_mean"),
+        F.when(varies, F.col("shift") / F.sqrt(variance)).otherwise(0.0).alias("z_score"),
+        F.when(varies, between / variance).otherwise(0.0).alias("explained_share"),
+    )
+    telling_first = Window.partitionBy("cluster_no").orderBy(F.round(F.abs("z_score"), 9).desc(), "feature")
+    return profiles.withColumn("feature_rank", F.row_number().over(telling_first))
+
+
 def _k_means(points: DataFrame, n_clusters: int, seeds: Sequence[int]) -> list[_Point]:
     vectors = points.select(array_to_vector("point").alias("features"))
     fits = {seed: partial(KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3).fit, vectors) for seed in seeds}

@@ -20,6 +20,7 @@ from journeykit.plans.scoring import recent_events, score_recent_users, store_sc
 from journeykit.plans.user_tables import build_tables
 from journeykit.queries.common import log_events, log_rows, log_users, open_workspace
 from journeykit.runtime import run_together
+from journeykit.sources.scratch import materialize
 from journeykit.sources.tables import Workspace
 
 
@@ -97,6 +98,15 @@ def cluster_users(
     return clustering.cluster_users(feature_matrix(log_users(spark, data_dir)), n_clusters, seed=seed)
 
 
+def cluster_profiles(
+    spark: SparkSession, data_dir: str, n_clusters: int = clustering.N_CLUSTERS, seed: int = SEED
+) -> DataFrame:
+    """Describe each behavioural segment by the features that set it apart, so that a team can name it."""
+    users = materialize(feature_matrix(log_users(spark, data_dir)))
+    members = clustering.cluster_users(users, n_clusters, seed=seed).select("user_id", "cluster_no")
+    return clustering.cluster_profiles(users.join(members, "user_id"))
+
+
 def boosted_model(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit class-balanced gradient-boosted trees and score the held-out users."""
     return _held_out_scores(spark, data_dir, classifiers.BOOSTED, settings)

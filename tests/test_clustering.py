@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from journeykit.models.clustering import cluster_users, settle
+from journeykit.models.clustering import cluster_profiles, cluster_users, settle
 from journeykit.operators.features import FEATURES
 from journeykit.operators.shapes import constant_rows
 from journeykit.queries import modelling
@@ -56,3 +56,27 @@ def test_an_empty_log_has_no_segments(spark, empty_shop):
         "struct<user_id:bigint,bought:int,cluster_no:int,distance:double,cluster_size:bigint,"
         "cluster_buyer_share:double>"
     )
+
+
+def test_profiles_are_the_means_of_each_cluster_s_points(spark, small_shop):
+    users = run_sql(small_shop, BUILD_USER_TABLES).to_pandas().sort_values("user_id", ignore_index=True)
+    members = modelling.cluster_users(spark, small_shop).toPandas().sort_values("user_id", ignore_index=True).cluster_no
+    values = users[list(FEATURES)].fillna(0).astype(float)
+    centres = pd.DataFrame(points_of(users), columns=FEATURES).groupby(members).mean()
+    explained = (centres.loc[members] ** 2).mean()
+
+    expected = []
+    for number, own in values.groupby(members):
+        z_scores = centres.loc[number]
+        for rank, name in enumerate(sorted(FEATURES, key=lambda name: (-round(abs(z_scores[name]), 9), name)), 1):
+            figures = own[name].mean(), values[name].mean(), z_scores[name], explained[name]
+            expected.append((int(number), len(own), name, *map(float, figures), rank))
+    assert_rows(modelling.cluster_profiles(spark, small_shop), expected)
+
+
+def test_a_constant_feature_sets_no_cluster_apart(spark):
+    users = spark.range(7).selectExpr("if(id < 3, 2, 1) AS cluster_no", "if(id < 3, 9D, 0D) AS x", "0.1D AS constant")
+    profiles = cluster_profiles(users, ["constant", "x"]).where("cluster_no = 2")
+    expected = [(2, 3, "x", 9.0, 27 / 7, (4 / 3) ** 0.5, 1.0, 1), (2, 3, "constant", 0.1, 0.1, 0.0, 0.0, 2)]
+    assert_rows(profiles, expected)
+    assert cluster_profiles(users.limit(0), ["x"]).isEmpty()
