@@ -9,7 +9,7 @@ from journeykit.definitions import SEED, SESSION_GAP_MINUTES, TEST_SHARE
 from journeykit.errors import JourneyError
 from journeykit.models.classifiers import MAX_TREE_DEPTH, ModelSettings
 from journeykit.plans import refresh, tuning
-from journeykit.plans.ingest import ingest_log
+from journeykit.plans.ingest import ingest_log, salvage_quarantine
 from journeykit.plans.layout import USERS
 from journeykit.plans.steps import STEPS, RunOptions, run_steps
 from journeykit.plans.training import GROUP_SPLIT, SPLITS
@@ -19,7 +19,7 @@ from journeykit.runtime import get_session
 from journeykit.sources.catalog import read_as
 from journeykit.sources.raw_csv import stream_lines
 from journeykit.sources.tables import FORMATS, Workspace, write_table
-from journeykit.streaming import carts, counters, ledger, sessions
+from journeykit.streaming import carts, counters, ledger, repair, sessions
 from journeykit.streaming.feed import LANDING_SLACK_SECONDS, read_feed
 from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.sinks import StreamOutput, await_all
@@ -47,6 +47,9 @@ WINDOWED = {
     "mix-watch": counters.MIX_WINDOWS,
 }
 
+# The streaming jobs whose results can be corrected afterwards.
+REPAIRS = {"sessions": repair.correct_sessions, "cart-alerts": repair.withdraw_cart_alerts}
+
 
 def _list(args: argparse.Namespace) -> None:
     for name, query in all_queries().items():
@@ -84,7 +87,10 @@ def _tune(args: argparse.Namespace) -> None:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    ingest_log(Workspace(get_session(args.master), args.output), args.raw, args.strict)
+    workspace = Workspace(get_session(args.master), args.output)
+    ingest_log(workspace, args.raw, args.strict)
+    if args.salvage:
+        salvage_quarantine(workspace)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -108,6 +114,10 @@ def _stream(args: argparse.Namespace) -> None:
         report_left_out(output, WINDOWED[args.job])
 
 
+def _repair(args: argparse.Namespace) -> None:
+    REPAIRS[args.job](StreamOutput(get_session(args.master), args.output))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="journeykit", description="Clickstream analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -151,7 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(action=_ingest)
     ingest.add_argument("--raw", required=True, help="headerless CSV files")
     ingest.add_argument("--output", required=True, help="workspace folder")
-    ingest.add_argument("--strict", action="store_true", help="fail on any bad line")
+    on_damage = ingest.add_mutually_exclusive_group()
+    on_damage.add_argument("--strict", action="store_true", help="fail on any bad line")
+    on_damage.add_argument("--salvage", action="store_true", help="get the events that can be saved out of bad lines")
 
     live = commands.add_parser("refresh", help="keep the stored log, sessions and user features current")
     live.set_defaults(action=_refresh)
@@ -175,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
         default=LANDING_SLACK_SECONDS,
         help="jobs that close windows: how long to wait for files that land out of order",
     )
+
+    mend = commands.add_parser("repair", help="correct a streaming job's results with the events that came too late")
+    mend.set_defaults(action=_repair)
+    mend.add_argument("job", choices=REPAIRS)
+    mend.add_argument("--output", required=True, help="folder of the job's tables")
     return parser
 
 

@@ -8,7 +8,8 @@ from journeykit.plans.layout import LOG
 from journeykit.sources.catalog import read_input
 from journeykit.sources.raw_csv import RAW_SCHEMA
 from journeykit.sources.scratch import scratch_folder
-from journeykit.streaming import carts, counters, ledger, sessions
+from journeykit.sources.tables import read_table
+from journeykit.streaming import carts, counters, ledger, repair, sessions
 from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.replay import DELIVERIES, LANDING, StreamJob, replay_feed, replay_files
 from journeykit.streaming.sinks import StreamOutput
@@ -51,6 +52,24 @@ def stream_sessions(
     return tables.read(sessions.SESSIONS)
 
 
+def repair_live_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Fold the events that came too late into the sessions that the stream had already emitted."""
+    tables = _backfill(spark, data_dir, output, sessions.start_sessions, deliveries)
+    repair.correct_sessions(tables)
+    return repair.repaired_sessions(tables)
+
+
+def live_funnel_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Show by how much each hour of the live funnel is off, given the events that came too late for it."""
+    tables = _backfill(spark, data_dir, output, sessions.start_sessions, deliveries)
+    repair.correct_sessions(tables)
+    return repair.funnel_corrections(tables)
+
+
 def stream_left_out_events(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -79,6 +98,16 @@ def stream_cart_abandonment(
     return _backfill(spark, data_dir, output, job, deliveries).read(carts.CART_ALERTS)
 
 
+def withdrawn_cart_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """List the cart alerts that were raised only because the purchase reached the feed too late."""
+    tables = _open_output(spark, output)
+    stream_cart_abandonment(spark, data_dir, tables.root, deliveries)
+    repair.withdraw_cart_alerts(tables)
+    return read_table(spark, tables.path(repair.WITHDRAWN_ALERTS))
+
+
 def stream_daily_events(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

@@ -14,6 +14,12 @@ ev AS (
       AND arrived_at BETWEEN {utc("epoch_s")} AND {utc("epoch_s + 7200")}
 )"""
 
+_ON_TIME_OR_LATE = f"""
+ev AS (
+    SELECT *, arrived_at > {utc("epoch_s + 7200")} AS is_late FROM {_DELIVERED}
+    WHERE user_id IS NOT NULL AND behavior_type IS NOT NULL AND arrived_at >= {utc("epoch_s")}
+)"""
+
 STREAM_EVENT_LEDGER = """
 SELECT *, (epoch_us(arrived_at) - 1000000 * epoch_s) / 1000000 AS delay_seconds,
        CASE WHEN user_id IS NULL OR behavior_type IS NULL OR epoch_s IS NULL THEN 'incomplete'
@@ -29,8 +35,13 @@ WITH {_ON_TIME}, {sessions_of("ev")}
 SELECT user_id, session_start, session_end, raw_length, has_buy, has_cart, has_fav, compressed_sequence
 FROM sessions"""
 
-STREAM_LOSS_PATTERNS = f"""
-WITH {_ON_TIME}, {sessions_of("ev")}
+REPAIR_LIVE_SESSIONS = f"""
+WITH {_ON_TIME_OR_LATE}, {sessions_of("ev")}
+SELECT user_id, session_start, session_end, raw_length, has_buy, has_cart, has_fav, compressed_sequence,
+       session_id IN (SELECT session_id FROM tagged WHERE is_late) AS is_repaired
+FROM sessions"""
+
+_HOURLY_FUNNEL = f"""{sessions_of("ev")}
 SELECT date_trunc('hour', session_start) AS hour_start, count(*) AS n_sessions,
        count(*) FILTER (has_cart) AS n_cart_sessions, count(*) FILTER (has_buy) AS n_buy_sessions,
        count(*) FILTER (loss_pattern = 'pure_pv') AS n_pure_pv,
@@ -38,6 +49,17 @@ SELECT date_trunc('hour', session_start) AS hour_start, count(*) AS n_sessions,
        count(*) FILTER (loss_pattern = 'fav_only') AS n_fav_only
 FROM sessions GROUP BY 1"""
 
+STREAM_LOSS_PATTERNS = f"WITH {_ON_TIME}, {_HOURLY_FUNNEL}"
+
+LIVE_FUNNEL_CORRECTIONS = f"""
+FROM (
+    SELECT hour_start, sum(sign * COLUMNS('^n_'))::BIGINT
+    FROM (SELECT *, 1 AS sign FROM (WITH {_ON_TIME_OR_LATE}, {_HOURLY_FUNNEL})
+          UNION ALL SELECT *, -1 FROM ({STREAM_LOSS_PATTERNS}))
+    GROUP BY hour_start
+)
+WHERE [n_sessions, n_cart_sessions, n_buy_sessions, n_pure_pv, n_cart_abandoned, n_fav_only] <> [0, 0, 0, 0, 0, 0]"""
+
 STREAM_CART_ABANDONMENT = f"""
 WITH {_ON_TIME}
 SELECT event_id, user_id, item_id, {utc("epoch_s")} AS carted_at
@@ -48,6 +70,15 @@ WHERE behavior_type = 'cart' AND item_id IS NOT NULL AND NOT EXISTS (
       AND buy.epoch_s - cart.epoch_s BETWEEN 0 AND 1800
 )"""
 
+WITHDRAWN_CART_ALERTS = f"""
+WITH {_ON_TIME_OR_LATE}
+FROM ({STREAM_CART_ABANDONMENT}) AS alert
+WHERE EXISTS (
+    FROM ev AS buy
+    WHERE buy.behavior_type = 'buy' AND buy.user_id = alert.user_id AND buy.item_id = alert.item_id
+      AND buy.epoch_s - epoch(alert.carted_at) BETWEEN 0 AND 1800
+)"""
+
 STREAM_DAILY_EVENTS = f"""
 SELECT {utc("epoch_s")}::DATE AS event_date, count(*) AS n_events, {count_of("pv")} AS n_pv,
        {count_of("cart")} AS n_cart, {count_of("fav")} AS n_fav, {count_of("buy")} AS n_buy

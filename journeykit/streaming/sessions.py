@@ -16,7 +16,7 @@ from journeykit.streaming.windowed import WindowedJob
 
 SESSIONS, HOURLY_FUNNEL = "sessions", "hourly_funnel"
 
-_SESSION = (
+SESSION_COLUMNS = (
     *("user_id", "session_start", "session_end", "raw_length"),
     *("has_buy", "has_cart", "has_fav", "compressed_sequence"),
 )
@@ -34,6 +34,18 @@ def closed_sessions(events: DataFrame) -> DataFrame:
     return sessions.agg(F.min(second).alias("first_at"), F.max(second).alias("last_at"), *merged_flags())
 
 
+def sessions_job(output: StreamOutput, slack_seconds: int = LANDING_SLACK_SECONDS) -> WindowedJob:
+    """The job behind ``sessions``, which remembers of each event what a path needs."""
+    return WindowedJob(SESSIONS, output, slack_seconds, remembered=("user_id", "behavior_type", "epoch_s"))
+
+
+def session_events(job: WindowedJob, sessions: DataFrame) -> DataFrame:
+    """Each event that the job has counted in some ``(user_id, first_at, last_at)`` sessions, once."""
+    steps = job.counted_events(sessions.select("first_at", "last_at"))
+    nearby = join_sessions(steps, sessions, ["first_at", "last_at"])
+    return nearby.where("epoch_s BETWEEN first_at AND last_at").select(steps.columns).distinct()
+
+
 def start_sessions(
     feed: DataFrame, output: StreamOutput, slack_seconds: int = LANDING_SLACK_SECONDS
 ) -> list[StreamingQuery]:
@@ -42,13 +54,10 @@ def start_sessions(
     No path is held in state. Events wait in the ``sessions_events`` table, and a path is spelled out
     piece by piece when its session closes. A batch reads only the hours of the sessions that it closes.
     """
-    job = WindowedJob(SESSIONS, output, slack_seconds, remembered=("user_id", "behavior_type", "epoch_s"))
+    job = sessions_job(output, slack_seconds)
 
     def store(closed: DataFrame, batch_no: int) -> None:
-        steps = job.counted_events(closed.select("first_at", "last_at"))
-        nearby = join_sessions(steps, closed, ["first_at", "last_at"])
-        events = nearby.where("epoch_s BETWEEN first_at AND last_at").select(steps.columns).distinct()
-        output.append_batch(SESSIONS, session_summary(events).select(*_SESSION), batch_no)
+        output.append_batch(SESSIONS, session_summary(session_events(job, closed)).select(*SESSION_COLUMNS), batch_no)
 
     return [job.start(feed, closed_sessions, store)]
 

@@ -11,52 +11,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from journeykit.errors import JourneyError
-from journeykit.operators.shapes import constant_rows
 from journeykit.plans.layout import LOG, QUARANTINE
 from journeykit.queries import live, live_sql
 from journeykit.queries.common_sql import RAW_LINES
-from journeykit.runtime import session_settings
-from journeykit.sources.catalog import SCHEMAS, read_input
+from journeykit.sources.catalog import read_input
 from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.raw_csv import stream_lines
 from journeykit.streaming import carts, counters, ledger, sessions
-from journeykit.streaming.feed import close_feed, read_feed
+from journeykit.streaming.feed import read_feed
 from journeykit.streaming.hourly_table import HourlyTable
 from journeykit.streaming.raw_files import start_raw_ingest
 from journeykit.streaming.sinks import StreamOutput, await_all
 from journeykit.streaming.windowed import BEHIND_WATERMARK, left_out_table, report_left_out
 from tests.compare import assert_matches_sql, assert_rows
+from tests.feed import Feed
 from tests.shop import DAY, START, utc
 
 
-class Feed:
-    """A landing folder and a job that is restarted for every delivery."""
-
-    def __init__(self, spark, folder: Path, job):
-        self.spark, self.job = spark, job
-        self.landing, self.output = str(folder / "landing"), StreamOutput(spark, str(folder / "output"))
-
-    def land(self, *events: tuple) -> None:
-        """Land ``(event_id, user, offset, behaviour, delay)`` rows."""
-        rows = [(id_, user, 1, 1, kind, START + at, utc(START + at + delay)) for id_, user, at, kind, delay in events]
-        constant_rows(self.spark, SCHEMAS["behavior_feed"], rows).write.mode("append").parquet(self.landing)
-
-    def deliver(self, *events: tuple) -> int:
-        """Land rows and run; return the rows left in state."""
-        self.land(*events)
-        return self.run()
-
-    def close(self) -> int:
-        close_feed(self.spark, self.landing)
-        return self.run()
-
-    def run(self) -> int:
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": 2}):
-            queries = self.job(read_feed(self.spark, self.landing), self.output)
-        await_all(queries)
-        return sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
-
-
 def stop_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
     """Make a job fail once the method has done its work, before the batch is committed."""
     work = getattr(owner, method)
