@@ -1,7 +1,7 @@
 """What the quality model sees of each line of a text.
 
-Bytes and words are gone through a window at a time, so a very long text costs only one hash a word and
-the features of its lines. No feature depends on where the windows fall.
+Texts are never copied, and are gone through a window at a time. So a very long one costs little more than a hash
+a word and the features of its lines. No feature depends on where the windows fall.
 """
 
 import re
@@ -10,7 +10,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
@@ -46,12 +45,17 @@ FEATURES = (
 # Shares are taken as if each line had this much plain text more, so that a tiny line proves little.
 _CALM_BYTES, _CALM_WORDS = 20, 4
 
-_WINDOW_BYTES = 1 << 19
+_WINDOW_BYTES = 1 << 18
+
+# The hashes of more windows than these are sorted in shares, by their lowest bits.
+_WINDOWS_AT_ONCE, _SHARES = 32, 4
+
 _WHITE_SPACE = re.compile(rb"\s|\Z")
 
 _KIND_OF_BYTE = np.full(256, len(_CHARACTER_KINDS), np.uint8)
 for _kind, _characters in enumerate(_CHARACTER_KINDS.values()):
     _KIND_OF_BYTE[list(_characters.encode())] = _kind
+_IS_VISIBLE = _KIND_OF_BYTE != FEATURES.index("spaces")
 
 
 @dataclass(frozen=True)
@@ -66,18 +70,21 @@ class Lines:
 
 def describe_lines(texts: pa.Array, window: int = _WINDOW_BYTES) -> Lines:
     """Split texts at line feeds and compute the ``FEATURES`` of each line."""
-    lines, text, number = _lines_with_words(texts)
-    content, offsets = bytes_of(lines)
-    length = np.diff(offsets)
-    features = np.zeros((len(lines), len(FEATURES)), np.float32)
+    content, text_offsets = bytes_of(texts)
+    starts, ends, text, number = _lines_with_words(content, text_offsets, window)
+    # For counting, a line takes in the white space up to the next one.
+    offsets, length = np.append(starts, len(content)), ends - starts
+    features = np.zeros((len(starts), len(FEATURES)), np.float32)
     column = dict(zip(FEATURES, features.T))
 
-    features[:, : len(_CHARACTER_KINDS)] = _count_kinds(content, offsets, window) / (length[:, None] + _CALM_BYTES)
-    column["duplicate_line"][:] = pd.Index(_mixed(text, lines.dictionary_encode().indices.to_numpy())).duplicated(False)
-    column["ends_sentence"][:] = np.isin(content[offsets[1:] - 1], _SENTENCE_ENDS)
+    kinds = dict(zip(_CHARACTER_KINDS, _count_kinds(content, offsets, window).T))
+    kinds["spaces"] -= offsets[1:] - ends
+    for name in _CHARACTER_KINDS:
+        column[name][:] = kinds.pop(name) / (length + _CALM_BYTES)
+    column["duplicate_line"][:] = _is_repeated(_mixed(text, _hash_lines(content, starts, ends)))
+    column["ends_sentence"][:] = np.isin(content[ends - 1], _SENTENCE_ENDS)
     column["first_line"][:], column["last_line"][:] = np.diff(text, prepend=-1) != 0, np.diff(text, append=-1) != 0
     hashes, n_words, n_short = _hash_words(content, offsets, window)
-    del lines, content
 
     column["log_words"][:] = np.log(n_words)
     column["log_word_length"][:] = np.log((length + _CALM_BYTES) / (n_words + _CALM_WORDS))
@@ -86,14 +93,24 @@ def describe_lines(texts: pa.Array, window: int = _WINDOW_BYTES) -> Lines:
     return Lines(text, number, length, features)
 
 
-def _lines_with_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The trimmed lines, whose each is, and its number there."""
-    lines = pc.split_pattern(texts, "\n")
-    firsts = lines.offsets.to_numpy().copy()
-    lines = pc.ascii_trim_whitespace(lines.flatten())
-    places = np.flatnonzero(pc.binary_length(lines).to_numpy())
-    text = np.searchsorted(firsts, places, "right") - 1
-    return lines.take(places), text, places - firsts[text]
+def _lines_with_words(content: np.ndarray, text_offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Where each trimmed line starts and ends in the texts' bytes, whose it is, and its number there."""
+    windows = range(0, len(content), window)
+    after_feeds = (start + 1 + np.flatnonzero(content[start : start + window] == ord("\n")) for start in windows)
+    breaks = np.concatenate([np.empty(0, np.int64), *after_feeds])
+    offsets = np.union1d(breaks, text_offsets)
+    starts, ends = offsets[1:].copy(), offsets[:-1].copy()
+    for start in windows:
+        lines, borders = _overlapping(offsets, start, start + window)
+        visible = np.flatnonzero(_IS_VISIBLE[content[start : start + window]])
+        n_before = np.searchsorted(visible, borders - start)
+        filled = np.flatnonzero(np.diff(n_before))
+        np.minimum.at(starts, lines.start + filled, start + visible[n_before[filled]])
+        ends[lines.start + filled] = start + visible[n_before[filled + 1] - 1] + 1
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    text = np.searchsorted(text_offsets, starts, "right") - 1
+    number = np.searchsorted(breaks, starts, "right") - np.searchsorted(breaks, text_offsets[text], "right")
+    return starts, ends, text, number
 
 
 def _overlapping(offsets: np.ndarray, start: int, end: int) -> tuple[slice, np.ndarray]:
@@ -105,34 +122,41 @@ def _overlapping(offsets: np.ndarray, start: int, end: int) -> tuple[slice, np.n
 def _count_kinds(content: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     n_kinds = len(_CHARACTER_KINDS) + 1
     counts = np.zeros((len(offsets) - 1, n_kinds), np.int32)
-    for start in range(0, len(content), window):
+    for start in range(offsets[0], len(content), window):
         lines, borders = _overlapping(offsets, start, start + window)
         cells = owners_of(np.diff(borders)) * n_kinds + _KIND_OF_BYTE[content[start : start + window]]
         counts[lines] += np.bincount(cells, minlength=counts[lines].size).reshape(-1, n_kinds)
     return counts[:, :-1]
 
 
+def _hash_lines(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    view = memoryview(content)
+    return np.fromiter((xxh3_64_intdigest(view[start:end]) for start, end in zip(starts, ends)), np.uint64)
+
+
 def _hash_words(content: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """The hashes of all words in a row, and how many words and short words each line has."""
     n_words, n_short = np.zeros((2, len(offsets) - 1), np.int64)
-    hashes, start = [np.empty(0, np.uint64)], 0
+    # A growing buffer never holds the hashes twice, as joining a list of arrays would.
+    hashes, start = bytearray(), offsets[0]
     while start < len(content):
         wanted = min(start + window, len(content))
         end = _WHITE_SPACE.search(content, wanted, offsets[np.searchsorted(offsets, wanted)]).start()
         lines, borders = _overlapping(offsets, start, end)
         words = split_words(binary_array(content, borders).view(pa.string()))
         spellings = words.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes.append(np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes])
+        hashes += np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes].tobytes()
         is_short = pc.binary_length(words.vocabulary).to_numpy()[words.codes] <= 3
         n_words[lines] += words.counts
         n_short[lines] += np.diff(offsets_of(is_short)[words.offsets])
         start = end
-    return np.concatenate(hashes), n_words, n_short
+    return np.frombuffer(hashes, np.uint64), n_words, n_short
 
 
 def _count_repeats(hashes: np.ndarray, n_words: np.ndarray, text: np.ndarray, window: int) -> dict[str, np.ndarray]:
     """For each line: its words that equal the next, that it has twice, and that start a phrase its text has twice."""
     offsets, starts = offsets_of(n_words), range(0, len(hashes), window)
+    n_shares = 1 if len(starts) <= _WINDOWS_AT_ONCE else _SHARES
 
     def words_from(start: int, n_after: int) -> tuple[np.ndarray, np.ndarray]:
         lines, borders = _overlapping(offsets, start, start + window + n_after)
@@ -148,10 +172,13 @@ def _count_repeats(hashes: np.ndarray, n_words: np.ndarray, text: np.ndarray, wi
         return _mixed(text[line[at]], words[at], words[at + 1], words[at + 2]), line[at]
 
     def count_twins(keys_from: Callable[[int], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        all_keys, n_keys = np.empty(len(hashes), np.uint64), 0
-        for keys, _ in map(keys_from, starts):
-            all_keys[n_keys : n_keys + len(keys)], n_keys = keys, n_keys + len(keys)
-        repeated, counts = _repeated(all_keys[:n_keys]), np.zeros(len(n_words), np.int64)
+        shares = []
+        for share in range(n_shares):
+            gathered = bytearray()
+            for keys, _ in map(keys_from, starts):
+                gathered += keys[keys & (n_shares - 1) == share].tobytes()
+            shares.append(_repeated(np.frombuffer(gathered, np.uint64)))
+        repeated, counts = np.sort(np.concatenate(shares)), np.zeros(len(n_words), np.int64)
         for keys, line in map(keys_from, starts if len(repeated) else []):
             np.add.at(counts, line[repeated[np.searchsorted(repeated, keys) % len(repeated)] == keys], 1)
         return counts
@@ -170,6 +197,11 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return keys[1:][as_before[1:] & ~as_before[:-1]]
 
 
+def _is_repeated(keys: np.ndarray) -> np.ndarray:
+    _, distinct, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[distinct] > 1
+
+
 def _mixed(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row."""
     keys = np.zeros(len(columns[0]), np.uint64)
