@@ -38,7 +38,7 @@ NUMBER = np.dtype("<u4")
 ENCODED = ("n_tokens", "ids", "token_ends")
 _ENCODED_TYPES = "n_tokens BIGINT, ids BINARY, token_ends BINARY"
 
-# The text that is sliced at once, if white space allows it, and the size of a worker's cache of merged slices.
+# The text that is sliced at once, unless one slice is longer, and the size of a worker's cache of merged slices.
 _STRETCH_BYTES, _CACHE_BYTES = 2 << 20, 8 << 20
 
 
@@ -73,16 +73,22 @@ class ByteBpe:
         return batch_column(partial(_spans, ranks=self._ranks), types, F.struct(*parts))
 
 
-def encode_documents(docs: DataFrame, rank_file: str | Path) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str | Path, with_decoded: bool = False) -> DataFrame:
     """Add ``n_tokens``, the text's ``ids``, and as ``token_ends`` the offset in its UTF-8 bytes after each token.
 
     Both are bytes of ``NUMBER``. There are no special tokens, so their spellings are ordinary text. A null or
     empty text has no tokens, and broken UTF-8 is first mended with U+FFFD. A very long text is encoded whole,
     a stretch at a time. Every row is encoded, whatever its id and however often it comes, and an empty table
     gives an empty one. All columns are kept, except those named like the new ones.
+
+    ``with_decoded`` also adds the column of ``decode_documents``, from the same Python worker. Prefer it to
+    chaining the two, which pipes all ids through the JVM into a second worker.
     """
-    encoded = ByteBpe(docs.sparkSession, rank_file).encode(valid_text())
-    return docs.select(carried(docs, ENCODED), encoded.alias("encoded")).select("carried.*", "encoded.*")
+    bpe = ByteBpe(docs.sparkSession, rank_file)
+    encoded, added = bpe.encode(valid_text()), ENCODED
+    if with_decoded:
+        encoded, added = bpe.with_decoded(encoded), (*ENCODED, "decoded")
+    return docs.select(carried(docs, added), encoded.alias("encoded")).select("carried.*", "encoded.*")
 
 
 def decode_documents(encoded: DataFrame, rank_file: str | Path) -> DataFrame:

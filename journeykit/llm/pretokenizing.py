@@ -82,13 +82,20 @@ def slice_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 
 
 def next_safe_cut(content: np.ndarray, start: int, window: int = 4096) -> int:
-    """A place after ``start`` where white space begins, else the end. Both sides of it can be sliced on their own."""
+    """A place after ``start`` on both sides of which the text can be sliced on its own, else the end.
+
+    Any run of letters, of numbers or of symbols ends a slice, so text without white space has such places too.
+    Only an apostrophe may go on into the letters after it, and white space is sliced by what follows.
+    """
     while start < len(content):
         leads = start + np.flatnonzero(content[start : start + window] & 0xC0 != 0x80)
         if len(leads) < 3:
             break
-        is_blank = _classified(content[leads[0] : leads[-1]])[1] <= _Class.WHITE
-        if len(found := np.flatnonzero(is_blank[1:] & ~is_blank[:-1])):
+        classes = _classified(content[leads[0] : leads[-1]])[1]
+        is_apostrophe = classes == _Class.APOSTROPHE
+        runs = np.where(is_apostrophe, _Class.OTHER, np.minimum(classes, _Class.LETTER))
+        may_end = (runs > _Class.WHITE) & ~is_apostrophe
+        if len(found := np.flatnonzero(may_end[:-1] & (runs[1:] != runs[:-1]))):
             return int(leads[found[0] + 1])
         start = leads[-2]
     return len(content)

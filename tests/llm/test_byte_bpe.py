@@ -20,10 +20,10 @@ from journeykit.errors import DataError
 from journeykit.llm.batches import binary_array, bytes_of
 from journeykit.llm.byte_bpe import NUMBER, Encoder, decode_documents, decode_spans, encode_documents
 from journeykit.llm.pair_merging import parse_ranks
-from journeykit.llm.pretokenizing import _Class, _classified, prefix_scan, slice_starts
+from journeykit.llm.pretokenizing import _Class, _classified, next_safe_cut, prefix_scan, slice_starts
 from journeykit.llm.queries import token_round_trips
 from journeykit.llm.vocabularies import vocabulary_path
-from tests.compare import assert_rows
+from tests.compare import assert_rows, table_rows
 from tests.llm.corpus import rows_of
 
 # The split pattern that goes with the rank files.
@@ -106,6 +106,22 @@ def test_long_slices_and_texts_cut_into_stretches_get_the_library_s_ids():
     assert_same_ids(texts, Encoder(tokens_of(RANKS), stretch_bytes=1000), both_encoders(RANKS)[1])
 
 
+def test_no_safe_cut_in_any_short_text_changes_its_slices():
+    for text in map("".join, product(" \n7!'él", repeat=5)):
+        content = f"{text}l".encode()
+        cut = next_safe_cut(np.frombuffer(content, np.uint8), 1)
+        left, right, whole = (regex.findall(PATTERN, part.decode()) for part in (content[:cut], content[cut:], content))
+        assert left + right == whole
+
+
+@pytest.mark.parametrize("alphabet", ["{}:,'sle019", "漢字語，。", "abcXYZ019+/"])
+def test_text_without_white_space_is_encoded_in_short_stretches(alphabet):
+    text = "".join(random.Random(3).choices(alphabet, k=20_000))
+    content = np.frombuffer(text.encode(), np.uint8)
+    assert max(next_safe_cut(content, start) - start for start in range(0, len(content), 101)) < 200
+    assert_same_ids([text], Encoder(tokens_of(RANKS), stretch_bytes=300), both_encoders(RANKS)[1])
+
+
 def test_a_merge_may_open_the_way_to_one_of_a_lower_rank():
     draw = random.Random(2)
     merged = [bytes(token) for length in (2, 3, 4, 5) for token in product(b"ab", repeat=length)]
@@ -130,6 +146,13 @@ def test_all_columns_are_kept_and_broken_text_is_mended(spark, odd_corpus):
     assert_rows(changed.select("decoded"), [("a�".encode(),)])
 
 
+def test_one_worker_encodes_and_decodes_as_two_do(spark, odd_corpus):
+    docs, ranks = spark.read.parquet(f"{odd_corpus}/documents.parquet"), vocabulary_path(RANKS)
+    trips = encode_documents(docs, ranks, with_decoded=True)
+    assert trips._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(trips, table_rows(decode_documents(encode_documents(docs, ranks), ranks).to(trips.schema).toArrow()))
+
+
 def test_a_span_is_decoded_from_the_tokens_that_cover_it(spark):
     text, bounds = "Hello wide wörld", [None, -3, 0, 4, 5, 6, 13, 17, 99]
     spans = pa.table(list(zip(*product([text, None], bounds, bounds))), names=["text", "start", "end"])
