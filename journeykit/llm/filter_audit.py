@@ -14,12 +14,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from journeykit.errors import MissingInputError
 from journeykit.functions.columns import ColumnOrName, as_column
 from journeykit.operators.shapes import stacked
 from journeykit.sizing import rows_per_task
+from journeykit.sources.files import read_note, write_note
 from journeykit.sources.scratch import materialize
 
 # Each id is tried with every set of filters, and each part gets a row for every step of every order.
@@ -27,6 +29,9 @@ MAX_FILTERS, MAX_ORDERS = 10, 5040
 
 _STEPS = "ARRAY<STRUCT<filter_order: STRING, step: INT, filter: STRING, prefix: INT, bit: INT>>"
 
+# The file that names the filters of saved id tables. It is written last.
+_FILTER_NAMES = "_filters.json"
+
 
 @dataclass(frozen=True)
 class LaterCopy:
@@ -86,6 +91,30 @@ def store_failing_ids(
     return FailingIds(judged.select("row", "doc_id", "part"), failing)
 
 
+def write_failing_ids(ids: FailingIds, folder: str) -> None:
+    """Keep the id tables in a new folder, so that later audits, say with new labels, need not read the texts.
+
+    Row numbers belong to one scan. So tables that are already there are an error, and are never replaced.
+    """
+    ids.rows.write.parquet(f"{folder}/rows")
+    for place, table in enumerate(ids.failing.values()):
+        table.write.parquet(f"{folder}/failing_{place}")
+    write_note(ids.rows.sparkSession, f"{folder}/{_FILTER_NAMES}", {"filters": list(ids.failing)})
+
+
+def read_failing_ids(spark: SparkSession, folder: str, filters: Sequence[str] | None = None) -> FailingIds:
+    """The tables of ``write_failing_ids``. With only some ``filters``, an audit shows a pipeline without the others."""
+    names = read_note(spark, f"{folder}/{_FILTER_NAMES}").get("filters")
+    if not names:
+        raise MissingInputError(f"there are no finished id tables at {folder}")
+    chosen = names if filters is None else filters
+    if not chosen or not set(chosen) <= set(names):
+        raise ValueError(f"choose one or more of the filters {names}")
+    rows = spark.read.parquet(f"{folder}/rows")
+    reader = spark.read.schema(rows.schema)
+    return FailingIds(rows, {name: reader.parquet(f"{folder}/failing_{names.index(name)}") for name in chosen})
+
+
 def _later_copies(found: DataFrame) -> DataFrame:
     """The id is part of the join key, which spreads a group of copies of any size over all tasks."""
     named = found.dropna(subset=["doc_id", "finding"])

@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from journeykit.llm.filter_audit import LaterCopy, audit_orders, store_failing_ids
+from journeykit.errors import MissingInputError
+from journeykit.llm.filter_audit import LaterCopy, audit_orders, read_failing_ids, store_failing_ids, write_failing_ids
 from journeykit.llm.production import audited_filters
 from journeykit.llm.queries import filter_interactions
 from journeykit.llm.queries_sql import FILTER_INTERACTIONS
@@ -87,6 +89,24 @@ def test_the_id_tables_name_the_survivors_and_removals_of_a_prefix(spark):
         audit_orders(ids, orders=[["copy", "copy"]])
 
 
+@pytest.mark.parametrize("texts", [["a", "a", "bb", "bb", None], []])
+def test_saved_id_tables_are_audited_again_without_a_filter(spark, tmp_path, texts):
+    docs, folder = frame(spark, "documents", enumerate(texts)), str(tmp_path / "ids")
+    staying = {"too/long": F.length("text") > 1, "_copy": LaterCopy(F.col("text"))}
+    with pytest.raises(MissingInputError):
+        read_failing_ids(spark, folder)
+    ids = store_failing_ids(docs, {"dropped": F.col("text") == "a", **staying})
+    write_failing_ids(ids, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_failing_ids(ids, folder)
+    with pytest.raises(ValueError, match="dropped"):
+        read_failing_ids(spark, folder, ["unknown"])
+
+    assert list(read_failing_ids(spark, folder).failing) == list(ids.failing)
+    expected = audit_orders(store_failing_ids(docs, staying)).collect()
+    assert_rows(audit_orders(read_failing_ids(spark, folder, list(staying))), expected)
+
+
 @pytest.mark.parametrize("n_filters", [0, 11])
 def test_an_impossible_number_of_filters_is_refused(spark, n_filters):
     with pytest.raises(ValueError, match="1 to 10"):
