@@ -30,7 +30,7 @@ DELIVERIES = 2
 LANDING = "landing"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEED_BYTES_PER_STATE_STORE = 1024**2
+_MIN_FEED_BYTES_PER_STORE, _MAX_FEED_BYTES_PER_STORE = 1 << 20, 8 << 20
 _MIN_STATE_STORES = 4
 _STARTING = Lock()
 
@@ -42,9 +42,15 @@ _PLAIN_RENAMES = {
 }
 
 
+def state_stores_for(feed_bytes: int, n_cores: int) -> int:
+    """A store for each core, and more only once these are full: each one's task reports on all of them."""
+    for_cores = min(n_cores, math.ceil(feed_bytes / _MIN_FEED_BYTES_PER_STORE))
+    return max(_MIN_STATE_STORES, for_cores, math.ceil(feed_bytes / _MAX_FEED_BYTES_PER_STORE))
+
+
 def _run_settings(recording: DataFrame, output: StreamOutput, is_last: bool) -> dict[str, object]:
     """Session settings that cut the fixed cost of each batch."""
-    worthwhile = max(_MIN_STATE_STORES, math.ceil(estimated_bytes(recording) / _FEED_BYTES_PER_STATE_STORE))
+    worthwhile = state_stores_for(estimated_bytes(recording), output.spark.sparkContext.defaultParallelism)
     file_system, _ = locate(output.spark, output.root)
     return {
         # Adaptive execution does not merge a stream's partitions, and each commits its state per batch.

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from journeykit.operators.skew import spread_join
 from journeykit.sources.files import read_bytes
 from journeykit.sources.keyed_table import KeyedTable
-from journeykit.sources.scratch import passing_scratch
+from journeykit.sources.scratch import materialize, passing_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +64,18 @@ class StreamOutput:
 
         return self._writer(name, rows).foreachBatch(cached).start()
 
+    def each_stored_batch(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """``each_batch`` for a query with state: ``store`` reads the batch from a scratch table.
+
+        A cached batch keeps its lineage, so every task that reads it sends the driver a metric for every state store.
+        """
+
+        def stored(batch: DataFrame, batch_no: int) -> None:
+            with passing_scratch(self.spark):
+                store(materialize(batch), batch_no)
+
+        return self._writer(name, rows).foreachBatch(stored).start()
+
     def append_batch(self, name: str, rows: DataFrame, batch_no: int) -> None:
         """Append a batch's rows to a Parquet table, in place of any earlier attempt at that batch."""
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/{_BATCH_NO}={batch_no}")

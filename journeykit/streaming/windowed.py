@@ -77,7 +77,7 @@ class WindowedJob:
         # One query carries both kinds of rows, so that they share its batches and its watermark.
         kinds = {"landed": landed_rows(feed), "closed": windows(on_time_events(feed, self.slack_seconds))}
         both = stacked(rows.select(F.struct("*").alias(kind)) for kind, rows in kinds.items())
-        return self.output.each_batch(self.name, both, account_and_store)
+        return self.output.each_stored_batch(self.name, both, account_and_store)
 
     def counted_events(self, spans: DataFrame) -> DataFrame:
         """At least the counted events between the first and last second of each span, maybe more than once."""
