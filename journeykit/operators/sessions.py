@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.functions.behaviors import flag_counts, loss_counts, merged_flags, session_flags
+from journeykit.functions.behaviors import flag_counts, merged_flags, session_flags
 from journeykit.functions.clock import utc_hour, utc_time
 from journeykit.functions.columns import expressions
-from journeykit.operators.shapes import as_rows, constant_rows
 from journeykit.operators.skew import CrowdSearch, salted_join
 from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, number_sessions, running, with_pieces, with_slices
+from journeykit.sizing import bounded_tasks, fits_one_task
+from journeykit.sources.scratch import materialize
 
 COMPARED_GAPS_MINUTES = (5, 15, 30, 60, 120)
 
@@ -130,29 +131,43 @@ def session_stats(sessions: DataFrame) -> DataFrame:
 def gap_sensitivity(events: DataFrame, gaps_minutes: Sequence[int] = COMPARED_GAPS_MINUTES) -> DataFrame:
     """One row per inactivity gap: the sessions, funnel and cart abandonment that it would give.
 
-    Slices for the shortest gap serve all longer ones, so the log is read and shuffled once.
+    Slices for the shortest gap serve all longer ones, so the log is read and shuffled once. Sessions are
+    counted as their slices go by, and none is held in memory. For a large log, the rows are computed now.
     """
     gaps = sorted(set(gaps_minutes))
     finest = Timeline(gaps[0])
-    in_order = finest.across_pieces()
-    slices = slice_totals(events, finest).withColumn("previous_at", F.lag("last_at").over(in_order))
-    borders = {gap: Timeline(gap).is_border(F.col("previous_at"), F.col("first_at")) for gap in gaps}
-    numbered = slices.withColumns(
-        {f"session_{gap}": F.count_if(border).over(running(in_order)) for gap, border in borders.items()}
+    in_order, first_at, last_at = finest.across_pieces(), F.col("first_at"), F.col("last_at")
+
+    def latest(test: Column) -> Column:
+        return F.max(F.when(test, first_at)).over(running(in_order))
+
+    slices = slice_totals(events, finest).withColumns(
+        {
+            "previous_at": F.lag(last_at).over(in_order),
+            "next_at": F.lead(first_at).over(in_order),
+            **{f"{name}_at": latest(F.col(f"has_{name}")) for name in ("cart", "buy")},
+        }
     )
-    per_gap = as_rows({"gap_minutes": gap, "session_no": F.col(f"session_{gap}")} for gap in gaps)
-    sessions = numbered.select("*", per_gap).groupBy("user_id", "gap_minutes", "session_no")
-    figures = (
-        sessions.agg(*merged_totals())
-        .groupBy("gap_minutes")
-        .agg(
-            F.count("*").alias("n_sessions"),
-            *flag_counts("cart", "buy"),
-            *loss_counts("cart_abandoned"),
-            F.avg("raw_length").alias("avg_session_len"),
-            (F.avg(F.col("last_at") - F.col("first_at")) / 60).alias("avg_duration_min"),
-        )
+    started = slices.withColumns(
+        {f"start_{gap}": latest(Timeline(gap).is_border(F.col("previous_at"), first_at)) for gap in gaps}
     )
-    every_gap = constant_rows(events.sparkSession, "gap_minutes INT", [(gap,) for gap in gaps])
-    counts = [name for name in figures.columns if name.startswith("n_")]
-    return every_gap.join(figures, "gap_minutes", "left").fillna(0, counts)
+
+    def figures(gap: int) -> Column:
+        start, closes = F.col(f"start_{gap}"), Timeline(gap).is_border(last_at, F.col("next_at"))
+        has_cart, has_buy = (F.coalesce(F.col(f"{name}_at") >= start, F.lit(False)) for name in ("cart", "buy"))
+        n_sessions = F.count_if(closes)
+        return F.struct(
+            F.lit(gap).cast("int").alias("gap_minutes"),
+            n_sessions.alias("n_sessions"),
+            F.count_if(closes & has_cart).alias("n_cart_sessions"),
+            F.count_if(closes & has_buy).alias("n_buy_sessions"),
+            F.count_if(closes & has_cart & ~has_buy).alias("n_cart_abandoned"),
+            F.try_divide(F.sum("raw_length"), n_sessions).alias("avg_session_len"),
+            (F.avg(F.when(closes, last_at - start)) / 60).alias("avg_duration_min"),
+        )
+
+    per_gap = started.agg(F.array(*map(figures, gaps)).alias("gaps")).select(F.inline("gaps"))
+    if fits_one_task(events):
+        return per_gap
+    with bounded_tasks(events.sparkSession):
+        return materialize(per_gap)
