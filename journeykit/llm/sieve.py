@@ -1,51 +1,10 @@
-"""Picking out or dropping some rows of a table by their keys, without shuffling the rest.
+"""Keeping one row of each key, without shuffling the rows whose fate a Bloom filter can tell."""
 
-A Bloom filter (Bloom, 1970) of the keys goes to the tasks that scan the table. Its size is bounded, so it
-can be broadcast however many keys there are. It never misses a key. The few other rows that it lets
-through, under one in a hundred up to 60 million keys and more beyond, are sorted out by an exact join.
-"""
+from pyspark.sql import DataFrame
 
-import math
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from journeykit.llm.columns import quotient
+from journeykit.operators.sieve import MAX_BYTES, Sieve
 from journeykit.sources.scratch import materialize
 
-MAX_BYTES = 128 << 20
-
-# A key sets a few bits of one 64-bit word. Words are stored in pages, so that a broadcast row has little overhead.
-_KEYS_PER_WORD, _BITS_PER_KEY, _PAGE_WORDS = 4, 5, 256
-
-
-class Sieve:
-    """A Bloom filter of the ``key`` column of a stored frame, for use on other frames with such a column."""
-
-    def __init__(self, keys: DataFrame, max_bytes: int = MAX_BYTES):
-        self._n_words = max(1, min(math.ceil(keys.count() / _KEYS_PER_WORD), max_bytes // 8))
-        set_bits = _hashed(keys.select("key")).select(self._word().alias("word"), _mask().alias("bits"))
-        all_words = keys.sparkSession.range(self._n_words).select("id", F.lit(0))
-        words = set_bits.union(all_words).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        content = F.sort_array(F.collect_list(F.struct("word", "bits"))).bits.alias("sieve_words")
-        self._pages = materialize(words.groupBy(quotient(F.col("word"), _PAGE_WORDS).alias("sieve_page")).agg(content))
-
-    def hits(self, rows: DataFrame) -> DataFrame:
-        """All rows that have one of the keys, and a few that have not."""
-        return self._sift(rows, "left_semi")
-
-    def misses(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not among the ``hits``."""
-        return self._sift(rows, "left_anti")
-
-    def _word(self) -> Column:
-        return F.pmod("sieve_hash", F.lit(self._n_words))
-
-    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
-        bits = F.get("sieve_words", (self._word() % _PAGE_WORDS).cast("int"))
-        is_hit = (quotient(self._word(), _PAGE_WORDS) == F.col("sieve_page")) & (bits.bitwiseAND(_mask()) == _mask())
-        return _hashed(rows).join(F.broadcast(self._pages), is_hit, how).drop("sieve_hash")
-
 
 def keep_once(rows: DataFrame, verdicts: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """One row of each ``key`` that stays. ``verdicts`` has every key once, with ``n_rows`` and ``stays``.
@@ -58,14 +17,3 @@ def keep_once(rows: DataFrame, verdicts: DataFrame, max_bytes: int = MAX_BYTES)
     wanted = materialize(affected.hits(verdicts.where("stays").select("key")))
     in_doubt = Sieve(wanted, max_bytes).hits(affected.hits(rows))
     return affected.misses(rows).unionByName(in_doubt.dropDuplicates(["key"]).join(wanted.hint("merge"), "key"))
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    """A generator keeps the optimizer from computing a costly key again for every use of its hash."""
-    return rows.withColumn("sieve_hash", F.explode(F.array(F.xxhash64("key"))))
-
-
-def _mask() -> Column:
-    """The bits of a key within its word, each chosen by six of the hash's upper bits."""
-    places = (f"int(shiftright(sieve_hash, {58 - 6 * n}) & 63)" for n in range(_BITS_PER_KEY))
-    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from journeykit.definitions import SAMPLE_USERS, SEED
 from journeykit.errors import DataError
+from journeykit.operators.sieve import Sieve, hash_alike
 from journeykit.operators.skew import spread_join
 from journeykit.operators.timeline import running
 from journeykit.sizing import fits_one_task
-from journeykit.sources.scratch import checkpoint
+from journeykit.sources.scratch import checkpoint, materialize
 
 HEAD_ROWS = 100_000
 
@@ -78,8 +79,17 @@ def sample_users(rows: DataFrame, size: int | None = None, seed: int = SEED) ->
 
 
 def sample_events(log: DataFrame, users: DataFrame) -> DataFrame:
-    """All rows of the given users."""
-    return spread_join(log, users.select("user_id"), ["user_id"], "left_semi").select(*log.columns)
+    """All rows of the given users.
+
+    Users too many to broadcast are picked by a sieve, and the few others that it lets through are taken out again.
+    """
+    ids = users.select("user_id")
+    if fits_one_task(ids) or not hash_alike(log, ids, "user_id"):
+        return spread_join(log, ids, ["user_id"], "left_semi").select(*log.columns)
+    ids = materialize(ids)
+    hits = Sieve(ids, key="user_id").hits(log.where(F.col("user_id").isNotNull()))
+    unwanted = materialize(distinct_users(hits).join(ids, "user_id", "left_anti"))
+    return spread_join(hits, unwanted, ["user_id"], "left_anti").select(*log.columns)
 
 
 def head_sample(log: DataFrame, size: int = HEAD_ROWS) -> DataFrame:

@@ -15,7 +15,9 @@ from journeykit.operators.events import valid_events
 from journeykit.operators.features import labelled_features
 from journeykit.operators.sampling import distinct_users, sample_events
 from journeykit.operators.sessions import build_sessions
+from journeykit.operators.sieve import KeySet
 from journeykit.plans.layout import LIVE_LOG, LIVE_SESSIONS, LIVE_USERS
+from journeykit.sizing import bounded_tasks
 from journeykit.sources.keyed_table import KeyedTable
 from journeykit.sources.scratch import materialize
 from journeykit.sources.tables import Workspace
@@ -79,19 +81,21 @@ def refresh_per_user(workspace: Workspace, tables: Sequence[PerUserTable], log:
     """Rebuild the rows of the users who gain, lose or change an event, and keep all others as stored.
 
     A late event can join or renumber any of a user's sessions, so such a user is rebuilt whole. One
-    who is left without events is deleted. However many tables there are, the log is read once for
-    two of its columns and once for those users' histories.
+    who is left without events is deleted. However many tables there are, those users' histories are
+    picked out once, as the log is scanned; only events that the feed may replace are shuffled for that.
     """
     stored = [KeyedTable(workspace.spark, workspace.path(table.name)) for table in tables]
     delivered = _delivered(feed)
-    losers = log.join(feed, "event_id", "left_semi").select("user_id")
-    changed = materialize(distinct_users(feed.select("user_id").union(losers)))
-    standing = sample_events(log.select(*delivered.columns), changed).join(feed, "event_id", "left_anti")
-    histories = standing.unionByName(delivered)
-    if len(tables) > 1 or tables[0].rereads_log:
-        histories = materialize(histories)
-    for table, target in zip(tables, stored):
-        target.upsert(table.build(histories), keys=changed)
+    with bounded_tasks(workspace.spark):
+        feed_ids = KeySet(feed, "event_id")
+        losers = feed_ids.matching(log).select("user_id")
+        changed = materialize(distinct_users(feed.select("user_id").union(losers)))
+        standing = feed_ids.others(sample_events(log.select(*delivered.columns), changed))
+        histories = standing.unionByName(delivered)
+        if len(tables) > 1 or tables[0].rereads_log:
+            histories = materialize(histories)
+        for table, target in zip(tables, stored):
+            target.upsert(table.build(histories), keys=changed)
 
 
 def create_live_tables(workspace: Workspace, log: DataFrame) -> None:
