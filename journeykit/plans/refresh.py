@@ -67,9 +67,10 @@ def merge_feed(log: KeyedTable, feed: DataFrame) -> None:
     """Upsert a feed into the stored log. An id that the log began with is ``replaced``, else ``inserted``."""
     delivered = _delivered(feed)
     original = log.read(near=feed).where(F.col("origin") != "inserted").select("event_id")
-    # Narrowing the log to the feed's ids first lets a small feed pass it without a shuffle.
-    replaced = original.join(feed, "event_id", "left_semi").withColumn("origin", F.lit("replaced"))
-    log.upsert(delivered.join(replaced, "event_id", "left").fillna("inserted", ["origin"]))
+    with bounded_tasks(log.spark):
+        # Narrowing the log to the feed's ids first spares it the shuffle.
+        replaced = KeySet(feed, "event_id").matching(original).withColumn("origin", F.lit("replaced"))
+        log.upsert(delivered.join(replaced, "event_id", "left").fillna("inserted", ["origin"]))
 
 
 def store_per_user(workspace: Workspace, table: PerUserTable, log: DataFrame) -> KeyedTable:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from journeykit.errors import MissingInputError
-from journeykit.sizing import fits_one_task
+from journeykit.operators.sieve import KeySet
+from journeykit.sizing import bounded_tasks, fits_one_task
 from journeykit.sources.files import list_names, read_note, write_note
 
 _NOTE = "_version.json"
@@ -60,7 +61,8 @@ class KeyedTable:
         spark = rows.sparkSession
         version = max((note["version"] + 1 for note in _current_notes(spark, path)), default=0)
         arranged = rows.repartitionByRange(key).sortWithinPartitions(sort_by) if sort_by else rows
-        arranged.write.mode("overwrite").parquet(_folder(path, version))
+        with bounded_tasks(spark):
+            arranged.write.mode("overwrite").parquet(_folder(path, version))
         note = {"version": version, "batch_no": batch_no, "key": key, "sort_by": sort_by}
         write_note(spark, f"{_folder(path, version)}/{_NOTE}", {**note, "schema": rows.schema.jsonValue()})
         return cls(spark, path)
@@ -85,8 +87,7 @@ class KeyedTable:
             latest = changed.groupBy(self.key).agg(F.max(_VERSION).alias(_VERSION))
             latest = F.broadcast(latest) if fits_one_task(changed) else latest
             fresh = changed.where(~F.col(_DELETED)).join(latest, [self.key, _VERSION], "left_semi")
-            kept = rows.join(latest, self.key, "left_anti")
-            rows = kept.select(rows.columns).union(fresh.select(rows.columns))
+            rows = KeySet(changed, self.key).others(rows).union(fresh.select(rows.columns))
         if near is not None:
             rows = rows.where(F.col(self.key).between(*near.agg(F.min(self.key), F.max(self.key)).first()))
         return rows

@@ -45,3 +45,13 @@ def test_the_events_of_many_users_are_picked_without_a_shuffle(spark, log):
     picked = sample_events(log, users)
     assert_rows(picked, log.where("user_id % 3 = 0 AND user_id BETWEEN 1 AND 8999").collect())
     assert rows_shuffled(picked) == 0
+
+
+def test_reading_a_table_with_a_large_change_shuffles_few_unchanged_rows(spark, log, tmp_path):
+    rows = log.dropna()
+    table = KeyedTable.create(rows, str(tmp_path), "event_id")
+    change = rows.where("event_id % 10 = 0").selectExpr("event_id", "-1L AS user_id")
+    table.upsert(change)
+    current = table.read()
+    assert_rows(current, rows.where("event_id % 10 > 0").union(change).collect())
+    assert rows_shuffled(current) < 12_000
