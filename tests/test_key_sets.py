@@ -55,3 +55,13 @@ def test_reading_a_table_with_a_large_change_shuffles_few_unchanged_rows(spark,
     current = table.read()
     assert_rows(current, rows.where("event_id % 10 > 0").union(change).collect())
     assert rows_shuffled(current) < 12_000
+
+
+def test_a_refresh_gathers_histories_without_shuffling_the_log(log, workspace):
+    shuffled = []
+    table = refresh.PerUserTable("copy", lambda rows: shuffled.append(rows_shuffled(rows)) or rows, rereads_log=False)
+    rows = log.dropna().selectExpr("event_id", "event_id div 10 AS user_id")
+    KeyedTable.create(rows, workspace.path(table.name), "user_id")
+    refresh.refresh_per_user(workspace, [table], rows, rows.where("event_id % 10 = 0"))
+    assert_rows(KeyedTable(workspace.spark, workspace.path(table.name)).read(), rows.collect())
+    assert shuffled[0] < 8000
