@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, END_NODE, PATH_SEPARATOR, START_NODE
 from journeykit.functions.behaviors import is_behavior
 from journeykit.operators.markov import goal_probability
 from journeykit.operators.shapes import as_rows
-from journeykit.operators.timeline import BY_GAP, Timeline, running, with_pieces
+from journeykit.operators.skew import crowded_keys
+from journeykit.operators.timeline import BY_GAP, SUPPLIED, Timeline, running, with_pieces
 
 # The nodes of the flow diagram, in the order of their numbers.
 FLOW_NODES = (START_NODE, *BEHAVIORS, END_NODE)
@@ -20,8 +21,33 @@ def _count_moves(events: DataFrame, state: Column, timeline: Timeline) -> DataFr
 
     Where a session ``closes`` the target means nothing. Where one ``opens``, it does so in ``first_state``.
 
-    Moves within a piece are counted on the spot. Only the last event of each piece keeps its
-    identity, and looks for its successor in the next piece; no path is built.
+    A supplied session is cut into pieces only if it overfills a task, which spares all others two shuffles.
+    """
+    if timeline != SUPPLIED:
+        return _moves_by_piece(events, state, timeline)
+    crowded = crowded_keys(events, [timeline.owner])
+    if crowded is None:
+        return _moves_by_session(events, state)
+    large, others = (events.join(crowded, timeline.owner, how) for how in ("left_semi", "left_anti"))
+    return _moves_by_session(others, state).unionByName(_moves_by_piece(large, state, timeline))
+
+
+def _moves_by_session(events: DataFrame, state: Column) -> DataFrame:
+    in_session = Window.partitionBy(SUPPLIED.owner).orderBy(*SUPPLIED.order(events))
+    return events.select(
+        state.alias("source"),
+        F.lead(state).over(in_session).alias("target"),
+        F.lead(SUPPLIED.clock).over(in_session).isNull().alias("closes"),
+        F.lag(SUPPLIED.clock).over(in_session).isNull().alias("opens"),
+        state.alias("first_state"),
+        F.lit(1).cast("long").alias("n"),
+    )
+
+
+def _moves_by_piece(events: DataFrame, state: Column, timeline: Timeline) -> DataFrame:
+    """Moves within a piece are counted on the spot.
+
+    Only the last event of each piece keeps its identity, and looks for its successor in the next; no path is built.
     """
     in_piece, is_last = timeline.within_piece(events), F.col("is_last")
     linked = with_pieces(events, timeline).select(

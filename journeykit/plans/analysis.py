@@ -18,6 +18,7 @@ from journeykit.operators.timeline import SUPPLIED
 from journeykit.plans.layout import EVENTS, METRICS, SESSIONS, USERS
 from journeykit.plans.user_tables import read_built
 from journeykit.runtime import run_together
+from journeykit.sizing import bounded_tasks
 from journeykit.sources.tables import Workspace
 
 logger = logging.getLogger(__name__)
@@ -47,10 +48,9 @@ def publish_metrics(workspace: Workspace) -> AnalysisReport:
         "transitions": transitions(events, SUPPLIED),
         "overview": overview_kpis(sessions),
     }
-    run_together(
-        workspace.spark,
-        {name: partial(workspace.write, f"{METRICS}/{name}", rows, "json") for name, rows in documents.items()},
-    )
+    writes = {name: partial(workspace.write, f"{METRICS}/{name}", rows, "json") for name, rows in documents.items()}
+    with bounded_tasks(workspace.spark):
+        run_together(workspace.spark, writes)
     return AnalysisReport(n_unexplained)
 
 

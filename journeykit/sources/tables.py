@@ -26,7 +26,11 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"encoding": "UTF-8", "ignoreNullFields": False}}
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    "csv": _CSV,
+    "json": {"encoding": "UTF-8", "ignoreNullFields": False},
+}
 _READ_OPTIONS = {
     "parquet": {},
     # An empty field is null under any null marker. With the default marker, a quoted "" would be too.

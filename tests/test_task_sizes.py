@@ -28,6 +28,7 @@ def test_overlapping_blocks_keep_a_smaller_size_and_the_last_restores_the_sessio
     [
         (modelling.tune_forest_depth, "models.splits.checkpoint"),
         (sessions.session_gap_sensitivity, "operators.sessions.materialize"),
+        (reports.publish_analysis_metrics, "plans.analysis.run_together"),
     ],
 )
 def test_a_pass_over_the_log_runs_in_bounded_tasks(spark, small_shop, tiny_tasks, monkeypatch, query, action):
