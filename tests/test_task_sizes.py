@@ -29,6 +29,7 @@ def test_overlapping_blocks_keep_a_smaller_size_and_the_last_restores_the_sessio
         (modelling.tune_forest_depth, "models.splits.checkpoint"),
         (upkeep.resume_and_rerun_steps, "plans.user_tables._store_sessions_with_paths"),
         (sessions.session_gap_sensitivity, "operators.sessions.materialize"),
+        (modelling.publish_model_reports, "plans.user_tables.run_together"),
         (reports.publish_analysis_metrics, "plans.analysis.run_together"),
     ],
 )
