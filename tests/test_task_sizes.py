@@ -30,6 +30,7 @@ def test_overlapping_blocks_keep_a_smaller_size_and_the_last_restores_the_sessio
         (upkeep.resume_and_rerun_steps, "plans.user_tables._store_sessions_with_paths"),
         (sessions.session_gap_sensitivity, "operators.sessions.materialize"),
         (modelling.publish_model_reports, "plans.user_tables.run_together"),
+        (modelling.train_time_split_models, "models.splits.checkpoint"),
         (reports.publish_analysis_metrics, "plans.analysis.run_together"),
     ],
 )
