@@ -31,6 +31,7 @@ def test_overlapping_blocks_keep_a_smaller_size_and_the_last_restores_the_sessio
         (sessions.session_gap_sensitivity, "operators.sessions.materialize"),
         (modelling.publish_model_reports, "plans.user_tables.run_together"),
         (modelling.train_time_split_models, "models.splits.checkpoint"),
+        (modelling.score_current_users, "plans.scoring.checkpoint"),
         (reports.publish_analysis_metrics, "plans.analysis.run_together"),
     ],
 )
