@@ -33,6 +33,7 @@ def test_overlapping_blocks_keep_a_smaller_size_and_the_last_restores_the_sessio
         (modelling.train_time_split_models, "models.splits.checkpoint"),
         (modelling.score_current_users, "plans.scoring.checkpoint"),
         (modelling.train_group_split_models, "plans.user_tables.run_together"),
+        (modelling.backtest_purchase_model, "models.monitoring.materialize"),
         (reports.publish_analysis_metrics, "plans.analysis.run_together"),
     ],
 )
