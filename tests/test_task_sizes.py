@@ -35,6 +35,7 @@ def test_overlapping_blocks_keep_a_smaller_size_and_the_last_restores_the_sessio
         (modelling.train_group_split_models, "plans.user_tables.run_together"),
         (modelling.backtest_purchase_model, "models.monitoring.materialize"),
         (reports.publish_analysis_metrics, "plans.analysis.run_together"),
+        (modelling.feature_importance, "models.splits.checkpoint"),
     ],
 )
 def test_a_pass_over_the_log_runs_in_bounded_tasks(spark, small_shop, tiny_tasks, monkeypatch, query, action):
