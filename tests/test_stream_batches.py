@@ -45,3 +45,16 @@ def test_state_stores_outnumber_the_cores_only_when_full(megabytes, n_stores):
 def test_a_batch_is_stored_without_the_lineage_of_the_state(spark, tmp_path, reads_state, job, table, n_rows):
     assert cart_and_late_buy(spark, tmp_path, job).read(table).count() == n_rows
     assert reads_state and not any(reads_state)
+
+
+@pytest.mark.parametrize(
+    ("read", "column", "value"),
+    [
+        (repair.repaired_sessions, "compressed_sequence", "cart→buy"),
+    ],
+)
+def test_sessions_of_stored_batches_can_be_corrected(spark, tmp_path, reads_state, read, column, value):
+    output = cart_and_late_buy(spark, tmp_path, sessions.start_sessions)
+    repair.correct_sessions(output)
+    assert [row[column] for row in read(output).collect()] == [value]
+    assert reads_state and not any(reads_state)
