@@ -51,6 +51,7 @@ def test_a_batch_is_stored_without_the_lineage_of_the_state(spark, tmp_path, rea
     ("read", "column", "value"),
     [
         (repair.repaired_sessions, "compressed_sequence", "cart→buy"),
+        (repair.funnel_corrections, "n_cart_abandoned", -1),
     ],
 )
 def test_sessions_of_stored_batches_can_be_corrected(spark, tmp_path, reads_state, read, column, value):
