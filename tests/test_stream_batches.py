@@ -41,6 +41,7 @@ def test_state_stores_outnumber_the_cores_only_when_full(megabytes, n_stores):
         (sessions.start_hourly_funnel, sessions.HOURLY_FUNNEL, 1),
         (counters.start_mix_watch, counters.MIX_WINDOWS, 6),
         (sessions.start_sessions, sessions.SESSIONS, 1),
+        (carts.start_cart_alerts, carts.CART_ALERTS, 1),
     ],
 )
 def test_a_batch_is_stored_without_the_lineage_of_the_state(spark, tmp_path, reads_state, job, table, n_rows):
