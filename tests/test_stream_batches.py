@@ -61,3 +61,8 @@ def test_sessions_of_stored_batches_can_be_corrected(spark, tmp_path, reads_stat
     repair.correct_sessions(output)
     assert [row[column] for row in read(output).collect()] == [value]
     assert reads_state and not any(reads_state)
+
+
+def test_alerts_of_stored_batches_can_be_withdrawn(spark, tmp_path, reads_state):
+    assert repair.withdraw_cart_alerts(cart_and_late_buy(spark, tmp_path, carts.start_cart_alerts)) == 1
+    assert reads_state and not any(reads_state)
