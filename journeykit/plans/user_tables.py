@@ -18,7 +18,7 @@ from journeykit.operators.sessions import build_sessions, join_sessions
 from journeykit.operators.timeline import Timeline, crowded_slices
 from journeykit.plans.layout import EVENTS, SESSIONS, USERS
 from journeykit.runtime import run_together
-from journeykit.sizing import bounded_tasks
+from journeykit.sizing import bounded_hash_joins, bounded_tasks
 from journeykit.sources.files import read_note, write_note
 from journeykit.sources.tables import Workspace
 
@@ -65,7 +65,7 @@ def build_tables(
         tagged = join_sessions(events, sessions, ["session_id"], timeline, search)
         tables[EVENTS] = tagged.withColumn("ts", utc_time("epoch_s"))
     writes = {name: partial(workspace.write, name, rows) for name, rows in tables.items()}
-    with bounded_tasks(workspace.spark):
+    with bounded_hash_joins(workspace.spark):
         n_rows = run_together(workspace.spark, writes)
     report = TablesReport(n_rows.get(EVENTS), n_sessions, n_rows[USERS], labels.get["buyer_share"])
     note = {"gap_minutes": gap_minutes, "tables": [SESSIONS, *tables], **asdict(report)}

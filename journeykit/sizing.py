@@ -4,7 +4,7 @@ The limit comes from the session setting ``spark.journeykit.rowsPerTask``. It ch
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from threading import Lock
 
@@ -20,10 +20,11 @@ _STORED_BYTES_PER_ROW = 8
 
 TASK_BYTES = 16 << 20
 TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 # Blocks of several threads can overlap. The first to open changes a session, and the last to close restores it.
-_open_blocks: Counter[SparkSession] = Counter()
-_restorers: dict[SparkSession, ExitStack] = {}
+_open_blocks: Counter[tuple] = Counter()
+_restorers: dict[tuple, ExitStack] = {}
 _BOUNDING = Lock()
 
 
@@ -48,18 +49,35 @@ def bounded_tasks(spark: SparkSession) -> Iterator[None]:
 
     An event takes over ten times its stored size in an aggregate or a sort, so tasks of Spark's default sizes spill.
     """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(TASK_BYTES, in_bytes(spark.conf.get(key, str(TASK_BYTES)))) for key in TASK_SIZE_SETTINGS}
+    with _shared_settings(spark, sizes):
+        yield
+
+
+@contextmanager
+def bounded_hash_joins(spark: SparkSession) -> Iterator[None]:
+    """``bounded_tasks`` in which a join hashes its smaller side instead of sorting both.
+
+    A hash table cannot spill, so Spark measures the side first, and still sorts if a partition is over ``TASK_BYTES``.
+    """
+    with bounded_tasks(spark), _shared_settings(spark, {HASH_JOIN_SETTING: TASK_BYTES}):
+        yield
+
+
+@contextmanager
+def _shared_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    block = spark, *settings
     with _BOUNDING:
-        if not _open_blocks[spark]:
-            in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-            sizes = {key: min(TASK_BYTES, in_bytes(spark.conf.get(key, str(TASK_BYTES)))) for key in TASK_SIZE_SETTINGS}
-            _restorers[spark] = ExitStack()
-            _restorers[spark].enter_context(session_settings(spark, sizes))
-        _open_blocks[spark] += 1
+        if not _open_blocks[block]:
+            _restorers[block] = ExitStack()
+            _restorers[block].enter_context(session_settings(spark, settings))
+        _open_blocks[block] += 1
     try:
         yield
     finally:
         with _BOUNDING:
-            _open_blocks[spark] -= 1
-            if not _open_blocks[spark]:
-                del _open_blocks[spark]
-                _restorers.pop(spark).close()
+            _open_blocks[block] -= 1
+            if not _open_blocks[block]:
+                del _open_blocks[block]
+                _restorers.pop(block).close()
