@@ -1,12 +1,12 @@
 """Per-user behaviour features and the purchase label.
 
 The features take two passes over the events: one along each user's timeline, and one over what
-they looked at. Both shrink the events before any shuffle, and no set is held per user.
+they looked at. Neither brings more of a user's events together than fit a task, and no set is held per user.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeykit.definitions import BEHAVIORS, EVENING_HOUR
@@ -15,7 +15,9 @@ from journeykit.functions.behaviors import is_behavior
 from journeykit.functions.clock import DAY_SECONDS, HOUR_SECONDS, Moment, day_number, to_epoch_s, utc_time
 from journeykit.functions.columns import expressions, floor_div
 from journeykit.operators.events import time_window
+from journeykit.operators.skew import crowded_keys
 from journeykit.operators.timeline import BY_GAP, Timeline, number_sessions, with_slices
+from journeykit.sizing import fits_one_task
 
 # The columns of the model matrix, in their fixed order.
 FEATURES = (
@@ -103,17 +105,46 @@ def _tallies(is_seen: str = "true") -> list[Column]:
     return _named({**counts, "first_at": "min(epoch_s)", "last_seen_at": f"max(if({is_seen}, epoch_s, NULL))"})
 
 
+def _looks_by_value(looks: DataFrame) -> DataFrame:
+    """``_counted_looks`` that spreads even one user over all tasks.
+
+    The more tasks there are, the less these rows shrink before they are shuffled again, by user.
+    """
+    sets = [["user_id", "category_id"], ["user_id", "item_id"]]
+    counted = looks.groupingSets(sets, "user_id", "category_id", "item_id").agg(F.count("*").alias("n"))
+    return counted.selectExpr("user_id", "category_id", "n", "bigint(item_id IS NOT NULL) AS n_new_items")
+
+
+def _looks_by_user(looks: DataFrame) -> DataFrame:
+    """``_counted_looks`` for users who each fit a task. Its one shuffle also serves the totals per user."""
+    item = F.col("item_id")
+    is_new = item.isNotNull() & ~item.eqNullSafe(F.lag(item).over(Window.partitionBy("user_id").orderBy(item)))
+    per_category = looks.withColumn("is_new", is_new).groupBy("user_id", "category_id")
+    return per_category.agg(*_named({"n": "count(*)", "n_new_items": "count_if(is_new)"}))
+
+
+def _counted_looks(events: DataFrame) -> DataFrame:
+    """Rows with the ``n`` events of each user and category, whose ``n_new_items`` add up to the user's items."""
+    looks = events.select("user_id", "category_id", "item_id")
+    if fits_one_task(events):
+        return _looks_by_value(looks)
+    crowded = crowded_keys(events, ["user_id"])
+    if crowded is None:
+        return _looks_by_user(looks)
+    busy, is_busy = crowded.selectExpr("user_id AS busy_user"), F.expr("user_id <=> busy_user")
+    ordinary = _looks_by_user(looks.join(busy, is_busy, "left_anti"))
+    return ordinary.unionByName(_looks_by_value(looks.join(busy, is_busy, "left_semi")))
+
+
 def _variety(events: DataFrame) -> DataFrame:
     """Per user: distinct items and categories, and the busiest category's share."""
-    sets = [["user_id", "category_id"], ["user_id", "item_id"]]
-    looked_at = events.groupingSets(sets, "user_id", "category_id", "item_id").agg(F.count("*").alias("n"))
     in_category = "if(category_id IS NULL, NULL, n)"
     measures = {
         "n_categories": "count(category_id)",
-        "n_items": "count(item_id)",
+        "n_items": "sum(n_new_items)",
         "top1_category_share": f"max({in_category}) / sum({in_category})",
     }
-    return looked_at.groupBy("user_id").agg(*_named(measures))
+    return _counted_looks(events).groupBy("user_id").agg(*_named(measures))
 
 
 def top_category_share(events: DataFrame) -> DataFrame:
