@@ -51,3 +51,8 @@ def test_crowded_users_are_counted_exactly_and_never_meet_in_one_task(spark, mon
     with session_settings(spark, SMALL_TASKS):
         assert_rows(features._variety(log), expected)
     assert gathered == set(range(40)) and {row.user_id for row in expected} == gathered | {-1, None}
+
+
+def test_the_time_split_needs_no_shuffle_by_item(spark):
+    log, window = shop_log(spark), ObservationWindow(0, 50_000, 70_000)
+    assert_same_rows_without_a_shuffle_by_item(spark, lambda: time_training_set(log, build_sessions(log), window))
