@@ -56,3 +56,8 @@ def test_crowded_users_are_counted_exactly_and_never_meet_in_one_task(spark, mon
 def test_the_time_split_needs_no_shuffle_by_item(spark):
     log, window = shop_log(spark), ObservationWindow(0, 50_000, 70_000)
     assert_same_rows_without_a_shuffle_by_item(spark, lambda: time_training_set(log, build_sessions(log), window))
+
+
+def test_features_straight_from_the_log_need_no_shuffle_by_item(spark):
+    log = shop_log(spark)
+    assert_same_rows_without_a_shuffle_by_item(spark, lambda: features.labelled_features(log))
